@@ -61,13 +61,14 @@ def _seed(network: Network, crews: DataFrame, components: DataFrame) -> DataFram
     placed = main_series.join(components.withColumnRenamed("label", "circle"), "person_id")
     parts = placed.groupBy("circle", "series_id").agg(F.min("person_id").alias("proposal"))
     seeded = attach(placed, parts, ["circle", "series_id"])
-    return network.with_collaborators().join(seeded, "person_id").select(*_PERSON, "circle", "proposal")
+    linked = network.with_collaborators().join(seeded, "person_id")
+    return linked.select(*_PERSON, "circle", "proposal")
 
 
 def _try_proposals(network: Network, circles: DataFrame, link_ends: int, step: int) -> DataFrame:
-    """Move everyone to their proposal; give each their share of the modularity and a new proposal."""
-    placed = circles.select(*_PERSON, F.col("circle").alias("former"), F.col("proposal").alias("own"))
-    volumes = placed.groupBy(F.col("own").alias("circle")).agg(F.sum("collaborators").alias("volume"))
+    """Move everyone as proposed; give each their share of the modularity and a new proposal."""
+    placed = circles.select(*_PERSON, "circle", "proposal").toDF(*_PERSON, "former", "own")
+    volumes = placed.groupBy("own").agg(F.sum("collaborators")).toDF("circle", "volume")
     options = attach(_links_to_circles(network, placed), volumes, ["circle"])
 
     stays, share = F.col("circle") == F.col("own"), F.col("collaborators") / link_ends

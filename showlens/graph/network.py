@@ -44,7 +44,8 @@ class Network:
     def of(cls, title_crew: DataFrame) -> "Network":
         members = team_members(title_crew).where(F.col("size") > 1)
         members = members.withColumn("team", -1 - F.col("team"))
-        homes = members.groupBy("person_id").agg(F.max(F.struct("size", "team"))["team"].alias("home"))
+        largest_team = F.max(F.struct("size", "team"))["team"]
+        homes = members.groupBy("person_id").agg(largest_team.alias("home"))
         people = materialize(homes.withColumn("node", F.monotonically_increasing_id()), "people")
         seats = materialize(
             attach(members, people, ["person_id"]).select("team", "node", "home"), "seats"

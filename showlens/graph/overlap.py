@@ -47,7 +47,7 @@ def writing_partners(
     joint = F.max("joint") + F.count("rating")
     joint_tenths = F.max("joint_tenths") + F.zeroifnull(F.sum(tenths()))
     return (
-        attach(lookups, credits.select("episode_id", "writer", "rating"), ["episode_id", "writer"], "left")
+        attach(lookups, credits.drop(*SERIES), ["episode_id", "writer"], "left")
         .groupBy(*SERIES, "writer_a", "writer_b")
         .agg(
             joint.alias("episode_count"),
@@ -59,7 +59,7 @@ def writing_partners(
 
 
 def _regular_writers(credits: DataFrame, min_episodes: int) -> DataFrame:
-    """Writers with enough episodes in a series: their total, and the most crowded ones ``aside``."""
+    """Writers with enough episodes in a series: their total, and the most crowded ``aside``."""
     keys = [*SERIES, "writer"]
     totals = credits.groupBy(*keys).agg(F.count("*").alias("total"))
     crowded = top_per_group(credits, keys, [F.desc("crowd"), "episode_id"], min_episodes - 1)

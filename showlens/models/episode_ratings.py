@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from showlens.functions.measures import mean_rating
 from showlens.functions.rules import MAX_RATING, MIN_RATING, on_scale
 from showlens.operators.credits import ROLES, with_distinct_credits
-from showlens.operators.facts import SEASON, SERIES, rating_coverage, without_copies
+from showlens.operators.facts import (
+    EPISODE_COLUMNS,
+    SEASON,
+    SERIES,
+    rating_coverage,
+    without_copies,
+)
 from showlens.operators.groups import attach
 from showlens.operators.seasons import with_season_profile
 from showlens.sources.scratch import materialize
@@ -55,9 +61,12 @@ def predict_episode_ratings(
     )
 
 
-def _labelled(title_episode: DataFrame, title_ratings: DataFrame, title_basics: DataFrame) -> DataFrame:
+def _labelled(
+    title_episode: DataFrame, title_ratings: DataFrame, title_basics: DataFrame
+) -> DataFrame:
     ratings = without_copies(title_ratings.where(on_scale("averagerating")))
-    episodes = rating_coverage(without_copies(title_episode), ratings, "left").drop("votes", "coverage")
+    coverage = rating_coverage(without_copies(title_episode), ratings, "left")
+    episodes = coverage.select(*EPISODE_COLUMNS, "rating")
     subset = (
         F.when(F.isnull("rating"), "unrated")
         .when(F.col("episode") % HOLD_OUT_EVERY == 0, "test")
@@ -73,7 +82,8 @@ def _fit_and_predict(episodes: DataFrame, title_crew: DataFrame, mean: float) ->
     episodes = episodes.withColumn("residual", F.col("label") - mean)
     for name, (keys, shrinkage) in LEVELS.items():
         levelled = _with_level(episodes, keys, shrinkage).withColumnRenamed("level", name)
-        episodes = materialize(levelled.withColumn("residual", F.col("residual") - F.col(name)), name)
+        unexplained = F.col("residual") - F.col(name)
+        episodes = materialize(levelled.withColumn("residual", unexplained), name)
 
     crews = _crew_levels(episodes, title_crew)
     places = _place_in_season()
@@ -95,7 +105,9 @@ def _with_level(rows: DataFrame, keys: Sequence[str], shrinkage: float) -> DataF
 
     Leaving a row's own rating out makes training rows look like the ones to be predicted.
     """
-    groups = rows.groupBy(*keys).agg(F.sum("residual").alias("sum"), F.count("residual").alias("count"))
+    groups = rows.groupBy(*keys).agg(
+        F.sum("residual").alias("sum"), F.count("residual").alias("count")
+    )
     others_sum = F.zeroifnull("sum") - F.zeroifnull("residual")
     others = F.col("count") - F.isnotnull("residual").cast("int")
     level = others_sum / (others + shrinkage)
@@ -117,7 +129,7 @@ def _crew_levels(episodes: DataFrame, title_crew: DataFrame) -> DataFrame:
 
 
 def _place_in_season() -> dict[str, Column]:
-    episode, first, last = (F.col(name).cast("double") for name in ("episode", "first_ep", "last_ep"))
+    episode, first, last = F.col("episode"), F.col("first_ep").cast("double"), F.col("last_ep")
     progress = F.try_divide(episode - first, last - first)
     return {
         "is_premiere": (progress == 0).cast("double"),

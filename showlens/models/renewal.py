@@ -38,7 +38,8 @@ def predict_season_renewal(
         ),
         "seasons",
     )
-    return _with_probability(seasons, list(features)).select(*SEASON, "subset", "renewed", "probability")
+    scored = _with_probability(seasons, list(features))
+    return scored.select(*SEASON, "subset", "renewed", "probability")
 
 
 def _known_at_the_time() -> dict[str, Column]:
@@ -61,7 +62,8 @@ def _known_at_the_time() -> dict[str, Column]:
 
 
 def _with_probability(seasons: DataFrame, features: list[str]) -> DataFrame:
-    train = seasons.where(F.col("subset") == "train").withColumn("label", F.col("renewed").cast("double"))
+    label = F.col("renewed").cast("double")
+    train = seasons.where(F.col("subset") == "train").withColumn("label", label)
     base_rate = train.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return seasons.withColumn("probability", F.lit(0.5 if base_rate is None else base_rate))

@@ -12,14 +12,18 @@ from showlens.operators.facts import (
     SEASON,
     SERIES,
     distinct_episodes,
-    distinct_facts,
+    rating_coverage,
     with_series,
+    without_copies,
 )
 from showlens.operators.groups import attach, stacked
 from showlens.operators.ordered import Running, Total, in_order, previous
+from showlens.sources.scratch import materialize
 
 
-def unresolved_credits(credits: DataFrame, title_episode: DataFrame, people: DataFrame) -> DataFrame:
+def unresolved_credits(
+    credits: DataFrame, title_episode: DataFrame, people: DataFrame
+) -> DataFrame:
     """The IDs credited on episodes that have no name record, and how much each affects."""
     return (
         with_series(without_record(credits, people), title_episode)
@@ -45,13 +49,14 @@ def dangling_ids(
             F.lit(link).alias("link"), F.col(row_key).alias("referrer"), target.alias("missing_id")
         )
 
+    known_for = F.explode(distinct_items("knownfortitles"))
     every_pointer = stacked(
         [
             pointers("episode", title_episode, "tconst", F.col("tconst")),
             pointers("parent", title_episode, "tconst", F.col("parenttconst")),
             pointers("rating", title_ratings, "tconst", F.col("tconst")),
             pointers("crew", title_crew, "tconst", F.col("tconst")),
-            pointers("known_for", name_basics, "nconst", F.explode(distinct_items("knownfortitles"))),
+            pointers("known_for", name_basics, "nconst", known_for),
         ]
     )
     titles = title_basics.select("tconst").toDF("missing_id")
@@ -65,7 +70,8 @@ def dangling_ids(
 def numbering_audit(title_episode: DataFrame) -> DataFrame:
     """Per season: unnumbered episodes, skipped numbers and numbers that are used twice."""
     number, holders = F.col("episode"), F.col("holders")
-    slots = in_order(_slots(title_episode), SEASON, [number], lower=previous(number))
+    slots = _slots(distinct_episodes(title_episode))
+    slots = in_order(slots, SEASON, [number], lower=previous(number))
     gap = F.coalesce(number - F.col("lower") - 1, F.lit(0))
     return slots.groupBy(*SEASON).agg(
         F.sum(holders).alias("episode_count"),
@@ -86,7 +92,9 @@ def suspect_late_entries(
     An entry made long after the broadcast tends to have the series' newest ID (``highest_id``),
     and to repeat the season and number of the original (``shares_slot``).
     """
-    facts = distinct_facts(title_episode, title_ratings)
+    coverage = rating_coverage(without_copies(title_episode), without_copies(title_ratings), "left")
+    episodes = materialize(coverage.drop("rating"), "episodes")
+    facts = episodes.where(F.col("coverage") == "both")
     # IDs grow in length as they count up, so length decides before text does.
     newest = F.max(F.struct(F.length("episode_id"), "episode_id"))["episode_id"]
     yardsticks = exact_median(facts, SERIES, "votes").join(
@@ -94,7 +102,7 @@ def suspect_late_entries(
     )
     scaled_votes = F.col("votes").cast("double") * factor
     suspects = attach(facts, yardsticks, SERIES).where(scaled_votes < F.col("median"))
-    shared = _slots(title_episode).dropna().where(F.col("holders") > 1)
+    shared = _slots(episodes).dropna().where(F.col("holders") > 1)
     return attach(suspects, shared, [*SEASON, "episode"], "left").select(
         *EPISODE_COLUMNS,
         "votes",
@@ -118,7 +126,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _slots(title_episode: DataFrame) -> DataFrame:
-    """How many different episodes hold each combination of series, season and number."""
-    episodes = distinct_episodes(title_episode)
+def _slots(episodes: DataFrame) -> DataFrame:
+    """How many episodes hold each combination of series, season and number."""
     return episodes.groupBy(*SEASON, "episode").agg(F.count("*").alias("holders"))

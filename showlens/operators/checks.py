@@ -29,7 +29,9 @@ class ValidationError(Exception):
     """The data breaks a hard check."""
 
 
-def tally_facts(facts: DataFrame, keys: Sequence[str] = (), low_votes: int = LOW_VOTES) -> DataFrame:
+def tally_facts(
+    facts: DataFrame, keys: Sequence[str] = (), low_votes: int = LOW_VOTES
+) -> DataFrame:
     """Count the facts and the violations of every rule in one pass, in all or per key."""
     return facts.groupBy(*keys).agg(
         F.count("*").alias("fact_rows"),

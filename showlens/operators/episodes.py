@@ -1,6 +1,8 @@
 """Lists, labels and rankings of single episodes."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.rules import LOW_VOTES
@@ -47,18 +49,22 @@ def catalog_ranking(rated_facts: DataFrame, min_votes: int = LOW_VOTES) -> DataF
     voted = rated_facts.where(F.col("votes") >= min_votes).drop("season", "episode")
     among_equals = in_order(voted, ["rating"], [F.desc("votes"), "episode_id"], nth=position())
 
-    # The scale has 91 steps, which bounds both this window and the broadcast.
-    histogram = voted.groupBy("rating").agg(F.count("*").alias("ties"))
-    upward = Window.orderBy("rating")
-    at_or_below = F.sum("ties").over(upward)
-    everything = F.sum("ties").over(
-        upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    steps = histogram.select(
+    # The scale has 91 steps, which bounds both this list and the broadcast.
+    bars = among_equals.groupBy("rating").agg(F.count("*").alias("ties"))
+    histogram = bars.agg(F.collect_list(F.struct("rating", "ties")).alias("bars"))
+    higher = _episodes_rated(lambda other: other > F.col("rating"))
+    lower = _episodes_rated(lambda other: other < F.col("rating"))
+    steps = histogram.select("bars", F.inline("bars")).select(
         "rating",
-        (everything - at_or_below).alias("higher"),
-        ((at_or_below - F.col("ties")) / everything).alias("share_below"),
+        higher.alias("higher"),
+        (lower / (lower + F.col("ties") + higher)).alias("share_below"),
     )
     return among_equals.join(F.broadcast(steps), "rating").select(
         (F.col("higher") + F.col("nth")).alias("place"), *voted.columns, "share_below"
     )
+
+
+def _episodes_rated(test: Callable[[Column], Column]) -> Column:
+    """The number of episodes in those ``bars`` of the histogram whose rating passes the test."""
+    passing = F.filter("bars", lambda bar: test(bar.rating))
+    return F.aggregate(passing, F.lit(0).cast("long"), lambda count, bar: count + bar.ties)

@@ -80,7 +80,8 @@ def fact_failures() -> Column:
 
 def crew_failures() -> Column:
     """For a failed row of ``crew_gate``: the message."""
-    return F.format_string("credits_resolve: %d person(s) without a name record", "unresolved_people")
+    message = "credits_resolve: %d person(s) without a name record"
+    return F.format_string(message, "unresolved_people")
 
 
 def enforce_fact_gate(gate: DataFrame) -> None:

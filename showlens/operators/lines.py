@@ -59,7 +59,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
     Repeated keys are counted but do not reject a file, since a later line is a correction.
     """
-    good, bad = (_is_data() & test for test in (F.col("status") == LOADED, F.col("status") != LOADED))
+    loaded = F.col("status") == LOADED
+    good, bad = _is_data() & loaded, _is_data() & ~loaded
     header_ok = _per_dataset(
         {
             name: F.col("raw_line").rlike(rf"(?i)\A{SEPARATOR.join(schema.names)}\z")
@@ -101,10 +102,11 @@ def describe_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_if(value.isNull()).alias("null_count"),
             F.count(value).alias("value_count"),
-            *(F.bool_and(value.rlike(shape)).alias(kind) for kind, shape in NUMBER_PATTERNS.items()),
+            *(F.bool_and(value.rlike(form)).alias(kind) for kind, form in NUMBER_PATTERNS.items()),
         )
     )
-    narrowest = F.coalesce(*(F.when(F.col(kind), kind) for kind in NUMBER_PATTERNS), F.lit("string"))
+    fitting_types = [F.when(F.col(kind), kind) for kind in NUMBER_PATTERNS]
+    narrowest = F.coalesce(*fitting_types, F.lit("string"))
     headers = cells.where(_is_header()).distinct()
     return (
         headers.join(contents, column_key, "left")

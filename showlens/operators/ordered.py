@@ -149,7 +149,7 @@ def _mend_sums(
         *(F.sum(measure.value).alias(name) for name, measure in sums.items())
     )
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = F.struct(*(measure.carried(name, slices).alias(name) for name, measure in sums.items()))
+    carried = F.struct(*(m.carried(name, slices).alias(name) for name, m in sums.items()))
     cut_groups = pieces.select(
         _SLICE, *keys, carried.alias("_carried"), group_size().over(slices).alias("_pieces")
     ).where(F.col("_pieces") > 1)

@@ -121,7 +121,8 @@ def approx_vote_quantiles(
         )
         .withColumn("percent", F.lit(list(percents)).cast("array<long>"))
     )
-    unpacked = per_type.select("title_type", "title_count", F.inline(F.arrays_zip("percent", "votes")))
+    pairs = F.inline(F.arrays_zip("percent", "votes"))
+    unpacked = per_type.select("title_type", "title_count", pairs)
     return unpacked.select("title_type", "percent", "title_count", "votes")
 
 

@@ -57,7 +57,7 @@ def ranked(ratings: DataFrame) -> DataFrame:
 
 
 def principal_crew(title_episode: DataFrame, title_crew: DataFrame, people: DataFrame) -> DataFrame:
-    """Each series' most prolific director and writer, with their share and the runner-up's count."""
+    """Each series' most prolific director and writer, their share, and the runner-up's count."""
     episodes = distinct_episodes(title_episode)
     keys = [*SERIES, "role"]
     counts = (
@@ -66,7 +66,8 @@ def principal_crew(title_episode: DataFrame, title_crew: DataFrame, people: Data
         .agg(F.count("*").alias("episode_count"))
     )
     busiest_first = [F.desc("episode_count"), "person_id"]
-    runner_up = F.lead("episode_count", 1, 0).over(Window.partitionBy(*keys).orderBy(*busiest_first))
+    top_two = Window.partitionBy(*keys).orderBy(*busiest_first)
+    runner_up = F.lead("episode_count", default=0).over(top_two)
     leaders = (
         top_per_group(counts, keys, busiest_first, 2)
         .withColumn("runner_up_count", runner_up)

@@ -47,6 +47,14 @@ def latest_readings(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return latest_per_key(values, ["tconst", *per], READING_ORDER)
 
 
+def undated(rows: DataFrame) -> DataFrame:
+    """Rows from a dump with a null time and ID, which sort below those of every reading."""
+    nothing = F.lit(None)
+    return rows.withColumns(
+        {"observed_at": nothing.cast("timestamp"), "update_id": nothing.cast("long")}
+    )
+
+
 def rating_history(readings: DataFrame) -> DataFrame:
     """Each title's successive ratings, with the period in which each held and its readings."""
     ordered = in_order(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.measures import NOISE, denoised, mean_from_tenths, pearson, tenths
-from showlens.operators.facts import EPISODE_COLUMNS, SERIES
+from showlens.operators.facts import SERIES
 from showlens.operators.groups import attach
 from showlens.operators.ordered import (
     Measure,
@@ -33,10 +33,7 @@ def in_watch_order(facts: DataFrame, **measures: Measure) -> DataFrame:
 
 def rolling_average(facts: DataFrame, span: int = ROLLING_SPAN) -> DataFrame:
     """The rolling table: each fact with the mean rating of the last ``span`` facts up to it."""
-    rolled = in_watch_order(
-        facts.select(*EPISODE_COLUMNS, "rating"),
-        rolling_avg=moving(F.avg(tenths()), 1 - span, 0),
-    )
+    rolled = in_watch_order(facts.drop("votes"), rolling_avg=moving(F.avg(tenths()), 1 - span, 0))
     return rolled.withColumn("rolling_avg", F.col("rolling_avg") / 10)
 
 

@@ -1,18 +1,27 @@
 """Keep stored tables in step with the rating feed, batch by batch."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.concurrency import side_by_side
-from showlens.operators.facts import EPISODE_COLUMNS, as_ratings, distinct_episodes, without_copies
-from showlens.operators.groups import attach, listed_in
+from showlens.operators.facts import (
+    EPISODE_COLUMNS,
+    SERIES,
+    distinct_episodes,
+    distinct_facts,
+    without_copies,
+)
+from showlens.operators.groups import attach
 from showlens.operators.readings import (
     READING_ORDER,
     invalid_readings,
     latest_readings,
+    undated,
     valid_readings,
 )
-from showlens.operators.timeline import ROLLING_SPAN, rolling_average
+from showlens.operators.timeline import rolling_average
 from showlens.sources.scratch import materialize
 from showlens.sources.warehouse import StoredLog, StoredTable
 
@@ -22,18 +31,8 @@ _PLAIN_NAMES = {"averagerating": "rating", "numvotes": "votes"}
 
 def initial_ratings(title_ratings: DataFrame) -> DataFrame:
     """The table that ``merge_readings`` maintains, as it stands before any reading."""
-    return (
-        without_copies(title_ratings)
-        .withColumnsRenamed(_PLAIN_NAMES)
-        .select(
-            "tconst",
-            F.lit(None).cast("timestamp").alias("observed_at"),
-            F.lit(None).cast("long").alias("update_id"),
-            "rating",
-            "votes",
-            F.lit("dump").alias("origin"),
-        )
-    )
+    ratings = undated(without_copies(title_ratings)).withColumnsRenamed(_PLAIN_NAMES)
+    return ratings.select("tconst", *_STATE, F.lit("dump").alias("origin"))
 
 
 def merge_readings(batch: DataFrame, table: StoredTable, quarantine: StoredLog) -> None:
@@ -55,8 +54,8 @@ def merge_readings(batch: DataFrame, table: StoredTable, quarantine: StoredLog)
         .when((F.col("origin") == "dump") & F.isnotnull("reading"), "updated")
         .otherwise(F.col("origin"))
     )
-    # A row from the dump has no time, and so sorts below every reading.
-    merged = both.select("tconst", F.greatest("stored", "reading").alias("now"), origin.alias("origin"))
+    now = F.greatest("stored", "reading")
+    merged = both.select("tconst", now.alias("now"), origin.alias("origin"))
     side_by_side(
         batch.sparkSession,
         lambda: table.replace(merged.select("tconst", "now.*", "origin")),
@@ -73,28 +72,35 @@ def arrival_batches(readings: DataFrame, count: int) -> list[DataFrame]:
     span = (last - first) // count + 1
     cuts = [F.timestamp_micros(F.lit(first + span * number)) for number in range(count + 1)]
     received = F.col("received_at")
-    return [readings.where((received >= start) & (received < end)) for start, end in zip(cuts, cuts[1:])]
+    return [readings.where((received >= start) & (received < end)) for start, end in pairwise(cuts)]
 
 
-def refresh_rolling(
-    table: StoredTable, readings: DataFrame, title_episode: DataFrame, span: int = ROLLING_SPAN
-) -> DataFrame:
-    """Recompute the rolling table for the series whose episodes have readings; copy the rest.
+def initial_rolling(title_episode: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """The table that ``refresh_rolling`` maintains, as it stands before any reading."""
+    return undated(rolling_average(distinct_facts(title_episode, title_ratings)))
 
-    The readings must be newer than the table. Returns the IDs of the refreshed series.
+
+def refresh_rolling(readings: DataFrame, table: StoredTable, title_episode: DataFrame) -> None:
+    """Recompute the series whose episodes got a new rating, and carry the others over as they are.
+
+    Each row records the reading that its rating came from, so late and replayed ones do no harm.
     """
-    newest = as_ratings(latest_readings(valid_readings(readings)))
+    stored, order = table.read(), F.struct(*READING_ORDER)
+    newest = latest_readings(valid_readings(readings)).withColumnsRenamed(
+        {"tconst": "episode_id", **_PLAIN_NAMES}
+    )
+    applied = stored.dropna(subset="update_id").select("episode_id", order.alias("applied"))
     rerated = materialize(
-        distinct_episodes(title_episode).join(newest, "episode_id").select(*EPISODE_COLUMNS, "rating"),
+        newest.join(applied, "episode_id", "left")
+        .where(F.isnull("applied") | (order > F.col("applied")))
+        .join(distinct_episodes(title_episode), "episode_id")
+        .select(*EPISODE_COLUMNS, "rating", *READING_ORDER),
         "rerated",
     )
-    changed_series = rerated.select("series_id").distinct()
-    if not rerated.isEmpty():
-        stored = table.read()
-        as_before = listed_in(stored, "series_id", rerated, "series_id").join(
-            rerated, "episode_id", "left_anti"
-        )
-        recomputed = rolling_average(rerated.unionByName(as_before.select(*rerated.columns)), span)
-        untouched = attach(stored, changed_series, ["series_id"], "left_anti")
-        table.replace(untouched.unionByName(recomputed))
-    return changed_series
+    if rerated.isEmpty():
+        return
+    changed_series = rerated.select(*SERIES).distinct()
+    affected = attach(stored, changed_series, SERIES, "left_semi").select(*rerated.columns)
+    facts = rerated.unionByName(affected.join(rerated, "episode_id", "left_anti"))
+    untouched = attach(stored, changed_series, SERIES, "left_anti")
+    table.replace(untouched.unionByName(rolling_average(facts)))

@@ -128,5 +128,6 @@ def _summarize(build: Build, verdicts: DataFrame, exported_facts: DataFrame) ->
         "people_rows", F.col("credited_people") - F.col("unresolved_people")
     )
     for name, rows in {"rating_rows": ratings, "exported_rows": exported_facts}.items():
-        summary = summary.join(rows.groupBy(*SERIES).agg(F.count("*").alias(name)), "series_id", "left")
+        counts = rows.groupBy(*SERIES).agg(F.count("*").alias(name))
+        summary = summary.join(counts, "series_id", "left")
     return summary.select(*SERIES, "status", *ROW_COUNTS).fillna(0)

@@ -1,8 +1,9 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of catalog tables.
 
 Each one wires operators, with their default settings, to the tables of ``sources.catalog.Catalog``.
-Queries that store something use a temporary warehouse; to keep their tables, call the job in
-``plans`` or ``streaming`` with a warehouse of your own.
+Queries that store something take a third argument, ``store``: the folder for their tables. Run
+again on the same folder, they keep finished tables and resume streams. Without it they work in a
+scratch folder that lasts until the application ends.
 
 Where SQL can state a query's result, a constant named after the query does so in DuckDB's dialect.
 The tests compare the two.

@@ -49,14 +49,17 @@ FROM dump_lines d JOIN layouts USING (dataset) LEFT JOIN lines USING (dataset, f
 GROUP BY dataset, file_name"""
 
 
-def load_delivered_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_delivered_titles(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store the delivered titles as typed rows, quarantine malformed lines, and list both."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, store)
     titles, quarantine = warehouse.log("delivered_titles"), warehouse.log("rejected_lines")
     deliveries.load_delivery(Inputs(spark, data_dir).dump_lines, "title_basics", titles, quarantine)
     loaded = titles.read().withColumn("status", F.lit(lines.LOADED))
     rejected = quarantine.read().withColumnRenamed("reason", "status")
-    return stacked([loaded, rejected]).select("line_id", "status", *DUMP_SCHEMAS["title_basics"].names)
+    columns = DUMP_SCHEMAS["title_basics"].names
+    return stacked([loaded, rejected]).select("line_id", "status", *columns)
 
 
 LOAD_DELIVERED_TITLES_SQL = f"""WITH {LINES}
@@ -69,9 +72,11 @@ SELECT line_id,
 FROM (SELECT *, if(good, f, NULL) AS v FROM lines WHERE dataset = 'title_basics')"""
 
 
-def merge_delivered_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_delivered_episodes(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store the episodes, upsert the delivery into them, and list what became of each."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
     table = warehouse.table("current_episodes")
     table.ensure(lambda: distinct_episodes(inputs.title_episode))
     changes = deliveries.merge_episodes(inputs.dump_lines, table, warehouse.log("rejected_lines"))
@@ -93,9 +98,11 @@ SELECT episode_id, unnest(coalesce(sent, was)),
 FROM old FULL JOIN new USING (episode_id)"""
 
 
-def replace_delivered_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_delivered_credits(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store the credits, apply the redelivered crew lists, and list what was added and removed."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
     table = warehouse.table("current_credits")
     table.ensure(lambda: deliveries.title_credits(inputs.title_crew))
     return deliveries.replace_credits(inputs.dump_lines, table, warehouse.log("rejected_lines"))

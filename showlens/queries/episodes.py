@@ -118,4 +118,4 @@ def _coverage(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
 
 def _by_title(coverage: DataFrame) -> DataFrame:
     title_id = F.col("episode_id").alias("title_id")
-    return coverage.select(title_id, "coverage", "series_id", "season", "episode", "rating", "votes")
+    return coverage.select(title_id, "coverage", *FACT_COLUMNS).drop("episode_id")

@@ -75,16 +75,17 @@ CREDITED_PEOPLE_SQL = f"""WITH {CREDITS}
 SELECT nconst, primaryname FROM name_basics SEMI JOIN credits ON person_id = nconst"""
 
 
-def ingest_series_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_series_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the requested series with their episodes and ratings, and list the stored rows."""
     inputs = Inputs(spark, data_dir)
-    build = Build(inputs, Warehouse.temporary(spark), inputs.series_requests)
+    build = Build(inputs, Warehouse(spark, store), inputs.series_requests)
     shown = {
         "series": build.series().select("tconst", "primarytitle", "startyear"),
         "episodes": build.episodes(),
         "ratings": build.ratings(),
     }
-    return stacked([rows.select(F.lit(name).alias("table_name"), "*") for name, rows in shown.items()])
+    tagged = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in shown.items()]
+    return stacked(tagged)
 
 
 INGEST_SERIES_TABLES_SQL = f"""
@@ -93,9 +94,9 @@ UNION ALL BY NAME SELECT 'episodes' AS table_name, * FROM ({SERIES_EPISODES_SQL}
 UNION ALL BY NAME SELECT 'ratings' AS table_name, * FROM ({EPISODE_RATINGS_SQL})"""
 
 
-def ingest_crew_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_crew_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store all episodes' directors, writers and their names, and list the stored credits."""
-    build = Build(Inputs(spark, data_dir), Warehouse.temporary(spark))
+    build = Build(Inputs(spark, data_dir), Warehouse(spark, store))
     named = credits.with_names(build.credits(), build.people(), "left")
     return named.select("episode_id", "role", "person_id", "has_person", "person_name")
 
@@ -105,18 +106,18 @@ SELECT credits.*, people.person_id IS NOT NULL AS has_person, person_name
 FROM credits LEFT JOIN people USING (person_id)"""
 
 
-def episode_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the fact table of the whole catalog: every episode with its rating and votes."""
-    return Warehouse.temporary(spark).table("facts").ensure(Inputs(spark, data_dir).facts)
+    return Warehouse(spark, store).table("facts").ensure(Inputs(spark, data_dir).facts)
 
 
 EPISODE_FACTS_SQL = f"WITH {FACTS} SELECT * FROM facts"
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the warehouse for the requested series, and count each table's rows."""
     inputs = Inputs(spark, data_dir)
-    return Build(inputs, Warehouse.temporary(spark), inputs.series_requests).report().drop("outcome")
+    return Build(inputs, Warehouse(spark, store), inputs.series_requests).report().drop("outcome")
 
 
 TABLE_ROW_COUNTS_SQL = f"""WITH {REQUESTED_EPISODES}, {CREDITS},

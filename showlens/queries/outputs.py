@@ -26,17 +26,17 @@ from showlens.sources import exports
 from showlens.sources.scratch import materialize, scratch_folder
 
 
-def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export the fact table as Parquet."""
-    return exports.export_table(Inputs(spark, data_dir).facts(), _output_dir(spark), "facts")
+    return exports.export_table(Inputs(spark, data_dir).facts(), _output_dir(spark, store), "facts")
 
 
 EXPORT_TABLE_SQL = f"WITH {FACTS} SELECT * FROM facts"
 
 
-def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_parquet(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export the rolling table, and read it as an outsider would: with the types in its files."""
-    output_dir = _output_dir(spark)
+    output_dir = _output_dir(spark, store)
     rolling = timeline.rolling_average(Inputs(spark, data_dir).facts())
     exports.export_table(rolling, output_dir, "rolling")
     return exports.read_export(spark, output_dir, "rolling")
@@ -45,9 +45,9 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_PARQUET_SQL = f"WITH {NUMBERED} SELECT * EXCLUDE (votes) FROM rolling"
 
 
-def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_all(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export the fact and rolling tables, then again over them, and total what is left there."""
-    output_dir = _output_dir(spark)
+    output_dir = _output_dir(spark, store)
     facts = materialize(Inputs(spark, data_dir).facts(), "facts")
     rolling = timeline.rolling_average(facts)
     series_run.export_all(facts, rolling, output_dir)
@@ -74,22 +74,23 @@ SELECT unnest(['facts', 'rolling']) AS table_name, series_id, count(*) AS row_co
 FROM rolling GROUP BY series_id"""
 
 
-def rolling_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_curve(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the data of each series' rating chart: the rolling mean by position."""
     rolling = timeline.rolling_average(Inputs(spark, data_dir).facts())
-    return exports.export_table(timeline.rolling_curve(rolling), _output_dir(spark), "rolling_curve")
+    curve = timeline.rolling_curve(rolling)
+    return exports.export_table(curve, _output_dir(spark, store), "rolling_curve")
 
 
 ROLLING_CURVE_SQL = f"""WITH {NUMBERED}
 SELECT series_id, watch_order, season, episode, rolling_avg FROM rolling"""
 
 
-def findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the findings report: twelve analyses of every series, in one table."""
     inputs = Inputs(spark, data_dir)
     facts = materialize(inputs.facts(), "facts")
     rows = report.findings(facts, listed_credits(inputs.title_crew), inputs.name_basics)
-    return exports.export_table(rows, _output_dir(spark), "findings")
+    return exports.export_table(rows, _output_dir(spark, store), "findings")
 
 
 FINDINGS_SQL = f"""
@@ -118,5 +119,5 @@ UNION ALL SELECT series_id, 'season_rating_outliers', episode_id, z_score, NULL
 FROM ({SEASON_RATING_OUTLIERS_SQL})"""
 
 
-def _output_dir(spark: SparkSession) -> str:
-    return scratch_folder(spark, "output").path
+def _output_dir(spark: SparkSession, store: str | None) -> str:
+    return store or scratch_folder(spark, "output").path

@@ -10,7 +10,8 @@ from showlens.queries.shared_sql import RATED
 def series_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series in one row: its own rating against its episodes', and its high and low points."""
     inputs = Inputs(spark, data_dir)
-    return overview.series_scorecard(inputs.rated_facts(), inputs.title_basics, inputs.title_ratings)
+    facts = inputs.rated_facts()
+    return overview.series_scorecard(facts, inputs.title_basics, inputs.title_ratings)
 
 
 SERIES_SCORECARD_SQL = f"""WITH {RATED},

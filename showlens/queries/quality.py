@@ -91,7 +91,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = inputs.series_requests
     series = selection.requested_series(inputs.title_basics, requests)
     episodes = selection.requested_episodes(inputs.title_episode, inputs.title_basics, requests)
-    gate = gates.fact_gate(requests, series, episodes, episode_facts(episodes, inputs.title_ratings))
+    facts = episode_facts(episodes, inputs.title_ratings)
+    gate = gates.fact_gate(requests, series, episodes, facts)
     verdict = ("empty_table", "failed_checks", "passed", "low_vote_episodes")
     return gate.select("series_id", *checks.HARD_FACT_CHECKS.values(), *verdict)
 
@@ -122,7 +123,8 @@ FROM counts"""
 def crew_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, whether every credited director and writer has a name record."""
     inputs = Inputs(spark, data_dir)
-    gate = gates.crew_gate(inputs.title_episode, listed_credits(inputs.title_crew), inputs.name_basics)
+    credits = listed_credits(inputs.title_crew)
+    gate = gates.crew_gate(inputs.title_episode, credits, inputs.name_basics)
     return gate.select("series_id", "credited_people", "unresolved_people", "passed")
 
 
@@ -142,9 +144,9 @@ def low_vote_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 LOW_VOTE_WARNINGS_SQL = f"WITH {FACTS} SELECT * EXCLUDE (rating) FROM facts WHERE votes < 1000"
 
 
-def quarantine_bad_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean facts apart from the episodes that break a hard check, and list the latter."""
-    return quarantine.quarantine_bad_facts(Inputs(spark, data_dir).facts(), Warehouse.temporary(spark))
+def quarantine_bad_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store the clean facts apart from the episodes that break a hard check, and list those."""
+    return quarantine.quarantine_bad_facts(Inputs(spark, data_dir).facts(), Warehouse(spark, store))
 
 
 QUARANTINE_BAD_FACTS_SQL = f"""WITH {FACTS}

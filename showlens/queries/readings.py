@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.operators import readings
-from showlens.operators.facts import SERIES, distinct_facts
+from showlens.operators.facts import SERIES
 from showlens.operators.groups import attach
-from showlens.operators.timeline import rolling_average
 from showlens.plans import rating_updates
 from showlens.queries.inputs import Inputs
 from showlens.queries.shared_sql import FACTS, READINGS, WATCH_ORDER
@@ -15,9 +14,9 @@ from showlens.sources.warehouse import Warehouse
 BACKLOG_BATCHES = 3
 
 
-def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_ratings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the ratings, and merge the feed into them batch by batch in order of arrival."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
     table = warehouse.table("current_ratings")
     table.ensure(lambda: rating_updates.initial_ratings(inputs.title_ratings))
     for batch in rating_updates.arrival_batches(inputs.rating_updates, BACKLOG_BATCHES):
@@ -33,13 +32,17 @@ FROM latest
 UNION ALL SELECT DISTINCT *, NULL, 'dump' FROM title_ratings ANTI JOIN latest USING (tconst)"""
 
 
-def refresh_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_series(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store the rolling table, and refresh it for just the series that got new ratings."""
     inputs = Inputs(spark, data_dir)
-    table = Warehouse.temporary(spark).table("rolling")
-    table.ensure(lambda: rolling_average(distinct_facts(inputs.title_episode, inputs.title_ratings)))
-    changed = rating_updates.refresh_rolling(table, inputs.rating_updates, inputs.title_episode)
-    marked = attach(table.read(), changed.withColumn("refreshed", F.lit(True)), SERIES, "left")
+    table = Warehouse(spark, store).table("current_rolling")
+    table.ensure(lambda: rating_updates.initial_rolling(inputs.title_episode, inputs.title_ratings))
+    rating_updates.refresh_rolling(inputs.rating_updates, table, inputs.title_episode)
+    rolling = table.read()
+    refreshed = rolling.dropna(subset="update_id").select(*SERIES, F.lit(True).alias("refreshed"))
+    marked = attach(rolling, refreshed.distinct(), SERIES, "left")
     return marked.fillna({"refreshed": False}).select(
         "series_id", "episode_id", "watch_order", "rating", "rolling_avg", "refreshed"
     )
@@ -53,10 +56,10 @@ FROM (SELECT DISTINCT * FROM episodes) JOIN ({UPSERT_RATINGS_SQL}) ON tconst = e
 WINDOW w AS ({WATCH_ORDER} ROWS 4 PRECEDING)"""
 
 
-def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store each title's history of ratings, with the period in which each value held."""
     history = readings.rating_history(Inputs(spark, data_dir).rating_updates)
-    return Warehouse.temporary(spark).table("rating_history").replace(history)
+    return Warehouse(spark, store).table("rating_history").replace(history)
 
 
 RATING_HISTORY_SQL = f"""WITH {READINGS},

@@ -67,7 +67,8 @@ FROM facts GROUP BY ALL HAVING sum(rating::DECIMAL(18, 1)) > 8.5 * count(rating)
 def null_aware_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each season has been rated yet."""
     inputs = Inputs(spark, data_dir)
-    return seasons.rating_progress(rating_coverage(inputs.title_episode, inputs.title_ratings, "left"))
+    all_episodes = rating_coverage(inputs.title_episode, inputs.title_ratings, "left")
+    return seasons.rating_progress(all_episodes)
 
 
 NULL_AWARE_SUMMARY_SQL = f"""WITH {FACTS}
@@ -188,4 +189,5 @@ def dense_rank_in_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_in_season(spark, data_dir).drop("rank_in_season", "season_avg")
 
 
-DENSE_RANK_IN_SEASON_SQL = f"SELECT * EXCLUDE (rank_in_season, season_avg) FROM ({RANK_IN_SEASON_SQL})"
+DENSE_RANK_IN_SEASON_SQL = f"""
+SELECT * EXCLUDE (rank_in_season, season_avg) FROM ({RANK_IN_SEASON_SQL})"""

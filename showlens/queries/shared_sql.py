@@ -34,7 +34,8 @@ READINGS = """readings AS (
     WHERE (averagerating NOT BETWEEN 1 AND 10 OR numvotes <= 0) IS NOT TRUE),
 latest AS (
     SELECT * FROM readings
-    QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY observed_at DESC, update_id DESC) = 1)"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY tconst ORDER BY observed_at DESC, update_id DESC))"""
 
 # Each data line with its fields f, and whether it is good. A dataset's layout is given as its
 # header, and as a pattern for the fields after the key, where I is a whole and D a real number.

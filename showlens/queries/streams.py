@@ -15,10 +15,10 @@ from showlens.streaming.trending_series import TrendingSeries
 from showlens.streaming.voting_bursts import VotingBursts
 
 
-def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dump_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ingest dump lines into five typed tables and a quarantine, and count what was stored."""
     lines = Inputs(spark, data_dir).stream("dump_lines")
-    return DumpIngest(lines, Warehouse.temporary(spark)).catch_up()
+    return DumpIngest(lines, Warehouse(spark, store)).catch_up()
 
 
 STREAM_DUMP_INGEST_SQL = f"""WITH {LINES}
@@ -29,21 +29,24 @@ SELECT dataset, count(*) FILTER (good) AS loaded_rows,
 FROM lines GROUP BY ALL"""
 
 
-def stream_episode_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_episode_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the fact table from a stream of episodes and a stream of ratings."""
     inputs = Inputs(spark, data_dir)
     episodes, ratings = inputs.stream("title_episode"), inputs.stream("title_ratings")
-    return EpisodeFacts(episodes, ratings, Warehouse.temporary(spark)).catch_up()
+    return EpisodeFacts(episodes, ratings, Warehouse(spark, store)).catch_up()
 
 
 STREAM_EPISODE_FACTS_SQL = f"WITH {FACTS} SELECT DISTINCT * FROM facts"
 
 
-def stream_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_season_averages(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Keep every season's mean rating and total votes current as readings replace old ones."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
     readings = inputs.stream("rating_updates")
-    return SeasonAverages(readings, inputs.title_episode, inputs.title_ratings, warehouse).catch_up()
+    job = SeasonAverages(readings, inputs.title_episode, inputs.title_ratings, warehouse)
+    return job.catch_up()
 
 
 STREAM_SEASON_AVERAGES_SQL = f"""WITH {EPISODES}
@@ -53,10 +56,12 @@ FROM (SELECT DISTINCT * FROM episodes) JOIN ({UPSERT_RATINGS_SQL}) ON tconst = e
 GROUP BY ALL"""
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Watch the rating feed hour by hour for bad values, redeliveries and late arrivals."""
     readings = Inputs(spark, data_dir).stream("rating_updates")
-    return QualityMonitor(readings, Warehouse.temporary(spark)).catch_up()
+    return QualityMonitor(readings, Warehouse(spark, store)).catch_up()
 
 
 STREAM_QUALITY_MONITOR_SQL = """
@@ -68,11 +73,11 @@ SELECT date_trunc('hour', observed_at AT TIME ZONE 'UTC') AS hour_start, count(*
 FROM (SELECT *, count(*) AS deliveries FROM rating_updates GROUP BY ALL) GROUP BY ALL"""
 
 
-def stream_rating_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_swings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep alerts for episodes whose rating moves by half a point between two readings."""
     inputs = Inputs(spark, data_dir)
     readings = inputs.stream("rating_updates")
-    return RatingSwings(readings, inputs.title_episode, Warehouse.temporary(spark)).catch_up()
+    return RatingSwings(readings, inputs.title_episode, Warehouse(spark, store)).catch_up()
 
 
 STREAM_RATING_SWINGS_SQL = f"""WITH {EPISODES}, {READINGS}
@@ -85,10 +90,10 @@ WHERE rating IS NOT NULL
 QUALIFY abs(rating::DECIMAL(3, 1) - prev_rating::DECIMAL(3, 1)) >= 0.5"""
 
 
-def stream_voting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_voting_bursts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Group each title's readings into bursts, which a silence of over 30 minutes ends."""
     readings = Inputs(spark, data_dir).stream("rating_updates")
-    return VotingBursts(readings, Warehouse.temporary(spark)).catch_up()
+    return VotingBursts(readings, Warehouse(spark, store)).catch_up()
 
 
 STREAM_VOTING_BURSTS_SQL = f"""WITH {READINGS},
@@ -106,11 +111,13 @@ SELECT tconst, min(observed_at) AT TIME ZONE 'UTC' AS first_at,
 FROM bursts GROUP BY tconst, burst"""
 
 
-def stream_trending_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_series(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Keep the ten series whose episodes' vote counts moved most in each sliding week."""
     inputs = Inputs(spark, data_dir)
     readings = inputs.stream("rating_updates")
-    return TrendingSeries(readings, inputs.title_episode, Warehouse.temporary(spark)).catch_up()
+    return TrendingSeries(readings, inputs.title_episode, Warehouse(spark, store)).catch_up()
 
 
 STREAM_TRENDING_SERIES_SQL = f"""WITH {EPISODES}, {READINGS},

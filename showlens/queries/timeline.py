@@ -16,9 +16,9 @@ def watch_order(spark: SparkSession, data_dir: str) -> DataFrame:
 WATCH_ORDER_SQL = f"WITH {NUMBERED} SELECT * FROM numbered"
 
 
-def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_average(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store each series' five-episode rolling mean rating."""
-    table = Warehouse.temporary(spark).table("rolling")
+    table = Warehouse(spark, store).table("rolling")
     rolling = table.ensure(lambda: timeline.rolling_average(Inputs(spark, data_dir).facts()))
     return rolling.drop("watch_order")
 
@@ -97,7 +97,8 @@ sided AS (
     SELECT *, row_number() OVER recent AS k,
            sign(sum(tenths) OVER recent * count(*) OVER whole
                 - sum(tenths) OVER whole * count(*) OVER recent) AS side
-    FROM rated WINDOW recent AS ({WATCH_ORDER} ROWS 4 PRECEDING), whole AS (PARTITION BY series_id)),
+    FROM rated
+    WINDOW recent AS ({WATCH_ORDER} ROWS 4 PRECEDING), whole AS (PARTITION BY series_id)),
 runs AS (
     SELECT *, k - row_number() OVER (PARTITION BY series_id, side ORDER BY k) AS run FROM sided)
 SELECT series_id, min(k) AS first_order, max(k) AS last_order,

@@ -1,4 +1,4 @@
-"""A catalog's input tables, found by name in one folder. Nothing is opened until it is asked for."""
+"""A catalog's input tables, found by name in one folder. None is opened until it is asked for."""
 
 from pyspark.sql import DataFrame, SparkSession
 

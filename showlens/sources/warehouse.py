@@ -97,18 +97,13 @@ class StoredLog(_NumberedParts):
 
 
 class Warehouse:
-    """The stored tables below one folder."""
+    """The stored tables below one folder. Without a path they last until the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, path or scratch_folder(spark, "warehouse").path)
         self._tables: dict[str, StoredTable] = {}
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, gone when the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
-
     def table(self, name: str) -> StoredTable:
         return self._tables.setdefault(name, StoredTable(self.folder / name))
 

@@ -41,7 +41,7 @@ def hourly_quality(readings: DataFrame, late_after: int = HOUR) -> DataFrame:
         "late_readings": apart_by_more_than("observed_at", "received_at", late_after),
     }
     hour = period_start(period_number("observed_at", HOUR), HOUR).alias("hour_start")
-    flagged = readings.select(hour, "update_id", *(test.alias(name) for name, test in tests.items()))
+    flagged = readings.withColumns(tests).select(hour, "update_id", *tests)
     # Each delivery adds a row without an ID, and each reading one more with its ID.
     events = stacked([flagged.dropDuplicates(["update_id"]), readings.select(hour)])
     return events.groupBy("hour_start").agg(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from showlens.functions.measures import mean_from_tenths, tenths
 from showlens.operators.facts import SEASON, distinct_episodes, without_copies
 from showlens.operators.groups import latest_per_key
-from showlens.operators.readings import READING_ORDER, latest_readings, valid_readings
+from showlens.operators.readings import READING_ORDER, latest_readings, undated, valid_readings
 from showlens.sources.warehouse import PART, Warehouse
 from showlens.streaming.job import StreamJob
 
@@ -50,26 +50,19 @@ class SeasonAverages(StreamJob):
         number = batch_no + 1
         newest = _values(latest_readings(batch), "reading")
         touched = self._changes.read(before=number).drop("was").join(newest, "episode_id")
-        # Values from the dump have no time, and so sort below every reading.
         newer = latest_per_key(touched, ["episode_id"], [PART]).where(
             F.isnull("now") | (F.col("reading") > F.col("now"))
         )
-        changes = self._changes.append(
-            newer.select("episode_id", *SEASON, F.col("now").alias("was"), F.col("reading").alias("now")),
-            number,
-        )
+        was, now = F.col("now").alias("was"), F.col("reading").alias("now")
+        changes = self._changes.append(newer.select("episode_id", *SEASON, was, now), number)
         differences = _differences(changes)
-        self._seasons.ensure(
-            lambda: _add_up(differences.unionByName(self._seasons.read().select(*differences.columns))),
-            number,
-        )
+        totals = self._seasons.read().select(*differences.columns)
+        self._seasons.ensure(lambda: _add_up(totals.unionByName(differences)), number)
 
     def _dump(self) -> DataFrame:
         """Every episode's first log entry; ``now`` is null for one without a rating row."""
-        undated = without_copies(self._title_ratings).withColumns(
-            {name: F.lit(None).cast(self._readings.schema[name].dataType) for name in READING_ORDER}
-        )
-        first = distinct_episodes(self._title_episode).join(_values(undated, "now"), "episode_id", "left")
+        values = _values(undated(without_copies(self._title_ratings)), "now")
+        first = distinct_episodes(self._title_episode).join(values, "episode_id", "left")
         nothing = F.lit(None).cast(first.schema["now"].dataType)
         return first.select("episode_id", *SEASON, nothing.alias("was"), "now")
 
@@ -102,4 +95,5 @@ def _add_up(amounts: DataFrame) -> DataFrame:
         "avg_rating": mean_from_tenths(F.col("tenths"), F.col("rated")),
         "total_votes": F.when(F.col("voted") > 0, F.col("votes")),
     }
-    return amounts.groupBy(*SEASON).agg(*sums).where(F.col("episode_count") > 0).withColumns(derived)
+    totals = amounts.groupBy(*SEASON).agg(*sums)
+    return totals.where(F.col("episode_count") > 0).withColumns(derived)

@@ -49,7 +49,8 @@ class TrendingSeries(StreamJob):
         ranges = (
             valid_readings(readings)
             .dropna(subset="numvotes")
-            .groupBy(F.col("tconst").alias("episode_id"), period_number("observed_at", DAY).alias("day"))
+            .withColumn("day", period_number("observed_at", DAY))
+            .groupBy(F.col("tconst").alias("episode_id"), "day")
             .agg(F.min("numvotes").alias("least"), F.max("numvotes").alias("greatest"))
         )
         return with_series(ranges, self._title_episode)

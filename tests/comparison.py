@@ -55,6 +55,7 @@ def _close(got, want) -> bool:
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def key(value):
         # The shift keeps short decimals away from the point where rounding could go either way.
-        return value is None, round(value + 1e-8 * math.pi, 6) if isinstance(value, float) else value
+        coarse = round(value + 1e-8 * math.pi, 6) if isinstance(value, float) else value
+        return value is None, coarse
 
     return sorted(rows, key=lambda row: [key(value) for value in row])
