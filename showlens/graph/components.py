@@ -21,9 +21,9 @@ def crew_components(title_crew: DataFrame) -> DataFrame:
 def component_labels(title_crew: DataFrame) -> DataFrame:
     """Stored rows of person_id and a ``label`` that exactly the connected people share."""
     # Tying each crew to one of its members connects the same people as all its pairs would.
-    crews = title_crew.select(crew_members().alias("members"))
-    ties = crews.select(F.array_min("members").alias("a"), "members").select(
-        "a", F.explode("members").alias("b")
+    crews = title_crew.select("directors", "writers").distinct()
+    ties = crews.withColumn("a", F.array_min(crew_members())).select(
+        "a", F.explode(crew_members()).alias("b")
     )
     return materialize(_contract(ties.distinct()).toDF("person_id", "label"), "components")
 
@@ -53,14 +53,13 @@ def _contract(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first among itself and its neighbors in this seed's order."""
+    """Where each node gets to by stepping twice to the first among a node and its neighbors."""
     first = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
     offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("target")
-    )
-    return offers.groupBy("node").agg(
-        F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target")
+        F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("via")
     )
+    steps = offers.groupBy("node").agg(F.min_by("via", F.xxhash64(F.lit(seed), "via")).alias("via"))
+    return attach(steps, steps.toDF("via", "target"), ["via"]).select("node", "target")
 
 
 def _between_targets(edges: DataFrame, merge: DataFrame) -> DataFrame:

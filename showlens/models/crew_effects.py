@@ -4,7 +4,7 @@ There is one coefficient per person and role, which is too many to broadcast as
 do. So the coefficients stay in a table, and conjugate gradients solve for them with joins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showlens.operators.credits import with_distinct_credits
@@ -38,7 +38,7 @@ def crew_rating_effects(
         .withColumn("term", F.monotonically_increasing_id()),
         "terms",
     )
-    # Episodes with the same line-up are one weighted equation. No list outgrows its crew row.
+    # Episodes with the same line-up are one weighted equation. A line-up fits in one crew row.
     lineups = materialize(
         attach(credits, terms, credit)
         .groupBy("episode_id")
@@ -93,14 +93,11 @@ def _solve(terms: DataFrame, lineups: DataFrame, penalty: float, tolerance: floa
 
 def _with_image(vectors: DataFrame, lineups: DataFrame, penalty: float) -> DataFrame:
     """Add ``image``: the matrix of the normal equations times the ``scaled`` column."""
-    predicted = (
-        attach(lineups, vectors.select("term", "scaled"), ["term"])
-        .groupBy("lineup")
-        .agg(F.sum(F.col("episodes") * F.col("scaled")).alias("image"))
-    )
+    prediction = F.sum("scaled").over(Window.partitionBy("lineup"))
+    equations = attach(lineups, vectors.select("term", "scaled"), ["term"])
     parts = [
         vectors.withColumn("image", penalty * F.col("scaled")),
-        lineups.join(predicted, "lineup").select("term", "image"),
+        equations.select("term", (F.col("episodes") * prediction).alias("image")),
     ]
     summed = [F.sum(name).alias(name) for name in parts[0].columns if name != "term"]
     return stacked(parts).groupBy("term").agg(*summed)

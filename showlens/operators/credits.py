@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import all_items, distinct_items
-from showlens.operators.facts import without_copies
+from showlens.operators.facts import distinct_episodes, without_copies
 from showlens.operators.groups import attach
 
 ROLE_LISTS = {"director": "directors", "writer": "writers"}
@@ -76,20 +76,20 @@ def credit_load(credits: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def directed_and_wrote(title_crew: DataFrame) -> DataFrame:
+def directed_and_wrote(title_episode: DataFrame, title_crew: DataFrame) -> DataFrame:
     """The pairs of episode and person credited in both roles."""
-    return _compare_roles(title_crew, F.array_intersect)
+    return _compare_roles(title_episode, title_crew, F.array_intersect)
 
 
-def directed_only(title_crew: DataFrame) -> DataFrame:
+def directed_only(title_episode: DataFrame, title_crew: DataFrame) -> DataFrame:
     """The pairs of episode and person credited as director but not as writer."""
-    return _compare_roles(title_crew, F.array_except)
+    return _compare_roles(title_episode, title_crew, F.array_except)
 
 
-def _compare_roles(title_crew: DataFrame, compare: Callable[[Column, Column], Column]) -> DataFrame:
+def _compare_roles(
+    title_episode: DataFrame, title_crew: DataFrame, compare: Callable[[Column, Column], Column]
+) -> DataFrame:
     # Both lists sit on one row, so the set operation needs no shuffle of single credits.
-    writers = F.coalesce(all_items("writers"), F.array())
-    people = compare(all_items("directors"), writers)
-    return without_copies(title_crew).select(
-        F.col("tconst").alias("episode_id"), F.explode(people).alias("person_id")
-    )
+    people = compare(all_items("directors"), F.coalesce(all_items("writers"), F.array()))
+    crews = with_crew_lists(distinct_episodes(title_episode), title_crew)
+    return crews.select("episode_id", F.explode(people).alias("person_id"))

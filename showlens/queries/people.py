@@ -64,7 +64,8 @@ FROM credits GROUP BY ALL"""
 
 def crew_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who both directed and wrote the same episode."""
-    return credits.directed_and_wrote(Inputs(spark, data_dir).episode_crew())
+    inputs = Inputs(spark, data_dir)
+    return credits.directed_and_wrote(inputs.title_episode, inputs.title_crew)
 
 
 CREW_INTERSECT_SQL = f"""WITH {CREDITS}
@@ -74,7 +75,8 @@ INTERSECT SELECT episode_id, person_id FROM credits WHERE role = 'writer'"""
 
 def crew_except(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who directed an episode without writing it."""
-    return credits.directed_only(Inputs(spark, data_dir).episode_crew())
+    inputs = Inputs(spark, data_dir)
+    return credits.directed_only(inputs.title_episode, inputs.title_crew)
 
 
 CREW_EXCEPT_SQL = f"""WITH {CREDITS}
