@@ -65,11 +65,11 @@ def genre_decade_ratings(rated_facts: DataFrame, title_basics: DataFrame) -> Dat
         .agg(F.collect_list(F.struct("rating", "episodes")).alias("histogram"))
     )
     bars = (
-        _under_each_genre(histograms, title_basics)
-        .select("genre", "decade", F.posexplode("histogram").alias("bar_no", "bar"))
-        .select("genre", "decade", "bar_no", "bar.*")
+        _classified(histograms, title_basics)
+        .select("genres", "decade", F.posexplode("histogram").alias("bar_no", "bar"))
+        .select("genres", "decade", "bar_no", "bar.*")
     )
-    return _by_decade_and_in_total(
+    return _by_genre_and_decade(
         bars,
         series_count=F.count_if(F.col("bar_no") == 0),
         episode_count=F.sum("episodes"),
@@ -84,19 +84,18 @@ def approx_distinct_crew(
     """An estimate of how many different people worked in each genre and decade, and each genre.
 
     Uses HyperLogLog sketches of ``2 ** precision`` buckets; 14 gives a standard error of 0.8%.
-    A genre's total merges its decades' sketches instead of reading the credits again.
+    Credits are sketched once per combination of genres, and the sketches merged from there.
     """
-    crews = without_copies(title_crew).select("tconst", crew_members().alias("members"))
     sketches = (
-        _under_each_genre(crews, title_basics)
-        .select("genre", "decade", F.posexplode("members").alias("member_no", "person_id"))
-        .groupBy("genre", "decade")
+        _classified(without_copies(title_crew), title_basics)
+        .select("genres", "decade", F.posexplode(crew_members()).alias("member_no", "person_id"))
+        .groupBy("genres", "decade")
         .agg(
             F.count_if(F.col("member_no") == 0).alias("titles"),
             F.hll_sketch_agg("person_id", precision).alias("sketch"),
         )
     )
-    return _by_decade_and_in_total(
+    return _by_genre_and_decade(
         sketches,
         title_count=F.sum("titles"),
         people=F.hll_sketch_estimate(F.hll_union_agg("sketch")),
@@ -132,16 +131,15 @@ def _season_with_least(value: Column) -> Column:
     return F.min(numbered)["season"]
 
 
-def _under_each_genre(per_title: DataFrame, title_basics: DataFrame) -> DataFrame:
-    return per_title.join(title_basics, "tconst").select(
-        *per_title.columns,
-        decade("startyear").alias("decade"),
-        F.explode(distinct_items("genres")).alias("genre"),
-    )
+def _classified(per_title: DataFrame, title_basics: DataFrame) -> DataFrame:
+    classes = title_basics.select("tconst", "genres", decade("startyear").alias("decade"))
+    return per_title.join(classes, "tconst")
 
 
-def _by_decade_and_in_total(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    return rows.groupingSets([["genre", "decade"], ["genre"]], "genre", "decade").agg(
+def _by_genre_and_decade(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Aggregate rows under each of their ``genres``, per decade and in total."""
+    by_genre = rows.withColumn("genre", F.explode(distinct_items("genres")))
+    return by_genre.groupingSets([["genre", "decade"], ["genre"]], "genre", "decade").agg(
         (F.grouping("decade") == 1).alias("is_total"),
         *(value.alias(name) for name, value in aggregates.items()),
     )

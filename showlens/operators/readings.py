@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showlens.functions.measures import mean_rating, tenths
+from showlens.functions.measures import mean_from_tenths, tenths
 from showlens.functions.periods import month_start
 from showlens.functions.rules import bad_rating, bad_votes
 from showlens.operators.facts import SEASON, distinct_episodes
@@ -97,6 +97,7 @@ def season_averages_as_of(
 
     A title's values are reduced to one per month first, so its timeline is no longer than the
     calendar. The dump's value has a null month, and holds until the title's first reading.
+    Episodes that hold a value over the same months are summed before those months are listed.
     """
     monthly = valid_readings(readings).withColumn("since", month_start("observed_at"))
     months = monthly.agg(F.collect_set("since")).scalar()
@@ -115,8 +116,17 @@ def season_averages_as_of(
 
     return (
         spans.join(distinct_episodes(title_episode), "episode_id")
+        .groupBy(*SEASON, "since", "until")
+        .agg(
+            F.count("*").alias("episodes"),
+            F.count("rating").alias("rated"),
+            F.sum(tenths()).alias("tenths"),
+        )
         .withColumn("months", months)
         .withColumn("month_start", F.explode(F.filter("months", within_span)))
         .groupBy("month_start", *SEASON)
-        .agg(mean_rating().alias("avg_rating"), F.count("*").alias("episode_count"))
+        .agg(
+            mean_from_tenths(F.sum("tenths"), F.sum("rated")).alias("avg_rating"),
+            F.sum("episodes").alias("episode_count"),
+        )
     )

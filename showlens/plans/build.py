@@ -43,7 +43,7 @@ class Build:
         self._dumps = dumps
         self._warehouse = warehouse
         self._requests = requests
-        newest = max(warehouse.table(name).last_number for name in TABLES)
+        newest = max(warehouse.table(name).version for name in TABLES)
         self._version = newest + 1 if rebuild else max(newest, 0)
         self._tables: dict[str, DataFrame] = {}
         self._episode_crew: DataFrame | None = None
@@ -128,7 +128,7 @@ class Build:
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._tables:
             table = self._warehouse.table(name)
-            outcome = "kept" if table.last_number >= self._version else "built"
+            outcome = "kept" if table.version >= self._version else "built"
             self._tables[name] = table.ensure(build, self._version)
             self.outcomes[name] = outcome
             log.info("%s table %s", outcome, name)

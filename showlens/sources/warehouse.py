@@ -4,6 +4,9 @@ A table is a folder of numbered Parquet parts, such as ``facts/000002-<attempt>/
 once Spark has marked its write as successful, and it is never written to again. So a stop in
 mid-write leaves the table as it was, and writing a part whose number is already there (a replayed
 batch) does nothing. Each table takes one writer at a time.
+
+A run removes the parts that it wrote itself once they are long superseded. Those of earlier runs
+are left to the owner of the folder.
 """
 
 from collections.abc import Callable
@@ -15,85 +18,123 @@ from showlens.sources.folders import Folder, OwnFolder
 from showlens.sources.scratch import scratch_folder, write_and_read
 
 PART = "part_no"
+PARTS_PER_COMPACTION = 32
 
+Fold = Callable[[DataFrame], DataFrame]
 
-class _NumberedParts:
-    def __init__(self, folder: Folder):
-        self.folder = folder
 
-    @property
-    def last_number(self) -> int:
-        """The number of the newest finished part, or -1 if there is none."""
-        return max(self._finished(), default=-1)
+class _Parts:
+    """The numbered parts in one folder."""
 
-    def exists(self) -> bool:
-        return bool(self._finished())
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._own: dict[int, OwnFolder] = {}
 
-    def _finished(self) -> dict[int, Folder]:
-        names = self.folder.children_holding("_SUCCESS")
-        return {int(name.split("-")[0]): self.folder / name for name in names}
+    def finished(self) -> dict[int, Folder]:
+        names = self._folder.children_holding("_SUCCESS")
+        return {int(name.split("-")[0]): self._folder / name for name in names}
 
-    def _new_part(self, number: int) -> OwnFolder:
-        return OwnFolder(self.folder, f"{number:06d}")
+    def newest(self) -> tuple[int, list[Folder]]:
+        """The highest number and its part, or -1 and none."""
+        parts = self.finished()
+        return (max(parts), [parts[max(parts)]]) if parts else (-1, [])
 
-    def _scan(self, parts: list[Folder]) -> DataFrame:
+    def scan(self, parts: list[Folder]) -> DataFrame:
         if not parts:
-            raise FileNotFoundError(f"no finished table in {self.folder.path}")
-        return self.folder.spark.read.parquet(*(part.path for part in parts))
+            raise FileNotFoundError(f"no finished table in {self._folder.path}")
+        return self._folder.spark.read.parquet(*(part.path for part in parts))
 
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
+        self._own[number] = OwnFolder(self._folder, f"{number:06d}")
+        return write_and_read(rows, self._own[number])
 
-class StoredTable(_NumberedParts):
+    def remove_own(self, below: int) -> None:
+        for number in [number for number in self._own if number < below]:
+            self._own.pop(number).remove()
+
+
+class StoredTable:
     """A table that is replaced as a whole: its newest finished part is its content."""
 
     def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._written: list[OwnFolder] = []
+        self._parts = _Parts(folder)
+
+    @property
+    def version(self) -> int:
+        """Counts from 0; -1 before the first write has finished."""
+        return self._parts.newest()[0]
+
+    def exists(self) -> bool:
+        return self.version >= 0
 
     def read(self) -> DataFrame:
-        parts = self._finished()
-        return self._scan([parts[max(parts)]] if parts else [])
+        return self._parts.scan(self._parts.newest()[1])
 
     def ensure(self, build: Callable[[], DataFrame], version: int = 0) -> DataFrame:
         """The table, built first unless it has already reached ``version``.
 
         ``build`` is not called for a finished table, so its inputs are not even opened.
         """
-        return self.read() if self.last_number >= version else self._write(build(), version)
+        return self.read() if self.version >= version else self._write(build(), version)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the next version. ``rows`` may be derived from the current one."""
-        return self._write(rows, self.last_number + 1)
+        return self._write(rows, self.version + 1)
 
     def _write(self, rows: DataFrame, version: int) -> DataFrame:
-        part = self._new_part(version)
-        stored = write_and_read(rows, part)
-        self._written.append(part)
-        # The version before stays for readers that are still on it, as do those of earlier runs.
-        if len(self._written) > 2:
-            self._written.pop(0).remove()
+        replaced = self.version
+        stored = self._parts.write(rows, version)
+        # The version just replaced stays for readers that are still on it.
+        self._parts.remove_own(below=replaced)
         return stored
 
 
-class StoredLog(_NumberedParts):
-    """A table that grows by one part per batch. Each row carries its ``part_no``."""
+class StoredLog:
+    """A table that grows by one part per batch. Each row carries its ``part_no``.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All parts, or those numbered below ``before``."""
-        parts = self._finished().items()
-        return self._scan([part for number, part in parts if before is None or number < before])
+    Now and then the older parts are compacted into one, so that a long-running stream does not
+    read ever more small files. ``fold`` can drop outdated rows, or sort, on that occasion.
+    """
 
-    def append(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store the rows as part ``number`` unless it is there already, and return that part."""
-        finished = self._finished()
+    def __init__(self, folder: Folder, fold: Fold | None = None):
+        self._parts = _Parts(folder)
+        self._compacted = _Parts(folder / "compacted")
+        self._fold = fold
+
+    def exists(self) -> bool:
+        return bool(self._parts.finished())
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The whole log, or the log as it was ``before`` the current batch's part."""
+        through, parts = self._compacted.newest()
+        for number, part in self._parts.finished().items():
+            if through < number and (before is None or number < before):
+                parts.append(part)
+        return self._parts.scan(parts)
+
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Store the next part, or part ``number`` unless it is there already, and return it."""
+        finished = self._parts.finished()
         if number in finished:
-            return self._scan([finished[number]])
-        return write_and_read(rows.withColumn(PART, F.lit(number)), self._new_part(number))
+            return self._parts.scan([finished[number]])
+        if number is None:
+            number = max(finished, default=-1) + 1
+        stored = self._parts.write(rows.withColumn(PART, F.lit(number)), number)
+        self._compact_if_due(before=number)
+        return stored
 
     def append_unseen(self, rows: DataFrame, key: str) -> None:
         """Store the rows whose key is not in the log yet, for batches that have no number."""
-        if self.exists():
-            rows = rows.join(self.read(), key, "left_anti")
-        self.append(rows, self.last_number + 1)
+        self.append(rows.join(self.read(), key, "left_anti") if self.exists() else rows)
+
+    def _compact_if_due(self, before: int) -> None:
+        """The newest part stays on its own, since its batch may yet be replayed."""
+        through, _ = self._compacted.newest()
+        if before - through > PARTS_PER_COMPACTION:
+            rows = self.read(before)
+            self._compacted.write(self._fold(rows) if self._fold else rows, before - 1)
+            for parts in (self._compacted, self._parts):
+                parts.remove_own(below=through)
 
 
 class Warehouse:
@@ -102,10 +143,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or scratch_folder(spark, "warehouse").path)
-        self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
-        return self._tables.setdefault(name, StoredTable(self.folder / name))
+        return StoredTable(self.folder / name)
 
-    def log(self, name: str) -> StoredLog:
-        return StoredLog(self.folder / name)
+    def log(self, name: str, fold: Fold | None = None) -> StoredLog:
+        return StoredLog(self.folder / name, fold)

@@ -35,7 +35,7 @@ class SeasonAverages(StreamJob):
         self._title_episode = title_episode
         self._title_ratings = title_ratings
         self._seasons = warehouse.table(TABLE)
-        self._changes = warehouse.log(CHANGE_LOG)
+        self._changes = warehouse.log(CHANGE_LOG, fold=_last_changes)
 
     def result(self) -> DataFrame:
         columns = ("episode_count", "updated_count", "avg_rating", "total_votes")
@@ -50,9 +50,7 @@ class SeasonAverages(StreamJob):
         number = batch_no + 1
         newest = _values(latest_readings(batch), "reading")
         touched = self._changes.read(before=number).drop("was").join(newest, "episode_id")
-        newer = latest_per_key(touched, ["episode_id"], [PART]).where(
-            F.isnull("now") | (F.col("reading") > F.col("now"))
-        )
+        newer = _last_changes(touched).where(F.isnull("now") | (F.col("reading") > F.col("now")))
         was, now = F.col("now").alias("was"), F.col("reading").alias("now")
         changes = self._changes.append(newer.select("episode_id", *SEASON, was, now), number)
         differences = _differences(changes)
@@ -67,6 +65,10 @@ class SeasonAverages(StreamJob):
         return first.select("episode_id", *SEASON, nothing.alias("was"), "now")
 
 
+def _last_changes(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, ["episode_id"], [PART])
+
+
 def _values(readings: DataFrame, name: str) -> DataFrame:
     values = F.struct(*READING_ORDER, "averagerating", "numvotes")
     return readings.select(F.col("tconst").alias("episode_id"), values.alias(name))

@@ -31,7 +31,7 @@ class TrendingSeries(StreamJob):
         self._title_episode = title_episode
         self._count = count
         self._ranking = warehouse.table(TABLE)
-        self._days = warehouse.log(DAY_LOG)
+        self._days = warehouse.log(DAY_LOG, fold=lambda rows: rows.orderBy("day", "episode_id"))
 
     def result(self) -> DataFrame:
         if self._ranking.exists():

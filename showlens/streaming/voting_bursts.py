@@ -24,7 +24,7 @@ class VotingBursts(StreamJob):
 
     def __init__(self, readings: DataFrame, warehouse: Warehouse, gap: int = 30 * MINUTE):
         super().__init__(warehouse)
-        self._log = warehouse.log(TABLE)
+        self._log = warehouse.log(TABLE, fold=_current)
         self._gap = gap
         self._slots = (
             valid_readings(readings)
@@ -43,9 +43,7 @@ class VotingBursts(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per title and burst. The calendar bounds a title's slots, and so the window."""
-        logged = self._log.read() if self._log.exists() else self._no_rows(self._slots)
-        # A slot only ever gains readings, so its fullest entry is its current one.
-        slots = latest_per_key(logged, ["tconst", "slot"], ["readings"])
+        slots = _current(self._log.read()) if self._log.exists() else self._no_rows(self._slots)
         in_time = Window.partitionBy("tconst").orderBy("slot")
         after_silence = apart_by_more_than(F.lag("last_at").over(in_time), "first_at", self._gap)
         return (
@@ -68,4 +66,9 @@ class VotingBursts(StreamJob):
 
     def _store(self, changed_slots: DataFrame, batch_no: int) -> None:
         # Spark commits a batch's state as its rows are consumed, so a replay is written as well.
-        self._log.append(changed_slots, self._log.last_number + 1)
+        self._log.append(changed_slots)
+
+
+def _current(logged_slots: DataFrame) -> DataFrame:
+    """A slot only ever gains readings, so its fullest entry is its current one."""
+    return latest_per_key(logged_slots, ["tconst", "slot"], ["readings"])

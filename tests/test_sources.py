@@ -93,8 +93,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 
 def test_a_run_clears_only_its_own_superseded_versions(spark, warehouse, tmp_path):
     Warehouse(spark, warehouse.folder.path).table("t").replace(spark.range(1))
+    table = warehouse.table("t")
     for _ in range(4):
-        warehouse.table("t").replace(spark.range(1))
+        table.replace(spark.range(1))
     assert sorted(int(part.name[:6]) for part in tmp_path.glob("warehouse/t/*")) == [0, 3, 4]
 
 
@@ -106,6 +107,18 @@ def test_a_log_takes_each_numbered_part_once(spark, warehouse):
     assert_rows(log.read(before=1), [(0, 0)])
 
 
+def test_compaction_folds_older_parts_and_leaves_the_last_one_replayable(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("showlens.sources.warehouse.PARTS_PER_COMPACTION", 2)
+    log = warehouse.log("log", fold=lambda rows: rows.where("id <> 1"))
+    for number in [*range(7), 6]:
+        log.append(spark.range(number, number + 1), number)
+    assert_rows(log.read(), [(number, number) for number in (0, 2, 3, 4, 5, 6)])
+    assert log.read(before=6).count() == 5
+    assert sorted(int(part.name[:6]) for part in tmp_path.glob("warehouse/log/0*")) == [3, 4, 5, 6]
+
+
 def test_a_log_takes_each_unseen_key_once(spark, warehouse):
     log = warehouse.log("log")
     for end in (2, 3, 3):

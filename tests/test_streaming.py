@@ -24,6 +24,11 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def compact_after_every_batch(monkeypatch):
+    monkeypatch.setattr("showlens.sources.warehouse.PARTS_PER_COMPACTION", 1)
+
+
 class Feed:
     """A catalog whose streamed tables land in three shuffled parts, and a job that follows it."""
 

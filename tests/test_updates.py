@@ -60,7 +60,7 @@ def test_merging_episodes_takes_the_last_good_line_and_can_be_replayed(make_inpu
     changes = deliveries.merge_episodes(inputs.dump_lines, table, quarantine)
     assert_rows(changes.select("episode_id", "outcome"), [("e1", "updated"), ("e4", "inserted")])
     assert deliveries.merge_episodes(inputs.dump_lines, table, quarantine).isEmpty()
-    assert table.last_number == 1
+    assert table.version == 1
     merged = [("t", "e1", None, 1), ("s", "e2", None, 2), ("s", "e3", 1, 3), ("s", "e4", 1, 4)]
     assert_rows(table.read(), merged)
     assert_rows(quarantine.read().select("reason"), [("missing_key",)])
@@ -122,4 +122,4 @@ def test_a_refresh_recomputes_changed_series_only_and_ignores_late_readings(make
         rating_updates.refresh_rolling(batch, table, inputs.title_episode)
     second_episodes = table.read().where("watch_order = 2").select("series_id", "rolling_avg")
     assert_rows(second_episodes, [("tt1", 5.1), ("tt2", -8.1)])
-    assert table.last_number == 1
+    assert table.version == 1
