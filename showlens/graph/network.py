@@ -18,7 +18,7 @@ from showlens.sources.scratch import materialize
 def team_members(title_crew: DataFrame) -> DataFrame:
     """Stored rows of team, size, titles and person_id. Titles with the same people are one team."""
     teams = (
-        title_crew.groupBy(F.array_sort(crew_members()).alias("members"))
+        title_crew.groupBy(F.sort_array(crew_members()).alias("members"))
         .agg(F.count("*").alias("titles"))
         .withColumn("team", F.monotonically_increasing_id())
         .withColumn("size", F.size("members"))

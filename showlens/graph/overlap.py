@@ -2,10 +2,10 @@
 
 Both jobs are exact, and both use prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): if two
 sets must share k items, they still share one after each sets aside its k - 1 most crowded items.
-So a writers' list of thousands, or a person who is on every series, never produces pairs.
+So a one-off list of a thousand writers, or a person who is on every series, produces no pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import crew_members, distinct_items
@@ -17,6 +17,8 @@ from showlens.operators.ordered import group_size, in_order, position
 from showlens.operators.people import MIN_EPISODES
 from showlens.sources.scratch import materialize
 
+WRITERS_PER_BLOCK = 128
+
 
 def writing_partners(
     rated_facts: DataFrame, title_crew: DataFrame, min_episodes: int = MIN_EPISODES
@@ -25,29 +27,21 @@ def writing_partners(
 
     ``inseparable`` pairs wrote nothing for the series without each other.
     """
-    written = with_crew_lists(rated_facts, title_crew).withColumn("team", distinct_items("writers"))
-    credits = materialize(
-        written.select(*SERIES, "episode_id", "rating", F.size("team").alias("crowd"), "team")
-        .withColumn("writer", F.explode("team"))
-        .drop("team"),
-        "writing-credits",
-    )
-    writers = materialize(_regular_writers(credits, min_episodes), "writers")
-
-    pairs = _pairs_outside_crowds(credits, writers)
+    seats = materialize(_team_seats(rated_facts, title_crew), "writing-teams")
+    writers = materialize(_regular_writers(seats, min_episodes), "writers")
+    pairs = _pairs_outside_crowds(seats, writers)
     for side in "ab":
         named = writers.toDF(*SERIES, f"writer_{side}", f"total_{side}", f"aside_{side}")
         pairs = attach(pairs, named, [*SERIES, f"writer_{side}"])
 
-    # Each episode that one of the two set aside counts as well if the other is credited on it.
-    other = F.when(F.array_contains("aside_a", F.col("episode_id")), F.col("writer_b"))
-    lookups = pairs.withColumn(
-        "episode_id", F.explode_outer(F.array_union("aside_a", "aside_b"))
-    ).withColumn("writer", other.otherwise(F.col("writer_a")))
-    joint = F.max("joint") + F.count("rating")
-    joint_tenths = F.max("joint_tenths") + F.zeroifnull(F.sum(tenths()))
+    # Each team that one of the two set aside counts as well if the other is on it.
+    other = F.when(F.array_contains("aside_a", F.col("team")), F.col("writer_b"))
+    lookups = pairs.withColumn("team", F.explode_outer(F.array_union("aside_a", "aside_b")))
+    lookups = lookups.withColumn("writer", other.otherwise(F.col("writer_a")))
+    joint = F.max("joint") + F.zeroifnull(F.sum("episodes"))
+    joint_tenths = F.max("joint_tenths") + F.zeroifnull(F.sum("tenths"))
     return (
-        attach(lookups, credits.drop(*SERIES), ["episode_id", "writer"], "left")
+        attach(lookups, seats.drop(*SERIES), ["team", "writer"], "left")
         .groupBy(*SERIES, "writer_a", "writer_b")
         .agg(
             joint.alias("episode_count"),
@@ -58,28 +52,53 @@ def writing_partners(
     )
 
 
-def _regular_writers(credits: DataFrame, min_episodes: int) -> DataFrame:
-    """Writers with enough episodes in a series: their total, and the most crowded ``aside``."""
-    keys = [*SERIES, "writer"]
-    totals = credits.groupBy(*keys).agg(F.count("*").alias("total"))
-    crowded = top_per_group(credits, keys, [F.desc("crowd"), "episode_id"], min_episodes - 1)
-    aside = crowded.groupBy(*keys).agg(F.collect_list("episode_id").alias("aside"))
+def _team_seats(rated_facts: DataFrame, title_crew: DataFrame) -> DataFrame:
+    """One row per writer and team. A series' episodes with the same writers are one team's."""
+    teams = (
+        with_crew_lists(rated_facts, title_crew)
+        .groupBy(*SERIES, F.sort_array(distinct_items("writers")).alias("members"))
+        .agg(F.count("*").alias("episodes"), F.sum(tenths()).alias("tenths"))
+        .withColumns({"team": F.monotonically_increasing_id(), "crowd": F.size("members")})
+    )
+    return teams.withColumn("writer", F.explode("members")).drop("members")
+
+
+def _regular_writers(seats: DataFrame, min_episodes: int) -> DataFrame:
+    """The writers with enough episodes in a series, with their ``total``.
+
+    Each sets ``aside`` their most crowded teams, as long as these have too few episodes between
+    them to make a partnership.
+    """
+    keys, crowded_first = [*SERIES, "writer"], [F.desc("crowd"), "team"]
+    so_far = F.sum("episodes").over(Window.partitionBy(*keys).orderBy(*crowded_first))
+    aside = (
+        top_per_group(seats, keys, crowded_first, min_episodes - 1)
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") < min_episodes)
+        .groupBy(*keys)
+        .agg(F.collect_list("team").alias("aside"))
+    )
+    totals = seats.groupBy(*keys).agg(F.sum("episodes").alias("total"))
     regulars = totals.where(F.col("total") >= min_episodes).join(aside, keys, "left")
     return regulars.withColumn("aside", F.coalesce("aside", F.array()))
 
 
-def _pairs_outside_crowds(credits: DataFrame, writers: DataFrame) -> DataFrame:
-    """The pairs that meet on episodes which neither has set aside, with the sums over those."""
-    open_credits = attach(credits, writers, [*SERIES, "writer"]).where(
-        ~F.array_contains("aside", F.col("episode_id"))
+def _pairs_outside_crowds(seats: DataFrame, writers: DataFrame) -> DataFrame:
+    """The pairs that meet on teams which neither has set aside, with the sums over those teams."""
+    open_seats = attach(seats, writers, [*SERIES, "writer"]).where(
+        ~F.array_contains("aside", F.col("team"))
     )
-    partners = open_credits.select("episode_id", F.col("writer").alias("writer_b"))
+    # A long list that does recur has that many true partners, so its pairs are made in blocks.
+    blocks = F.ceil(F.col("crowd") / WRITERS_PER_BLOCK)
+    block = F.pmod(F.xxhash64("writer"), blocks).alias("block")
+    partners = open_seats.select("team", block, F.col("writer").alias("writer_b"))
     return (
-        open_credits.withColumnRenamed("writer", "writer_a")
-        .join(partners, "episode_id")
+        open_seats.withColumnRenamed("writer", "writer_a")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(partners, ["team", "block"])
         .where(F.col("writer_a") < F.col("writer_b"))
         .groupBy(*SERIES, "writer_a", "writer_b")
-        .agg(F.count("*").alias("joint"), F.sum(tenths()).alias("joint_tenths"))
+        .agg(F.sum("episodes").alias("joint"), F.sum("tenths").alias("joint_tenths"))
     )
 
 

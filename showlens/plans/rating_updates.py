@@ -13,7 +13,7 @@ from showlens.operators.facts import (
     distinct_facts,
     without_copies,
 )
-from showlens.operators.groups import attach
+from showlens.operators.groups import attach, listed_in
 from showlens.operators.readings import (
     READING_ORDER,
     invalid_readings,
@@ -23,7 +23,7 @@ from showlens.operators.readings import (
 )
 from showlens.operators.timeline import rolling_average
 from showlens.sources.scratch import materialize
-from showlens.sources.warehouse import StoredLog, StoredTable
+from showlens.sources.warehouse import PART, StoredLog, StoredTable, Warehouse
 
 _STATE = (*READING_ORDER, "rating", "votes")
 _PLAIN_NAMES = {"averagerating": "rating", "numvotes": "votes"}
@@ -75,32 +75,53 @@ def arrival_batches(readings: DataFrame, count: int) -> list[DataFrame]:
     return [readings.where((received >= start) & (received < end)) for start, end in pairwise(cuts)]
 
 
-def initial_rolling(title_episode: DataFrame, title_ratings: DataFrame) -> DataFrame:
-    """The table that ``refresh_rolling`` maintains, as it stands before any reading."""
-    return undated(rolling_average(distinct_facts(title_episode, title_ratings)))
+class RollingTable:
+    """The rolling table, kept current one series at a time.
 
-
-def refresh_rolling(readings: DataFrame, table: StoredTable, title_episode: DataFrame) -> None:
-    """Recompute the series whose episodes got a new rating, and carry the others over as they are.
-
-    Each row records the reading that its rating came from, so late and replayed ones do no harm.
+    A refresh recomputes and writes only the series that got a new rating. Their rows go into a new
+    part, which takes the place of those series' rows in all earlier parts. Each row records the
+    reading that its rating came from, so late and replayed readings do no harm.
     """
-    stored, order = table.read(), F.struct(*READING_ORDER)
-    newest = latest_readings(valid_readings(readings)).withColumnsRenamed(
-        {"tconst": "episode_id", **_PLAIN_NAMES}
-    )
-    applied = stored.dropna(subset="update_id").select("episode_id", order.alias("applied"))
-    rerated = materialize(
-        newest.join(applied, "episode_id", "left")
-        .where(F.isnull("applied") | (order > F.col("applied")))
-        .join(distinct_episodes(title_episode), "episode_id")
-        .select(*EPISODE_COLUMNS, "rating", *READING_ORDER),
-        "rerated",
-    )
-    if rerated.isEmpty():
-        return
-    changed_series = rerated.select(*SERIES).distinct()
-    affected = attach(stored, changed_series, SERIES, "left_semi").select(*rerated.columns)
-    facts = rerated.unionByName(affected.join(rerated, "episode_id", "left_anti"))
-    untouched = attach(stored, changed_series, SERIES, "left_anti")
-    table.replace(untouched.unionByName(rolling_average(facts)))
+
+    def __init__(self, warehouse: Warehouse, title_episode: DataFrame):
+        self._log = warehouse.log("current_rolling", fold=_newest_part_per_series)
+        self._title_episode = title_episode
+
+    def load(self, title_ratings: DataFrame) -> None:
+        """Compute all series from the dump, unless that has been done."""
+        if not self._log.exists():
+            facts = distinct_facts(self._title_episode, title_ratings)
+            self._log.append(undated(rolling_average(facts)))
+
+    def refresh(self, readings: DataFrame) -> None:
+        rerated = materialize(self._rerated_episodes(readings), "rerated")
+        if rerated.isEmpty():
+            return
+        affected = listed_in(self._log.read(), "series_id", rerated, "series_id")
+        as_before = _newest_part_per_series(affected).join(rerated, "episode_id", "left_anti")
+        self._log.append(rolling_average(rerated.unionByName(as_before.select(*rerated.columns))))
+
+    def read(self) -> DataFrame:
+        """The current rows; ``refreshed`` tells whether the series has changed since the dump."""
+        rows = _newest_part_per_series(self._log.read())
+        return rows.withColumn("refreshed", F.col(PART) > 0).drop(PART, *READING_ORDER)
+
+    def _rerated_episodes(self, readings: DataFrame) -> DataFrame:
+        """The episodes with a valid reading that is later than any applied to them so far."""
+        order = F.struct(*READING_ORDER)
+        from_feed = self._log.read().where(F.col("update_id").isNotNull())
+        applied = from_feed.groupBy("episode_id").agg(F.max(order).alias("applied"))
+        return (
+            latest_readings(valid_readings(readings))
+            .withColumnsRenamed({"tconst": "episode_id", **_PLAIN_NAMES})
+            .join(applied, "episode_id", "left")
+            .where(F.isnull("applied") | (order > F.col("applied")))
+            .join(distinct_episodes(self._title_episode), "episode_id")
+            .select(*EPISODE_COLUMNS, "rating", *READING_ORDER)
+        )
+
+
+def _newest_part_per_series(rows: DataFrame) -> DataFrame:
+    refreshed = rows.where(F.col(PART) > 0).groupBy(*SERIES).agg(F.max(PART).alias("newest"))
+    current = attach(rows, refreshed, SERIES, "left").where(F.col(PART) == F.zeroifnull("newest"))
+    return current.drop("newest")

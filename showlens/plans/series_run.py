@@ -17,7 +17,7 @@ from showlens.plans.build import Build
 from showlens.sources.catalog import Dumps
 from showlens.sources.exports import export_table, export_tables
 from showlens.sources.folders import Folder
-from showlens.sources.scratch import materialize
+from showlens.sources.scratch import materialize, scratch_scope
 from showlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ ROW_COUNTS = (
 )
 
 
+@scratch_scope()
 def run_series(
     spark: SparkSession,
     dump_dir: str,

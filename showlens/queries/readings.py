@@ -1,11 +1,8 @@
 """The rating feed, applied in batches and read as a history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showlens.operators import readings
-from showlens.operators.facts import SERIES
-from showlens.operators.groups import attach
 from showlens.plans import rating_updates
 from showlens.queries.inputs import Inputs
 from showlens.queries.shared_sql import FACTS, READINGS, WATCH_ORDER
@@ -37,13 +34,10 @@ def refresh_changed_series(
 ) -> DataFrame:
     """Store the rolling table, and refresh it for just the series that got new ratings."""
     inputs = Inputs(spark, data_dir)
-    table = Warehouse(spark, store).table("current_rolling")
-    table.ensure(lambda: rating_updates.initial_rolling(inputs.title_episode, inputs.title_ratings))
-    rating_updates.refresh_rolling(inputs.rating_updates, table, inputs.title_episode)
-    rolling = table.read()
-    refreshed = rolling.dropna(subset="update_id").select(*SERIES, F.lit(True).alias("refreshed"))
-    marked = attach(rolling, refreshed.distinct(), SERIES, "left")
-    return marked.fillna({"refreshed": False}).select(
+    table = rating_updates.RollingTable(Warehouse(spark, store), inputs.title_episode)
+    table.load(inputs.title_ratings)
+    table.refresh(inputs.rating_updates)
+    return table.read().select(
         "series_id", "episode_id", "watch_order", "rating", "rolling_avg", "refreshed"
     )
 

@@ -5,7 +5,10 @@ optimizer sees the table's true size. Everything here goes away when the applica
 """
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,25 +16,25 @@ from showlens.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_roots: dict[tuple[str, str], str] = {}
+_roots_lock = Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new path below the folder named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(
-                f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
-            )
-        shared = f"file://{tempfile.gettempdir()}"
-    return OwnFolder(Folder(spark, _application_path(context.applicationId, shared)), label)
+    folder = OwnFolder(_application_root(spark), label)
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder
 
 
-@cache
-def _application_path(application_id: str, shared: str) -> str:
-    folder = OwnFolder(Folder(SparkSession.active(), shared), f"showlens-{application_id}")
-    folder.remove_at_exit()
-    return folder.path
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in this block at its end, as a long-lived application must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -62,3 +65,22 @@ class LoopState:
         if superseded:
             superseded.remove()
         return saved
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if context.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def _application_root(spark: SparkSession) -> Folder:
+    shared, application = key = _shared_folder(spark), spark.sparkContext.applicationId
+    with _roots_lock:
+        if key not in _roots:
+            root = OwnFolder(Folder(spark, shared), f"showlens-{application}")
+            root.remove_at_exit()
+            _roots[key] = root.path
+    return Folder(spark, _roots[key])

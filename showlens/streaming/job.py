@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from showlens.sources.scratch import scratch_scope
 from showlens.sources.warehouse import Warehouse
 
 # State that is never evicted must not live on the heap. Used unless the session says otherwise.
@@ -70,7 +71,7 @@ class StreamJob(ABC):
         self, rows: DataFrame, name: str, apply: Callable[[DataFrame, int], None]
     ) -> DataStreamWriter:
         """Hand each batch and its number to ``apply``. A restart may replay the last one."""
-        return self._checkpointed(rows, name).foreachBatch(apply)
+        return self._checkpointed(rows, name).foreachBatch(scratch_scope()(apply))
 
     def _no_rows(self, stream: DataFrame) -> DataFrame:
         """An empty table with a stream's columns, to stand in before the first batch."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from showlens.operators.facts import with_series
-from showlens.operators.groups import attach, latest_per_key, stacked
+from showlens.operators.groups import attach, latest_per_key, listed_in, stacked
 from showlens.operators.readings import READING_ORDER, distinct_ratings, rating_swings
 from showlens.sources.warehouse import PART, Warehouse
 from showlens.streaming.job import StreamJob
@@ -38,18 +38,19 @@ class RatingSwings(StreamJob):
     def result(self) -> DataFrame:
         if self._alerts.exists():
             return self._alerts.read()
-        return self._alerts_in(distinct_ratings(self._no_rows(self._readings)))
+        nothing = distinct_ratings(self._no_rows(self._readings))
+        return self._alerts_in(nothing, nothing)
 
     def _writers(self) -> list[DataStreamWriter]:
         return [self._to_batches(self._readings, TABLE, self._apply_batch)]
 
     def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         fresh = self._log.append(distinct_ratings(batch), batch_no).drop(PART)
-        self._alerts.ensure(
-            lambda: self._revised(fresh, batch_no) if batch_no else self._alerts_in(fresh), batch_no
-        )
+        self._alerts.ensure(lambda: self._revised(fresh, batch_no), batch_no)
 
     def _revised(self, fresh: DataFrame, batch_no: int) -> DataFrame:
+        if batch_no == 0:
+            return self._alerts_in(fresh, fresh)
         reopened = fresh.groupBy("tconst").agg(F.min("observed_at").alias("reopened_at"))
         settled = F.isnull("reopened_at") | (F.col("observed_at") < F.col("reopened_at"))
         history = attach(self._log.read(before=batch_no), reopened, ["tconst"])
@@ -57,13 +58,15 @@ class RatingSwings(StreamJob):
         anchors = latest_per_key(history.where(settled), ["tconst"], READING_ORDER)
         tails = stacked([anchors, history.where(~settled), fresh]).select(*fresh.columns).distinct()
 
-        redone = self._alerts_in(tails)
+        redone = self._alerts_in(tails, fresh)
         per_episode = reopened.withColumnRenamed("tconst", "episode_id")
         kept = attach(self._alerts.read(), per_episode, ["episode_id"], "left").where(settled)
         return redone.unionByName(kept.select(*redone.columns))
 
-    def _alerts_in(self, ratings: DataFrame) -> DataFrame:
+    def _alerts_in(self, ratings: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The swings among the ratings, all of which belong to titles that are in ``fresh``."""
+        episodes = listed_in(self._title_episode, "tconst", fresh, "tconst")
         swings = rating_swings(ratings, self._min_change).withColumnRenamed("tconst", "episode_id")
-        return with_series(swings, self._title_episode).select(
+        return with_series(swings, episodes).select(
             "update_id", "series_id", "episode_id", "observed_at", "prev_rating", "rating"
         )

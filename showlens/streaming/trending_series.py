@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from showlens.functions.periods import DAY, period_number, period_start
 from showlens.operators.facts import with_series
-from showlens.operators.groups import top_per_group
+from showlens.operators.groups import listed_in, top_per_group
 from showlens.operators.readings import valid_readings
 from showlens.sources.warehouse import Warehouse
 from showlens.streaming.job import StreamJob
@@ -53,7 +53,7 @@ class TrendingSeries(StreamJob):
             .groupBy(F.col("tconst").alias("episode_id"), "day")
             .agg(F.min("numvotes").alias("least"), F.max("numvotes").alias("greatest"))
         )
-        return with_series(ranges, self._title_episode)
+        return with_series(ranges, listed_in(self._title_episode, "tconst", readings, "tconst"))
 
     def _revised(self, fresh: DataFrame) -> DataFrame:
         # One value per calendar day. As literals they let the scan skip the log's other days.

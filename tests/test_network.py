@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import permutations
+from math import comb
 
 import pytest
 
@@ -77,13 +78,20 @@ def test_influence_counts_a_link_once_however_many_crews_share_it(spark, make_in
 
 @pytest.mark.parametrize("min_episodes", [1, 3, 5])
 def test_setting_crowded_episodes_aside_loses_no_partners(make_inputs, min_episodes):
-    inputs = make_inputs(**catalog_of(overlapping_crews(4, 80)))
+    crews = overlapping_crews(6, 50)
+    inputs = make_inputs(**catalog_of(crews + crews[:15] + crews[:5]))
     partners = overlap.writing_partners(inputs.rated_facts(), inputs.title_crew, min_episodes)
     sql = network.WRITING_PARTNERS_SQL.replace(">= 3", f">= {min_episodes}")
     assert not partners.isEmpty()
     assert_matches_sql(partners, sql, inputs.folder.path)
 
 
+def test_long_lists_make_partners_only_where_they_recur(spark, make_inputs):
+    crews = [("s", range(30_000)), ("s", range(29_000)), ("s", range(300))]
+    partners = network.writing_partners(spark, make_inputs(**catalog_of(crews)).folder.path)
+    assert_rows(partners.groupBy("episode_count", "inseparable").count(), [(3, True, comb(300, 2))])
+
+
 @pytest.mark.parametrize("min_jaccard", [0.3, 0.5, 0.8])
 def test_prefix_filtering_loses_no_similar_series(make_inputs, min_jaccard):
     crews = [(series, [*crew, "everywhere"]) for series, crew in overlapping_crews(60, 150)]

@@ -7,9 +7,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from showlens.concurrency import side_by_side
 from showlens.sources.exports import export_table, read_export
 from showlens.sources.schemas import SCHEMAS
-from showlens.sources.scratch import SHARED_FOLDER_SETTING, LoopState, materialize, scratch_folder
+from showlens.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    LoopState,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from showlens.sources.tsv import infer_tsv, read_tsv, write_tsv
 from showlens.sources.warehouse import Warehouse
 from tests.catalogs import title, tsv_line
@@ -155,3 +162,14 @@ def test_a_loop_keeps_only_its_latest_state(spark):
         rows = state.save(rows.select((F.col("id") + 1).alias("id")))
     assert_rows(rows, [(3,)])
     assert len(list(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("*/counting-*"))) == 1
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    def make():
+        return scratch_folder(spark, "scoped").create()
+
+    before = make()
+    with scratch_scope():
+        inside = [make(), *side_by_side(spark, make, make)]
+    assert before.exists() and make().exists()
+    assert not any(folder.exists() for folder in inside)

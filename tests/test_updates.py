@@ -109,17 +109,18 @@ def test_arrival_batches_hold_every_reading_once_in_order(make_inputs):
     assert [[row[0] for row in rows_of(batch)] for batch in batches] == [[0, 1], [2, 3], [4, 5]]
 
 
-def test_a_refresh_recomputes_changed_series_only_and_ignores_late_readings(make_inputs, warehouse):
+def test_a_refresh_writes_changed_series_only_and_ignores_late_readings(make_inputs, warehouse):
     one, other = steady_series("tt1"), steady_series("tt2")
     inputs = make_inputs(**{name: one[name] + other[name] for name in one})
-    table = warehouse.table("rolling")
-    # Means that no computation would give show which rows were carried over.
-    initial = rating_updates.initial_rolling(inputs.title_episode, inputs.title_ratings)
-    table.replace(initial.withColumn("rolling_avg", -initial.rolling_avg))
-
-    for update in (reading(1, "tt101", 2.0, 5, minute=60), reading(2, "tt101", 9.9, 5, minute=0)):
-        batch = make_inputs(rating_updates=[update]).rating_updates
-        rating_updates.refresh_rolling(batch, table, inputs.title_episode)
-    second_episodes = table.read().where("watch_order = 2").select("series_id", "rolling_avg")
-    assert_rows(second_episodes, [("tt1", 5.1), ("tt2", -8.1)])
-    assert table.version == 1
+    table = rating_updates.RollingTable(warehouse, inputs.title_episode)
+    table.load(inputs.title_ratings)
+
+    late = reading(2, "tt101", 9.9, 5, minute=0)
+    for update in (reading(1, "tt101", 2.0, 5, minute=60), late, reading(3, "tt102", 4.0, 5, 0)):
+        table.refresh(make_inputs(rating_updates=[update]).rating_updates)
+
+    second_episodes = table.read().where("watch_order = 2")
+    expected = [("tt1", 3.0, True), ("tt2", 8.1, False)]
+    assert_rows(second_episodes.select("series_id", "rolling_avg", "refreshed"), expected)
+    written = warehouse.log("current_rolling").read().select("part_no", "series_id").distinct()
+    assert_rows(written, [(0, "tt1"), (0, "tt2"), (1, "tt1"), (2, "tt1")])
