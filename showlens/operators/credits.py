@@ -14,7 +14,7 @@ ROLES = tuple(ROLE_LISTS)
 
 
 def unpack_roles(
-    rows: DataFrame, items: Callable[[str], Column], roles: Sequence[str] = ROLES
+    rows: DataFrame, items: Callable[[str], Column] = all_items, roles: Sequence[str] = ROLES
 ) -> DataFrame:
     """Replace the two list columns by ``role`` and ``person_id``, in one pass over the rows."""
     kept = [name for name in rows.columns if name not in ROLE_LISTS.values()]

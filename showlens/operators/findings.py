@@ -15,23 +15,14 @@ SEASON_SECTIONS = {
     "votes_per_season": "avg_votes",
 }
 
-# The other sections over the facts alone: analysis, label column and value column.
-# A correlation is a single number per series, which is labelled "r".
-FACT_SECTIONS = {
-    "early_late_fixed": (seasons.early_late_fixed, "part_of_season", "avg_rating"),
-    "early_late_midpoint": (seasons.early_late_midpoint, "part_of_season", "avg_rating"),
-    "premiere_vs_finale": (seasons.premiere_vs_finale, "episode_type", "avg_rating"),
-    "votes_rating_correlation": (timeline.votes_rating_correlation, None, "correlation"),
-    "overall_trend": (timeline.overall_trend, None, "correlation"),
-    "lowest_vote_episodes": (episodes.lowest_vote_episodes, "episode_id", "votes"),
-    "season_rating_outliers": (seasons.season_rating_outliers, "episode_id", "z_score"),
-}
-
 
-def findings(facts: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
+def findings(
+    facts: DataFrame, credits: DataFrame, people: DataFrame, rolling: DataFrame | None = None
+) -> DataFrame:
     """Rows of series_id, section, label, value and, where the analysis has one, episode_count.
 
-    Every analysis scans ``facts``, so pass a stored table rather than a join.
+    Analyses with the same grouping share a pass, but ``facts`` is still scanned several times, so
+    pass a stored table rather than a join. Its ``rolling`` table saves ordering the facts again.
     """
     by_season = seasons.season_profile(facts).unpivot(
         [*SEASON, "episode_count"],
@@ -39,22 +30,38 @@ def findings(facts: DataFrame, credits: DataFrame, people: DataFrame) -> DataFra
         "section",
         "value",
     )
+    by_position = seasons.split_averages(
+        facts,
+        early_late_fixed=seasons.fixed_split(),
+        early_late_midpoint=seasons.midpoint_split(),
+        premiere_vs_finale=seasons.end_of_season(),
+    )
     by_person = person_ratings(credits, facts, people)
-    sections = [
-        _section(by_season, F.col("section"), "season", "value"),
-        _section(by_person, F.concat("role", F.lit("_ratings")), "person_name", "avg_rating"),
-    ]
-    for name, (analysis, label, value) in FACT_SECTIONS.items():
-        sections.append(_section(analysis(facts), F.lit(name), label, value))
-    return stacked(sections)
+    role_section = F.concat("role", F.lit("_ratings"))
+    with_votes = timeline.votes_rating_correlation(facts)
+    ordered = timeline.in_watch_order(facts) if rolling is None else rolling
+    with_time = timeline.correlation_with_rating(ordered, "watch_order")
+    least_voted = episodes.lowest_vote_episodes(facts)
+    outliers = seasons.season_rating_outliers(facts)
+    return stacked(
+        [
+            _section(by_season, F.col("section"), F.col("season"), "value"),
+            _section(by_position, F.col("split"), F.col("label"), "avg_rating"),
+            _section(by_person, role_section, F.col("person_name"), "avg_rating"),
+            _section(with_votes, F.lit("votes_rating_correlation"), F.lit("r"), "correlation"),
+            _section(with_time, F.lit("overall_trend"), F.lit("r"), "correlation"),
+            _section(least_voted, F.lit("lowest_vote_episodes"), F.col("episode_id"), "votes"),
+            _section(outliers, F.lit("season_rating_outliers"), F.col("episode_id"), "z_score"),
+        ]
+    )
 
 
-def _section(result: DataFrame, name: Column, label: str | None, value: str) -> DataFrame:
+def _section(result: DataFrame, name: Column, label: Column, value: str) -> DataFrame:
     count = F.col("episode_count") if "episode_count" in result.columns else F.lit(None)
     return result.select(
         "series_id",
         name.alias("section"),
-        (F.col(label).cast("string") if label else F.lit("r")).alias("label"),
+        label.cast("string").alias("label"),
         F.col(value).cast("double").alias("value"),
         count.cast("long").alias("episode_count"),
     )

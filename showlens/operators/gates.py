@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from showlens.functions.rules import LOW_VOTES, bad_rating, bad_votes, few_votes
 from showlens.operators.checks import HARD_FACT_CHECKS, ValidationError, tally_facts
 from showlens.operators.credits import ROLES, credit_load, with_names
-from showlens.operators.facts import EPISODE_COLUMNS, FACT_COLUMNS, SERIES, as_episodes, with_series
+from showlens.operators.facts import EPISODE_COLUMNS, FACT_COLUMNS, SERIES, as_episodes
 
 log = logging.getLogger(__name__)
 
@@ -17,14 +17,16 @@ log = logging.getLogger(__name__)
 NAMED_IN_MESSAGES = 10
 
 
-def fact_gate(
-    requests: DataFrame,
-    series: DataFrame,
-    title_episode: DataFrame,
-    facts: DataFrame,
-    low_votes: int = LOW_VOTES,
+def series_tallies(
+    title_episode: DataFrame, facts: DataFrame, low_votes: int = LOW_VOTES
 ) -> DataFrame:
-    """Per requested series: its row counts, the violations of every hard check, and the verdict.
+    """Per series with episodes: its row counts and the violations of every rule."""
+    episodes = as_episodes(title_episode).groupBy(*SERIES).agg(F.count("*").alias("episode_rows"))
+    return episodes.join(tally_facts(facts, SERIES, low_votes), "series_id", "left")
+
+
+def fact_gate(requests: DataFrame, series: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Per requested series: its ``series_tallies``, every hard check it fails, and the verdict.
 
     ``empty_table`` names the first table that has nothing for the series. ``low_vote_episodes``
     is a warning, given only for series that pass.
@@ -35,8 +37,7 @@ def fact_gate(
     counts = (
         requests.select(F.col("tconst").alias("series_id"))
         .join(series_rows, "series_id", "left")
-        .join(_episode_rows(title_episode), "series_id", "left")
-        .join(tally_facts(facts, SERIES, low_votes), "series_id", "left")
+        .join(tallies, "series_id", "left")
         .fillna(0)
     )
     empty_table = (
@@ -53,12 +54,13 @@ def fact_gate(
     )
 
 
-def crew_gate(title_episode: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
+def crew_gate(title_episode: DataFrame, series_credits: DataFrame, people: DataFrame) -> DataFrame:
     """Per series with episodes: its credits, and whether everyone credited has a name record.
 
-    Without a record a person would drop out of the rankings unnoticed.
+    Without a record a person would drop out of the rankings unnoticed. ``series_credits`` are
+    credits with their ``series_id``.
     """
-    per_person = credit_load(with_series(credits, title_episode), *SERIES)
+    per_person = credit_load(series_credits, *SERIES)
     per_series = (
         with_names(per_person, people, "left")
         .groupBy(*SERIES)
@@ -133,10 +135,6 @@ def judge_facts(facts: DataFrame) -> DataFrame:
     return episodes.withColumn("reasons", F.nullif(reasons, F.lit("")))
 
 
-def _episode_rows(title_episode: DataFrame) -> DataFrame:
-    return as_episodes(title_episode).groupBy(*SERIES).agg(F.count("*").alias("episode_rows"))
-
-
 def _list_failures(entry: Callable[[str, Column], Column]) -> Column:
     """Join one entry per failed check, made from the check's name and a text on its extent."""
     details = {

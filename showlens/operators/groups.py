@@ -6,18 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def attach(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table with one row per key. Null is a key like any other.
+def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that may be hot, or null: null is a key like any other.
 
-    This replaces an unordered window, which would put a whole group in one task. The null-safe
-    condition also gives the join shuffles of its own, shared with no aggregation before or after
-    it, and only such a join can have its hot partitions split by adaptive execution.
+    With an aggregate of the same rows on the right, this replaces an unordered window, which would
+    put a whole group in one task. The null-safe condition also gives the join shuffles of its own,
+    shared with no aggregation before or after it, and only such a join can have its hot partitions
+    split by adaptive execution.
     """
     aliases = {key: f"_key_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def listed_in(rows: DataFrame, key: str, listing: DataFrame, listed_as: str) -> DataFrame:

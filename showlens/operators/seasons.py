@@ -98,46 +98,58 @@ def audience_retention(rated_facts: DataFrame) -> DataFrame:
     )
 
 
+def fixed_split(cutoff: int | Column = EARLY_CUTOFF) -> Column:
+    """Label: ``late`` after the cutoff, otherwise ``early``, as is an unnumbered episode."""
+    return F.when(F.col("episode") > cutoff, "late").otherwise("early")
+
+
+def midpoint_split() -> Column:
+    """Label: ``late`` after half of the season's highest episode number, otherwise ``early``."""
+    return fixed_split(F.col("last_ep") / 2)
+
+
+def end_of_season() -> Column:
+    """Label: ``premiere``, ``finale`` or null. A season of one number has only a premiere."""
+    first, last = (F.col("episode") == F.col(bound) for bound in ("first_ep", "last_ep"))
+    return F.when(first, "premiere").when(last, "finale")
+
+
+def split_averages(facts: DataFrame, **splits: Column) -> DataFrame:
+    """Mean rating and count per series, ``split`` and ``label``, for several splits in one pass."""
+    bounded = with_season_profile(facts, "first_ep", "last_ep").withColumns(splits)
+    labelled = bounded.unpivot([*SERIES, "rating"], list(splits), "split", "label")
+    return _pooled(labelled.dropna(subset="label"), "split", "label")
+
+
 def early_late_fixed(facts: DataFrame, cutoff: int = EARLY_CUTOFF) -> DataFrame:
     """Each series' mean rating up to and after a fixed episode number.
 
     Short seasons never reach the cutoff, which biases the comparison; see ``early_late_midpoint``.
     """
-    return _pooled(facts, _part_of_season(F.lit(cutoff)))
+    return _pooled(facts, fixed_split(cutoff).alias("part_of_season"))
 
 
 def early_late_midpoint(facts: DataFrame) -> DataFrame:
-    """Each series' mean rating up to and after half of each season's highest episode number."""
-    return _pooled(with_season_profile(facts, "last_ep"), _part_of_season(_midpoint()))
+    """Each series' mean rating in the first and in the second half of its seasons."""
+    return _pooled(with_season_profile(facts, "last_ep"), midpoint_split().alias("part_of_season"))
 
 
 def early_late_comparison(facts: DataFrame, cutoff: int = EARLY_CUTOFF) -> DataFrame:
     """Both splits side by side, with the late episodes' lead as ``gap``."""
-    methods = {"fixed": _part_of_season(F.lit(cutoff)), "midpoint": _part_of_season(_midpoint())}
-    labelled = (
-        with_season_profile(facts, "last_ep")
-        .withColumns(methods)
-        .unpivot([*SERIES, "rating"], list(methods), "method", "part")
+    return (
+        split_averages(facts, fixed=fixed_split(cutoff), midpoint=midpoint_split())
+        .groupBy(*SERIES, F.col("split").alias("method"))
+        .pivot("label", ["early", "late"])
+        .max("avg_rating")
+        .withColumn("gap", denoised(F.col("late") - F.col("early")))
     )
-    sides = {side: F.when(F.col("part") == side, F.col("rating")) for side in ("early", "late")}
-    means = (
-        labelled.withColumns(sides)
-        .groupBy(*SERIES, "method")
-        .agg(*(mean_rating(side).alias(side) for side in sides))
-    )
-    return means.withColumn("gap", denoised(F.col("late") - F.col("early")))
 
 
 def premiere_vs_finale(facts: DataFrame) -> DataFrame:
-    """Each series' mean rating of season openers and of season closers.
-
-    A season with a single episode number has only a premiere.
-    """
-    episode = F.col("episode")
-    kind = F.when(episode == F.col("first_ep"), "premiere").otherwise("finale")
+    """Each series' mean rating of season openers and of season closers."""
     bounded = with_season_profile(facts, "first_ep", "last_ep")
-    ends = bounded.where(episode.isin(F.col("first_ep"), F.col("last_ep")))
-    return _pooled(ends, kind.alias("episode_type"))
+    ends = bounded.withColumn("episode_type", end_of_season()).dropna(subset="episode_type")
+    return _pooled(ends, "episode_type")
 
 
 def season_zscores(facts: DataFrame) -> DataFrame:
@@ -186,16 +198,8 @@ def rank_in_season(facts: DataFrame) -> DataFrame:
     return attach(facts, ranks, [*SEASON, "rating"])
 
 
-def _midpoint() -> Column:
-    return F.col("last_ep") / 2
-
-
-def _part_of_season(last_early: Column) -> Column:
-    return F.when(F.col("episode") > last_early, "late").otherwise("early").alias("part_of_season")
-
-
-def _pooled(facts: DataFrame, label: Column) -> DataFrame:
+def _pooled(facts: DataFrame, *labels: Column | str) -> DataFrame:
     """Mean rating and count per series and label, over all its seasons."""
-    return facts.groupBy(*SERIES, label).agg(
+    return facts.groupBy(*SERIES, *labels).agg(
         mean_rating().alias("avg_rating"), F.count("*").alias("episode_count")
     )

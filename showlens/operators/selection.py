@@ -15,14 +15,19 @@ def series_with_episodes(title_basics: DataFrame, title_episode: DataFrame) -> D
     return listed_in(title_basics, "tconst", title_episode, "parenttconst")
 
 
-def requested_episodes(
-    title_episode: DataFrame, title_basics: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """The episodes of the requested series that began in the expected year.
+def confirmed_series(title_basics: DataFrame, requests: DataFrame) -> DataFrame:
+    """The title rows of the requested series that began in the expected year.
 
     The year guards against a mistyped ID: such a request gets no episodes and fails the gate.
     """
-    confirmed = title_basics.join(requests, ["tconst", "startyear"], "left_semi")
+    return title_basics.join(requests, ["tconst", "startyear"], "left_semi")
+
+
+def requested_episodes(
+    title_episode: DataFrame, title_basics: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """The episodes of the confirmed series."""
+    confirmed = confirmed_series(title_basics, requests)
     return listed_in(title_episode, "parenttconst", confirmed, "tconst")
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from showlens.concurrency import side_by_side
 from showlens.operators import gates
 from showlens.operators.checks import ValidationError
-from showlens.operators.facts import SERIES, as_ratings, with_series
+from showlens.operators.facts import EPISODE_COLUMNS, SERIES, as_ratings, with_series
 from showlens.operators.findings import findings
 from showlens.operators.groups import attach
 from showlens.operators.timeline import rolling_curve
 from showlens.plans.build import Build
 from showlens.sources.catalog import Dumps
-from showlens.sources.exports import export_table, export_tables
+from showlens.sources.exports import export_table, export_tables, read_export
 from showlens.sources.folders import Folder
 from showlens.sources.scratch import materialize, scratch_scope
 from showlens.sources.warehouse import Warehouse
@@ -23,6 +23,7 @@ from showlens.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 PUBLISHED, FAILED_FACTS, FAILED_CREW = "published", "failed_facts", "failed_crew"
+ROLLING_EXPORT = (*EPISODE_COLUMNS, "rating", "rolling_avg")
 ROW_COUNTS = (
     "series_rows",
     "episode_rows",
@@ -70,25 +71,32 @@ def run_series(
     if strict and failure_message:
         raise ValidationError(failure_message)
 
-    exported_facts = _publish(build, verdicts, output_dir)
-    return export_table(_summarize(build, verdicts, exported_facts), output_dir, "summary")
+    _publish(build, verdicts, output_dir)
+    summary = _with_row_count(verdicts, read_export(spark, output_dir, "facts"), "exported_rows")
+    summary = summary.select(*SERIES, "status", *ROW_COUNTS).fillna(0)
+    return export_table(summary, output_dir, "summary")
 
 
 def export_all(facts: DataFrame, rolling: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Export the fact and rolling tables as ``facts.parquet`` and ``rolling.parquet``."""
-    tables = {"facts": facts, "rolling": rolling.drop("watch_order")}
+    """Export the fact and rolling tables as they are, without gates."""
+    tables = {"facts": facts, "rolling": rolling.select(*ROLLING_EXPORT)}
     return export_tables(facts.sparkSession, tables, output_dir)
 
 
 def _judge(build: Build, requests: DataFrame) -> DataFrame:
-    """Each series' status. The crew gate counts only where the fact gate has passed."""
-    on_facts = gates.fact_gate(requests, build.series(), build.episodes(), build.facts())
-    on_crew = gates.crew_gate(build.episodes(), build.credits(), build.people())
+    """Each series' status and row counts. The crew gate applies once the fact gate is passed."""
+    episodes = build.episodes()
+    tallies = gates.series_tallies(episodes, build.facts())
+    on_facts = gates.fact_gate(requests, build.series(), tallies)
+    on_crew = gates.crew_gate(episodes, with_series(build.credits(), episodes), build.people())
     both = on_facts.join(on_crew.withColumnRenamed("passed", "crew_passed"), "series_id", "left")
     failed_facts, failed_crew = ~F.col("passed"), ~F.col("crew_passed")
     status = F.when(failed_facts, FAILED_FACTS).when(failed_crew, FAILED_CREW).otherwise(PUBLISHED)
     failures = F.when(failed_facts, gates.fact_failures()).when(failed_crew, gates.crew_failures())
-    return both.withColumns({"status": status, "failures": failures})
+    people_rows = F.col("credited_people") - F.col("unresolved_people")
+    judged = both.withColumns({"status": status, "failures": failures, "people_rows": people_rows})
+    ratings = with_series(as_ratings(build.ratings()), episodes)
+    return _with_row_count(judged, ratings, "rating_rows")
 
 
 def _of_status(rows: DataFrame, verdicts: DataFrame, *statuses: str) -> DataFrame:
@@ -111,24 +119,21 @@ def _warn_of_low_votes(facts: DataFrame, verdicts: DataFrame, output_dir: str) -
         log.warning("%d episode(s) have suspiciously few votes; see low_vote_warnings", count)
 
 
-def _publish(build: Build, verdicts: DataFrame, output_dir: str) -> DataFrame:
-    """Write the outputs of the series that passed, and return the facts as exported."""
-    rolling = _of_status(build.rolling(), verdicts, PUBLISHED)
-    facts = export_all(_of_status(build.facts(), verdicts, PUBLISHED), rolling, output_dir)["facts"]
-    reports = {
-        "findings": findings(facts, build.credits(), build.people()),
+def _publish(build: Build, verdicts: DataFrame, output_dir: str) -> None:
+    """Write the outputs of the series that passed, filtering each table once for all of them."""
+    spark = verdicts.sparkSession
+    facts, rolling = side_by_side(
+        spark,
+        lambda: export_table(_of_status(build.facts(), verdicts, PUBLISHED), output_dir, "facts"),
+        lambda: materialize(_of_status(build.rolling(), verdicts, PUBLISHED), "rolling"),
+    )
+    outputs = {
+        "rolling": rolling.select(*ROLLING_EXPORT),
         "rolling_curve": rolling_curve(rolling),
+        "findings": findings(facts, build.credits(), build.people(), rolling),
     }
-    export_tables(facts.sparkSession, reports, output_dir)
-    return facts
+    export_tables(spark, outputs, output_dir)
 
 
-def _summarize(build: Build, verdicts: DataFrame, exported_facts: DataFrame) -> DataFrame:
-    ratings = with_series(as_ratings(build.ratings()), build.episodes())
-    summary = verdicts.withColumn(
-        "people_rows", F.col("credited_people") - F.col("unresolved_people")
-    )
-    for name, rows in {"rating_rows": ratings, "exported_rows": exported_facts}.items():
-        counts = rows.groupBy(*SERIES).agg(F.count("*").alias(name))
-        summary = summary.join(counts, "series_id", "left")
-    return summary.select(*SERIES, "status", *ROW_COUNTS).fillna(0)
+def _with_row_count(per_series: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    return per_series.join(rows.groupBy(*SERIES).agg(F.count("*").alias(name)), "series_id", "left")

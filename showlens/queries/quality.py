@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showlens.operators import audits, checks, gates, selection
-from showlens.operators.credits import listed_credits
-from showlens.operators.facts import episode_facts
+from showlens.operators.credits import listed_credits, unpack_roles, with_crew_lists
+from showlens.operators.facts import distinct_episodes
 from showlens.plans import quarantine
 from showlens.queries.inputs import Inputs
 from showlens.queries.shared_sql import CREDITS, EPISODES, FACTS, REQUESTED_EPISODES
@@ -88,11 +88,12 @@ CHECK_CREDITS_RESOLVE_SQL = f"{CATALOG_CHECKS_SQL} WHERE check_name = 'credits_r
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hard checks on each requested series, with a low-vote warning where they pass."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs.series_requests
-    series = selection.requested_series(inputs.title_basics, requests)
-    episodes = selection.requested_episodes(inputs.title_episode, inputs.title_basics, requests)
-    facts = episode_facts(episodes, inputs.title_ratings)
-    gate = gates.fact_gate(requests, series, episodes, facts)
+    confirmed = selection.confirmed_series(inputs.title_basics, inputs.series_requests)
+    # Narrowing the tallies instead of the episodes saves shuffling every episode by its series.
+    tallies = gates.series_tallies(inputs.title_episode, inputs.facts()).join(
+        confirmed, F.col("series_id") == F.col("tconst"), "left_semi"
+    )
+    gate = gates.fact_gate(inputs.series_requests, inputs.title_basics, tallies)
     verdict = ("empty_table", "failed_checks", "passed", "low_vote_episodes")
     return gate.select("series_id", *checks.HARD_FACT_CHECKS.values(), *verdict)
 
@@ -123,8 +124,8 @@ FROM counts"""
 def crew_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, whether every credited director and writer has a name record."""
     inputs = Inputs(spark, data_dir)
-    credits = listed_credits(inputs.title_crew)
-    gate = gates.crew_gate(inputs.title_episode, credits, inputs.name_basics)
+    crews = with_crew_lists(distinct_episodes(inputs.title_episode), inputs.title_crew)
+    gate = gates.crew_gate(inputs.title_episode, unpack_roles(crews), inputs.name_basics)
     return gate.select("series_id", "credited_people", "unresolved_people", "passed")
 
 

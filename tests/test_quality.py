@@ -4,7 +4,7 @@ import pytest
 
 from showlens.operators import checks, gates, selection
 from showlens.operators.checks import ValidationError
-from showlens.operators.facts import episode_facts
+from showlens.operators.facts import episode_facts, with_series
 from showlens.plans.quarantine import quarantine_bad_facts
 from showlens.queries.quality import catalog_checks
 from tests.catalogs import steady_series
@@ -27,11 +27,12 @@ def fact_gate(inputs, **options):
     series = selection.requested_series(inputs.title_basics, requests)
     episodes = selection.requested_episodes(inputs.title_episode, series, requests)
     facts = episode_facts(episodes, inputs.title_ratings)
-    return gates.fact_gate(requests, series, episodes, facts, **options)
+    return gates.fact_gate(requests, series, gates.series_tallies(episodes, facts, **options))
 
 
 def crew_gate(inputs):
-    return gates.crew_gate(inputs.title_episode, inputs.episode_credits(), inputs.name_basics)
+    credits = with_series(inputs.episode_credits(), inputs.title_episode)
+    return gates.crew_gate(inputs.title_episode, credits, inputs.name_basics)
 
 
 @pytest.mark.parametrize(("rating", "votes"), [(1.0, 5000), (10.0, None), (None, 1000)])
