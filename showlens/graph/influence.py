@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from showlens.graph.network import Network
 from showlens.operators.groups import attach
+from showlens.operators.pinned import PinnedTable
 from showlens.sources.scratch import LoopState, materialize
 
-# Iterations within one plan share the shuffle of the spokes, but lengthen what a failure redoes.
+# More iterations per plan mean fewer writes, but more to redo after a failure.
 ITERATIONS_PER_SAVE = 5
 
 
@@ -25,11 +26,12 @@ def crew_influence(title_crew: DataFrame, iterations: int = 20, damping: float =
     # Scores average 1 here, and are divided by the population at the end.
     scores = people.select("node", F.lit(1.0).alias("score"))
     state = LoopState("influence")
-    for iteration in range(1, iterations + 1):
-        sent = attach(shares, scores, ["node"]).withColumn("value", F.col("share") * F.col("score"))
-        score = 1 - damping + damping * F.col("value")
-        scores = network.deliver(sent).select("node", score.alias("score"))
-        if iteration % ITERATIONS_PER_SAVE == 0:
-            scores = state.save(scores)
+    with PinnedTable(shares, "node") as spokes:
+        for remaining in reversed(range(iterations)):
+            sent = spokes.join(scores).withColumn("value", F.col("share") * F.col("score"))
+            score = 1 - damping + damping * F.col("value")
+            scores = network.deliver(sent).select("node", score.alias("score"))
+            if remaining % ITERATIONS_PER_SAVE == 0:
+                scores = state.save(scores)
     influence = F.try_divide("score", F.lit(people.count())).alias("influence")
     return people.join(scores, "node").select("person_id", "collaborators", influence)

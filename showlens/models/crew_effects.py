@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from showlens.operators.credits import with_distinct_credits
 from showlens.operators.groups import attach, stacked
 from showlens.operators.people import MIN_EPISODES
+from showlens.operators.pinned import PinnedTable
 from showlens.operators.seasons import with_lift
 from showlens.sources.scratch import LoopState, materialize
 
@@ -49,11 +50,12 @@ def crew_rating_effects(
         .select("lineup", "episodes", F.explode("terms").alias("term")),
         "lineups",
     )
-    effects = _solve(terms, lineups, penalty, tolerance)
+    with PinnedTable(lineups, "term") as pinned:
+        effects = _solve(terms, pinned, penalty, tolerance)
     return terms.join(effects, "term").select(*credit, "episode_count", "effect")
 
 
-def _solve(terms: DataFrame, lineups: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(terms: DataFrame, lineups: PinnedTable, penalty: float, tolerance: float) -> DataFrame:
     """Conjugate gradients on the normal equations, scaled by their diagonal.
 
     This is the form of Chronopoulos and Gear (1989), whose inner products can all be taken at
@@ -91,10 +93,10 @@ def _solve(terms: DataFrame, lineups: DataFrame, penalty: float, tolerance: floa
     raise RuntimeError(f"crew effects did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _with_image(vectors: DataFrame, lineups: DataFrame, penalty: float) -> DataFrame:
+def _with_image(vectors: DataFrame, lineups: PinnedTable, penalty: float) -> DataFrame:
     """Add ``image``: the matrix of the normal equations times the ``scaled`` column."""
     prediction = F.sum("scaled").over(Window.partitionBy("lineup"))
-    equations = attach(lineups, vectors.select("term", "scaled"), ["term"])
+    equations = lineups.join(vectors.select("term", "scaled"))
     parts = [
         vectors.withColumn("image", penalty * F.col("scaled")),
         equations.select("term", (F.col("episodes") * prediction).alias("image")),

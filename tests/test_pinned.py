@@ -1,0 +1,30 @@
+"""A pinned table joins like the plain one, with its hot keys spread out."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from showlens.operators.pinned import PinnedTable
+from tests.comparison import assert_rows, rows_of
+
+
+@pytest.fixture
+def rows(spark, monkeypatch):
+    monkeypatch.setattr("showlens.operators.pinned.MIN_ROWS_PER_PARTITION", 100)
+    return spark.range(9000).selectExpr("if(id % 2 = 0, 0, nullif(id % 100, 7)) AS key", "id")
+
+
+@pytest.fixture
+def values(spark):
+    return spark.range(90).selectExpr("id AS key", "-id AS value")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_neither_loses_nor_repeats_a_row(rows, values, as_if_large, how):
+    with PinnedTable(rows, "key") as pinned:
+        assert_rows(pinned.join(values, how), rows_of(rows.join(values, "key", how)))
+
+
+def test_a_key_with_half_the_rows_is_spread_over_tasks(rows, values, as_if_large):
+    with PinnedTable(rows, "key") as pinned:
+        per_task = pinned.join(values).groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in per_task.collect()) < 9000 / 3
