@@ -4,14 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.operators.checks import ValidationError, enforce_checks
+from showlens.operators.gates import enforce_crew_gate, enforce_fact_gate
 from showlens.plans.series_run import ROW_COUNTS, run_series
 from showlens.queries.index import all_queries
-from showlens.queries.quality import catalog_checks
+from showlens.queries.quality import catalog_checks, crew_quality_gate, quality_gate
 from showlens.session import build_session
 from showlens.sources.exports import export_table, read_export
 from showlens.sources.schemas import SCHEMAS
@@ -60,7 +62,12 @@ def _report(options: argparse.Namespace) -> None:
 
 def _check(options: argparse.Namespace) -> None:
     """Run every hard check over a folder of tables, and fail if one of them does."""
-    enforce_checks(catalog_checks(build_session(), options.data))
+    spark = build_session()
+    if options.per_series:
+        enforce_fact_gate(quality_gate(spark, options.data))
+        enforce_crew_gate(crew_quality_gate(spark, options.data))
+    else:
+        enforce_checks(catalog_checks(spark, options.data))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -82,10 +89,12 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    schema = SCHEMAS["series_requests"]
     if options.requests:
-        return spark.read.schema(schema).parquet(options.requests)
-    return spark.createDataFrame(options.series, schema) if options.series else None
+        return spark.read.schema(SCHEMAS["series_requests"]).parquet(options.requests)
+    if options.series:
+        years = F.create_map(*map(F.lit, chain(*dict(options.series).items())))
+        return spark.tvf.explode(years).toDF("tconst", "startyear")
+    return None
 
 
 def _request(text: str) -> tuple[str, int]:
@@ -123,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     check = add("check", _check)
     check.add_argument("--data", required=True, help="folder of the Parquet tables")
+    check.add_argument("--per-series", action="store_true", help="name the series that fail")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")

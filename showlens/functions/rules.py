@@ -24,3 +24,9 @@ def bad_votes(votes: str = "votes") -> Column:
 
 def few_votes(votes: str = "votes", threshold: int = LOW_VOTES) -> Column:
     return F.col(votes).isNotNull() & (F.col(votes) < threshold)
+
+
+def broken_rules(separator: str, **tests: Column) -> Column:
+    """The names of the tests that hold, joined in the given order; null if none does."""
+    names = F.concat_ws(separator, *(F.when(test, name) for name, test in tests.items()))
+    return F.nullif(names, F.lit(""))

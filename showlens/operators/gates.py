@@ -1,12 +1,11 @@
 """Quality gates that judge each series alone, so that one bad series does not hold up the rest."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlens.functions.rules import LOW_VOTES, bad_rating, bad_votes, few_votes
+from showlens.functions.rules import LOW_VOTES, bad_rating, bad_votes, broken_rules, few_votes
 from showlens.operators.checks import HARD_FACT_CHECKS, ValidationError, tally_facts
 from showlens.operators.credits import ROLES, credit_load, with_names
 from showlens.operators.facts import EPISODE_COLUMNS, FACT_COLUMNS, SERIES, as_episodes
@@ -45,10 +44,14 @@ def fact_gate(requests: DataFrame, series: DataFrame, tallies: DataFrame) -> Dat
         .when(F.col("episode_rows") == 0, "episodes")
         .when(F.col("fact_rows") == 0, "ratings")
     )
-    failed_checks = _list_failures(lambda name, detail: F.lit(name))
+    failed_checks = broken_rules(
+        "; ",
+        **{name: F.col(count) > 0 for name, count in HARD_FACT_CHECKS.items()},
+        cardinality=F.isnotnull("empty_table") | (F.col("series_rows") > 1),
+    )
     return (
         counts.withColumn("empty_table", empty_table)
-        .withColumn("failed_checks", F.nullif(failed_checks, F.lit("")))
+        .withColumn("failed_checks", failed_checks)
         .withColumn("passed", F.isnull("failed_checks"))
         .withColumn("low_vote_episodes", F.when(F.col("passed"), F.col("low_vote_episodes")))
     )
@@ -77,7 +80,15 @@ def crew_gate(title_episode: DataFrame, series_credits: DataFrame, people: DataF
 
 def fact_failures() -> Column:
     """For a row of ``fact_gate``: every failed check with its extent, as one message."""
-    return _list_failures(lambda name, detail: F.concat(F.lit(f"{name}: "), detail))
+    messages = [
+        F.when(F.col(count) > 0, F.format_string(f"{name}: %d row(s)", count))
+        for name, count in HARD_FACT_CHECKS.items()
+    ]
+    cardinality = F.coalesce(
+        F.concat(F.lit("cardinality: no "), "empty_table"),
+        F.when(F.col("failed_checks").contains("cardinality"), "cardinality: several title rows"),
+    )
+    return F.concat_ws("; ", *messages, cardinality)
 
 
 def crew_failures() -> Column:
@@ -125,25 +136,11 @@ def low_vote_warnings(facts: DataFrame, threshold: int = LOW_VOTES) -> DataFrame
 
 def judge_facts(facts: DataFrame) -> DataFrame:
     """One row per episode, with its number of ``copies`` and the hard checks it breaks, if any."""
-    broken = {
-        "rating_range": bad_rating(),
-        "unique_episodes": F.col("copies") > 1,
-        "positive_votes": bad_votes(),
-    }
-    reasons = F.concat_ws(",", *(F.when(test, name) for name, test in broken.items()))
-    episodes = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
-    return episodes.withColumn("reasons", F.nullif(reasons, F.lit("")))
-
-
-def _list_failures(entry: Callable[[str, Column], Column]) -> Column:
-    """Join one entry per failed check, made from the check's name and a text on its extent."""
-    details = {
-        name: F.when(F.col(count) > 0, F.format_string("%d row(s)", count))
-        for name, count in HARD_FACT_CHECKS.items()
-    }
-    details["cardinality"] = F.coalesce(
-        F.concat(F.lit("no "), "empty_table"),
-        F.when(F.col("series_rows") > 1, "several title rows"),
+    reasons = broken_rules(
+        ",",
+        rating_range=bad_rating(),
+        unique_episodes=F.col("copies") > 1,
+        positive_votes=bad_votes(),
     )
-    entries = [F.when(detail.isNotNull(), entry(name, detail)) for name, detail in details.items()]
-    return F.concat_ws("; ", *entries)
+    episodes = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    return episodes.withColumn("reasons", reasons)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from showlens.functions.measures import mean_from_tenths, tenths
 from showlens.functions.periods import month_start
-from showlens.functions.rules import bad_rating, bad_votes
+from showlens.functions.rules import bad_rating, bad_votes, broken_rules
 from showlens.operators.facts import SEASON, distinct_episodes
 from showlens.operators.groups import latest_per_key, stacked
 from showlens.operators.ordered import following, group_size, in_order, position, previous
@@ -27,10 +27,8 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 
 def invalid_readings(readings: DataFrame) -> DataFrame:
     """Each reading that breaks a hard check once, with the ``reasons``."""
-    reasons = F.concat_ws(
-        ",",
-        F.when(bad_rating("averagerating"), "rating_range"),
-        F.when(bad_votes("numvotes"), "positive_votes"),
+    reasons = broken_rules(
+        ",", rating_range=bad_rating("averagerating"), positive_votes=bad_votes("numvotes")
     )
     return readings.where(is_invalid()).distinct().withColumn("reasons", reasons)
 

@@ -16,7 +16,7 @@ from showlens.operators.credits import listed_credits
 from showlens.operators.facts import episode_facts
 from showlens.operators.groups import stacked
 from showlens.operators.timeline import rolling_average
-from showlens.sources.catalog import Dumps
+from showlens.sources.catalog import Source
 from showlens.sources.scratch import materialize
 from showlens.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ class Build:
 
     def __init__(
         self,
-        dumps: Dumps,
+        dumps: Source,
         warehouse: Warehouse,
         requests: DataFrame | None = None,
         rebuild: bool = False,
@@ -47,8 +47,8 @@ class Build:
         self._version = newest + 1 if rebuild else max(newest, 0)
         self._tables: dict[str, DataFrame] = {}
         self._episode_crew: DataFrame | None = None
+        # What this run did with each table so far: "kept" or "built".
         self.outcomes: dict[str, str] = {}
-        """What this run did with each table asked for: ``kept`` or ``built``."""
 
     def series(self) -> DataFrame:
         def select() -> DataFrame:

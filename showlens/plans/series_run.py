@@ -11,7 +11,7 @@ from showlens.operators import gates
 from showlens.operators.checks import ValidationError
 from showlens.operators.facts import EPISODE_COLUMNS, SERIES, as_ratings, with_series
 from showlens.operators.findings import findings
-from showlens.operators.groups import attach
+from showlens.operators.groups import attach, stacked
 from showlens.operators.timeline import rolling_curve
 from showlens.plans.build import Build
 from showlens.sources.catalog import Dumps
@@ -77,10 +77,28 @@ def run_series(
     return export_table(summary, output_dir, "summary")
 
 
-def export_all(facts: DataFrame, rolling: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def export_all(facts: DataFrame, rolling: DataFrame, output_dir: str) -> None:
     """Export the fact and rolling tables as they are, without gates."""
     tables = {"facts": facts, "rolling": rolling.select(*ROLLING_EXPORT)}
-    return export_tables(facts.sparkSession, tables, output_dir)
+    export_tables(facts.sparkSession, tables, output_dir)
+
+
+def export_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Row counts and sums per exported table and series, for reconciling with a receiver's."""
+    written = [
+        read_export(spark, output_dir, name).withColumn("table_name", F.lit(name))
+        for name in ("facts", "rolling")
+    ]
+    return (
+        stacked(written)
+        .groupBy("table_name", *SERIES)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("rating").alias("rating_sum"),
+            F.sum("votes").alias("votes_sum"),
+            F.sum("rolling_avg").alias("rolling_sum"),
+        )
+    )
 
 
 def _judge(build: Build, requests: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """What is published for readers outside the library. Each query reads its output back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showlens.operators import findings as report
 from showlens.operators import timeline
 from showlens.operators.credits import listed_credits
-from showlens.operators.groups import stacked
 from showlens.plans import series_run
 from showlens.queries.episodes import LOWEST_VOTE_EPISODES_SQL
 from showlens.queries.inputs import Inputs
@@ -34,37 +32,12 @@ def export_table(spark: SparkSession, data_dir: str, store: str | None = None) -
 EXPORT_TABLE_SQL = f"WITH {FACTS} SELECT * FROM facts"
 
 
-def scan_parquet(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Export the rolling table, and read it as an outsider would: with the types in its files."""
-    output_dir = _output_dir(spark, store)
-    rolling = timeline.rolling_average(Inputs(spark, data_dir).facts())
-    exports.export_table(rolling, output_dir, "rolling")
-    return exports.read_export(spark, output_dir, "rolling")
-
-
-SCAN_PARQUET_SQL = f"WITH {NUMBERED} SELECT * EXCLUDE (votes) FROM rolling"
-
-
 def export_all(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Export the fact and rolling tables, then again over them, and total what is left there."""
+    """Export the fact and rolling tables as Parquet, and total what was written per series."""
     output_dir = _output_dir(spark, store)
     facts = materialize(Inputs(spark, data_dir).facts(), "facts")
-    rolling = timeline.rolling_average(facts)
-    series_run.export_all(facts, rolling, output_dir)
-    written = [
-        exports.read_export(spark, output_dir, name).withColumn("table_name", F.lit(name))
-        for name in series_run.export_all(facts, rolling, output_dir)
-    ]
-    return (
-        stacked(written)
-        .groupBy("table_name", "series_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("rating").alias("rating_sum"),
-            F.sum("votes").alias("votes_sum"),
-            F.sum("rolling_avg").alias("rolling_sum"),
-        )
-    )
+    series_run.export_all(facts, timeline.rolling_average(facts), output_dir)
+    return series_run.export_totals(spark, output_dir)
 
 
 EXPORT_ALL_SQL = f"""WITH {NUMBERED}

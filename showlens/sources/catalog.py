@@ -1,18 +1,22 @@
 """A catalog's input tables, found by name in one folder. None is opened until it is asked for."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showlens.sources.folders import Folder
 from showlens.sources.schemas import DUMP_SCHEMAS, SCHEMAS
 from showlens.sources.tsv import read_tsv
 
+BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 
 def _table(name: str) -> property:
     return property(lambda source: source.read(name))
 
 
-class Dumps:
-    """The five dumps as published: ``title.basics.tsv.gz`` and so on, each a file or a folder."""
+class Source(ABC):
+    """A folder that holds the five dumps in some format."""
 
     title_basics = _table("title_basics")
     title_episode = _table("title_episode")
@@ -24,6 +28,14 @@ class Dumps:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """A table with its declared schema."""
+
+
+class Dumps(Source):
+    """The dumps as published: ``title.basics.tsv.gz`` and so on, each a file or a folder."""
+
     def path_of(self, name: str) -> str:
         return (self.folder / f"{name.replace('_', '.')}.tsv.gz").path
 
@@ -31,23 +43,23 @@ class Dumps:
         return read_tsv(self.spark, self.path_of(name), DUMP_SCHEMAS[name])
 
 
-class Catalog(Dumps):
+class Catalog(Source):
     """The dumps and the feeds as Parquet: ``title_basics.parquet`` and so on."""
 
     series_requests = _table("series_requests")
     rating_updates = _table("rating_updates")
     dump_lines = _table("dump_lines")
 
-    def path_of(self, name: str) -> str:
-        return (self.folder / f"{name}.parquet").path
-
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").path)
+
+    def stream(self, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of the files that land in it.
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        A backlog is worked off in batches, by default of a size that suits the shuffle partitions.
+        """
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        limit = bytes_per_batch or partitions * BATCH_BYTES_PER_PARTITION
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit)
         # A file stream accepts a single file, as well as a folder, only through a glob.
         return reader.parquet((self.folder / f"{{{name}.parquet}}").path)

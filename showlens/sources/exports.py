@@ -24,12 +24,10 @@ def export_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
-def export_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
-) -> dict[str, DataFrame]:
+def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
     """Export several tables at once, each under its name."""
     steps = [partial(export_table, rows, output_dir, name) for name, rows in tables.items()]
-    return dict(zip(tables, side_by_side(spark, *steps)))
+    side_by_side(spark, *steps)
 
 
 def read_export(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

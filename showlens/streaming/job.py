@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from showlens.sources.scratch import scratch_scope
@@ -75,7 +76,8 @@ class StreamJob(ABC):
 
     def _no_rows(self, stream: DataFrame) -> DataFrame:
         """An empty table with a stream's columns, to stand in before the first batch."""
-        return self._warehouse.spark.createDataFrame([], stream.schema)
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+        return self._warehouse.spark.range(0).select(*columns)
 
     def _checkpointed(self, rows: DataFrame, name: str) -> DataStreamWriter:
         location = self._warehouse.folder / "checkpoints" / name

@@ -30,9 +30,10 @@ def test_a_query_keeps_its_tables_in_the_given_store(make_inputs, warehouse):
         main(["query", "season_averages", *arguments])
 
 
-def test_check_exits_with_1_on_bad_data(make_inputs, awkward_catalog):
-    assert main(["check", "--data", make_inputs(**steady_series()).folder.path]) == 0
-    assert main(["check", "--data", awkward_catalog]) == 1
+@pytest.mark.parametrize("mode", [[], ["--per-series"]])
+def test_check_exits_with_1_on_bad_data(make_inputs, awkward_catalog, mode):
+    assert main(["check", *mode, "--data", make_inputs(**steady_series()).folder.path]) == 0
+    assert main(["check", *mode, "--data", awkward_catalog]) == 1
 
 
 def test_a_series_must_come_with_its_year(capsys):

@@ -55,6 +55,12 @@ def test_a_long_chain_is_one_component(spark, make_inputs):
     assert_rows(components.drop("person_id").distinct(), [("0", 501), ("x", 1)])
 
 
+def test_a_huge_crew_is_one_component(spark, make_inputs):
+    inputs = make_inputs(**catalog_of([("s", range(50_000))]))
+    components = network.crew_components(spark, inputs.folder.path)
+    assert_rows(components.drop("person_id").distinct(), [("0", 50_000)])
+
+
 def test_distance_from_a_chosen_source_ends_where_the_chain_does(make_inputs):
     inputs = make_inputs(**catalog_of([("s", crew) for crew in ("ab", "bcd", "de", "ce", "yz")]))
     hops = crew_distance(inputs.title_crew, source_id="a").select("person_id", "hops")

@@ -82,6 +82,23 @@ def test_a_stop_between_the_log_and_the_table_loses_nothing(spark, tmp_path, mon
     feed.run_and_compare()
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("showlens.sources.catalog.BATCH_BYTES_PER_PARTITION", 1)
+    feed = Feed(spark, tmp_path, "stream_rating_swings")
+    for number in range(3):
+        feed.land_part(number)
+    feed.run_and_compare()
+    assert len(list(feed.store.glob("checkpoints/*/commits/[0-9]"))) == 4
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_job_has_a_result_before_any_file_has_landed(spark, tmp_path, empty_catalog, name):
+    for table in {"title_episode", "title_ratings"} - set(STREAMED_TABLES[name]):
+        land(tmp_path, table, [])
+    result = all_queries()[name](spark, str(tmp_path))
+    assert_matches_sql(result, sql_of(all_queries()[name]), empty_catalog)
+
+
 def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
     jump = [reading(1, "tt101", 7.8, 5, minute=0), reading(2, "tt101", 8.3, 5, minute=20)]
     data = write_tables(tmp_path / "data", **steady_series(), rating_updates=jump)
@@ -95,7 +112,7 @@ def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
 
 def test_a_late_reading_joins_two_bursts_in_a_running_job(spark, tmp_path, warehouse):
     land(tmp_path, "rating_updates", [reading(1, "a", 7.0, 5, 0), reading(2, "a", 8.0, 9, 60)])
-    job = VotingBursts(Catalog(spark, tmp_path).stream("rating_updates", 1), warehouse)
+    job = VotingBursts(Catalog(spark, tmp_path).stream("rating_updates"), warehouse)
     (query,) = job.start()
     try:
         query.processAllAvailable()
