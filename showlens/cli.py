@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from showlens.operators.checks import ValidationError, enforce_checks
 from showlens.operators.gates import enforce_crew_gate, enforce_fact_gate
-from showlens.plans.series_run import ROW_COUNTS, run_series
+from showlens.plans.build import TABLES
+from showlens.plans.series_run import ROW_COUNTS, run_series, warehouse_of
 from showlens.queries.index import all_queries
 from showlens.queries.quality import catalog_checks, crew_quality_gate, quality_gate
 from showlens.session import build_session
@@ -60,6 +61,15 @@ def _report(options: argparse.Namespace) -> None:
     )
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the warehouse tables of a run."""
+    spark = build_session()
+    warehouse = warehouse_of(spark, options.output)
+    for name in TABLES:
+        warehouse.table(name).read().createOrReplaceTempView(name)
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def _check(options: argparse.Namespace) -> None:
     """Run every hard check over a folder of tables, and fail if one of them does."""
     spark = build_session()
@@ -109,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--quiet", action="store_true", help="log only warnings and errors")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -125,10 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rebuild", action="store_true", help="replace finished tables too")
     run.add_argument("--strict", action="store_true", help="publish nothing if any series fails")
 
-    report = add("report", _report)
-    report.add_argument("series_id")
-    report.add_argument("--output", required=True, help="the run's output folder")
-    report.add_argument("--rows", type=int, default=200, help="how many rows to show")
+    for name, command, subject in (("report", _report, "series_id"), ("sql", _sql, "statement")):
+        reader = add(name, command)
+        reader.add_argument(subject)
+        reader.add_argument("--output", required=True, help="the run's output folder")
+        reader.add_argument("--rows", type=int, default=200, help="how many rows to show")
 
     check = add("check", _check)
     check.add_argument("--data", required=True, help="folder of the Parquet tables")

@@ -56,8 +56,7 @@ def run_series(
     A series that fails is reported and left out. With ``strict`` it raises ``ValidationError``
     instead, before anything is published.
     """
-    warehouse = Warehouse(spark, (Folder(spark, output_dir) / "warehouse").path)
-    build = Build(Dumps(spark, dump_dir), warehouse, requests, rebuild)
+    build = Build(Dumps(spark, dump_dir), warehouse_of(spark, output_dir), requests, rebuild)
     build.all_tables()
     if requests is None:
         requests = build.episodes().select(F.col("parenttconst").alias("tconst")).distinct()
@@ -77,6 +76,11 @@ def run_series(
     return export_table(summary, output_dir, "summary")
 
 
+def warehouse_of(spark: SparkSession, output_dir: str) -> Warehouse:
+    """The tables that a run builds, which hold the failed series too."""
+    return Warehouse(spark, (Folder(spark, output_dir) / "warehouse").path)
+
+
 def export_all(facts: DataFrame, rolling: DataFrame, output_dir: str) -> None:
     """Export the fact and rolling tables as they are, without gates."""
     tables = {"facts": facts, "rolling": rolling.select(*ROLLING_EXPORT)}

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These cannot be changed once Spark has started, but ``settings`` can override them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat more generated classes than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where neither the caller nor spark-submit has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -19,12 +27,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out when running under spark-submit."""
-    builder = (
-        SparkSession.builder.appName("showlens")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("showlens")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

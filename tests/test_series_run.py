@@ -128,3 +128,11 @@ def test_the_report_shows_a_series_findings(run, capsys):
     assert main(["report", "tt1", "--output", str(run.output)]) == 0
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("season_averages", "director_ratings", "Ada"))
+
+
+def test_the_warehouse_can_be_queried_with_sql(run, capsys):
+    statement = """SELECT concat(primaryname, ': ', max(rating)) FROM facts
+                   JOIN directors USING (episode_id) JOIN people ON nconst = person_id
+                   GROUP BY primaryname"""
+    assert main(["sql", statement, "--output", str(run.output)]) == 0
+    assert "Ada: 11.0" in capsys.readouterr().out
