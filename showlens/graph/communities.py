@@ -14,7 +14,7 @@ from showlens.graph.components import component_labels, name_groups
 from showlens.graph.network import Network
 from showlens.operators.credits import with_crew_lists
 from showlens.operators.facts import distinct_episodes
-from showlens.operators.groups import attach, stacked, top_per_group
+from showlens.operators.groups import attach, stacked, top_per_group, with_aggregates
 from showlens.sources.scratch import LoopState, materialize
 
 _PERSON = ("person_id", "node", "home", "collaborators")
@@ -59,8 +59,7 @@ def _seed(network: Network, crews: DataFrame, components: DataFrame) -> DataFram
     )
     main_series = top_per_group(per_series, ["person_id"], [F.desc("episodes"), "series_id"], 1)
     placed = main_series.join(components.withColumnRenamed("label", "circle"), "person_id")
-    parts = placed.groupBy("circle", "series_id").agg(F.min("person_id").alias("proposal"))
-    seeded = attach(placed, parts, ["circle", "series_id"])
+    seeded = with_aggregates(placed, ["circle", "series_id"], proposal=F.min("person_id"))
     linked = network.with_collaborators().join(seeded, "person_id")
     return linked.select(*_PERSON, "circle", "proposal")
 
@@ -91,7 +90,7 @@ def _links_to_circles(network: Network, placed: DataFrame) -> DataFrame:
     These are their own, those they reach outside their home team, and that team's largest.
     """
     hubs = (
-        attach(network.spokes, placed.select("node", "own"), ["node"])
+        attach(network.spokes, placed.select("node", "own"), network.busy_nodes)
         .groupBy("hub", F.col("own").alias("circle"))
         .agg(F.sum("weight").alias("links"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import crew_members
-from showlens.operators.groups import attach
+from showlens.operators.groups import attach, attach_salted, with_aggregates
+from showlens.operators.skew import HotKeys
 from showlens.sources.scratch import LoopState, materialize
 
 
@@ -30,10 +31,8 @@ def component_labels(title_crew: DataFrame) -> DataFrame:
 
 def name_groups(labelled: DataFrame, id_column: str, size_column: str) -> DataFrame:
     """Replace ``label`` by the least person_id that carries it, and add how many do."""
-    groups = labelled.groupBy("label").agg(
-        F.min("person_id").alias(id_column), F.count("*").alias(size_column)
-    )
-    return attach(labelled, groups, ["label"]).drop("label")
+    names = {id_column: F.min("person_id"), size_column: F.count("*")}
+    return with_aggregates(labelled, ["label"], **names).drop("label")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def _contract(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop().toDF("node", "label")
     for merge in reversed(merges):
-        followed = attach(merge, labels.toDF("target", "label"), ["target"], "left")
+        followed = attach_salted(merge, labels.toDF("target", "label"), ["target"], "left")
         labels = followed.select("node", F.coalesce("label", "target").alias("label"))
     return labels
 
@@ -64,7 +63,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _between_targets(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges that are left once both ends have merged into their targets."""
+    moved = edges
     for end in ("a", "b"):
-        edges = attach(edges, merge.toDF(end, f"new_{end}"), [end])
+        moved = attach(moved, merge.toDF(end, f"new_{end}"), HotKeys.estimated(edges, [end]))
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-    return edges.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
+    return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()

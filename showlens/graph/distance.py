@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from showlens.graph.network import team_members
 from showlens.operators.facts import without_copies
-from showlens.operators.groups import attach, listed_in, stacked
+from showlens.operators.groups import attach, stacked
+from showlens.operators.skew import HotKeys
 from showlens.sources.scratch import materialize
 
 
@@ -21,6 +22,7 @@ def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFr
         source_id = busiest.person_id if busiest else None
     source = F.lit(source_id).cast("string")
 
+    by_person, by_team = (HotKeys.estimated(members, [key]) for key in ("person_id", "team"))
     levels: list[DataFrame] = []
     reached = people.where(F.col("person_id") == source)
     while True:
@@ -29,8 +31,8 @@ def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFr
         levels.append(frontier)
         if frontier.isEmpty():
             break
-        their_teams = attach(members, frontier, ["person_id"], "left_semi")
-        teammates = listed_in(members, "team", their_teams, "team").select("person_id").distinct()
+        teams = attach(members, frontier, by_person, "left_semi").select("team").distinct()
+        teammates = attach(members, teams, by_team, "left_semi").select("person_id").distinct()
         # Links run both ways, so a teammate who was seen before is on one of the last two levels.
         reached = teammates.join(stacked(levels[-2:]), "person_id", "left_anti")
     everyone = people.join(stacked(levels), "person_id", "left")

@@ -17,7 +17,7 @@ def crew_influence(title_crew: DataFrame, iterations: int = 20, damping: float =
     network = Network.of(title_crew)
     people = materialize(network.with_collaborators(), "collaborators")
     shares = materialize(
-        attach(network.spokes, people, ["node"]).select(
+        attach(network.spokes, people, network.busy_nodes).select(
             "node", "hub", (F.col("weight") / F.col("collaborators")).alias("share")
         ),
         "shares",

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import crew_members
-from showlens.operators.groups import attach, stacked
+from showlens.operators.groups import attach, attach_salted, stacked
+from showlens.operators.skew import HotKeys
 from showlens.sources.scratch import materialize
 
 
@@ -39,6 +40,8 @@ class Network:
 
     people: DataFrame
     spokes: DataFrame
+    busy_nodes: HotKeys
+    crowded_hubs: HotKeys
 
     @classmethod
     def of(cls, title_crew: DataFrame) -> "Network":
@@ -48,27 +51,30 @@ class Network:
         homes = members.groupBy("person_id").agg(largest_team.alias("home"))
         people = materialize(homes.withColumn("node", F.monotonically_increasing_id()), "people")
         seats = materialize(
-            attach(members, people, ["person_id"]).select("team", "node", "home"), "seats"
+            attach_salted(members, people, ["person_id"]).select("team", "node", "home"), "seats"
         )
 
         visits = seats.where(F.col("team") != F.col("home")).withColumnRenamed("node", "hub")
         roster = seats.select("team", "node")
         met = attach(visits.select("home", "team").distinct(), roster, ["team"])
         outsiders = met.join(roster.toDF("home", "node"), ["home", "node"], "left_anti")
-        links = attach(visits, outsiders, ["home", "team"]).select("node", "hub").distinct()
+        links = attach_salted(visits, outsiders, ["home", "team"]).select("node", "hub").distinct()
         at_home = roster.join(people.select("home").toDF("team"), "team", "left_semi")
         spokes = [
             links.withColumn("weight", F.lit(1)),
             at_home.select("node", F.col("team").alias("hub"), F.lit(1).alias("weight")),
             people.select("node", F.col("node").alias("hub"), F.lit(-1).alias("weight")),
         ]
-        return cls(people, materialize(stacked(spokes), "spokes"))
+        stored = materialize(stacked(spokes), "spokes")
+        by_hub = HotKeys.estimated(people.select("home").toDF("hub"), ["hub"])
+        return cls(people, stored, HotKeys.estimated(stored, ["node"]), by_hub)
 
     def deliver(self, sent: DataFrame) -> DataFrame:
         """Turn rows of hub and value into each person's sum: rows of node and value."""
         hubs = sent.groupBy("hub").agg(F.sum("value").alias("value"))
         readers = self.people.select("node", F.explode(F.array("node", "home")).alias("hub"))
-        return attach(readers, hubs, ["hub"]).groupBy("node").agg(F.sum("value").alias("value"))
+        received = attach(readers, hubs, self.crowded_hubs)
+        return received.groupBy("node").agg(F.sum("value").alias("value"))
 
     def with_collaborators(self) -> DataFrame:
         """``people`` with each one's number of distinct ``collaborators``."""

@@ -12,7 +12,7 @@ from showlens.functions.lists import crew_members, distinct_items
 from showlens.functions.measures import NOISE, mean_from_tenths, tenths
 from showlens.operators.credits import with_crew_lists
 from showlens.operators.facts import SERIES, distinct_episodes
-from showlens.operators.groups import attach, top_per_group
+from showlens.operators.groups import attach, attach_salted, top_per_group, with_aggregates
 from showlens.operators.ordered import group_size, in_order, position
 from showlens.operators.people import MIN_EPISODES
 from showlens.sources.scratch import materialize
@@ -85,7 +85,7 @@ def _regular_writers(seats: DataFrame, min_episodes: int) -> DataFrame:
 
 def _pairs_outside_crowds(seats: DataFrame, writers: DataFrame) -> DataFrame:
     """The pairs that meet on teams which neither has set aside, with the sums over those teams."""
-    open_seats = attach(seats, writers, [*SERIES, "writer"]).where(
+    open_seats = attach_salted(seats, writers, [*SERIES, "writer"]).where(
         ~F.array_contains("aside", F.col("team"))
     )
     # A long list that does recur has that many true partners, so its pairs are made in blocks.
@@ -131,9 +131,8 @@ def _series_that_may_match(crews: DataFrame, min_jaccard: float, min_people: int
 
     With each crew listed from its rarest person on, that room is the rest of the list.
     """
-    spread = crews.groupBy("person_id").agg(F.count("*").alias("series_count"))
     listed = in_order(
-        attach(crews, spread, ["person_id"]),
+        with_aggregates(crews, ["person_id"], series_count=F.count("*")),
         SERIES,
         ["series_count", "person_id"],
         nth=position(),

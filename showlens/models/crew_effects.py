@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showlens.operators.credits import with_distinct_credits
-from showlens.operators.groups import attach, stacked
+from showlens.operators.groups import attach_salted, stacked
 from showlens.operators.people import MIN_EPISODES
 from showlens.operators.pinned import PinnedTable
 from showlens.operators.seasons import with_lift
@@ -41,7 +41,7 @@ def crew_rating_effects(
     )
     # Episodes with the same line-up are one weighted equation. A line-up fits in one crew row.
     lineups = materialize(
-        attach(credits, terms, credit)
+        attach_salted(credits, terms, credit)
         .groupBy("episode_id")
         .agg(F.sort_array(F.collect_list("term")).alias("terms"))
         .groupBy("terms")

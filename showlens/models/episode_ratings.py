@@ -22,7 +22,7 @@ from showlens.operators.facts import (
     rating_coverage,
     without_copies,
 )
-from showlens.operators.groups import attach
+from showlens.operators.groups import attach_salted, with_aggregates
 from showlens.operators.seasons import with_season_profile
 from showlens.sources.scratch import materialize
 
@@ -73,7 +73,7 @@ def _labelled(
         .otherwise("train")
     )
     genres = title_basics.select("tconst", "genres").toDF(*SERIES, "genres")
-    return attach(episodes, genres, SERIES, "left").withColumns(
+    return attach_salted(episodes, genres, SERIES, "left").withColumns(
         {"subset": subset, "label": F.when(subset == "train", F.col("rating"))}
     )
 
@@ -105,13 +105,11 @@ def _with_level(rows: DataFrame, keys: Sequence[str], shrinkage: float) -> DataF
 
     Leaving a row's own rating out makes training rows look like the ones to be predicted.
     """
-    groups = rows.groupBy(*keys).agg(
-        F.sum("residual").alias("sum"), F.count("residual").alias("count")
-    )
+    grouped = with_aggregates(rows, keys, sum=F.sum("residual"), count=F.count("residual"))
     others_sum = F.zeroifnull("sum") - F.zeroifnull("residual")
     others = F.col("count") - F.isnotnull("residual").cast("int")
     level = others_sum / (others + shrinkage)
-    return attach(rows, groups, keys).select(*rows.columns, level.alias("level"))
+    return grouped.select(*rows.columns, level.alias("level"))
 
 
 def _crew_levels(episodes: DataFrame, title_crew: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import distinct_items
-from showlens.operators.credits import without_record
 from showlens.operators.facts import (
     EPISODE_COLUMNS,
     SEASON,
@@ -16,7 +15,7 @@ from showlens.operators.facts import (
     with_series,
     without_copies,
 )
-from showlens.operators.groups import attach, stacked
+from showlens.operators.groups import attach, attach_salted, stacked
 from showlens.operators.ordered import Running, Total, in_order, previous
 from showlens.sources.scratch import materialize
 
@@ -25,8 +24,9 @@ def unresolved_credits(
     credits: DataFrame, title_episode: DataFrame, people: DataFrame
 ) -> DataFrame:
     """The IDs credited on episodes that have no name record, and how much each affects."""
+    known = people.select("nconst").toDF("person_id")
     return (
-        with_series(without_record(credits, people), title_episode)
+        with_series(attach_salted(credits, known, ["person_id"], "left_anti"), title_episode)
         .groupBy("person_id")
         .agg(
             F.count_distinct("episode_id").alias("episode_count"),
@@ -61,7 +61,7 @@ def dangling_ids(
     )
     titles = title_basics.select("tconst").toDF("missing_id")
     return (
-        attach(every_pointer, titles, ["missing_id"], "left_anti")
+        attach_salted(every_pointer, titles, ["missing_id"], "left_anti")
         .groupBy("link", "missing_id")
         .agg(F.count_distinct("referrer").alias("referrers"))
     )
@@ -101,7 +101,7 @@ def suspect_late_entries(
         facts.groupBy(*SERIES).agg(newest.alias("newest_id")), "series_id"
     )
     scaled_votes = F.col("votes").cast("double") * factor
-    suspects = attach(facts, yardsticks, SERIES).where(scaled_votes < F.col("median"))
+    suspects = attach_salted(facts, yardsticks, SERIES).where(scaled_votes < F.col("median"))
     shared = _slots(episodes).dropna().where(F.col("holders") > 1)
     return attach(suspects, shared, [*SEASON, "episode"], "left").select(
         *EPISODE_COLUMNS,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.rules import LOW_VOTES, bad_rating, bad_votes, few_votes
-from showlens.operators.credits import crew_ids, without_record
+from showlens.operators.credits import crew_ids
 from showlens.operators.groups import stacked
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,8 @@ def _emptiness(table: DataFrame) -> DataFrame:
 
 
 def _unresolved(credits: DataFrame, people: DataFrame) -> DataFrame:
-    return without_record(crew_ids(credits), people).agg(F.count("*").alias("credits_resolve"))
+    unknown = crew_ids(credits).join(people, F.col("person_id") == F.col("nconst"), "left_anti")
+    return unknown.agg(F.count("*").alias("credits_resolve"))
 
 
 def _results(*tallies: DataFrame) -> DataFrame:

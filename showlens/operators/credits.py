@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from showlens.functions.lists import all_items, distinct_items
 from showlens.operators.facts import distinct_episodes, without_copies
 from showlens.operators.groups import attach
+from showlens.operators.skew import HotKeys
 
 ROLE_LISTS = {"director": "directors", "writer": "writers"}
 ROLES = tuple(ROLE_LISTS)
@@ -39,25 +40,29 @@ def with_distinct_credits(episodes: DataFrame, title_crew: DataFrame) -> DataFra
     return unpack_roles(with_crew_lists(episodes, title_crew), distinct_items)
 
 
-def with_names(rows: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``person_name`` and ``has_person`` by ``person_id``. A null name still is a record."""
+def with_names(
+    rows: DataFrame, people: DataFrame, how: str = "inner", prolific: HotKeys | None = None
+) -> DataFrame:
+    """Add ``person_name`` and ``has_person`` by ``person_id``. A null name still is a record.
+
+    Pass the ``prolific_people`` if the rows are single credits rather than sums.
+    """
     names = people.select(
         F.col("nconst").alias("person_id"),
         F.col("primaryname").alias("person_name"),
         F.lit(True).alias("has_person"),
     )
-    named = attach(rows, names, ["person_id"], how)
+    named = attach(rows, names, prolific or ["person_id"], how)
     return named.withColumn("has_person", F.isnotnull("has_person"))
 
 
-def without_record(rows: DataFrame, people: DataFrame) -> DataFrame:
-    """The rows whose ``person_id`` is not in the people table."""
-    return attach(rows, people.select("nconst").toDF("person_id"), ["person_id"], "left_anti")
+def prolific_people(credits: DataFrame) -> HotKeys:
+    return HotKeys.estimated(credits, ["person_id"])
 
 
 def credit_facts(credits: DataFrame, facts: DataFrame, people: DataFrame) -> DataFrame:
     """Every credit with its episode's rating and the person's name."""
-    named = with_names(credits.join(facts, "episode_id"), people)
+    named = with_names(credits.join(facts, "episode_id"), people, prolific=prolific_people(credits))
     return named.select(
         "series_id", "episode_id", "role", "person_id", "person_name", "rating", "votes"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.rules import on_scale
-from showlens.operators.groups import attach
+from showlens.operators.groups import attach, attach_salted
 
 SERIES = ("series_id",)
 SEASON = ("series_id", "season")
@@ -79,8 +79,8 @@ def rating_coverage(
 def episode_guide(title_episode: DataFrame, title_basics: DataFrame) -> DataFrame:
     """Each episode row with its own title and that of its series, where known."""
     titles = title_basics.select("tconst", "primarytitle")
-    titled = as_episodes(title_episode).join(
+    series_titles = titles.toDF("series_id", "series_title")
+    guide = attach_salted(as_episodes(title_episode), series_titles, SERIES, "left").join(
         titles.toDF("episode_id", "episode_title"), "episode_id", "left"
     )
-    guide = attach(titled, titles.toDF("series_id", "series_title"), SERIES, "left")
     return guide.select(*EPISODE_COLUMNS, "episode_title", "series_title")

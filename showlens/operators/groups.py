@@ -5,20 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showlens.operators.skew import KEY_ROWS, SALT, HotKeys, is_small
+from showlens.sources.scratch import materialize
 
-def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys that may be hot, or null: null is a key like any other.
 
-    With an aggregate of the same rows on the right, this replaces an unordered window, which would
-    put a whole group in one task. The null-safe condition also gives the join shuffles of its own,
-    shared with no aggregation before or after it, and only such a join can have its hot partitions
-    split by adaptive execution.
+def attach(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str] | HotKeys, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which null is a key like any other.
+
+    Given ``HotKeys``, it salts them. Apart from that, the null-safe condition gives the join
+    shuffles of its own, shared with no aggregation before or after it, so that adaptive execution
+    is free to split a partition that turns out hot by accident, as with a flood of copies.
     """
-    aliases = {key: f"_key_{key}" for key in keys}
+    if isinstance(keys, HotKeys):
+        return attach(keys.scatter(rows), keys.replicate(other), keys.join_keys, how).drop(SALT)
+    aliases = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def attach_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``attach`` for keys that are skewed as a rule. ``rows`` should be cheap to read twice."""
+    return attach(rows, other, HotKeys.estimated(rows, keys), how)
+
+
+def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to an aggregate of themselves, whose ``KEY_ROWS`` show which keys to salt.
+
+    On large input this runs a job right away, to store the groups.
+    """
+    if is_small(rows):
+        return attach(rows, groups.drop(KEY_ROWS), keys)
+    stored = materialize(groups, "groups")
+    return attach(rows, stored.drop(KEY_ROWS), HotKeys.counted(stored, keys))
+
+
+def with_aggregates(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """Every row with aggregates of its group: an unordered window without a task per group."""
+    named = [value.alias(name) for name, value in aggregates.items()]
+    return attach_groups(rows, rows.groupBy(*keys).agg(*named, F.count("*").alias(KEY_ROWS)), keys)
+
+
 def listed_in(rows: DataFrame, key: str, listing: DataFrame, listed_as: str) -> DataFrame:
     """The rows whose key occurs in a column of ``listing``, however often."""
     keys = listing.select(F.col(listed_as).alias(key)).dropna().distinct()

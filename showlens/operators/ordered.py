@@ -18,11 +18,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from showlens.operators.groups import attach
+from showlens.operators.skew import is_small
 from showlens.sources.scratch import materialize
 
-SMALL_INPUT_SETTING = "spark.showlens.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-
 _SLICE, _ROW = "_slice", "_row"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -101,7 +99,7 @@ def in_order(
     Rows that tie in ``order`` must be interchangeable, as exact copies are. On large input this
     runs a job right away, to store the slices.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return _windowed(rows, Window.partitionBy(*keys).orderBy(*order), measures)
 
     sliced = _slice(rows, keys, order)
@@ -115,14 +113,6 @@ def in_order(
     return result.select(*rows.columns, *measures)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether everything the rows are computed from is small. An unknown size counts as large."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) < limit
-
-
 def _windowed(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -> DataFrame:
     return rows.withColumns({name: measure.over(window) for name, measure in measures.items()})
 

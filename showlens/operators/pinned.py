@@ -2,35 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-MIN_ROWS_PER_PARTITION = 50_000
-# No key keeps more than this fraction of a partition's rows together.
-LARGEST_SHARE = 0.25
+from showlens.operators.skew import SALT, HotKeys, shuffle_partitions
 
-_SALT = "_salt"
+MIN_ROWS_PER_PARTITION = 50_000
 
 
 class PinnedTable:
-    """A table that is shuffled, sorted and cached by its key once, for a ``with`` block.
+    """A table that is salted, shuffled, sorted and cached by its key once, for a ``with`` block.
 
-    Each iteration then shuffles only its own side of the join. Adaptive execution cannot split a
-    cached partition, so hot keys are salted here. ``rows`` should be a stored table without
-    copies: it is read more than once, and again for any partition that an executor takes with it.
+    Each iteration then shuffles only its own side of the join. ``rows`` should be a stored table:
+    it is read more than once, and again for any partition that a lost executor takes with it.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        total = rows.count()
-        available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(available, 1 + total // MIN_ROWS_PER_PARTITION)
-        rows_per_salt = max(total / partitions, MIN_ROWS_PER_PARTITION) * LARGEST_SHARE
-        self._keys = [key, _SALT]
-        self._salts = _salts_per_key(rows, key, rows_per_salt)
+        partitions = min(shuffle_partitions(rows), 1 + rows.count() // MIN_ROWS_PER_PARTITION)
+        self._hot = HotKeys.estimated(rows, [key])
         self._rows = (
-            rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), self._salts))
-            .repartition(partitions, *self._keys)
-            .sortWithinPartitions(*self._keys)
+            self._hot.scatter(rows)
+            .repartition(partitions, *self._hot.join_keys)
+            .sortWithinPartitions(*self._hot.join_keys)
             .persist()
         )
 
@@ -40,18 +32,6 @@ class PinnedTable:
     def __exit__(self, *error: object) -> None:
         self._rows.unpersist()
 
-    def join(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left or semi join of the pinned rows with a table that has the same key."""
-        salted = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        return self._rows.join(salted, self._keys, how).drop(_SALT)
-
-
-def _salts_per_key(rows: DataFrame, key: str, rows_per_salt: float) -> Column:
-    """How many salts a key is spread over. Only a few keys per partition can need more than one."""
-    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    hot = dict(needed.where(F.col("salts") > 1).collect())
-    if not hot:
-        return F.lit(1).cast("long")
-    lookup = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.element_at(lookup, F.col(key))
-    return F.when(F.col(key).isin(list(hot)), salts).otherwise(1).cast("long")
+    def join(self, other: DataFrame) -> DataFrame:
+        """The inner join with a table that has the same key."""
+        return self._rows.join(self._hot.replicate(other), self._hot.join_keys).drop(SALT)

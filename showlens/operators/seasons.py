@@ -16,14 +16,15 @@ from showlens.functions.measures import (
     tenths,
 )
 from showlens.operators.facts import SEASON, SERIES
-from showlens.operators.groups import attach, top_per_group
+from showlens.operators.groups import attach_groups, top_per_group, with_aggregates
+from showlens.operators.skew import KEY_ROWS
 
 # The last episode number that the flat split counts as early.
 EARLY_CUTOFF = 15
 
 
-def season_profile(facts: DataFrame, *statistics: str) -> DataFrame:
-    """One row per season with the named statistics, or with all of them."""
+def season_statistics(*names: str) -> dict[str, Column]:
+    """The named aggregates over a season's facts, or all of them."""
     aggregates = {
         "episode_count": F.count("*"),
         "rated_count": F.count("rating"),
@@ -38,13 +39,18 @@ def season_profile(facts: DataFrame, *statistics: str) -> DataFrame:
         "first_ep": F.min("episode"),
         "last_ep": F.max("episode"),
     }
-    chosen = [aggregates[name].alias(name) for name in statistics or aggregates]
+    return {name: aggregates[name] for name in names or aggregates}
+
+
+def season_profile(facts: DataFrame, *statistics: str) -> DataFrame:
+    """One row per season with the named statistics, or with all of them."""
+    chosen = [value.alias(name) for name, value in season_statistics(*statistics).items()]
     return facts.groupBy(*SEASON).agg(*chosen)
 
 
 def with_season_profile(facts: DataFrame, *statistics: str) -> DataFrame:
     """Every fact with the named statistics of its own season."""
-    return attach(facts, season_profile(facts, *statistics), SEASON)
+    return with_aggregates(facts, SEASON, **season_statistics(*statistics))
 
 
 def with_lift(facts: DataFrame) -> DataFrame:
@@ -194,8 +200,9 @@ def rank_in_season(facts: DataFrame) -> DataFrame:
         (F.sum(ties).over(best_first) - ties + 1).alias("rank_in_season"),
         F.row_number().over(best_first).cast("long").alias("dense_rank_in_season"),
         season_avg.alias("season_avg"),
+        ties.alias(KEY_ROWS),
     )
-    return attach(facts, ranks, [*SEASON, "rating"])
+    return attach_groups(facts, ranks, [*SEASON, "rating"])
 
 
 def _pooled(facts: DataFrame, *labels: Column | str) -> DataFrame:

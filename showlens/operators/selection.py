@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from showlens.operators.groups import listed_in
+from showlens.operators.groups import attach_salted, listed_in
 
 
 def requested_series(title_basics: DataFrame, requests: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def requested_episodes(
     title_episode: DataFrame, title_basics: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """The episodes of the confirmed series."""
-    confirmed = confirmed_series(title_basics, requests)
-    return listed_in(title_episode, "parenttconst", confirmed, "tconst")
+    parents = confirmed_series(title_basics, requests).select("tconst").toDF("parenttconst")
+    return attach_salted(title_episode, parents, ["parenttconst"], "left_semi")
 
 
 def of_episodes(rows: DataFrame, title_episode: DataFrame) -> DataFrame:

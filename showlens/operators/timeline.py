@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from showlens.functions.measures import NOISE, denoised, mean_from_tenths, pearson, tenths
 from showlens.operators.facts import SERIES
-from showlens.operators.groups import attach
+from showlens.operators.groups import with_aggregates
 from showlens.operators.ordered import (
     Measure,
     Running,
@@ -156,8 +156,8 @@ def rating_turning_point(rated_facts: DataFrame, min_side: int = 5) -> DataFrame
     splits = ordered.where(F.least(before, after) >= min_side).select(
         *SERIES, split.alias("split"), score.alias("score")
     )
-    top_scores = splits.groupBy(*SERIES).agg(F.max("score").alias("top_score"))
-    best = attach(splits, top_scores, SERIES).where(F.col("score") >= F.col("top_score") - NOISE)
+    scored = with_aggregates(splits, SERIES, top_score=F.max("score"))
+    best = scored.where(F.col("score") >= F.col("top_score") - NOISE)
     earliest = best.groupBy(*SERIES).agg(F.min("split").alias("split")).select(*SERIES, "split.*")
     return earliest.select(
         *SERIES, "episode_id", "episodes_before", "episodes_after", "avg_before", "avg_after"

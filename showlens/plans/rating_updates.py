@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.concurrency import side_by_side
@@ -13,7 +13,7 @@ from showlens.operators.facts import (
     distinct_facts,
     without_copies,
 )
-from showlens.operators.groups import attach, listed_in
+from showlens.operators.groups import attach_salted
 from showlens.operators.readings import (
     READING_ORDER,
     invalid_readings,
@@ -84,7 +84,7 @@ class RollingTable:
     """
 
     def __init__(self, warehouse: Warehouse, title_episode: DataFrame):
-        self._log = warehouse.log("current_rolling", fold=_newest_part_per_series)
+        self._log = warehouse.log("current_rolling", fold=_current_rows)
         self._title_episode = title_episode
 
     def load(self, title_ratings: DataFrame) -> None:
@@ -97,13 +97,16 @@ class RollingTable:
         rerated = materialize(self._rerated_episodes(readings), "rerated")
         if rerated.isEmpty():
             return
-        affected = listed_in(self._log.read(), "series_id", rerated, "series_id")
-        as_before = _newest_part_per_series(affected).join(rerated, "episode_id", "left_anti")
+        changed_series = rerated.select(*SERIES).distinct()
+        stored = self._log.read()
+        newest = changed_series.join(_refreshed_parts(stored), "series_id", "left")
+        affected = attach_salted(stored, newest, SERIES).where(_is_current())
+        as_before = affected.join(rerated, "episode_id", "left_anti")
         self._log.append(rolling_average(rerated.unionByName(as_before.select(*rerated.columns))))
 
     def read(self) -> DataFrame:
         """The current rows; ``refreshed`` tells whether the series has changed since the dump."""
-        rows = _newest_part_per_series(self._log.read())
+        rows = _current_rows(self._log.read())
         return rows.withColumn("refreshed", F.col(PART) > 0).drop(PART, *READING_ORDER)
 
     def _rerated_episodes(self, readings: DataFrame) -> DataFrame:
@@ -121,7 +124,15 @@ class RollingTable:
         )
 
 
-def _newest_part_per_series(rows: DataFrame) -> DataFrame:
-    refreshed = rows.where(F.col(PART) > 0).groupBy(*SERIES).agg(F.max(PART).alias("newest"))
-    current = attach(rows, refreshed, SERIES, "left").where(F.col(PART) == F.zeroifnull("newest"))
-    return current.drop("newest")
+def _current_rows(stored: DataFrame) -> DataFrame:
+    marked = attach_salted(stored, _refreshed_parts(stored), SERIES, "left")
+    return marked.where(_is_current()).drop("newest")
+
+
+def _refreshed_parts(stored: DataFrame) -> DataFrame:
+    """The ``newest`` part of each series that has been refreshed. All others are in part 0."""
+    return stored.where(F.col(PART) > 0).groupBy(*SERIES).agg(F.max(PART).alias("newest"))
+
+
+def _is_current() -> Column:
+    return F.col(PART) == F.zeroifnull("newest")

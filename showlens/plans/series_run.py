@@ -11,7 +11,7 @@ from showlens.operators import gates
 from showlens.operators.checks import ValidationError
 from showlens.operators.facts import EPISODE_COLUMNS, SERIES, as_ratings, with_series
 from showlens.operators.findings import findings
-from showlens.operators.groups import attach, stacked
+from showlens.operators.groups import attach_salted, stacked
 from showlens.operators.timeline import rolling_curve
 from showlens.plans.build import Build
 from showlens.sources.catalog import Dumps
@@ -123,7 +123,7 @@ def _judge(build: Build, requests: DataFrame) -> DataFrame:
 
 def _of_status(rows: DataFrame, verdicts: DataFrame, *statuses: str) -> DataFrame:
     chosen = verdicts.where(F.col("status").isin(*statuses)).select(*SERIES)
-    return attach(rows, chosen, SERIES, "left_semi")
+    return attach_salted(rows, chosen, SERIES, "left_semi")
 
 
 def _report_failures(verdicts: DataFrame, output_dir: str) -> str | None:

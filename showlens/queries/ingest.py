@@ -97,7 +97,8 @@ UNION ALL BY NAME SELECT 'ratings' AS table_name, * FROM ({EPISODE_RATINGS_SQL})
 def ingest_crew_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store all episodes' directors, writers and their names, and list the stored credits."""
     build = Build(Inputs(spark, data_dir), Warehouse(spark, store))
-    named = credits.with_names(build.credits(), build.people(), "left")
+    stored = build.credits()
+    named = credits.with_names(stored, build.people(), "left", credits.prolific_people(stored))
     return named.select("episode_id", "role", "person_id", "has_person", "person_name")
 
 

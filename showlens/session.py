@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2000 partitions Spark averages block sizes, which hides skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops and streams repeat more generated classes than the default of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from showlens.operators.facts import with_series
-from showlens.operators.groups import attach, latest_per_key, listed_in, stacked
+from showlens.operators.groups import attach_salted, latest_per_key, listed_in, stacked
 from showlens.operators.readings import READING_ORDER, distinct_ratings, rating_swings
 from showlens.sources.warehouse import PART, Warehouse
 from showlens.streaming.job import StreamJob
@@ -53,15 +53,15 @@ class RatingSwings(StreamJob):
             return self._alerts_in(fresh, fresh)
         reopened = fresh.groupBy("tconst").agg(F.min("observed_at").alias("reopened_at"))
         settled = F.isnull("reopened_at") | (F.col("observed_at") < F.col("reopened_at"))
-        history = attach(self._log.read(before=batch_no), reopened, ["tconst"])
+        history = attach_salted(self._log.read(before=batch_no), reopened, ["tconst"])
         # The last settled reading raises no alert itself, but is what the next is compared with.
         anchors = latest_per_key(history.where(settled), ["tconst"], READING_ORDER)
         tails = stacked([anchors, history.where(~settled), fresh]).select(*fresh.columns).distinct()
 
         redone = self._alerts_in(tails, fresh)
         per_episode = reopened.withColumnRenamed("tconst", "episode_id")
-        kept = attach(self._alerts.read(), per_episode, ["episode_id"], "left").where(settled)
-        return redone.unionByName(kept.select(*redone.columns))
+        earlier = attach_salted(self._alerts.read(), per_episode, ["episode_id"], "left")
+        return redone.unionByName(earlier.where(settled).select(*redone.columns))
 
     def _alerts_in(self, ratings: DataFrame, fresh: DataFrame) -> DataFrame:
         """The swings among the ratings, all of which belong to titles that are in ``fresh``."""

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from showlens.operators.ordered import SMALL_INPUT_SETTING
+from showlens.operators.skew import SMALL_INPUT_SETTING
 from showlens.queries.inputs import Inputs
 from showlens.session import build_session
 from showlens.sources.warehouse import Warehouse
@@ -46,8 +46,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Have small input take the plans of large input: many partitions, and no broadcast."""
+def as_if_large(configure, monkeypatch):
+    """Have small input take the plans of large input: slices, salts, and no broadcast."""
+    monkeypatch.setattr("showlens.operators.skew.MIN_PIECE_ROWS", 40)
+    monkeypatch.setattr("showlens.operators.pinned.MIN_ROWS_PER_PARTITION", 100)
     configure(
         {
             SMALL_INPUT_SETTING: "0",

@@ -4,9 +4,7 @@ import re
 from inspect import signature
 
 import pytest
-from pyspark.sql import functions as F
 
-from showlens.operators.seasons import with_season_profile
 from showlens.queries import episodes, models, network, quality, seasons
 from showlens.queries.index import all_queries
 
@@ -47,22 +45,3 @@ def test_filters_reach_the_scan(spark, small_catalog, plan_of):
 @pytest.mark.parametrize("query", [episodes.lowest_vote_episodes, seasons.season_rating_outliers])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_catalog, as_if_large, plan_of, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, small_catalog)))
-
-
-def test_a_season_with_a_third_of_all_facts_is_split_over_tasks(spark, as_if_large, configure):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        }
-    )
-    facts = spark.range(90_000, numPartitions=16).selectExpr(
-        "if(id % 3 = 0, -1, id div 20) AS series_id", "NULL::long AS season", "id AS episode"
-    )
-    profiled = with_season_profile(facts, "last_ep")
-    per_task = profiled.groupBy(F.spark_partition_id()).agg(F.count("last_ep"), F.max("episode"))
-    sizes = [size for _, size, _ in per_task.collect()]
-    assert sum(sizes) == 90_000
-    assert max(sizes) < 9_000

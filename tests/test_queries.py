@@ -7,7 +7,7 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-SLICED_WHEN_LARGE = [
+SPREAD_WHEN_LARGE = [
     "rolling_curve",
     "neighbor_ratings",
     "running_votes",
@@ -20,6 +20,16 @@ SLICED_WHEN_LARGE = [
     "suspect_late_entries",
     "rating_history",
     "similar_series_by_crew",
+    "series_episodes",
+    "season_zscores",
+    "rank_in_season",
+    "episode_titles",
+    "credit_facts",
+    "dangling_ids",
+    "refresh_changed_series",
+    "crew_components",
+    "crew_distance",
+    "crew_influence",
 ]
 
 
@@ -35,6 +45,6 @@ def test_query_without_sql_copes_with_an_empty_catalog(spark, empty_catalog, nam
     assert QUERIES[name](spark, empty_catalog).collect() == []
 
 
-@pytest.mark.parametrize("name", SLICED_WHEN_LARGE)
-def test_query_matches_its_sql_when_sliced(spark, small_catalog, as_if_large, name):
+@pytest.mark.parametrize("name", SPREAD_WHEN_LARGE)
+def test_query_matches_its_sql_when_spread(spark, small_catalog, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, small_catalog), sql_of(QUERIES[name]), small_catalog)
