@@ -29,8 +29,10 @@ def lookup(spark):
 
 
 def assert_spread(result, limit=ROWS / 8):
-    per_task = result.groupBy(F.spark_partition_id()).agg(*map(F.count, result.columns))
-    assert max(max(counts) for _, *counts in per_task.collect()) < limit
+    # Every column is used, so that none is pruned from the shuffle whose size is being judged.
+    in_use = [F.max(name) for name in result.columns]
+    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), *in_use)
+    assert max(task.rows for task in per_task.collect()) < limit
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
