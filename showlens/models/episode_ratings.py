@@ -1,18 +1,16 @@
 """Predict the rating of episodes that have none yet.
 
 Genre, series, season and crew are far too many categories for one coefficient each. Instead each
-becomes a number, the shrunken mean of what the levels above it leave unexplained, and a linear
-model weighs those numbers and the episode's place in its season.
+becomes a number, its mean rating shrunk towards that of the level above, and a linear model weighs
+those numbers and the episode's place in its season.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showlens.functions.measures import mean_rating
+from showlens.functions.measures import mean_rating, varies
 from showlens.functions.rules import MAX_RATING, MIN_RATING, on_scale
 from showlens.operators.credits import ROLES, with_distinct_credits
 from showlens.operators.facts import (
@@ -23,19 +21,14 @@ from showlens.operators.facts import (
     without_copies,
 )
 from showlens.operators.groups import attach_salted, with_aggregates
-from showlens.operators.seasons import with_season_profile
 from showlens.sources.scratch import materialize
 
 # Rated episodes whose number is a multiple of this are held out, to measure the model on.
 HOLD_OUT_EVERY = 5
 
-# The levels from the widest to the narrowest: their keys, and their shrinkage, which is how many
-# average episodes each group is assumed to have besides its own.
-LEVELS = {
-    "genre_level": (("genres",), 200.0),
-    "series_level": (SERIES, 0.5),
-    "season_level": (SEASON, 2.0),
-}
+# The levels from the widest to the narrowest, each with its shrinkage: how many episodes at the
+# level above's mean a group is assumed to have besides its own.
+LEVELS = {"genre_level": 200.0, "series_level": 0.5, "season_level": 2.0}
 PERSON_SHRINKAGE = 5.0
 
 
@@ -49,10 +42,11 @@ def predict_episode_ratings(
 
     No rating outside the training episodes reaches the model, not even through a feature.
     """
-    episodes = materialize(_labelled(title_episode, title_ratings, title_basics), "episodes")
-    mean, spread = episodes.agg(mean_rating("label"), F.max("label") - F.min("label")).first()
-    if spread:
-        predicted = _fit_and_predict(episodes, title_crew, mean)
+    episodes = materialize(_labelled(title_episode, title_ratings), "episodes")
+    mean, learnable = episodes.agg(mean_rating("label"), varies("label")).first()
+    if learnable:
+        levelled = materialize(_with_levels(episodes, title_basics, mean), "levels")
+        predicted = _fit_and_predict(levelled, title_crew)
     else:
         predicted = episodes.withColumn("prediction", F.lit(mean or (MIN_RATING + MAX_RATING) / 2))
     clipped = F.least(F.greatest("prediction", F.lit(MIN_RATING)), F.lit(MAX_RATING))
@@ -61,68 +55,68 @@ def predict_episode_ratings(
     )
 
 
-def _labelled(
-    title_episode: DataFrame, title_ratings: DataFrame, title_basics: DataFrame
-) -> DataFrame:
+def _labelled(title_episode: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """Every episode with its subset, and its rating as ``label`` only if it may be learned from."""
     ratings = without_copies(title_ratings.where(on_scale("averagerating")))
-    coverage = rating_coverage(without_copies(title_episode), ratings, "left")
-    episodes = coverage.select(*EPISODE_COLUMNS, "rating")
     subset = (
         F.when(F.isnull("rating"), "unrated")
         .when(F.col("episode") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    genres = title_basics.select("tconst", "genres").toDF(*SERIES, "genres")
-    return attach_salted(episodes, genres, SERIES, "left").withColumns(
-        {"subset": subset, "label": F.when(subset == "train", F.col("rating"))}
+    label = F.when(subset == "train", F.col("rating"))
+    episodes = rating_coverage(without_copies(title_episode), ratings, "left")
+    return episodes.select(*EPISODE_COLUMNS, "rating", subset.alias("subset"), label.alias("label"))
+
+
+def _with_levels(episodes: DataFrame, title_basics: DataFrame, mean: float) -> DataFrame:
+    """Add the ``LEVELS`` and the season's bounds, all by one join with a row per season."""
+    in_series = Window.partitionBy(*SERIES)
+    seasons = (
+        episodes.groupBy(*SEASON)
+        .agg(
+            F.sum("label").alias("sum"),
+            F.count("label").alias("count"),
+            F.min("episode").alias("first_ep"),
+            F.max("episode").alias("last_ep"),
+        )
+        .join(title_basics.select("tconst", "genres").toDF(*SERIES, "genres"), "series_id", "left")
+        .withColumn("season_level", _tally(F.col("sum"), F.col("count")))
+        .withColumn(
+            "series_level", _tally(F.sum("sum").over(in_series), F.sum("count").over(in_series))
+        )
     )
+    seasons = with_aggregates(seasons, ["genres"], genre_level=_tally(F.sum("sum"), F.sum("count")))
 
+    rows, above = attach_salted(episodes, seasons, SEASON), F.lit(mean)
+    for level, shrinkage in LEVELS.items():
+        rows = rows.withColumn(level, _mean_of_others(level, "label", above, shrinkage))
+        above = F.col(level)
+    return rows.select(*episodes.columns, *LEVELS, "first_ep", "last_ep")
 
-def _fit_and_predict(episodes: DataFrame, title_crew: DataFrame, mean: float) -> DataFrame:
-    episodes = episodes.withColumn("residual", F.col("label") - mean)
-    for name, (keys, shrinkage) in LEVELS.items():
-        levelled = _with_level(episodes, keys, shrinkage).withColumnRenamed("level", name)
-        unexplained = F.col("residual") - F.col(name)
-        episodes = materialize(levelled.withColumn("residual", unexplained), name)
 
-    crews = _crew_levels(episodes, title_crew)
-    places = _place_in_season()
+def _fit_and_predict(episodes: DataFrame, title_crew: DataFrame) -> DataFrame:
+    crews, places = _crew_levels(episodes, title_crew), _place_in_season()
     features = [*LEVELS, *places, *crews.drop("episode_id").columns]
-    table = materialize(
-        with_season_profile(episodes, "first_ep", "last_ep")
-        .withColumns(places)
-        .join(crews, "episode_id", "left")
-        .fillna(0, features),
-        "features",
-    )
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(table)
+    table = episodes.withColumns(places).join(crews, "episode_id", "left").fillna(0, features)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    vectors = assembler.transform(materialize(table, "features"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors.dropna(subset="label"))
     return model.transform(vectors)
 
 
-def _with_level(rows: DataFrame, keys: Sequence[str], shrinkage: float) -> DataFrame:
-    """Add ``level``: the shrunken mean residual of the group's *other* training rows.
-
-    Leaving a row's own rating out makes training rows look like the ones to be predicted.
-    """
-    grouped = with_aggregates(rows, keys, sum=F.sum("residual"), count=F.count("residual"))
-    others_sum = F.zeroifnull("sum") - F.zeroifnull("residual")
-    others = F.col("count") - F.isnotnull("residual").cast("int")
-    level = others_sum / (others + shrinkage)
-    return grouped.select(*rows.columns, level.alias("level"))
-
-
 def _crew_levels(episodes: DataFrame, title_crew: DataFrame) -> DataFrame:
-    """Per episode and role, the sum and the mean of its people's levels."""
-    credits = with_distinct_credits(episodes.select("episode_id", "residual"), title_crew)
-    in_role = {role: F.when(F.col("role") == role, F.col("level")) for role in ROLES}
-    return (
-        _with_level(credits, ["role", "person_id"], PERSON_SHRINKAGE)
-        .groupBy("episode_id")
-        .agg(
-            *(F.sum(level).alias(f"{role}_sum") for role, level in in_role.items()),
-            *(F.avg(level).alias(f"{role}_mean") for role, level in in_role.items()),
-        )
+    """Per episode and role, the sum and the mean of how far its people tend to beat the season."""
+    lifts = episodes.select("episode_id", (F.col("label") - F.col("season_level")).alias("lift"))
+    credits = with_aggregates(
+        with_distinct_credits(lifts, title_crew),
+        ["role", "person_id"],
+        record=_tally(F.sum("lift"), F.count("lift")),
+    )
+    level = _mean_of_others("record", "lift", F.lit(0), PERSON_SHRINKAGE)
+    in_role = {role: F.when(F.col("role") == role, level) for role in ROLES}
+    return credits.groupBy("episode_id").agg(
+        *(F.sum(value).alias(f"{role}_sum") for role, value in in_role.items()),
+        *(F.avg(value).alias(f"{role}_mean") for role, value in in_role.items()),
     )
 
 
@@ -134,3 +128,17 @@ def _place_in_season() -> dict[str, Column]:
         "is_finale": (progress == 1).cast("double"),
         "past_middle": progress - 0.5,
     }
+
+
+def _tally(total: Column, count: Column) -> Column:
+    return F.struct(total.alias("total"), count.alias("count"))
+
+
+def _mean_of_others(tally: str, own: str, prior: Column, shrinkage: float) -> Column:
+    """The mean of a group's *other* training rows, shrunk towards the prior.
+
+    Leaving a row's own value out makes training rows look like the ones to be predicted.
+    """
+    total = F.zeroifnull(f"{tally}.total") - F.zeroifnull(own)
+    count = F.col(f"{tally}.count") - F.isnotnull(own).cast("int")
+    return (total + shrinkage * prior) / (count + shrinkage)

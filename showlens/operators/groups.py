@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showlens.operators.skew import KEY_ROWS, SALT, HotKeys, is_small
-from showlens.sources.scratch import materialize
+from showlens.operators.skew import SALT, HotKeys, rereadable
 
 
 def attach(
@@ -32,21 +31,11 @@ def attach_salted(
     return attach(rows, other, HotKeys.estimated(rows, keys), how)
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join rows to an aggregate of themselves, whose ``KEY_ROWS`` show which keys to salt.
-
-    On large input this runs a job right away, to store the groups.
-    """
-    if is_small(rows):
-        return attach(rows, groups.drop(KEY_ROWS), keys)
-    stored = materialize(groups, "groups")
-    return attach(rows, stored.drop(KEY_ROWS), HotKeys.counted(stored, keys))
-
-
 def with_aggregates(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Every row with aggregates of its group: an unordered window without a task per group."""
-    named = [value.alias(name) for name, value in aggregates.items()]
-    return attach_groups(rows, rows.groupBy(*keys).agg(*named, F.count("*").alias(KEY_ROWS)), keys)
+    rows = rereadable(rows)
+    groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return attach_salted(rows, groups, keys)
 
 
 def listed_in(rows: DataFrame, key: str, listing: DataFrame, listed_as: str) -> DataFrame:

@@ -16,8 +16,8 @@ from showlens.functions.measures import (
     tenths,
 )
 from showlens.operators.facts import SEASON, SERIES
-from showlens.operators.groups import attach_groups, top_per_group, with_aggregates
-from showlens.operators.skew import KEY_ROWS
+from showlens.operators.groups import attach_salted, top_per_group, with_aggregates
+from showlens.operators.skew import rereadable
 
 # The last episode number that the flat split counts as early.
 EARLY_CUTOFF = 15
@@ -122,7 +122,7 @@ def end_of_season() -> Column:
 
 def split_averages(facts: DataFrame, **splits: Column) -> DataFrame:
     """Mean rating and count per series, ``split`` and ``label``, for several splits in one pass."""
-    bounded = with_season_profile(facts, "first_ep", "last_ep").withColumns(splits)
+    bounded = _within_bounds(facts).withColumns(splits)
     labelled = bounded.unpivot([*SERIES, "rating"], list(splits), "split", "label")
     return _pooled(labelled.dropna(subset="label"), "split", "label")
 
@@ -137,7 +137,7 @@ def early_late_fixed(facts: DataFrame, cutoff: int = EARLY_CUTOFF) -> DataFrame:
 
 def early_late_midpoint(facts: DataFrame) -> DataFrame:
     """Each series' mean rating in the first and in the second half of its seasons."""
-    return _pooled(with_season_profile(facts, "last_ep"), midpoint_split().alias("part_of_season"))
+    return _pooled(_within_bounds(facts), midpoint_split().alias("part_of_season"))
 
 
 def early_late_comparison(facts: DataFrame, cutoff: int = EARLY_CUTOFF) -> DataFrame:
@@ -153,9 +153,8 @@ def early_late_comparison(facts: DataFrame, cutoff: int = EARLY_CUTOFF) -> DataF
 
 def premiere_vs_finale(facts: DataFrame) -> DataFrame:
     """Each series' mean rating of season openers and of season closers."""
-    bounded = with_season_profile(facts, "first_ep", "last_ep")
-    ends = bounded.withColumn("episode_type", end_of_season()).dropna(subset="episode_type")
-    return _pooled(ends, "episode_type")
+    labelled = _within_bounds(facts).withColumn("episode_type", end_of_season())
+    return _pooled(labelled.dropna(subset="episode_type"), "episode_type")
 
 
 def season_zscores(facts: DataFrame) -> DataFrame:
@@ -186,6 +185,7 @@ def rank_in_season(facts: DataFrame) -> DataFrame:
 
     Equal ratings share a rank, so the ranks are worked out on each season's rating histogram.
     """
+    facts = rereadable(facts)
     histogram = facts.groupBy(*SEASON, "rating").agg(F.count("*").alias("ties"))
     best_first = Window.partitionBy(*SEASON).orderBy(F.desc_nulls_last("rating"))
     whole_season = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -200,9 +200,12 @@ def rank_in_season(facts: DataFrame) -> DataFrame:
         (F.sum(ties).over(best_first) - ties + 1).alias("rank_in_season"),
         F.row_number().over(best_first).cast("long").alias("dense_rank_in_season"),
         season_avg.alias("season_avg"),
-        ties.alias(KEY_ROWS),
     )
-    return attach_groups(facts, ranks, [*SEASON, "rating"])
+    return attach_salted(facts, ranks, [*SEASON, "rating"])
+
+
+def _within_bounds(facts: DataFrame) -> DataFrame:
+    return with_season_profile(facts.select(*SEASON, "episode", "rating"), "first_ep", "last_ep")
 
 
 def _pooled(facts: DataFrame, *labels: Column | str) -> DataFrame:

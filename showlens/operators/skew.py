@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showlens.sources.scratch import materialize
+
 SMALL_INPUT_SETTING = "spark.showlens.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 SALT = "_salt"
-KEY_ROWS = "_key_rows"
 # A hot key is cut into pieces of a quarter of a partition's rows, but no smaller than the minimum.
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 20_000
@@ -23,9 +24,12 @@ SAMPLES_PER_PIECE = 40
 def is_small(rows: DataFrame) -> bool:
     """Whether all that the rows are computed from fits one task. An unknown size does not."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) < limit
+    return sum(_source_bytes(rows)) < limit
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again: a large join is stored, and so run once."""
+    return rows if is_small(rows) or len(_source_bytes(rows)) == 1 else materialize(rows, "joined")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -43,23 +47,17 @@ class HotKeys:
     keys: Sequence[str]
     pieces: dict[int, int]
 
-    @classmethod
-    def counted(cls, sizes: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """From a table that has each key's number of rows as ``KEY_ROWS``."""
-        fair_share = F.sum(KEY_ROWS) / (shuffle_partitions(sizes) * PIECES_PER_PARTITION)
-        piece_rows = sizes.agg(F.greatest(fair_share, F.lit(MIN_PIECE_ROWS))).scalar()
-        pieces = F.ceil(F.col(KEY_ROWS) / piece_rows).alias("pieces")
-        hot = sizes.select(_hash(keys), pieces).where(F.col("pieces") > 1)
-        return cls(keys, dict(hot.collect()))
-
     @classmethod
     def estimated(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """From a sample of the rows, which on large input costs one pass over their keys."""
         if is_small(rows):
             return cls(keys, {})
-        fraction = SAMPLES_PER_PIECE / MIN_PIECE_ROWS
-        sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
-        return cls.counted(sampled.agg((F.count("*") / fraction).alias(KEY_ROWS)), keys)
+        sample = rows.select(*keys).sample(SAMPLES_PER_PIECE / MIN_PIECE_ROWS, seed=0)
+        sizes = sample.groupBy(_hash(keys).alias("key")).count()
+        fair_share = F.sum("count") / (shuffle_partitions(rows) * PIECES_PER_PARTITION)
+        piece_size = sizes.agg(F.greatest(fair_share, F.lit(SAMPLES_PER_PIECE))).scalar()
+        pieces = sizes.select("key", F.ceil(F.col("count") / piece_size).alias("pieces"))
+        return cls(keys, dict(pieces.where(F.col("pieces") > 1).collect()))
 
     @property
     def join_keys(self) -> list[str]:
@@ -86,6 +84,12 @@ class HotKeys:
         return F.when(key.isin(hashes), F.element_at(lookup, key)).otherwise(1).cast("long")
 
 
+def _source_bytes(rows: DataFrame) -> list[int]:
+    """The size of each table that the rows are computed from, as far as Spark knows it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())]
+
+
 def _hash(keys: Sequence[str]) -> Column:
     """The same on both sides of a join, even if one has the key as int and the other as bigint."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
