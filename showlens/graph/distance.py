@@ -7,7 +7,10 @@ from showlens.graph.network import team_members
 from showlens.operators.facts import without_copies
 from showlens.operators.groups import attach, stacked
 from showlens.operators.skew import HotKeys
-from showlens.sources.scratch import materialize
+from showlens.sources.scratch import LoopState, materialize
+
+# Most people are within a few hops. Dropping them makes the long thin end of the search cheap.
+LEVELS_PER_PRUNING = 5
 
 
 def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFrame:
@@ -21,19 +24,27 @@ def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFr
         busiest = people.orderBy(F.desc("titles"), "person_id").first()
         source_id = busiest.person_id if busiest else None
     source = F.lit(source_id).cast("string")
+    start = people.where(F.col("person_id") == source)
+    levels = _levels(start, members.select("team", "person_id"))
+    everyone = people.join(stacked(levels), "person_id", "left")
+    return everyone.select("person_id", source.alias("source_id"), "hops")
+
 
+def _levels(reached: DataFrame, members: DataFrame) -> list[DataFrame]:
+    """Stored rows of person_id and hops, for each distance from the people ``reached`` at first."""
     by_person, by_team = (HotKeys.estimated(members, [key]) for key in ("person_id", "team"))
+    unvisited = LoopState("unvisited")
     levels: list[DataFrame] = []
-    reached = people.where(F.col("person_id") == source)
     while True:
         hops = F.lit(len(levels)).cast("long").alias("hops")
         frontier = materialize(reached.select("person_id", hops), "frontier")
-        levels.append(frontier)
         if frontier.isEmpty():
-            break
+            return levels or [frontier]
+        if levels and len(levels) % LEVELS_PER_PRUNING == 0:
+            visited = stacked(levels[-LEVELS_PER_PRUNING:])
+            members = unvisited.save(attach(members, visited, by_person, "left_anti"))
+        levels.append(frontier)
         teams = attach(members, frontier, by_person, "left_semi").select("team").distinct()
         teammates = attach(members, teams, by_team, "left_semi").select("person_id").distinct()
         # Links run both ways, so a teammate who was seen before is on one of the last two levels.
         reached = teammates.join(stacked(levels[-2:]), "person_id", "left_anti")
-    everyone = people.join(stacked(levels), "person_id", "left")
-    return everyone.select("person_id", source.alias("source_id"), "hops")

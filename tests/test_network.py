@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import pairwise, permutations
 from math import comb
 
 import pytest
@@ -62,9 +62,10 @@ def test_a_huge_crew_is_one_component(spark, make_inputs):
 
 
 def test_distance_from_a_chosen_source_ends_where_the_chain_does(make_inputs):
-    inputs = make_inputs(**catalog_of([("s", crew) for crew in ("ab", "bcd", "de", "ce", "yz")]))
+    crews = ["ab", "bcd", "de", "ce", *pairwise("efghijklmn"), "yz"]
+    inputs = make_inputs(**catalog_of([("s", crew) for crew in crews]))
     hops = crew_distance(inputs.title_crew, source_id="a").select("person_id", "hops")
-    assert_rows(hops, zip("abcdeyz", [0, 1, 2, 2, 3, None, None]))
+    assert_rows(hops, zip("abcdefghijklmnyz", [0, 1, 2, *range(2, 13), None, None]))
 
 
 def test_huge_crews_are_not_expanded_into_pairs(make_inputs):
