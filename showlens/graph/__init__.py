@@ -1,5 +1,5 @@
 """The network of directors and writers, in which a shared title links two people.
 
-A crew of n people stands for n * (n - 1) / 2 links, so no job here expands crews into all their
-pairs; each module says what it does instead. Loops store their state after every step.
+A crew of n people stands for n * (n - 1) / 2 links, so the jobs here avoid listing a crew's pairs;
+each module says what it does instead. Loops cut their lineage by storing their state.
 """

@@ -2,7 +2,8 @@
 
 A person's *home* is the largest team they are on. Their collaborators are that team, less
 themselves, plus whoever they meet elsewhere who is not on it. The home team is summed once for
-all its members, so only the second kind of link is ever listed.
+all its members, so only the second kind of link is ever listed. Those are few unless two long
+lists overlap only in part.
 """
 
 from dataclasses import dataclass

@@ -57,6 +57,7 @@ def with_names(
 
 
 def prolific_people(credits: DataFrame) -> HotKeys:
+    """The people with more credits than one task should join."""
     return HotKeys.estimated(credits, ["person_id"])
 
 

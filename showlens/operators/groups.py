@@ -11,7 +11,7 @@ from showlens.operators.skew import SALT, HotKeys, rereadable
 def attach(
     rows: DataFrame, other: DataFrame, keys: Sequence[str] | HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null is a key like any other.
+    """An inner, left, semi or anti join in which null is a key like any other.
 
     Given ``HotKeys``, it salts them. Apart from that, the null-safe condition gives the join
     shuffles of its own, shared with no aggregation before or after it, so that adaptive execution
