@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import crew_members
-from showlens.operators.groups import attach, attach_salted, with_aggregates
+from showlens.operators.groups import attach, with_aggregates
 from showlens.operators.skew import HotKeys
-from showlens.sources.scratch import LoopState, materialize
+from showlens.sources.scratch import LoopState, materialize, materialize_outcome
 
 
 def crew_components(title_crew: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def component_labels(title_crew: DataFrame) -> DataFrame:
     ties = crews.withColumn("a", F.array_min(crew_members())).select(
         "a", F.explode(crew_members()).alias("b")
     )
-    return materialize(_contract(ties.distinct()).toDF("person_id", "label"), "components")
+    return connected_components(ties.distinct()).toDF("person_id", "label")
 
 
 def name_groups(labelled: DataFrame, id_column: str, size_column: str) -> DataFrame:
@@ -35,36 +35,45 @@ def name_groups(labelled: DataFrame, id_column: str, size_column: str) -> DataFr
     return with_aggregates(labelled, ["label"], **names).drop("label")
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Stored rows of node and label for every end of the edges (a, b), which may include loops."""
+    return materialize_outcome(edges.sparkSession, "components", lambda: _contract(edges))
+
+
 def _contract(edges: DataFrame) -> DataFrame:
-    """Rows of node and label for every end of the edges (a, b), which may include loops."""
     state = LoopState("edges")
     edges = state.save(edges)
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, HotKeys]] = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
-        edges = state.save(_between_targets(edges, merges[-1]))
-
-    labels = merges.pop().toDF("node", "label")
-    for merge in reversed(merges):
-        followed = attach_salted(merge, labels.toDF("target", "label"), ["target"], "left")
-        labels = followed.select("node", F.coalesce("label", "target").alias("label"))
+        # Only a node with many edges can attract many others, so one estimate serves every join.
+        hubs = HotKeys.estimated(edges.select(F.explode(F.array("a", "b")).alias("via")), ["via"])
+        merge = materialize(_merge_targets(edges, hubs, seed=len(merges)), "merges")
+        merges.append((merge, hubs))
+        edges = state.save(_between_targets(edges, merge.drop("via"), hubs))
+
+    labels = merges.pop()[0].select("node", F.col("target").alias("label"))
+    for merge, hubs in reversed(merges):
+        routes = merge.select("via", "target").distinct()
+        routes = attach(routes, labels.toDF("target", "label"), hubs.named("target"), "left")
+        by_via = routes.select("via", F.coalesce("label", "target").alias("label"))
+        labels = attach(merge, by_via, hubs).select("node", "label")
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Where each node gets to by stepping twice to the first among a node and its neighbors."""
     first = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("via")
     )
     steps = offers.groupBy("node").agg(F.min_by("via", F.xxhash64(F.lit(seed), "via")).alias("via"))
-    return attach(steps, steps.toDF("via", "target"), ["via"]).select("node", "target")
+    return attach(steps, steps.toDF("via", "target"), hubs).select("node", "via", "target")
 
 
-def _between_targets(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _between_targets(edges: DataFrame, targets: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges that are left once both ends have merged into their targets."""
     moved = edges
     for end in ("a", "b"):
-        moved = attach(moved, merge.toDF(end, f"new_{end}"), HotKeys.estimated(edges, [end]))
+        moved = attach(moved, targets.toDF(end, f"new_{end}"), hubs.named(end))
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()

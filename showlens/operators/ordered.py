@@ -7,8 +7,6 @@ third of the catalog. ``in_order`` gives the same columns with that series sprea
 2. The windows run within each slice.
 3. Two tables of a few rows per slice mend the cuts: the sums that a group carries over from its
    other slices, and the values of the rows whose frame reaches across a cut.
-
-Input that is small enough for one task goes through a plain window instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from showlens.operators.groups import attach
-from showlens.operators.skew import is_small
 from showlens.sources.scratch import materialize
 
 _SLICE, _ROW = "_slice", "_row"
@@ -96,12 +93,9 @@ def in_order(
 ) -> DataFrame:
     """Add one column per measure, computed along each group of ``keys`` in the given order.
 
-    Rows that tie in ``order`` must be interchangeable, as exact copies are. On large input this
-    runs a job right away, to store the slices.
+    Rows that tie in ``order`` must be interchangeable, as exact copies are. This runs a job right
+    away, to store the slices.
     """
-    if is_small(rows):
-        return _windowed(rows, Window.partitionBy(*keys).orderBy(*order), measures)
-
     sliced = _slice(rows, keys, order)
     result = _windowed(sliced, Window.partitionBy(_SLICE, *keys).orderBy(_ROW), measures)
     frames = {name: m for name, m in measures.items() if isinstance(m, Nearby)}

@@ -1,4 +1,4 @@
-"""Finding out whether, and for which keys, an operator must spread its work."""
+"""Finding the keys for which an operator must spread its work."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from showlens.sources.scratch import materialize
 
-SMALL_INPUT_SETTING = "spark.showlens.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-
 SALT = "_salt"
 # A hot key is cut into pieces of a quarter of a partition's rows, but no smaller than the minimum.
 PIECES_PER_PARTITION = 4
@@ -21,15 +18,10 @@ MIN_PIECE_ROWS = 20_000
 SAMPLES_PER_PIECE = 40
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from fits one task. An unknown size does not."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    return sum(_source_bytes(rows)) < limit
-
-
 def rereadable(rows: DataFrame) -> DataFrame:
-    """The rows in a form that is cheap to read again: a large join is stored, and so run once."""
-    return rows if is_small(rows) or len(_source_bytes(rows)) == 1 else materialize(rows, "joined")
+    """The rows in a form that is cheap to read again: a join is stored, and so run once."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().size()
+    return rows if sources == 1 else materialize(rows, "joined")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -49,9 +41,7 @@ class HotKeys:
 
     @classmethod
     def estimated(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """From a sample of the rows, which on large input costs one pass over their keys."""
-        if is_small(rows):
-            return cls(keys, {})
+        """From a sample of the rows, which costs one pass over their keys."""
         sample = rows.select(*keys).sample(SAMPLES_PER_PIECE / MIN_PIECE_ROWS, seed=0)
         sizes = sample.groupBy(_hash(keys).alias("key")).count()
         fair_share = F.sum("count") / (shuffle_partitions(rows) * PIECES_PER_PARTITION)
@@ -59,6 +49,10 @@ class HotKeys:
         pieces = sizes.select("key", F.ceil(F.col("count") / piece_size).alias("pieces"))
         return cls(keys, dict(pieces.where(F.col("pieces") > 1).collect()))
 
+    def named(self, *keys: str) -> HotKeys:
+        """The same estimate, for a table that has the keys in other columns."""
+        return HotKeys(keys, self.pieces)
+
     @property
     def join_keys(self) -> list[str]:
         """What to join scattered and replicated rows on. Without hot keys, neither gets a salt."""
@@ -66,28 +60,26 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts, the same one again if its task is retried."""
-        if not self.pieces:
-            return rows
         some_column = [name for name in rows.columns if name not in self.keys][:1]
         spread = F.xxhash64(F.spark_partition_id(), *some_column)
-        return rows.withColumn(SALT, F.pmod(spread, self._pieces()))
+        return self._salted(rows, F.pmod(spread, _piece_count()))
 
     def replicate(self, other: DataFrame) -> DataFrame:
         """Repeat each row for all of its key's salts."""
-        if not self.pieces:
-            return other
-        return other.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+        return self._salted(other, F.explode(F.sequence(F.lit(0), _piece_count() - 1)))
 
-    def _pieces(self) -> Column:
-        key, hashes = _hash(self.keys), list(self.pieces)
-        lookup = F.map_from_arrays(F.lit(hashes), F.lit(list(self.pieces.values())))
-        return F.when(key.isin(hashes), F.element_at(lookup, key)).otherwise(1).cast("long")
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if not self.pieces:
+            return rows
+        entries = F.arrays_zip(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
+        hot = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(entries)).toDF("_hot", "_pieces")
+        # Bounded by PIECES_PER_PARTITION rows per shuffle partition.
+        joined = rows.join(F.broadcast(hot), _hash(self.keys) == F.col("_hot"), "left")
+        return joined.withColumn(SALT, salt).drop("_hot", "_pieces")
 
 
-def _source_bytes(rows: DataFrame) -> list[int]:
-    """The size of each table that the rows are computed from, as far as Spark knows it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())]
+def _piece_count() -> Column:
+    return F.coalesce("_pieces", F.lit(1)).cast("long")
 
 
 def _hash(keys: Sequence[str]) -> Column:

@@ -22,6 +22,11 @@ class Folder:
         """A child path that no other run or attempt uses."""
         return self / f"{prefix}-{uuid4().hex[:12]}"
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same to every machine."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

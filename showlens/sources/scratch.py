@@ -5,7 +5,7 @@ optimizer sees the table's true size. Everything here goes away when the applica
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -49,6 +49,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_outcome(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that a job returns, and remove the scratch tables that it made on the way."""
+    outcome = scratch_folder(spark, label)
+    with scratch_scope():
+        return write_and_read(job(), outcome)
+
+
 class LoopState:
     """The table that an iterative job carries from one iteration to the next.
 

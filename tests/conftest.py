@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from showlens.operators.skew import SMALL_INPUT_SETTING
 from showlens.queries.inputs import Inputs
 from showlens.session import build_session
 from showlens.sources.warehouse import Warehouse
@@ -47,12 +46,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Have small input take the plans of large input: slices, salts, and no broadcast."""
+    """Treat small input as a cluster treats large input: many slices, hot keys, no broadcast."""
     monkeypatch.setattr("showlens.operators.skew.MIN_PIECE_ROWS", 40)
     monkeypatch.setattr("showlens.operators.pinned.MIN_ROWS_PER_PARTITION", 100)
     configure(
         {
-            SMALL_INPUT_SETTING: "0",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
@@ -72,12 +70,12 @@ def make_inputs(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_catalog():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_catalog():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -88,3 +86,9 @@ def awkward_catalog(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_catalog(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
