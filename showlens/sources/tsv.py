@@ -1,24 +1,56 @@
 """The dump file format: gzipped UTF-8, a header line, tabs, ``\\N`` for null and no quoting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SEPARATOR = "\t"
 NULL_MARKER = "\\N"
 
+# How numbers are written, narrowest type first. Eighteen digits always fit a bigint.
+NUMBER_PATTERNS = {
+    "bigint": r"\A-?[0-9]{1,18}\z",
+    "double": r"\A-?[0-9]{1,18}(\.[0-9]+)?\z",
+}
+# A dump file may also hold what Spark writes for very large and very small numbers.
+_DUMP_NUMBERS = {
+    "bigint": r"\A-?[0-9]{1,19}\z",
+    "double": r"\A-?[0-9]{1,18}(\.[0-9]+(E-?[0-9]{1,2})?)?\z",
+}
+
 # Spark cannot switch quoting off (an empty option means NUL), so the quote is set to a line break,
 # which no field can hold.
 _FORMAT = {"sep": SEPARATOR, "nullValue": NULL_MARKER, "header": True, "quote": "\r"}
 
 
+def field_value(text: Column) -> Column:
+    """A field's text, or null if it is empty or the null marker."""
+    return F.when(~text.isin("", NULL_MARKER), text)
+
+
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read one dump file or a folder of them. A wrong header or a malformed number fails the read.
+    """Read one dump file or a folder of them.
 
-    Gzip cannot be split, so a large dump should be delivered as a folder of parts.
+    A wrong header, a wrong number of fields or a malformed number fails the read, whichever columns
+    and rows a query goes on to use. Gzip cannot be split, so deliver a large dump in parts.
     """
-    reader = spark.read.options(**_FORMAT, mode="FAILFAST", enforceSchema=False)
-    return reader.schema(schema).csv(path)
+    # Spark checks only the columns that a query needs. So a line is read as a single column, named
+    # like the whole header, and its row comes from a generator, which Spark never skips.
+    whole_line = StructType().add(SEPARATOR.join(schema.names), "string")
+    options = {**_FORMAT, "sep": "\n", "nullValue": "", "enforceSchema": False}
+    lines = spark.read.options(**options).schema(whole_line).csv(path).toDF("line")
+    split = lines.withColumn("fields", F.split("line", SEPARATOR))
+
+    fault, values = F.when(F.size("fields") != len(schema), f"not {len(schema)} fields"), []
+    for index, column in enumerate(schema):
+        text = field_value(F.get("fields", index))
+        values.append(text.try_cast(column.dataType).alias(column.name))
+        if shape := _DUMP_NUMBERS.get(column.dataType.simpleString()):
+            is_number = text.rlike(shape) & text.try_cast(column.dataType).isNotNull()
+            fault = fault.when(text.isNotNull() & ~is_number, f"{column.name} is no number")
+    complaint = F.format_string("MALFORMED line in %s, %s: %s", F.lit(str(path)), fault, "line")
+    row = F.when(fault.isNull(), F.array(F.struct(*values))).otherwise(F.raise_error(complaint))
+    return split.select(F.inline(row))
 
 
 def infer_tsv(spark: SparkSession, path: str) -> DataFrame:
