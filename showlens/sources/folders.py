@@ -36,6 +36,10 @@ class Folder:
         system.mkdirs(path)
         return self
 
+    def children(self) -> list[str]:
+        system, path = self._resolve()
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
+
     def children_holding(self, file_name: str) -> list[str]:
         """Sorted names of the subfolders that contain a file of this name."""
         system, pattern = (self / "*" / file_name)._resolve()

@@ -37,10 +37,10 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: Folder, **options: str | int) -> DataFrame:
     """Write Parquet to a path that must be new, and return a scan of it."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder.path)
+    writer.options(**options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -10,6 +10,7 @@ are left to the owner of the folder.
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,35 @@ from showlens.sources.scratch import scratch_folder, write_and_read
 
 PART = "part_no"
 PARTS_PER_COMPACTION = 32
+MAX_ROWS_PER_FILE = 20_000_000
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
+class Layout(Protocol):
+    """How the rows of a part lie in its folder."""
+
+    def write(self, rows: DataFrame, part: Folder) -> DataFrame:
+        """Write a new part, mark it as successful, and return a scan of it."""
+
+    def scan(self, parts: list[Folder]) -> DataFrame:
+        """The rows of one or more finished parts."""
+
+
+class _PlainFiles:
+    def write(self, rows: DataFrame, part: Folder) -> DataFrame:
+        return write_and_read(rows, part, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+
+    def scan(self, parts: list[Folder]) -> DataFrame:
+        return parts[0].spark.read.parquet(*(part.path for part in parts))
+
+
 class _Parts:
     """The numbered parts in one folder."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, layout: Layout = _PlainFiles()):
         self._folder = folder
+        self._layout = layout
         self._own: dict[int, OwnFolder] = {}
 
     def finished(self) -> dict[int, Folder]:
@@ -42,11 +63,11 @@ class _Parts:
     def scan(self, parts: list[Folder]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"no finished table in {self._folder.path}")
-        return self._folder.spark.read.parquet(*(part.path for part in parts))
+        return self._layout.scan(parts)
 
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         self._own[number] = OwnFolder(self._folder, f"{number:06d}")
-        return write_and_read(rows, self._own[number])
+        return self._layout.write(rows, self._own[number])
 
     def remove_own(self, below: int) -> None:
         for number in [number for number in self._own if number < below]:
@@ -67,8 +88,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version >= 0
 
-    def read(self) -> DataFrame:
-        return self._parts.scan(self._parts.newest()[1])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is, or an earlier version that is still there."""
+        parts = self._parts.newest()[1] if version is None else [self._parts.finished()[version]]
+        return self._parts.scan(parts)
 
     def ensure(self, build: Callable[[], DataFrame], version: int = 0) -> DataFrame:
         """The table, built first unless it has already reached ``version``.
@@ -96,21 +119,30 @@ class StoredLog:
     read ever more small files. ``fold`` can drop outdated rows, or sort, on that occasion.
     """
 
-    def __init__(self, folder: Folder, fold: Fold | None = None):
-        self._parts = _Parts(folder)
-        self._compacted = _Parts(folder / "compacted")
+    def __init__(self, folder: Folder, fold: Fold | None = None, layout: Layout = _PlainFiles()):
+        self._parts = _Parts(folder, layout)
+        self._compacted = _Parts(folder / "compacted", layout)
         self._fold = fold
 
+    @property
+    def version(self) -> int:
+        """The number of the last part; -1 before the first write has finished."""
+        return self._parts.newest()[0]
+
     def exists(self) -> bool:
-        return bool(self._parts.finished())
+        return self.version >= 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """The whole log, or the log as it was ``before`` the current batch's part."""
+        return self._parts.scan(self.parts(before))
+
+    def parts(self, before: int | None = None) -> list[Folder]:
+        """The folders that ``read`` scans."""
         through, parts = self._compacted.newest()
         for number, part in self._parts.finished().items():
             if through < number and (before is None or number < before):
                 parts.append(part)
-        return self._parts.scan(parts)
+        return parts
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store the next part, or part ``number`` unless it is there already, and return it."""
@@ -120,17 +152,20 @@ class StoredLog:
         if number is None:
             number = max(finished, default=-1) + 1
         stored = self._parts.write(rows.withColumn(PART, F.lit(number)), number)
-        self._compact_if_due(before=number)
+        # The newest part stays on its own, since its batch may yet be replayed.
+        if number - self._compacted.newest()[0] > PARTS_PER_COMPACTION:
+            self.compact(before=number)
         return stored
 
     def append_unseen(self, rows: DataFrame, key: str) -> None:
         """Store the rows whose key is not in the log yet, for batches that have no number."""
         self.append(rows.join(self.read(), key, "left_anti") if self.exists() else rows)
 
-    def _compact_if_due(self, before: int) -> None:
-        """The newest part stays on its own, since its batch may yet be replayed."""
+    def compact(self, before: int | None = None) -> None:
+        """Rewrite all parts, or those ``before`` a number, as one."""
+        before = self.version + 1 if before is None else before
         through, _ = self._compacted.newest()
-        if before - through > PARTS_PER_COMPACTION:
+        if any(through < number < before for number in self._parts.finished()):
             rows = self.read(before)
             self._compacted.write(self._fold(rows) if self._fold else rows, before - 1)
             for parts in (self._compacted, self._parts):
