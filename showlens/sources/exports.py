@@ -1,6 +1,6 @@
-"""Plain Parquet outputs for downstream readers."""
+"""Plain Parquet and text outputs for downstream readers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +15,15 @@ def export_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     The new export takes the place of an earlier one only once it is complete. The earlier one is
     kept under ``_replaced``, for the owner of the folder to roll back to or to clear.
     """
-    output = Folder(rows.sparkSession, output_dir)
-    staged, target = (output / "_staging").fresh(name), output / f"{name}.parquet"
-    rows.write.parquet(staged.path)
-    if target.exists():
-        target.rename_to((output / "_replaced").create().fresh(name))
-    staged.rename_to(target)
+    target = _publish(Folder(rows.sparkSession, output_dir), f"{name}.parquet", rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
+def export_text(lines: DataFrame, output_dir: str, name: str) -> None:
+    """Publish one column of text like a table, as files that hold the rows in their names' order."""
+    _publish(Folder(lines.sparkSession, output_dir), f"{name}.txt", lines.write.text)
+
+
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
     """Export several tables at once, each under its name."""
     steps = [partial(export_table, rows, output_dir, name) for name, rows in tables.items()]
@@ -31,5 +31,28 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_d
 
 
 def read_export(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """Read an export as a downstream reader would, taking the types from its files."""
-    return spark.read.parquet((Folder(spark, output_dir) / f"{name}.parquet").path)
+    """Read an export, taking the types from its files.
+
+    If a run stopped in the moment of replacing it, this is the export from before that run.
+    """
+    output, file_name = Folder(spark, output_dir), f"{name}.parquet"
+    target, outgoing = output / file_name, output / "_outgoing" / file_name
+    interrupted = not target.exists() and outgoing.exists()
+    return spark.read.parquet((outgoing if interrupted else target).path)
+
+
+def _publish(output: Folder, name: str, write: Callable[[str], None]) -> Folder:
+    staged, target = (output / "_staging").fresh(name), output / name
+    outgoing = output / "_outgoing" / name
+
+    def retire() -> None:
+        if outgoing.exists():
+            outgoing.rename_to((output / "_replaced").create().fresh(name))
+
+    write(staged.path)
+    if target.exists():
+        retire()
+        target.rename_to((output / "_outgoing").create() / name)
+    staged.rename_to(target)
+    retire()
+    return target

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from showlens.concurrency import side_by_side
 from showlens.sources.exports import export_table, read_export
+from showlens.sources.folders import Folder
 from showlens.sources.schemas import SCHEMAS
 from showlens.sources.scratch import (
     SHARED_FOLDER_SETTING,
@@ -58,12 +59,16 @@ def test_the_null_marker_and_empty_fields_read_as_null(spark, tmp_path):
         (["tconst\tnumVotes\taverageRating", "tt1\t8\t9"], "header does not conform"),
         ([RATINGS_HEADER, "tt1\t8.0\tmany"], "MALFORMED"),
         ([RATINGS_HEADER, "tt1\t8.0"], "MALFORMED"),
+        ([RATINGS_HEADER, "tt1\t8.0\t1\t"], "not 3 fields"),
+        ([RATINGS_HEADER, f"tt1\t8.0\t{2**63}"], "numvotes is no number"),
+        *(([RATINGS_HEADER, f"tt1\t{text}\t1"], "no number") for text in ("8.5f", "7d", "NaN", "Inf")),
     ],
 )
 def test_a_broken_dump_fails_the_read(spark, tmp_path, lines, complaint):
     dump = read_tsv(spark, gzipped(tmp_path / "ratings.tsv.gz", *lines), SCHEMAS["title_ratings"])
-    with pytest.raises(Exception, match=complaint):
-        dump.collect()
+    for use in (dump.collect, dump.count, dump.select("tconst").where("tconst = 'tt2'").collect):
+        with pytest.raises(Exception, match=complaint):
+            use()
 
 
 def test_inference_is_misled_neither_by_leading_nulls_nor_by_a_late_odd_value(spark, tmp_path):
@@ -145,6 +150,20 @@ def test_an_export_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
     assert spark.read.parquet(f"{output}/_replaced/*").count() == 5
 
 
+def test_a_stop_in_the_middle_of_a_swap_leaves_the_earlier_export(spark, tmp_path, monkeypatch):
+    def all_but_the_new_export(source, target, rename=Folder.rename_to):
+        if "_staging" in source.path:
+            raise OSError("stopped")
+        rename(source, target)
+
+    export_table(spark.range(5), str(tmp_path), "ids")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "rename_to", all_but_the_new_export)
+        export_table(spark.range(2), str(tmp_path), "ids")
+    assert read_export(spark, tmp_path, "ids").count() == 5
+    assert export_table(spark.range(3), str(tmp_path), "ids").count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "ids").inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
