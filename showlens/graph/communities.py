@@ -5,6 +5,8 @@ They then move to neighboring circles as in the first phase of the Louvain metho
 2008). A step stands only if it raises the modularity, so the result is never worse than the start.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,19 @@ from showlens.graph.network import Network
 from showlens.operators.credits import with_crew_lists
 from showlens.operators.facts import distinct_episodes
 from showlens.operators.groups import attach, stacked, top_per_group, with_aggregates
+from showlens.operators.skew import HotKeys
 from showlens.sources.scratch import LoopState, materialize
 
 _PERSON = ("person_id", "node", "home", "collaborators")
 
 
 def crew_communities(
-    title_crew: DataFrame, title_episode: DataFrame, max_steps: int = 10, min_gain: float = 0.005
+    title_crew: DataFrame, title_episode: DataFrame, min_gain: float = 0.005
 ) -> DataFrame:
     """Everyone with a collaborator on an episode, with the least ID and the size of their circle.
 
-    Stops once a step adds less than ``min_gain`` to the modularity.
+    Stops once a step adds no more than ``min_gain`` to the modularity. Every choice rests on IDs and
+    whole-number sums, so the same input gives the same circles however it is ordered or split.
     """
     episodes = distinct_episodes(title_episode).select("episode_id", "series_id")
     crews = materialize(with_crew_lists(episodes, title_crew).drop("episode_id"), "crews")
@@ -37,12 +41,12 @@ def crew_communities(
     link_ends = circles.agg(F.sum("collaborators")).first()[0]
 
     # Whole components are the grouping to beat at first, and their modularity is at least 0.
-    best, chosen = 0.0, "circle"
-    for step in range(max_steps + 1 if link_ends else 0):
+    best, chosen = 0, "circle"
+    for step in count() if link_ends else ():
         circles = state.save(_try_proposals(network, circles, link_ends, step))
-        modularity = circles.agg(F.sum("modularity")).first()[0]
-        gain, best = modularity - best, modularity
-        if gain < min_gain:
+        modularity = int(circles.agg(F.sum("modularity")).first()[0])
+        gain, best = (modularity - best) / link_ends**2, modularity
+        if gain <= max(min_gain, 0):
             chosen = "circle" if gain > 0 else "former"
             break
     labelled = circles.select("person_id", "collaborators", F.col(chosen).alias("label"))
@@ -65,15 +69,20 @@ def _seed(network: Network, crews: DataFrame, components: DataFrame) -> DataFram
 
 
 def _try_proposals(network: Network, circles: DataFrame, link_ends: int, step: int) -> DataFrame:
-    """Move everyone as proposed; give each their share of the modularity and a new proposal."""
+    """Move everyone as proposed, and give each a new proposal.
+
+    ``modularity`` is the person's share of it, times the square of ``link_ends``.
+    """
     placed = circles.select(*_PERSON, "circle", "proposal").toDF(*_PERSON, "former", "own")
     volumes = placed.groupBy("own").agg(F.sum("collaborators")).toDF("circle", "volume")
-    options = attach(_links_to_circles(network, placed), volumes, ["circle"])
+    large_circles = HotKeys.estimated(placed, ["own"]).named("circle")
+    options = attach(_links_to_circles(network, placed), volumes, large_circles)
 
     stays, share = F.col("circle") == F.col("own"), F.col("collaborators") / link_ends
     others = F.col("volume") - F.when(stays, F.col("collaborators")).otherwise(0)
     fit = F.struct(F.col("links") - share * others, stays, "circle")
-    modularity = F.when(stays, (F.col("links") - share * F.col("volume")) / link_ends)
+    links, volume = (F.col(name).cast("decimal(19, 0)") for name in ("links", "volume"))
+    modularity = F.when(stays, links * link_ends - F.col("collaborators") * volume)
     # Half the people move per step; if all did, neighbors would keep swapping places.
     may_move = F.xxhash64(F.lit(step), "person_id") > 0
     return (
@@ -87,20 +96,20 @@ def _try_proposals(network: Network, circles: DataFrame, link_ends: int, step: i
 def _links_to_circles(network: Network, placed: DataFrame) -> DataFrame:
     """Each person with their exact number of ``links`` into each ``circle`` they could be in.
 
-    These are their own, those they reach outside their home team, and that team's largest.
+    These are their own, those they reach outside their home, and the largest in that home.
     """
-    hubs = (
-        attach(network.spokes, placed.select("node", "own"), network.busy_nodes)
-        .groupBy("hub", F.col("own").alias("circle"))
-        .agg(F.sum("weight").alias("links"))
-    )
+    sent = attach(network.spokes, placed.select("node", "own"), network.busy_nodes)
+    sent = sent.withColumnsRenamed({"own": "circle", "weight": "value"})
+    hubs = network.hub_sums(sent, "circle").withColumnRenamed("value", "links")
     homes = hubs.where(F.col("hub") < 0).toDF("home", "circle", "at_home")
     largest = top_per_group(homes, ["home"], [F.desc("at_home"), "circle"], 1)
     outside = hubs.where(F.col("hub") >= 0).withColumnRenamed("hub", "node")
+    crowded = network.crowded_homes
     reachable = (
-        stacked([outside, attach(placed, largest, ["home"]).select("node", "circle")])
+        stacked([outside, attach(placed, largest, crowded).select("node", "circle")])
         .groupBy("node", "circle")
         .agg(F.sum("links").alias("links"))
     )
-    options = attach(attach(reachable, placed, ["node"]), homes, ["home", "circle"], "left")
+    options = crowded.scatter(attach(reachable, placed, ["node"]))
+    options = attach(options, crowded.replicate(homes), [*crowded.join_keys, "circle"], "left")
     return options.withColumn("links", F.zeroifnull("links") + F.zeroifnull("at_home"))

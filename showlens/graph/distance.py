@@ -1,16 +1,26 @@
-"""Degrees of separation, by a breadth-first search that steps from people to teams and back."""
+"""Degrees of separation, by a breadth-first search that steps from people to teams and back.
+
+The table of steps is shuffled once for a whole stretch of the search, and after that only the
+frontier moves. Each stretch is twice as long as the one before and leaves out what has been
+visited, so a long thin end of the search neither scans the catalog nor shuffles it often.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.graph.network import team_members
 from showlens.operators.facts import without_copies
-from showlens.operators.groups import attach, stacked
-from showlens.operators.skew import HotKeys
-from showlens.sources.scratch import LoopState, materialize
+from showlens.operators.groups import attach_salted
+from showlens.operators.pinned import PinnedTable
+from showlens.sources.folders import Folder
+from showlens.sources.scratch import LoopState, materialize_outcome, scratch_folder, write_and_read
 
-# Most people are within a few hops. Dropping them makes the long thin end of the search cheap.
-LEVELS_PER_PRUNING = 5
+# A hop is two steps. More steps per plan mean fewer writes, but more to redo after a failure.
+STEPS_PER_SAVE = 8
+# People and teams are both nodes, told apart by the first letter.
+_PERSON, _TEAM = "p", "t"
 
 
 def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFrame:
@@ -24,27 +34,57 @@ def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFr
         busiest = people.orderBy(F.desc("titles"), "person_id").first()
         source_id = busiest.person_id if busiest else None
     source = F.lit(source_id).cast("string")
-    start = people.where(F.col("person_id") == source)
-    levels = _levels(start, members.select("team", "person_id"))
-    everyone = people.join(stacked(levels), "person_id", "left")
+    start = members.sparkSession.range(1).select(
+        F.concat(F.lit(_PERSON), source).alias("node"), F.col("id").alias("steps")
+    )
+    reached = materialize_outcome(start.sparkSession, "hops", lambda: _search(start, members))
+    everyone = people.join(reached, "person_id", "left")
     return everyone.select("person_id", source.alias("source_id"), "hops")
 
 
-def _levels(reached: DataFrame, members: DataFrame) -> list[DataFrame]:
-    """Stored rows of person_id and hops, for each distance from the people ``reached`` at first."""
-    by_person, by_team = (HotKeys.estimated(members, [key]) for key in ("person_id", "team"))
-    unvisited = LoopState("unvisited")
-    levels: list[DataFrame] = []
-    while True:
-        hops = F.lit(len(levels)).cast("long").alias("hops")
-        frontier = materialize(reached.select("person_id", hops), "frontier")
-        if frontier.isEmpty():
-            return levels or [frontier]
-        if levels and len(levels) % LEVELS_PER_PRUNING == 0:
-            visited = stacked(levels[-LEVELS_PER_PRUNING:])
-            members = unvisited.save(attach(members, visited, by_person, "left_anti"))
-        levels.append(frontier)
-        teams = attach(members, frontier, by_person, "left_semi").select("team").distinct()
-        teammates = attach(members, teams, by_team, "left_semi").select("person_id").distinct()
-        # Links run both ways, so a teammate who was seen before is on one of the last two levels.
-        reached = teammates.join(stacked(levels[-2:]), "person_id", "left_anti")
+def _search(frontier: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of person_id and hops for everyone who can be reached."""
+    folder, unvisited = scratch_folder(frontier.sparkSession, "visited"), LoopState("steps")
+    moves, taken = unvisited.save(_moves(members)), 0
+    for stretch in count(1):
+        with PinnedTable(moves, "node") as pinned:
+            for _ in range(2**stretch):
+                saved = write_and_read(_advance(frontier, pinned, taken), folder / str(taken))
+                taken += STEPS_PER_SAVE
+                if saved.where(F.col("steps") == taken).isEmpty():
+                    return _people_in(_visited(folder))
+                # Moves go both ways, so a step can only lead back to the level before the last.
+                frontier = saved.where(F.col("steps") >= taken - 1)
+        behind = _visited(folder).where(F.col("steps") < taken - 1)
+        moves = unvisited.save(attach_salted(moves, behind, ["node"], "left_anti"))
+
+
+def _moves(members: DataFrame) -> DataFrame:
+    """Rows of node and next: both ways between a person and a team, and from each to itself."""
+    person, team = F.concat(F.lit(_PERSON), "person_id"), F.concat(F.lit(_TEAM), "team")
+    ends = F.array(person, team)
+    moves = members.withColumn("node", F.explode(ends)).withColumn("next", F.explode(ends))
+    return moves.select("node", "next").distinct()
+
+
+def _advance(reached: DataFrame, moves: PinnedTable, taken: int) -> DataFrame:
+    """The nodes ``reached``, and those up to ``STEPS_PER_SAVE`` steps beyond them."""
+    moved = F.col("node") != F.col("next")
+    for step in range(taken, taken + STEPS_PER_SAVE):
+        reached = (
+            moves.join(reached)
+            .where(~moved | (F.col("steps") == step))
+            .groupBy(F.col("next").alias("node"))
+            .agg(F.min(F.col("steps") + moved.cast("long")).alias("steps"))
+        )
+    return reached
+
+
+def _visited(folder: Folder) -> DataFrame:
+    """All saved nodes in one scan. Those on the last two levels of a save are in the next as well."""
+    return folder.spark.read.option("recursiveFileLookup", True).parquet(folder.path)
+
+
+def _people_in(visited: DataFrame) -> DataFrame:
+    people = visited.where(F.col("node").startswith(_PERSON)).distinct()
+    return people.selectExpr("substring(node, 2) AS person_id", "steps div 2 AS hops")

@@ -1,9 +1,10 @@
 """Sums over each person's distinct collaborators, without a table of all links.
 
-A person's *home* is the largest team they are on. Their collaborators are that team, less
-themselves, plus whoever they meet elsewhere who is not on it. The home team is summed once for
-all its members, so only the second kind of link is ever listed. Those are few unless two long
-lists overlap only in part.
+Everyone has a *home*, which covers most of their collaborators and is summed once for all who share
+it. People who are on the same large teams form a class, and their home covers every class that
+shares one of those teams. The home of anyone else is their largest team. What a home does not cover
+can only come from small teams, and only those links are ever listed. So two long lists that overlap
+in part cost three classes, not the product of their lengths.
 """
 
 from dataclasses import dataclass
@@ -12,21 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import crew_members
-from showlens.operators.groups import attach, attach_salted, stacked
+from showlens.operators.groups import attach, join_in_blocks, stacked, with_aggregates
 from showlens.operators.skew import HotKeys
 from showlens.sources.scratch import materialize
 
+# This decides only how links are held, never which links there are.
+MAX_SMALL_TEAM = 64
+
 
 def team_members(title_crew: DataFrame) -> DataFrame:
-    """Stored rows of team, size, titles and person_id. Titles with the same people are one team."""
-    teams = (
-        title_crew.groupBy(F.sort_array(crew_members()).alias("members"))
-        .agg(F.count("*").alias("titles"))
-        .withColumn("team", F.monotonically_increasing_id())
-        .withColumn("size", F.size("members"))
+    """Stored rows of team, size, titles and person_id. Titles with the same people are one team.
+
+    Team numbers are unique but depend on the input's layout. To choose among teams, use their
+    ``fingerprint``, a hash of the members.
+    """
+    teams = title_crew.groupBy(F.sort_array(crew_members()).alias("members")).count()
+    members = teams.withColumn("team", F.monotonically_increasing_id()).select(
+        "team",
+        F.xxhash64("members").alias("fingerprint"),
+        F.size("members").alias("size"),
+        F.col("count").alias("titles"),
+        "members",
     )
-    members = teams.select("team", "size", "titles", F.explode("members").alias("person_id"))
-    return materialize(members, "team-members")
+    # Stored first, since Spark would otherwise hash the whole list again for each of its members.
+    members = materialize(members, "teams").withColumn("person_id", F.explode("members"))
+    return members.drop("members")
 
 
 @dataclass(frozen=True)
@@ -34,50 +45,91 @@ class Network:
     """Everyone who has a collaborator, and the hubs through which their sums pass.
 
     ``people`` has person_id, node and home. ``spokes`` has node, hub and weight: the node's value
-    enters the hub with that weight. A person's sum is that of two hubs: their ``home``, and a
-    private one with their own node number, which adds the outsiders and takes themselves away.
-    Node numbers are not negative; those of home hubs are.
+    enters the hub with that weight. ``relays`` has hub and home: the sum of a class's hub goes on
+    to the homes that cover it. A person's sum is that of their home and of a private hub with their
+    own node number, which adds the outsiders and takes themselves away. Node numbers are not
+    negative; those of homes are.
     """
 
     people: DataFrame
     spokes: DataFrame
+    relays: DataFrame
     busy_nodes: HotKeys
-    crowded_hubs: HotKeys
+    crowded_homes: HotKeys
 
     @classmethod
     def of(cls, title_crew: DataFrame) -> "Network":
         members = team_members(title_crew).where(F.col("size") > 1)
-        members = members.withColumn("team", -1 - F.col("team"))
-        largest_team = F.max(F.struct("size", "team"))["team"]
-        homes = members.groupBy("person_id").agg(largest_team.alias("home"))
-        people = materialize(homes.withColumn("node", F.monotonically_increasing_id()), "people")
-        seats = materialize(
-            attach_salted(members, people, ["person_id"]).select("team", "node", "home"), "seats"
-        )
-
-        visits = seats.where(F.col("team") != F.col("home")).withColumnRenamed("node", "hub")
-        roster = seats.select("team", "node")
-        met = attach(visits.select("home", "team").distinct(), roster, ["team"])
-        outsiders = met.join(roster.toDF("home", "node"), ["home", "node"], "left_anti")
-        links = attach_salted(visits, outsiders, ["home", "team"]).select("node", "hub").distinct()
-        at_home = roster.join(people.select("home").toDF("team"), "team", "left_semi")
-        spokes = [
-            links.withColumn("weight", F.lit(1)),
-            at_home.select("node", F.col("team").alias("hub"), F.lit(1).alias("weight")),
-            people.select("node", F.col("node").alias("hub"), F.lit(-1).alias("weight")),
-        ]
-        stored = materialize(stacked(spokes), "spokes")
-        by_hub = HotKeys.estimated(people.select("home").toDF("hub"), ["hub"])
-        return cls(people, stored, HotKeys.estimated(stored, ["node"]), by_hub)
+        members = members.withColumn("team", -1 - 2 * F.col("team"))
+        people = materialize(_with_homes(members), "people")
+        prolific = HotKeys.estimated(members, ["person_id"])
+        seats = attach(members, people, prolific).select("team", "size", "node", "home")
+        seats = materialize(seats, "seats")
+        is_large = F.col("size") > MAX_SMALL_TEAM
+        relays = materialize(_neighboring_classes(seats.where(is_large)), "relays")
+        spokes = materialize(_spokes(people, seats.where(~is_large), relays), "spokes")
+        busy, crowded = HotKeys.estimated(spokes, ["node"]), HotKeys.estimated(people, ["home"])
+        return cls(people, spokes, relays, busy, crowded)
+
+    def hub_sums(self, sent: DataFrame, *keys: str) -> DataFrame:
+        """Add up rows of hub and value, apart by any further keys, for each hub that people read."""
+        total = F.sum("value").alias("value")
+        relayed = sent.groupBy("hub", *keys).agg(total).join(self.relays, "hub", "left")
+        return relayed.groupBy(F.coalesce("home", "hub").alias("hub"), *keys).agg(total)
 
     def deliver(self, sent: DataFrame) -> DataFrame:
         """Turn rows of hub and value into each person's sum: rows of node and value."""
-        hubs = sent.groupBy("hub").agg(F.sum("value").alias("value"))
         readers = self.people.select("node", F.explode(F.array("node", "home")).alias("hub"))
-        received = attach(readers, hubs, self.crowded_hubs)
+        received = attach(readers, self.hub_sums(sent), self.crowded_homes.named("hub"))
         return received.groupBy("node").agg(F.sum("value").alias("value"))
 
     def with_collaborators(self) -> DataFrame:
         """``people`` with each one's number of distinct ``collaborators``."""
         counts = self.deliver(self.spokes.withColumnRenamed("weight", "value"))
         return self.people.join(counts.withColumnRenamed("value", "collaborators"), "node")
+
+
+def _with_homes(members: DataFrame) -> DataFrame:
+    """Rows of person_id, node and home. Teams have odd negative numbers, and classes even ones."""
+    is_large = F.col("size") > MAX_SMALL_TEAM
+    # A 128-bit hash of the set stands in for a list, which could be very long.
+    halves = [F.bit_xor(F.when(is_large, F.xxhash64("team", F.lit(half)))) for half in (0, 1)]
+    people = members.groupBy("person_id").agg(
+        F.max(F.struct("size", "fingerprint", "team")).alias("largest"),
+        F.struct(*halves).alias("large_teams"),
+    )
+    numbered = people.select("*", "largest.size", F.monotonically_increasing_id().alias("node"))
+    people = materialize(numbered, "people")
+    classed = with_aggregates(people.where(is_large), ["large_teams"], home=-2 - 2 * F.min("node"))
+    others = people.where(~is_large).withColumn("home", F.col("largest.team"))
+    return classed.unionByName(others).select("person_id", "node", "home")
+
+
+def _neighboring_classes(large_seats: DataFrame) -> DataFrame:
+    """The pairs (hub, home) of classes that share a large team, each class with itself too."""
+    classes = large_seats.select("team", "home").distinct()
+    pairs = join_in_blocks(classes.toDF("team", "hub"), classes, ["team"], "home")
+    return pairs.select("hub", "home").distinct()
+
+
+def _spokes(people: DataFrame, small_seats: DataFrame, relays: DataFrame) -> DataFrame:
+    visits = small_seats.where(F.col("team") != F.col("home")).withColumnRenamed("node", "hub")
+    roster = small_seats.select("team", "node", F.col("home").alias("class"))
+    outsiders = (
+        visits.select("home", "team")
+        .distinct()
+        .join(roster, "team")
+        .join(roster.select("team", "node").toDF("home", "node"), ["home", "node"], "left_anti")
+    )
+    outsiders = attach(outsiders, relays.toDF("class", "home"), ["class", "home"], "left_anti")
+    links = visits.join(outsiders, ["home", "team"]).select("node", "hub").distinct()
+    in_team = roster.join(people.select("home").toDF("team").distinct(), "team", "left_semi")
+    in_class = people.where(F.col("home") % 2 == 0)
+    return stacked(
+        [
+            links.withColumn("weight", F.lit(1)),
+            in_team.select("node", F.col("team").alias("hub"), F.lit(1).alias("weight")),
+            in_class.select("node", F.col("home").alias("hub"), F.lit(1).alias("weight")),
+            people.select("node", F.col("node").alias("hub"), F.lit(-1).alias("weight")),
+        ]
+    )

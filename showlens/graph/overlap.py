@@ -12,12 +12,22 @@ from showlens.functions.lists import crew_members, distinct_items
 from showlens.functions.measures import NOISE, mean_from_tenths, tenths
 from showlens.operators.credits import with_crew_lists
 from showlens.operators.facts import SERIES, distinct_episodes
-from showlens.operators.groups import attach, attach_salted, top_per_group, with_aggregates
+from showlens.operators.groups import (
+    attach,
+    attach_salted,
+    join_in_blocks,
+    top_per_group,
+    with_aggregates,
+)
 from showlens.operators.ordered import group_size, in_order, position
 from showlens.operators.people import MIN_EPISODES
 from showlens.sources.scratch import materialize
 
 WRITERS_PER_BLOCK = 128
+# Sharing one person who is on more series than this says little, so two are asked for.
+MAX_RARE_SERIES = 32
+# That takes a row per pair of a crew's people, which pays only up to this size of crew.
+MAX_PAIRED_CREW = 24
 
 
 def writing_partners(
@@ -112,8 +122,9 @@ def similar_series_by_crew(
         .distinct(),
         "series-crews",
     )
-    candidates = _series_that_may_match(crews, min_jaccard, min_people)
-    smaller_crew = attach(candidates, crews.toDF("smaller", "person_id"), ["smaller"])
+    candidates = materialize(series_that_may_match(crews, min_jaccard, min_people), "candidates")
+    members = crews.toDF("smaller", "person_id")
+    smaller_crew = join_in_blocks(candidates, members, ["smaller"], "person_id")
     shared = F.count("*")
     return (
         smaller_crew.join(crews.toDF("larger", "person_id"), ["larger", "person_id"], "left_semi")
@@ -126,10 +137,11 @@ def similar_series_by_crew(
     )
 
 
-def _series_that_may_match(crews: DataFrame, min_jaccard: float, min_people: int) -> DataFrame:
+def series_that_may_match(crews: DataFrame, min_jaccard: float, min_people: int) -> DataFrame:
     """Pairs (smaller, larger) whose rarest shared person leaves room for a large enough overlap.
 
-    With each crew listed from its rarest person on, that room is the rest of the list.
+    With each crew listed from its rarest person on, that room is the rest of the list. If that
+    person is common and the smaller crew is small, the same must hold from the next shared person.
     """
     listed = in_order(
         with_aggregates(crews, ["person_id"], series_count=F.count("*")),
@@ -141,15 +153,34 @@ def _series_that_may_match(crews: DataFrame, min_jaccard: float, min_people: int
     size, room, least = F.col("size"), F.col("room"), min_jaccard - NOISE
     # A match shares at least this fraction of its two crews' sizes added together.
     overlap = least / (1 + least)
-    prefixes = (
-        listed.where((size >= min_people) & (F.col("series_count") > 1))
-        .select("person_id", *SERIES, size, (size - F.col("nth") + 1).alias("room"))
-        .where(room >= least * size)
+    shareable = listed.where((size >= min_people) & (F.col("series_count") > 1))
+    is_common = (F.col("series_count") > MAX_RARE_SERIES) & F.lit(least * min_people > 1)
+    places = shareable.select(
+        "person_id", *SERIES, size, (size - F.col("nth") + 1).alias("room"), is_common.alias("common")
+    )
+    places = materialize(places.where(room + 1 >= least * size), "prefixes")
+    firsts = places.where(room >= least * size)
+
+    may_pair = F.col("common") & (size * least <= MAX_PAIRED_CREW)
+    seconds = places.where(may_pair).select(*SERIES, "person_id", room + 1)
+    pairs = (
+        firsts.where(may_pair)
+        .withColumnRenamed("room", "first_room")
+        .join(seconds.toDF(*SERIES, "second", "room"), "series_id")
+        .where(room <= F.col("first_room"))
+        .drop("first_room")
+    )
+    # A person alone is written as paired with themselves.
+    tokens = materialize(firsts.withColumn("second", F.col("person_id")).unionByName(pairs), "tokens")
+    needs_pair = F.col("common") & (size <= MAX_PAIRED_CREW)
+    is_pair = F.col("second") != F.col("person_id")
+    smaller = tokens.where((room >= 2 * overlap * size) & (is_pair == needs_pair))
+    larger = tokens.drop("common").withColumnsRenamed(
+        {"series_id": "larger", "size": "larger_size", "room": "larger_room"}
     )
-    smaller = prefixes.where(room >= 2 * overlap * size).withColumnRenamed("series_id", "smaller")
-    larger = prefixes.toDF("person_id", "larger", "larger_size", "larger_room")
     return (
-        attach(smaller, larger, ["person_id"])
+        join_in_blocks(smaller, larger, ["person_id", "second"], "larger")
+        .withColumnRenamed("series_id", "smaller")
         .withColumn("sizes", size + F.col("larger_size"))
         .where(F.struct("size", "smaller") < F.struct("larger_size", "larger"))
         .where(F.least("room", "larger_room") >= overlap * F.col("sizes"))

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showlens.operators.skew import SALT, HotKeys, rereadable
+from showlens.operators.skew import SALT, HotKeys, rereadable, shuffle_partitions
+
+ROWS_PER_BLOCK = 128
 
 
 def attach(
@@ -38,6 +40,23 @@ def with_aggregates(rows: DataFrame, keys: Sequence[str], /, **aggregates: Colum
     return attach_salted(rows, groups, keys)
 
 
+def join_in_blocks(rows: DataFrame, other: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """An inner join for keys with many rows on both sides, spread by its output, not its input.
+
+    A key's rows of ``other`` are cut into blocks by the column ``by``, and each of its ``rows`` goes
+    to every block. Both tables are read several times.
+    """
+    counts = other.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
+    counts, hot = counts.where(F.col("_blocks") > 1), HotKeys.estimated(other, keys)
+    blocks = F.coalesce("_blocks", F.lit(1))
+    every_block, own_block = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.hash(by), blocks)
+    left = attach(rows, counts, hot, "left").withColumn("_block", every_block).drop("_blocks")
+    right = attach(other, counts, hot, "left").withColumn("_block", own_block).drop("_blocks")
+    # A stated number of partitions keeps adaptive execution from merging small inputs again.
+    spread = left.repartition(shuffle_partitions(rows), *keys, "_block")
+    return spread.join(right, [*keys, "_block"]).drop("_block")
+
+
 def listed_in(rows: DataFrame, key: str, listing: DataFrame, listed_as: str) -> DataFrame:
     """The rows whose key occurs in a column of ``listing``, however often."""
     keys = listing.select(F.col(listed_as).alias(key)).dropna().distinct()

@@ -4,14 +4,20 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 from math import comb
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from showlens.graph import overlap
+from showlens.graph import distance, overlap
+from showlens.graph.communities import crew_communities
 from showlens.graph.distance import crew_distance
+from showlens.graph.influence import crew_influence
 from showlens.graph.network import Network
+from showlens.operators.pinned import PinnedTable
 from showlens.queries import network
 from showlens.queries.index import sql_of
+from showlens.queries.inputs import Inputs
 from showlens.queries.shared_sql import CREDITS, EPISODES
 from tests.comparison import assert_matches_sql, assert_rows, connect, rows_of
 
@@ -68,6 +74,48 @@ def test_distance_from_a_chosen_source_ends_where_the_chain_does(make_inputs):
     assert_rows(hops, zip("abcdefghijklmnyz", [0, 1, 2, *range(2, 13), None, None]))
 
 
+def test_a_long_chain_is_exact_and_shuffles_the_teams_only_a_few_times(make_inputs, monkeypatch):
+    monkeypatch.setattr(distance, "PinnedTable", Mock(wraps=PinnedTable))
+    inputs = make_inputs(**catalog_of([("s", pair) for pair in pairwise(range(251))]))
+    hops = crew_distance(inputs.title_crew, source_id="0").select("person_id", "hops")
+    assert_rows(hops, [(str(at), at) for at in range(251)])
+    assert distance.PinnedTable.call_count <= 6
+    assert hops._jdf.queryExecution().analyzed().collectLeaves().size() == 2
+
+
+def test_lists_that_overlap_in_part_take_linear_room_and_stay_exact(make_inputs):
+    crews = [("s", range(20_000)), ("s", range(10_000, 30_000))]
+    title_crew = make_inputs(**catalog_of(crews)).title_crew
+    links = Network.of(title_crew)
+    assert links.spokes.count() == 2 * 30_000 and links.relays.count() == 7
+
+    on_one = on_both = 1.0
+    for _ in range(3):
+        sent_by_one, sent_by_both = on_one / 19_999, on_both / 29_999
+        on_one = 0.15 + 0.85 * (9_999 * sent_by_one + 10_000 * sent_by_both)
+        on_both = 0.15 + 0.85 * (20_000 * sent_by_one + 9_999 * sent_by_both)
+    influence = crew_influence(title_crew, iterations=3).groupBy("collaborators")
+    found = influence.agg(F.count("*"), F.min("influence") * 30_000, F.max("influence") * 30_000)
+    assert_rows(found, [(19_999, 20_000, on_one, on_one), (29_999, 10_000, on_both, on_both)])
+
+
+def test_crews_drawn_from_one_pool_give_few_candidates(spark):
+    rng = random.Random(0)
+    crews = [(f"s{at}", str(one)) for at in range(4000) for one in [*rng.sample(range(40), 4), ~at]]
+    rows = spark.createDataFrame(crews, "series_id string, person_id string")
+    assert overlap.series_that_may_match(rows, 0.5, 5).count() < 2 * len(crews)
+
+
+def test_communities_depend_on_neither_partitions_nor_row_order(spark, medium_catalog, configure):
+    inputs = Inputs(spark, medium_catalog)
+    configure({"spark.sql.shuffle.partitions": "4"})
+    expected = rows_of(crew_communities(inputs.title_crew, inputs.title_episode))
+    configure({"spark.sql.shuffle.partitions": "7"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    shuffled = (rows.orderBy(F.hash("tconst")) for rows in (inputs.title_crew, inputs.title_episode))
+    assert rows_of(crew_communities(*shuffled)) == expected
+
+
 def test_huge_crews_are_not_expanded_into_pairs(make_inputs):
     crews = [range(3000), range(2990), [0, 1], [0, "guest"]]
     links = Network.of(make_inputs(**catalog_of([("s", crew) for crew in crews])).title_crew)
@@ -76,7 +124,8 @@ def test_huge_crews_are_not_expanded_into_pairs(make_inputs):
     assert_rows(counts, [(1, 1), (2999, 2999), (3000, 1)])
 
 
-def test_influence_counts_a_link_once_however_many_crews_share_it(spark, make_inputs):
+def test_influence_counts_a_link_once_however_many_crews_share_it(spark, make_inputs, monkeypatch):
+    monkeypatch.setattr("showlens.graph.network.MAX_SMALL_TEAM", 8)
     data_dir = make_inputs(**catalog_of(overlapping_crews(30, 60))).folder.path
     influence = network.crew_influence(spark, data_dir)
     assert_matches_sql(influence, sql_of(network.crew_influence), data_dir)
@@ -109,7 +158,7 @@ def test_prefix_filtering_loses_no_similar_series(make_inputs, min_jaccard):
     assert_matches_sql(similar, sql, inputs.folder.path)
 
 
-def test_communities_are_at_least_as_modular_as_main_series(spark, small_catalog):
+def test_communities_are_at_least_as_modular_as_main_series(spark, small_catalog, as_if_large):
     links, main_series = links_and_main_series(small_catalog)
     rows = rows_of(network.crew_communities(spark, small_catalog))
     circles = {person: circle for person, _, circle, _ in rows}
