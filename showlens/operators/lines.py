@@ -10,17 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.sources.schemas import DUMP_SCHEMAS
-from showlens.sources.tsv import NULL_MARKER, SEPARATOR
+from showlens.sources.tsv import NUMBER_PATTERNS, SEPARATOR, field_value
 
 LOADED = "loaded"
 LINE_COLUMNS = ("line_id", "dataset", "file_name", "line_no", "raw_line")
 
-# How numbers are written, narrowest type first. Eighteen digits always fit a bigint.
-NUMBER_PATTERNS = {
-    "bigint": r"\A-?[0-9]{1,18}\z",
-    "double": r"\A-?[0-9]{1,18}(\.[0-9]+)?\z",
-}
-
 
 def parse_lines(lines: DataFrame, dataset: str, required: Sequence[str] = ()) -> DataFrame:
     """A dataset's data lines with their ``status`` and, if that is ``loaded``, typed columns.
@@ -30,17 +24,19 @@ def parse_lines(lines: DataFrame, dataset: str, required: Sequence[str] = ()) ->
     """
     data = lines.where((F.col("dataset") == dataset) & _is_data())
     judged = _split(data).withColumn("status", _status(dataset, required))
-    loaded = F.col("status") == LOADED
-    typed = [
-        F.when(loaded, _field(index).try_cast(column.dataType)).alias(column.name)
-        for index, column in enumerate(DUMP_SCHEMAS[dataset])
-    ]
-    return judged.select(*LINE_COLUMNS, "status", *typed)
+    return judged.select(*LINE_COLUMNS, "status", *_typed(dataset))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of all five datasets with their ``status``, in one pass."""
-    return _judged(lines.where(_is_data())).select(*LINE_COLUMNS, "status")
+def parse_all_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of all five datasets with their ``status``, in one pass.
+
+    A line's typed columns are in a struct named after its dataset; the other four structs are null.
+    """
+    rows = [
+        F.when(F.col("dataset") == name, F.struct(*_typed(name))).alias(name)
+        for name in DUMP_SCHEMAS
+    ]
+    return _judged(lines.where(_is_data())).select(*LINE_COLUMNS, "status", *rows)
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
@@ -95,7 +91,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
         F.posexplode("fields").alias("index", "text"),
     )
     column_key = ["file_name", "width", "index"]
-    value = _or_null(F.col("text"))
+    value = field_value(F.col("text"))
     contents = (
         cells.where(_is_data())
         .groupBy(*column_key)
@@ -134,12 +130,15 @@ def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.split("raw_line", SEPARATOR))
 
 
-def _or_null(text: Column) -> Column:
-    return F.when(~text.isin("", NULL_MARKER), text)
+def _field(index: int) -> Column:
+    return field_value(F.get("fields", index))
 
 
-def _field(index: int) -> Column:
-    return _or_null(F.get("fields", index))
+def _typed(dataset: str) -> list[Column]:
+    return [
+        F.when(F.col("status") == LOADED, _field(index).try_cast(column.dataType)).alias(column.name)
+        for index, column in enumerate(DUMP_SCHEMAS[dataset])
+    ]
 
 
 def _status(dataset: str, required: Sequence[str] = ()) -> Column:

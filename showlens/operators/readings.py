@@ -82,10 +82,9 @@ def rating_history(readings: DataFrame) -> DataFrame:
     )
 
 
-def rating_swings(ratings: DataFrame, min_change: float = 0.5) -> DataFrame:
-    """The rows of ``distinct_ratings`` that differ from the title's reading before by that much."""
-    ordered = in_order(ratings, ["tconst"], READING_ORDER, prev_rating=previous("rating"))
-    return ordered.where(F.abs(tenths() - tenths("prev_rating")) >= min_change * 10)
+def is_swing(rating_before: str, min_change: float) -> Column:
+    """Whether ``rating`` differs from an earlier one by that much, in exact tenths."""
+    return F.abs(tenths() - tenths(rating_before)) >= min_change * 10
 
 
 def season_averages_as_of(

@@ -5,24 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from showlens.operators.groups import stacked
-from showlens.operators.lines import judge_lines, loaded_rows, parse_lines, rejected_lines
+from showlens.operators.lines import LINE_COLUMNS, LOADED, parse_all_lines
 from showlens.sources.schemas import DUMP_SCHEMAS
 from showlens.sources.warehouse import Warehouse
 from showlens.streaming.job import StreamJob
 
-QUARANTINE = "rejected_lines"
+FOLDER = "ingested"
+QUARANTINE = "quarantine"
 
 
 class DumpIngest(StreamJob):
-    """Each data line ends up exactly once in its dataset's table or in the quarantine."""
+    """Each data line ends up exactly once in its dataset's table or in the quarantine.
+
+    One query reads and parses each batch once. The six tables are the partitions of its sink, so a
+    batch reaches all of them or none. A table's columns are in the struct that bears its name.
+    """
 
     def __init__(self, lines: DataFrame, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._streams = {name: loaded_rows(parse_lines(lines, name)) for name in DUMP_SCHEMAS}
-        self._streams[QUARANTINE] = rejected_lines(judge_lines(lines))
+        loaded = F.col("status") == LOADED
+        rejected = F.struct(*LINE_COLUMNS[1:], F.col("status").alias("reason"))
+        self._rows = parse_all_lines(lines).select(
+            "line_id",
+            *DUMP_SCHEMAS,
+            F.when(~loaded, rejected).alias(QUARANTINE),
+            F.when(loaded, F.col("dataset")).otherwise(QUARANTINE).alias("table"),
+        )
 
     def table(self, name: str) -> DataFrame:
-        return self._read_files(self._streams[name], name)
+        """A dataset's typed rows, or the ``QUARANTINE``, with their ``line_id``."""
+        stored = self._read_files(self._rows, FOLDER)
+        return stored.where(F.col("table") == name).select("line_id", f"{name}.*")
 
     def result(self) -> DataFrame:
         """Per dataset: rows loaded and quarantined, and the loaded rows' keys and nulls."""
@@ -43,4 +56,4 @@ class DumpIngest(StreamJob):
         )
 
     def _writers(self) -> list[DataStreamWriter]:
-        return [self._to_files(rows, name) for name, rows in self._streams.items()]
+        return [self._to_files(self._rows, FOLDER).partitionBy("table")]

@@ -4,21 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from showlens.operators.facts import with_series
-from showlens.operators.groups import attach_salted, latest_per_key, listed_in, stacked
-from showlens.operators.readings import READING_ORDER, distinct_ratings, rating_swings
-from showlens.sources.warehouse import PART, Warehouse
+from showlens.concurrency import side_by_side
+from showlens.operators.facts import distinct_episodes
+from showlens.operators.groups import attach_salted, latest_per_key, stacked
+from showlens.operators.ordered import in_order, previous
+from showlens.operators.readings import distinct_ratings, is_swing
+from showlens.sources.keyed import KeyedTable
+from showlens.sources.scratch import materialize
+from showlens.sources.warehouse import Warehouse
 from showlens.streaming.job import StreamJob
 
 TABLE = "swing_alerts"
-READING_LOG = "swing_readings"
+HISTORY = "swing_readings"
+LATEST = "swing_latest_readings"
+
+# The order of readings. The time is held as a number, on which Parquet can skip row groups.
+_ORDER = ("micros", "update_id")
+_READING = ("tconst", "series_id", *_ORDER, "rating")
 
 
 class RatingSwings(StreamJob):
     """Keeps a table of alerts that always equals what all readings so far would give.
 
-    A late reading lands between two others, and may add, change or withdraw an alert. So readings
-    are logged, and each batch redoes a title's alerts from its earliest new reading onwards.
+    A reading that comes in order is compared with its episode's latest one, and no history is read.
+    A late reading lands between two others, and may add, change or withdraw an alert. For that the
+    history records each reading with the rating before it, and is read from the late reading on.
+    A batch writes only the readings and alerts that it changes.
+
+    The episodes are stored at the job's first start, as part 0 of its tables; batch n is part n + 1.
     """
 
     def __init__(
@@ -32,41 +45,75 @@ class RatingSwings(StreamJob):
         self._readings = readings
         self._title_episode = title_episode
         self._min_change = min_change
-        self._alerts = warehouse.table(TABLE)
-        self._log = warehouse.log(READING_LOG)
+        self._alerts = KeyedTable(warehouse, TABLE, ["tconst", *_ORDER])
+        self._history = KeyedTable(warehouse, HISTORY, ["tconst", *_ORDER])
+        self._latest = KeyedTable(warehouse, LATEST, ["tconst"])
 
     def result(self) -> DataFrame:
         if self._alerts.exists():
-            return self._alerts.read()
-        nothing = distinct_ratings(self._no_rows(self._readings))
-        return self._alerts_in(nothing, nothing)
+            alerts = self._alerts.read().where("raised")
+        else:
+            alerts = self._unread_episodes().limit(0).withColumn("prev_rating", F.col("rating"))
+        return alerts.select(
+            "update_id",
+            "series_id",
+            F.col("tconst").alias("episode_id"),
+            F.timestamp_micros("micros").alias("observed_at"),
+            "prev_rating",
+            "rating",
+        )
 
     def _writers(self) -> list[DataStreamWriter]:
+        self._latest.ensure(self._unread_episodes)
         return [self._to_batches(self._readings, TABLE, self._apply_batch)]
 
+    def _unread_episodes(self) -> DataFrame:
+        episodes = distinct_episodes(self._title_episode).withColumnRenamed("episode_id", "tconst")
+        return stacked([episodes, _ratings(self._no_rows(self._readings))]).select(*_READING)
+
     def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = self._log.append(distinct_ratings(batch), batch_no).drop(PART)
-        self._alerts.ensure(lambda: self._revised(fresh, batch_no), batch_no)
-
-    def _revised(self, fresh: DataFrame, batch_no: int) -> DataFrame:
-        if batch_no == 0:
-            return self._alerts_in(fresh, fresh)
-        reopened = fresh.groupBy("tconst").agg(F.min("observed_at").alias("reopened_at"))
-        settled = F.isnull("reopened_at") | (F.col("observed_at") < F.col("reopened_at"))
-        history = attach_salted(self._log.read(before=batch_no), reopened, ["tconst"])
-        # The last settled reading raises no alert itself, but is what the next is compared with.
-        anchors = latest_per_key(history.where(settled), ["tconst"], READING_ORDER)
-        tails = stacked([anchors, history.where(~settled), fresh]).select(*fresh.columns).distinct()
-
-        redone = self._alerts_in(tails, fresh)
-        per_episode = reopened.withColumnRenamed("tconst", "episode_id")
-        earlier = attach_salted(self._alerts.read(), per_episode, ["episode_id"], "left")
-        return redone.unionByName(earlier.where(settled).select(*redone.columns))
-
-    def _alerts_in(self, ratings: DataFrame, fresh: DataFrame) -> DataFrame:
-        """The swings among the ratings, all of which belong to titles that are in ``fresh``."""
-        episodes = listed_in(self._title_episode, "tconst", fresh, "tconst")
-        swings = rating_swings(ratings, self._min_change).withColumnRenamed("tconst", "episode_id")
-        return with_series(swings, episodes).select(
-            "update_id", "series_id", "episode_id", "observed_at", "prev_rating", "rating"
+        number = batch_no + 1
+        arrived = materialize(_ratings(batch), "arrived")
+        latest = materialize(self._latest.look_up(arrived, before=number), "latest")
+        fresh = attach_salted(arrived, latest.select("tconst", "series_id"), ["tconst"])
+        known = self._known_readings(arrived, latest, number).withColumn("known", F.lit(True))
+        readings = stacked([fresh, known]).groupBy(*_READING).agg(
+            F.max("known").alias("known"), F.max("prev_rating").alias("prev_before")
+        )
+        ordered = in_order(readings, ["tconst"], _ORDER, prev_rating=previous("rating"))
+        # An episode's first row here, if it is a known one, is only there to be compared with.
+        moved = F.isnotnull("prev_rating") & ~F.col("prev_rating").eqNullSafe(F.col("prev_before"))
+        changed = materialize(ordered.where(F.isnull("known") | moved), "changed")
+
+        now, before = (is_swing(name, self._min_change) for name in ("prev_rating", "prev_before"))
+        alerts = changed.where(now | before).select(*_READING, "prev_rating", now.alias("raised"))
+        newest = latest_per_key(latest.unionByName(fresh), ["tconst"], _ORDER)
+        side_by_side(
+            self._warehouse.spark,
+            lambda: self._history.write(changed.select(*_READING, "prev_rating"), number),
+            lambda: self._latest.write(newest, number),
+            lambda: self._alerts.write(alerts, number),
         )
+
+    def _known_readings(self, arrived: DataFrame, latest: DataFrame, number: int) -> DataFrame:
+        """The stored readings from just before each episode's earliest arrival onwards."""
+        order = F.struct(*_ORDER)
+        reopened = arrived.groupBy("tconst").agg(F.min(order).alias("reopened"))
+        read_before = latest.dropna(subset="update_id").join(reopened, "tconst")
+        no_previous = F.lit(None).cast("double").alias("prev_rating")
+        in_time = read_before.where(order < F.col("reopened")).select(*_READING, no_previous)
+        late = read_before.where(order >= F.col("reopened")).select("tconst", "reopened")
+        since = late.agg(F.min("reopened.micros")).first()[0]
+        if since is None:
+            return in_time
+
+        recent = materialize(self._history.look_up(late, number, F.col("micros") >= since), "recent")
+        tails = attach_salted(recent, late, ["tconst"]).where(order >= F.col("reopened"))
+        # The reading before a tail is known by its rating alone. Without a time, it sorts first.
+        anchors = tails.groupBy("tconst").agg(F.min_by("prev_rating", order).alias("rating"))
+        return stacked([in_time, tails.drop("reopened"), anchors])
+
+
+def _ratings(readings: DataFrame) -> DataFrame:
+    ratings = distinct_ratings(readings).withColumn("micros", F.unix_micros("observed_at"))
+    return ratings.drop("observed_at")

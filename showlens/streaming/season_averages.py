@@ -6,21 +6,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from showlens.functions.measures import mean_from_tenths, tenths
 from showlens.operators.facts import SEASON, distinct_episodes, without_copies
-from showlens.operators.groups import latest_per_key
 from showlens.operators.readings import READING_ORDER, latest_readings, undated, valid_readings
-from showlens.sources.warehouse import PART, Warehouse
+from showlens.sources.keyed import KeyedTable
+from showlens.sources.scratch import materialize
+from showlens.sources.warehouse import Warehouse
 from showlens.streaming.job import StreamJob
 
 TABLE = "season_totals"
-CHANGE_LOG = "episode_value_changes"
+EPISODE_VALUES = "episode_values"
 
 
 class SeasonAverages(StreamJob):
     """Maintains sums per season, and corrects them by the difference that each reading makes.
 
-    A log records every change of an episode's values as ``was`` and ``now``; the dump is part 0,
-    and batch n is part n + 1. A batch writes only its own changes and the season table, and no
-    season is ever summed up again. The sums are of whole numbers, so they do not drift.
+    A second table holds each episode's values, as ``now`` and as ``was`` before the last change. In
+    both, the dump is part 0 and batch n is part n + 1. A batch reads only the buckets of its own
+    episodes and seasons, and writes only those that change. The sums are of whole numbers, so they
+    do not drift.
     """
 
     def __init__(
@@ -34,8 +36,8 @@ class SeasonAverages(StreamJob):
         self._readings = valid_readings(readings)
         self._title_episode = title_episode
         self._title_ratings = title_ratings
-        self._seasons = warehouse.table(TABLE)
-        self._changes = warehouse.log(CHANGE_LOG, fold=_last_changes)
+        self._seasons = KeyedTable(warehouse, TABLE, SEASON)
+        self._episodes = KeyedTable(warehouse, EPISODE_VALUES, ["episode_id"])
 
     def result(self) -> DataFrame:
         columns = ("episode_count", "updated_count", "avg_rating", "total_votes")
@@ -43,19 +45,19 @@ class SeasonAverages(StreamJob):
 
     def _writers(self) -> list[DataStreamWriter]:
         """The writer, after loading the dump if this is the job's first start."""
-        self._seasons.ensure(lambda: _add_up(_differences(self._changes.append(self._dump(), 0))))
+        self._seasons.ensure(lambda: _add_up(_differences(self._episodes.write(self._dump(), 0))))
         return [self._to_batches(self._readings, TABLE, self._apply_batch)]
 
     def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         number = batch_no + 1
-        newest = _values(latest_readings(batch), "reading")
-        touched = self._changes.read(before=number).drop("was").join(newest, "episode_id")
-        newer = _last_changes(touched).where(F.isnull("now") | (F.col("reading") > F.col("now")))
+        newest = materialize(_values(latest_readings(batch), "reading"), "newest")
+        touched = self._episodes.look_up(newest, before=number).join(newest, "episode_id")
+        newer = touched.where(F.isnull("now") | (F.col("reading") > F.col("now")))
         was, now = F.col("now").alias("was"), F.col("reading").alias("now")
-        changes = self._changes.append(newer.select("episode_id", *SEASON, was, now), number)
+        changes = self._episodes.write(newer.select("episode_id", *SEASON, was, now), number)
         differences = _differences(changes)
-        totals = self._seasons.read().select(*differences.columns)
-        self._seasons.ensure(lambda: _add_up(totals.unionByName(differences)), number)
+        totals = self._seasons.look_up(changes, before=number).select(*differences.columns)
+        self._seasons.write(_add_up(totals.unionByName(differences)), number)
 
     def _dump(self) -> DataFrame:
         """Every episode's first log entry; ``now`` is null for one without a rating row."""
@@ -65,10 +67,6 @@ class SeasonAverages(StreamJob):
         return first.select("episode_id", *SEASON, nothing.alias("was"), "now")
 
 
-def _last_changes(changes: DataFrame) -> DataFrame:
-    return latest_per_key(changes, ["episode_id"], [PART])
-
-
 def _values(readings: DataFrame, name: str) -> DataFrame:
     values = F.struct(*READING_ORDER, "averagerating", "numvotes")
     return readings.select(F.col("tconst").alias("episode_id"), values.alias(name))

@@ -3,11 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from showlens.queries import streams
 from showlens.queries.index import all_queries, sql_of
 from showlens.sources.catalog import Catalog
+from showlens.sources.keyed import KeyedTable
 from showlens.sources.warehouse import StoredTable
+from showlens.streaming.dump_ingest import DumpIngest
 from showlens.streaming.job import STATE_DEFAULTS
 from showlens.streaming.voting_bursts import VotingBursts
 from tests.catalogs import awkward_tables, land, reading, steady_series, write_tables
@@ -71,12 +74,18 @@ def test_a_stop_between_the_log_and_the_table_loses_nothing(spark, tmp_path, mon
     def stop(*_):
         raise OSError("storage went away")
 
+    writes = iter([KeyedTable.write])
+
+    def stop_after_the_first(*arguments):
+        return next(writes, stop)(*arguments)
+
     feed = Feed(spark, tmp_path, name)
     feed.land_part(0)
     feed.run_and_compare()
     feed.land_part(1)
     with monkeypatch.context() as patched, pytest.raises(Exception, match="storage went away"):
         patched.setattr(StoredTable, "_write", stop)
+        patched.setattr(KeyedTable, "write", stop_after_the_first)
         feed.run_and_compare()
     feed.land_part(2)
     feed.run_and_compare()
@@ -110,6 +119,39 @@ def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
     assert streams.stream_rating_swings(spark, data, store).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["stream_season_averages", "stream_rating_swings"])
+def test_one_reading_touches_only_its_own_buckets(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("showlens.sources.warehouse.PARTS_PER_COMPACTION", 32)
+    feed = Feed(spark, tmp_path, name)
+    feed.land_part(0)
+    feed.run_and_compare()
+
+    keys = ("tconst", "parenttconst")
+    episodes = Catalog(spark, feed.data).title_episode
+    episode, *own = episodes.select("tconst", *(F.pmod(F.xxhash64(key), 8) for key in keys)).first()
+    before = {file: file.read_bytes() for file in feed.store.rglob("bucket=*/*.parquet")}
+    others = [file for file in before if int(file.parent.name.partition("=")[2]) not in own]
+    assert others
+    for file in others:
+        file.write_bytes(b"spoilt for the test, so that reading it fails")
+    land(feed.data, "rating_updates", [reading(10**6, episode, 1.0, 5, minute=10**6)])
+    all_queries()[name](spark, str(feed.data), str(feed.store))
+
+    written = set(feed.store.rglob("bucket=*/*.parquet")) - before.keys()
+    assert 0 < spark.read.parquet(*map(str, written)).count() == len(written) <= 3
+    for file in others:
+        file.write_bytes(before[file])
+    feed.run_and_compare()
+
+
+def test_ingest_reads_each_line_once(spark, awkward_catalog, warehouse):
+    catalog = Catalog(spark, awkward_catalog)
+    (query,) = DumpIngest(catalog.stream("dump_lines"), warehouse).start(availableNow=True)
+    query.awaitTermination()
+    read = sum(batch.numInputRows for batch in query.recentProgress)
+    assert 0 < read <= catalog.dump_lines.count()
+
+
 def test_a_late_reading_joins_two_bursts_in_a_running_job(spark, tmp_path, warehouse):
     land(tmp_path, "rating_updates", [reading(1, "a", 7.0, 5, 0), reading(2, "a", 8.0, 9, 60)])
     job = VotingBursts(Catalog(spark, tmp_path).stream("rating_updates"), warehouse)
