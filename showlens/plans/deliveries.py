@@ -1,7 +1,8 @@
-"""Apply a later delivery of dump lines to stored tables.
+"""Apply later deliveries of dump lines to stored tables.
 
-Within a delivery the last good line of a key wins. Malformed lines go to a quarantine log, each
-once, and a delivery that changes nothing leaves the table untouched, so replaying one is safe.
+A key's good line with the greatest ``line_id`` wins. The tables record that ID, so deliveries may
+be replayed or come in any order, and only the keys of newer lines are written. Malformed lines go
+to a quarantine log, each once.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,16 @@ from showlens.concurrency import side_by_side
 from showlens.functions.lists import all_items
 from showlens.operators.credits import unpack_roles
 from showlens.operators.facts import EPISODE_COLUMNS, as_episodes, without_copies
-from showlens.operators.groups import latest_per_key
+from showlens.operators.groups import latest_per_key, stacked
 from showlens.operators.lines import loaded_rows, parse_lines, rejected_lines
+from showlens.sources.keyed import KeyedTable
+from showlens.sources.schemas import DUMP_SCHEMAS
 from showlens.sources.scratch import materialize
-from showlens.sources.warehouse import StoredLog, StoredTable
+from showlens.sources.warehouse import StoredLog
 
 CREDIT_KEY = ["tconst", "role", "person_id"]
+# Columns that, besides the key, a line must have to be merged.
+REQUIRED: dict[str, Sequence[str]] = {"title_episode": ["parenttconst"]}
 
 
 def load_delivery(lines: DataFrame, dataset: str, table: StoredLog, quarantine: StoredLog) -> None:
@@ -31,55 +36,81 @@ def load_delivery(lines: DataFrame, dataset: str, table: StoredLog, quarantine:
     )
 
 
-def merge_episodes(lines: DataFrame, table: StoredTable, quarantine: StoredLog) -> DataFrame:
-    """Upsert new, renumbered and moved episodes into a table of ``distinct_episodes``.
+def undelivered(rows: DataFrame) -> DataFrame:
+    """A table's first content: rows with a null ``line_id``, which any delivered line replaces."""
+    return rows.withColumn("line_id", F.lit(None).cast("long"))
 
-    Returns the rows that changed, each with the ``outcome`` ``inserted`` or ``updated``.
+
+def merge_dump(lines: DataFrame, dataset: str, table: KeyedTable, quarantine: StoredLog) -> None:
+    """Upsert a dataset's lines into a table of that dump's rows."""
+    newer, _ = _newer_lines(lines, dataset, table, quarantine)
+    if not newer.isEmpty():
+        table.write(newer)
+
+
+def merge_episodes(lines: DataFrame, table: KeyedTable, quarantine: StoredLog) -> DataFrame:
+    """Upsert new, renumbered and moved episodes into a table of distinct ``title_episode`` rows.
+
+    Returns the episodes that changed, each with the ``outcome`` ``inserted`` or ``updated``.
     """
-    delivered = as_episodes(_winners(lines, "title_episode", quarantine, ["parenttconst"]))
-    stored, row = table.read(), F.struct(*EPISODE_COLUMNS)
+    newer, replaced = _newer_lines(lines, "title_episode", table, quarantine)
+    row = F.struct(*EPISODE_COLUMNS)
     outcome = F.when(F.isnull("was"), "inserted").when(F.col("was") != row, "updated")
-    compared = delivered.join(stored.select("episode_id", row.alias("was")), "episode_id", "left")
+    before = as_episodes(replaced).select("episode_id", row.alias("was"))
+    compared = as_episodes(newer).join(before, "episode_id", "left")
     changes = materialize(
         compared.select(*EPISODE_COLUMNS, outcome.alias("outcome")).dropna(subset="outcome"),
         "episode-changes",
     )
-    if not changes.isEmpty():
-        untouched = stored.join(changes, "episode_id", "left_anti")
-        table.replace(changes.drop("outcome").unionByName(untouched))
+    if not newer.isEmpty():
+        table.write(newer)
     return changes
 
 
 def title_credits(title_crew: DataFrame) -> DataFrame:
-    """The credit table that ``replace_credits`` maintains: each title, role and person once."""
+    """Each title, role and person once, with the crew rows' other columns."""
 
     def each_once(packed: str) -> Column:
         return F.array_distinct(all_items(packed))
 
-    return unpack_roles(without_copies(title_crew), each_once).select(*CREDIT_KEY)
+    return unpack_roles(without_copies(title_crew), each_once)
+
 
+def stored_credits(rows: DataFrame) -> DataFrame:
+    """The credits among rows of the table that ``replace_credits`` maintains."""
+    return rows.where(F.col("role").isNotNull()).select(*CREDIT_KEY)
 
-def replace_credits(lines: DataFrame, table: StoredTable, quarantine: StoredLog) -> DataFrame:
+
+def replace_credits(lines: DataFrame, table: KeyedTable, quarantine: StoredLog) -> DataFrame:
     """Give each redelivered title exactly the credits of its new lists; others keep theirs.
 
     Returns the credits that changed, each with the ``outcome`` ``added`` or ``removed``.
     """
-    delivered, stored = _winners(lines, "title_crew", quarantine), table.read()
-    before = stored.join(delivered, "tconst", "left_semi").withColumn("before", F.lit(True))
-    after = title_credits(delivered).withColumn("after", F.lit(True))
+    newer, replaced = _newer_lines(lines, "title_crew", table, quarantine)
+    before = stored_credits(replaced).withColumn("before", F.lit(True))
+    after = title_credits(newer).withColumn("after", F.lit(True))
     outcome = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
     compared = before.join(after, CREDIT_KEY, "full").select(*CREDIT_KEY, outcome.alias("outcome"))
     changes = materialize(compared.dropna(subset="outcome"), "credit-changes")
-    if not changes.isEmpty():
-        added = changes.where(F.col("outcome") == "added").drop("outcome")
-        table.replace(stored.join(changes, CREDIT_KEY, "left_anti").unionByName(added))
+    if not newer.isEmpty():
+        # A row without a role holds the title's line_id, even if all its credits are withdrawn.
+        table.write(stacked([title_credits(newer), newer.select("tconst", "line_id")]))
     return changes
 
 
-def _winners(
-    lines: DataFrame, dataset: str, quarantine: StoredLog, required: Sequence[str] = ()
-) -> DataFrame:
-    """Quarantine a dataset's malformed lines, and return the last good line of each title."""
-    parsed = parse_lines(lines, dataset, required)
-    quarantine.append_unseen(rejected_lines(parsed), "line_id")
-    return latest_per_key(loaded_rows(parsed), ["tconst"], ["line_id"])
+def _newer_lines(
+    lines: DataFrame, dataset: str, table: KeyedTable, quarantine: StoredLog
+) -> tuple[DataFrame, DataFrame]:
+    """Quarantine malformed lines. Return the winning lines, and the stored rows they replace."""
+    key = DUMP_SCHEMAS[dataset].names[0]
+    parsed = parse_lines(lines, dataset, REQUIRED.get(dataset, ()))
+    latest, _ = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(latest_per_key(loaded_rows(parsed), [key], ["line_id"]), "delivered"),
+        lambda: quarantine.append_unseen(rejected_lines(parsed), "line_id"),
+    )
+    stored = materialize(table.look_up(latest), "replaced")
+    applied = stored.groupBy(key).agg(F.max("line_id").alias("applied"))
+    is_newer = F.isnull("applied") | (F.col("line_id") > F.col("applied"))
+    newer = latest.join(applied, key, "left").where(is_newer).drop("applied")
+    return newer, stored.join(newer.select(key), key, "left_semi")

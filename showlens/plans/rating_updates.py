@@ -1,5 +1,6 @@
 """Keep stored tables in step with the rating feed, batch by batch."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,9 @@ from showlens.operators.readings import (
     valid_readings,
 )
 from showlens.operators.timeline import rolling_average
-from showlens.sources.scratch import materialize
-from showlens.sources.warehouse import PART, StoredLog, StoredTable, Warehouse
+from showlens.sources.keyed import KeyedTable
+from showlens.sources.scratch import materialize, scratch_scope
+from showlens.sources.warehouse import PART, StoredLog, Warehouse
 
 _STATE = (*READING_ORDER, "rating", "votes")
 _PLAIN_NAMES = {"averagerating": "rating", "numvotes": "votes"}
@@ -35,32 +37,29 @@ def initial_ratings(title_ratings: DataFrame) -> DataFrame:
     return ratings.select("tconst", *_STATE, F.lit("dump").alias("origin"))
 
 
-def merge_readings(batch: DataFrame, table: StoredTable, quarantine: StoredLog) -> None:
+def merge_readings(batch: DataFrame, table: KeyedTable, quarantine: StoredLog) -> None:
     """Give each title its latest valid reading, unless the table holds a later one already.
 
     The outcome depends neither on how the feed is cut into batches nor on their order, and a
-    replayed batch changes no row. ``origin`` tells whether the title came with the dump
-    (``dump``, then ``updated``) or with the feed (``inserted``).
+    replayed batch writes nothing. Only the titles that change are written. ``origin`` tells whether
+    the title came with the dump (``dump``, then ``updated``) or with the feed (``inserted``).
     """
-    state = F.struct(*_STATE)
-    newest = latest_readings(valid_readings(batch)).withColumnsRenamed(_PLAIN_NAMES)
-    both = (
-        table.read()
-        .select("tconst", state.alias("stored"), "origin")
-        .join(newest.select("tconst", state.alias("reading")), "tconst", "full")
-    )
-    origin = (
-        F.when(F.isnull("origin"), "inserted")
-        .when((F.col("origin") == "dump") & F.isnotnull("reading"), "updated")
-        .otherwise(F.col("origin"))
-    )
-    now = F.greatest("stored", "reading")
-    merged = both.select("tconst", now.alias("now"), origin.alias("origin"))
-    side_by_side(
-        batch.sparkSession,
-        lambda: table.replace(merged.select("tconst", "now.*", "origin")),
-        lambda: quarantine.append_unseen(invalid_readings(batch), "update_id"),
-    )
+
+    def merge() -> None:
+        newest = latest_readings(valid_readings(batch)).withColumnsRenamed(_PLAIN_NAMES)
+        newest, order = materialize(newest, "newest"), F.struct(*READING_ORDER)
+        stored = table.look_up(newest).select("tconst", order.alias("applied"), "origin")
+        origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
+        later = newest.join(stored, "tconst", "left").where(
+            F.isnull("applied") | (order > F.col("applied"))
+        )
+        changes = materialize(later.select("tconst", *_STATE, origin.alias("origin")), "changes")
+        if not changes.isEmpty():
+            table.write(changes)
+
+    with scratch_scope():
+        set_aside = partial(quarantine.append_unseen, invalid_readings(batch), "update_id")
+        side_by_side(batch.sparkSession, merge, set_aside)
 
 
 def arrival_batches(readings: DataFrame, count: int) -> list[DataFrame]:

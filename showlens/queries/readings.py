@@ -6,6 +6,7 @@ from showlens.operators import readings
 from showlens.plans import rating_updates
 from showlens.queries.inputs import Inputs
 from showlens.queries.shared_sql import FACTS, READINGS, WATCH_ORDER
+from showlens.sources.keyed import KeyedTable
 from showlens.sources.warehouse import Warehouse
 
 BACKLOG_BATCHES = 3
@@ -14,7 +15,7 @@ BACKLOG_BATCHES = 3
 def upsert_ratings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the ratings, and merge the feed into them batch by batch in order of arrival."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
-    table = warehouse.table("current_ratings")
+    table = KeyedTable(warehouse, "current_ratings", ["tconst"])
     table.ensure(lambda: rating_updates.initial_ratings(inputs.title_ratings))
     for batch in rating_updates.arrival_batches(inputs.rating_updates, BACKLOG_BATCHES):
         rating_updates.merge_readings(batch, table, warehouse.log("rejected_readings"))

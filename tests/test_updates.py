@@ -4,11 +4,13 @@ from itertools import permutations
 
 import pytest
 
-from showlens.operators.facts import distinct_episodes
+from showlens.operators.facts import as_episodes, without_copies
 from showlens.operators.lines import parse_lines
 from showlens.plans import deliveries, rating_updates
+from showlens.queries.index import all_queries, sql_of
+from showlens.sources.keyed import KeyedTable
 from tests.catalogs import delivery, reading, steady_series
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
 def test_each_line_is_typed_or_gets_its_first_fault(make_inputs):
@@ -54,15 +56,15 @@ def test_merging_episodes_takes_the_last_good_line_and_can_be_replayed(make_inpu
             "e4\ts\t1\t4",
         ),
     )
-    table, quarantine = warehouse.table("episodes"), warehouse.log("rejected")
-    table.replace(distinct_episodes(inputs.title_episode))
+    table, quarantine = KeyedTable(warehouse, "episodes", ["tconst"]), warehouse.log("rejected")
+    table.write(deliveries.undelivered(without_copies(inputs.title_episode)))
 
     changes = deliveries.merge_episodes(inputs.dump_lines, table, quarantine)
     assert_rows(changes.select("episode_id", "outcome"), [("e1", "updated"), ("e4", "inserted")])
     assert deliveries.merge_episodes(inputs.dump_lines, table, quarantine).isEmpty()
     assert table.version == 1
     merged = [("t", "e1", None, 1), ("s", "e2", None, 2), ("s", "e3", 1, 3), ("s", "e4", 1, 4)]
-    assert_rows(table.read(), merged)
+    assert_rows(as_episodes(table.read()), merged)
     assert_rows(quarantine.read().select("reason"), [("missing_key",)])
 
 
@@ -71,18 +73,45 @@ def test_redelivered_lists_replace_a_titles_credits_and_can_be_replayed(make_inp
         title_crew=[("e1", "a", "b,c,b"), ("e2", "a", None)],
         dump_lines=delivery("title_crew", "e1\t\\N\td,c,d", "e2\tcut"),
     )
-    table, quarantine = warehouse.table("credits"), warehouse.log("rejected")
-    table.replace(deliveries.title_credits(inputs.title_crew))
+    table, quarantine = KeyedTable(warehouse, "credits", ["tconst"]), warehouse.log("rejected")
+    table.write(deliveries.undelivered(deliveries.title_credits(inputs.title_crew)))
 
     changes = deliveries.replace_credits(inputs.dump_lines, table, quarantine)
     expected = [("a", "removed"), ("b", "removed"), ("d", "added")]
     assert_rows(changes.select("person_id", "outcome"), expected)
     assert deliveries.replace_credits(inputs.dump_lines, table, quarantine).isEmpty()
     remaining = [("e1", "writer", "c"), ("e1", "writer", "d"), ("e2", "director", "a")]
-    assert_rows(table.read(), remaining)
+    assert_rows(deliveries.stored_credits(table.read()), remaining)
     assert quarantine.read().count() == 1
 
 
+def test_an_old_delivery_does_not_undo_a_later_one(spark, make_inputs, warehouse):
+    inputs, quarantine = make_inputs(**steady_series()), warehouse.log("rejected")
+    episodes, credits = (KeyedTable(warehouse, name, ["tconst"]) for name in ("episodes", "credits"))
+    episodes.write(deliveries.undelivered(inputs.title_episode))
+    credits.write(deliveries.undelivered(deliveries.title_credits(inputs.title_crew)))
+
+    for first_id, season, director in [(10, 7, "nm7"), (20, 8, "\\N"), (10, 7, "nm7")]:
+        lines = delivery("title_episode", f"tt101\ttt1\t{season}\t1", first_id=first_id)
+        lines += delivery("title_crew", f"tt101\t{director}\t", first_id=first_id + 5)
+        deliveries.merge_episodes(make_inputs(dump_lines=lines).dump_lines, episodes, quarantine)
+        deliveries.replace_credits(make_inputs(dump_lines=lines).dump_lines, credits, quarantine)
+
+    assert episodes.version == credits.version == 2
+    assert episodes.read().where("tconst = 'tt101'").first().seasonnumber == 8
+    assert deliveries.stored_credits(credits.read()).where("tconst = 'tt101'").isEmpty()
+    for name in ("episodes", "credits"):
+        written = spark.read.parquet(f"{warehouse.folder.path}/{name}/000002-*/*/*.parquet")
+        assert_rows(written.select("tconst"), [("tt101",)])
+
+
+def test_the_delivery_queries_can_share_a_store(spark, awkward_catalog, tmp_path):
+    merges = ["merge_delivered_episodes", "replace_delivered_credits"]
+    for query in map(all_queries().get, [*merges, "stream_dump_ingest", "load_delivered_titles"]):
+        result = query(spark, awkward_catalog, str(tmp_path))
+        assert_matches_sql(result, sql_of(query), awkward_catalog)
+
+
 @pytest.mark.parametrize("order", list(permutations(range(3), 3))[::2])
 def test_the_latest_valid_reading_wins_in_any_order_of_batches(make_inputs, warehouse, order):
     batches = [
@@ -91,12 +120,14 @@ def test_the_latest_valid_reading_wins_in_any_order_of_batches(make_inputs, ware
         [reading(1, "a", 11.0, 30, minute=99), reading(2, "b", 5.0, 0, minute=99)] * 2,
     ]
     dump = make_inputs(title_ratings=[("a", 8.0, 5), ("b", 87.0, 5), ("b", 87.0, 5)]).title_ratings
-    table, quarantine = warehouse.table("ratings"), warehouse.log("rejected")
-    table.replace(rating_updates.initial_ratings(dump))
+    table, quarantine = KeyedTable(warehouse, "ratings", ["tconst"]), warehouse.log("rejected")
+    table.write(rating_updates.initial_ratings(dump))
 
     for number in (*order, order[0]):
         batch = make_inputs(rating_updates=batches[number]).rating_updates
+        version = table.version
         rating_updates.merge_readings(batch, table, quarantine)
+    assert table.version == version
     expected = [("a", 7.0, 10, "updated"), ("b", 87.0, 5, "dump"), ("new", None, None, "inserted")]
     assert_rows(table.read().select("tconst", "rating", "votes", "origin"), expected)
     rejected = quarantine.read().select("update_id", "reasons")
