@@ -1,10 +1,10 @@
 """The fact table, every episode with its rating and votes, and its variants."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.rules import on_scale
-from showlens.operators.groups import attach, attach_salted
+from showlens.operators.groups import attach, attach_salted, stacked
 
 SERIES = ("series_id",)
 SEASON = ("series_id", "season")
@@ -48,6 +48,21 @@ def episode_facts(title_episode: DataFrame, title_ratings: DataFrame) -> DataFra
     return joined.select(*FACT_COLUMNS)
 
 
+def watch_order() -> list[Column]:
+    """By season and then by number, unnumbered episodes last; the ID settles ties."""
+    return [F.asc_nulls_last("season"), F.asc_nulls_last("episode"), F.asc("episode_id")]
+
+
+def laid_out(facts: DataFrame) -> DataFrame:
+    """The facts in series and watch order, so that a reader of one series can skip the others.
+
+    A long series, or a flood of copies, spans several consecutive partitions.
+    """
+    order = [*SERIES, *watch_order()]
+    ranged = facts.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    return ranged.sortWithinPartitions(*order).drop("_source")
+
+
 def distinct_facts(title_episode: DataFrame, title_ratings: DataFrame) -> DataFrame:
     """The facts with each episode once."""
     return episode_facts(without_copies(title_episode), without_copies(title_ratings))
@@ -72,7 +87,13 @@ def rating_coverage(
         .when(F.isnull("is_episode"), "rating_only")
         .otherwise("both")
     )
-    joined = episodes.join(ratings, "episode_id", how)
+    if how == "full":
+        # Adaptive execution can split a hot ID in both of these joins, but not in a full one.
+        episode_ids = episodes.select("episode_id").distinct()
+        others = attach(ratings, episode_ids, ["episode_id"], "left_anti")
+        joined = stacked([episodes.join(ratings, "episode_id", "left"), others])
+    else:
+        joined = episodes.join(ratings, "episode_id", how)
     return joined.select(*FACT_COLUMNS, coverage.alias("coverage"))
 
 

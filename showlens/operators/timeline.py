@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.measures import NOISE, denoised, mean_from_tenths, pearson, tenths
-from showlens.operators.facts import SERIES
+from showlens.operators.facts import SERIES, watch_order
 from showlens.operators.groups import with_aggregates
 from showlens.operators.ordered import (
     Measure,
@@ -23,12 +23,8 @@ ROLLING_SPAN = 5
 
 
 def in_watch_order(facts: DataFrame, **measures: Measure) -> DataFrame:
-    """Number each series' facts from 1 as ``watch_order``, and add any further measures.
-
-    Episodes run by season and then by number, unnumbered ones last; the ID settles ties.
-    """
-    order = [F.asc_nulls_last("season"), F.asc_nulls_last("episode"), "episode_id"]
-    return in_order(facts, SERIES, order, watch_order=position(), **measures)
+    """Number each series' facts from 1 as ``watch_order``, and add any further measures."""
+    return in_order(facts, SERIES, watch_order(), watch_order=position(), **measures)
 
 
 def rolling_average(facts: DataFrame, span: int = ROLLING_SPAN) -> DataFrame:

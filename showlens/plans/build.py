@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from showlens.concurrency import side_by_side
 from showlens.operators import selection
 from showlens.operators.credits import listed_credits
-from showlens.operators.facts import episode_facts
+from showlens.operators.facts import episode_facts, laid_out
 from showlens.operators.groups import stacked
 from showlens.operators.timeline import rolling_average
 from showlens.sources.catalog import Source
@@ -89,7 +89,7 @@ class Build:
         )
 
     def facts(self) -> DataFrame:
-        return self._table("facts", lambda: episode_facts(self.episodes(), self.ratings()))
+        return self._table("facts", lambda: laid_out(episode_facts(self.episodes(), self.ratings())))
 
     def rolling(self) -> DataFrame:
         return self._table("rolling", lambda: rolling_average(self.facts()))

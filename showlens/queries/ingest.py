@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.operators import credits, selection
+from showlens.operators.facts import laid_out
 from showlens.operators.groups import stacked
 from showlens.plans.build import Build
 from showlens.queries.inputs import Inputs
@@ -109,7 +110,8 @@ FROM credits LEFT JOIN people USING (person_id)"""
 
 def episode_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the fact table of the whole catalog: every episode with its rating and votes."""
-    return Warehouse(spark, store).table("facts").ensure(Inputs(spark, data_dir).facts)
+    table = Warehouse(spark, store).table("facts")
+    return table.ensure(lambda: laid_out(Inputs(spark, data_dir).facts()))
 
 
 EPISODE_FACTS_SQL = f"WITH {FACTS} SELECT * FROM facts"
