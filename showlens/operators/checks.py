@@ -1,4 +1,4 @@
-"""Quality checks over whole tables, as rows of check_name, severity, violations and passed.
+"""Quality checks over whole tables, as rows of ``VERDICT_COLUMNS`` and a ``message``.
 
 A check only reports. To stop a job, pass the rows to ``enforce_checks``.
 """
@@ -6,7 +6,7 @@ A check only reports. To stop a job, pass the rows to ``enforce_checks``.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.rules import LOW_VOTES, bad_rating, bad_votes, few_votes
@@ -24,9 +24,15 @@ HARD_FACT_CHECKS = {
 FACT_WARNINGS = {"low_votes": "low_vote_episodes"}
 FACT_CHECKS = HARD_FACT_CHECKS | FACT_WARNINGS
 
+VERDICT_COLUMNS = ("check_name", "severity", "violations", "passed")
+
 
 class ValidationError(Exception):
-    """The data breaks a hard check."""
+    """The data breaks a hard check. The message is short; ``failures`` has every failure."""
+
+    def __init__(self, message: str, failures: DataFrame):
+        super().__init__(message)
+        self.failures = failures
 
 
 def tally_facts(
@@ -42,61 +48,106 @@ def tally_facts(
     )
 
 
+def extent(check_name: str) -> Column:
+    """For a row of ``tally_facts``: by how much it fails a check, in words."""
+    if check_name == "unique_episodes":
+        distinct = F.col("fact_rows") - F.col("surplus_rows")
+        return F.format_string("%d rows for %d distinct episodes", "fact_rows", distinct)
+    return F.format_string("%d row(s)", FACT_CHECKS[check_name])
+
+
 def check_facts(facts: DataFrame, *names: str) -> DataFrame:
     """The named checks of ``FACT_CHECKS``, or all of them."""
-    counts = [F.col(FACT_CHECKS[name]).alias(name) for name in names or FACT_CHECKS]
-    return _results(tally_facts(facts).select(*counts))
+    return _results(tally_facts(facts), *map(_on_facts, names or FACT_CHECKS))
+
 
+def check_cardinality(series: DataFrame, episodes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """A hard check that names the empty ones of these three tables and the facts.
 
-def check_cardinality(*tables: DataFrame) -> DataFrame:
-    """A hard check that counts how many of the tables are empty."""
-    return _results(*(_emptiness(table) for table in tables))
+    ``ratings`` are those of the episodes. Each table is read only as far as its first row.
+    """
+    tables = {"series_rows": series, "episode_rows": episodes, "fact_rows": ratings}
+    counts = [_has_rows(table, name) for name, table in tables.items()]
+    return _results(_one_row(counts), _on_cardinality())
 
 
 def check_credits_resolve(credits: DataFrame, people: DataFrame) -> DataFrame:
     """A hard check that counts the credited people, not credits, who have no name record."""
-    return _results(_unresolved(credits, people))
+    return _results(_unresolved(credits, people), _on_credits())
 
 
 def catalog_checks(
     series: DataFrame, episodes: DataFrame, facts: DataFrame, credits: DataFrame, people: DataFrame
 ) -> DataFrame:
     """Every hard check and the low-vote warning, with a single pass over the facts."""
-    # The episodes' ratings are empty exactly when the facts are, which makes two empty tables.
-    empty_tables = F.when(F.col("fact_rows") == 0, 2).otherwise(0).alias("cardinality")
-    counts = [F.col(column).alias(name) for name, column in FACT_CHECKS.items()]
-    return _results(
-        tally_facts(facts).select(*counts, empty_tables),
-        _emptiness(series),
-        _emptiness(episodes),
+    counts = [
+        tally_facts(facts),
+        _has_rows(series, "series_rows"),
+        _has_rows(episodes, "episode_rows"),
         _unresolved(credits, people),
-    )
+    ]
+    checks = [*map(_on_facts, FACT_CHECKS), _on_cardinality(), _on_credits()]
+    return _results(_one_row(counts), *checks)
 
 
 def enforce_checks(results: DataFrame) -> None:
-    """Raise one error naming every failed hard check; if there is none, log the warnings."""
+    """Raise one error describing every failed hard check; if there is none, log the warnings."""
     messages: dict[str, list[str]] = {"hard": [], "warning": []}
-    for check in sorted(results.where(~F.col("passed")).collect()):
-        messages[check.severity].append(f"{check.check_name}: {check.violations} violation(s)")
+    failed = results.where(~F.col("passed"))
+    for check in sorted(failed.collect()):
+        messages[check.severity].append(f"{check.check_name}: {check.message}")
     if messages["hard"]:
-        raise ValidationError("; ".join(messages["hard"]))
+        raise ValidationError("; ".join(messages["hard"]), failed.where("severity = 'hard'"))
     for message in messages["warning"]:
         log.warning(message)
 
 
-def _emptiness(table: DataFrame) -> DataFrame:
-    return table.agg((F.count("*") == 0).cast("long").alias("cardinality"))
+def _on_facts(name: str) -> Column:
+    return _verdict(name, F.col(FACT_CHECKS[name]), extent(name))
+
+
+def _on_cardinality() -> Column:
+    # The episodes' ratings are empty exactly when the facts are.
+    counts = {
+        "series": "series_rows",
+        "episodes": "episode_rows",
+        "ratings": "fact_rows",
+        "facts": "fact_rows",
+    }
+    empty = F.array_compact(F.array(*(F.when(F.col(n) == 0, name) for name, n in counts.items())))
+    message = F.concat(F.lit("no rows in "), F.array_join(empty, ", "))
+    return _verdict("cardinality", F.size(empty), message)
+
+
+def _on_credits() -> Column:
+    message = F.format_string("%d person(s) without a name record", "unresolved_people")
+    return _verdict("credits_resolve", F.col("unresolved_people"), message)
+
+
+def _verdict(name: str, violations: Column, message: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        F.lit("warning" if name in FACT_WARNINGS else "hard").alias("severity"),
+        violations.cast("long").alias("violations"),
+        (violations == 0).alias("passed"),
+        F.when(violations > 0, message).alias("message"),
+    )
+
+
+def _has_rows(table: DataFrame, name: str) -> DataFrame:
+    return table.limit(1).agg(F.count("*").alias(name))
 
 
 def _unresolved(credits: DataFrame, people: DataFrame) -> DataFrame:
     unknown = crew_ids(credits).join(people, F.col("person_id") == F.col("nconst"), "left_anti")
-    return unknown.agg(F.count("*").alias("credits_resolve"))
+    return unknown.agg(F.count("*").alias("unresolved_people"))
 
 
-def _results(*tallies: DataFrame) -> DataFrame:
-    """Add up one-row tables whose columns are named after checks and hold their violations."""
-    counts = stacked([row.unpivot([], row.columns, "check_name", "violations") for row in tallies])
-    severity = F.when(F.col("check_name").isin(*FACT_WARNINGS), "warning").otherwise("hard")
-    return counts.groupBy("check_name", severity.alias("severity")).agg(
-        F.sum("violations").alias("violations"), (F.sum("violations") == 0).alias("passed")
-    )
+def _one_row(counts: Sequence[DataFrame]) -> DataFrame:
+    """One-row tables as a single row."""
+    rows = stacked(counts)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
+def _results(counts: DataFrame, *verdicts: Column) -> DataFrame:
+    return counts.select(F.inline(F.array(*verdicts)))

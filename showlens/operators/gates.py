@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.rules import LOW_VOTES, bad_rating, bad_votes, broken_rules, few_votes
-from showlens.operators.checks import HARD_FACT_CHECKS, ValidationError, tally_facts
+from showlens.operators.checks import HARD_FACT_CHECKS, ValidationError, extent, tally_facts
 from showlens.operators.credits import ROLES, credit_load, with_names
 from showlens.operators.facts import EPISODE_COLUMNS, FACT_COLUMNS, SERIES, as_episodes
 
@@ -81,7 +81,7 @@ def crew_gate(title_episode: DataFrame, series_credits: DataFrame, people: DataF
 def fact_failures() -> Column:
     """For a row of ``fact_gate``: every failed check with its extent, as one message."""
     messages = [
-        F.when(F.col(count) > 0, F.format_string(f"{name}: %d row(s)", count))
+        F.when(F.col(count) > 0, F.concat(F.lit(f"{name}: "), extent(name)))
         for name, count in HARD_FACT_CHECKS.items()
     ]
     cardinality = F.coalesce(
@@ -98,11 +98,8 @@ def crew_failures() -> Column:
 
 
 def enforce_fact_gate(gate: DataFrame) -> None:
-    """Raise ``ValidationError`` if a series failed; otherwise warn of any low vote counts."""
+    """Raise ``ValidationError`` if a series failed."""
     raise_failures(gate.where(~F.col("passed")).withColumn("failures", fact_failures()))
-    low = gate.agg(F.sum("low_vote_episodes")).first()[0]
-    if low:
-        log.warning("%d episode(s) have suspiciously few votes", low)
 
 
 def enforce_crew_gate(gate: DataFrame) -> None:
@@ -114,19 +111,14 @@ def raise_failures(failed: DataFrame) -> None:
     """Raise one ``ValidationError`` for rows of series_id and failures, if there are any."""
     message = describe_failures(failed)
     if message:
-        raise ValidationError(message)
+        raise ValidationError(message, failed)
 
 
 def describe_failures(failed: DataFrame) -> str | None:
     """A message with the number of failed series and a line for each of the first few."""
     named = failed.select("series_id", "failures").orderBy("series_id").take(NAMED_IN_MESSAGES)
-    if not named:
-        return None
     lines = [f"{row.series_id}: {row.failures}" for row in named]
-    count = len(named) if len(named) < NAMED_IN_MESSAGES else failed.count()
-    if count > len(named):
-        lines.append(f"and {count - len(named)} more")
-    return "\n  ".join([f"{count} series failed validation", *lines])
+    return _listing(failed, "series failed validation", lines) if lines else None
 
 
 def low_vote_warnings(facts: DataFrame, threshold: int = LOW_VOTES) -> DataFrame:
@@ -134,6 +126,16 @@ def low_vote_warnings(facts: DataFrame, threshold: int = LOW_VOTES) -> DataFrame
     return facts.where(few_votes(threshold=threshold)).select(*EPISODE_COLUMNS, "votes")
 
 
+def warn_of_low_votes(warnings: DataFrame) -> None:
+    """Log how many ``low_vote_warnings`` there are, and name the episodes with the fewest votes."""
+    lines = [
+        f"{row.episode_id} (season {row.season}, episode {row.episode}): {row.votes} votes"
+        for row in warnings.orderBy("votes", "episode_id").take(NAMED_IN_MESSAGES)
+    ]
+    if lines:
+        log.warning(_listing(warnings, "episode(s) have suspiciously few votes", lines))
+
+
 def judge_facts(facts: DataFrame) -> DataFrame:
     """One row per episode, with its number of ``copies`` and the hard checks it breaks, if any."""
     reasons = broken_rules(
@@ -144,3 +146,10 @@ def judge_facts(facts: DataFrame) -> DataFrame:
     )
     episodes = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
     return episodes.withColumn("reasons", reasons)
+
+
+def _listing(rows: DataFrame, what: str, lines: list[str]) -> str:
+    """The number of rows, and below it the lines that describe the first few."""
+    count = len(lines) if len(lines) < NAMED_IN_MESSAGES else rows.count()
+    rest = [f"and {count - len(lines)} more"] if count > len(lines) else []
+    return "\n  ".join([f"{count} {what}", *lines, *rest])

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from showlens.operators import audits, checks, gates, selection
 from showlens.operators.credits import listed_credits, unpack_roles, with_crew_lists
-from showlens.operators.facts import distinct_episodes
-from showlens.plans import quarantine
+from showlens.operators.facts import distinct_episodes, episode_facts
+from showlens.operators.namesakes import namesakes
+from showlens.plans import quarantine, validation
 from showlens.queries.inputs import Inputs
 from showlens.queries.shared_sql import CREDITS, EPISODES, FACTS, REQUESTED_EPISODES
+from showlens.sources.exports import export_table
+from showlens.sources.scratch import materialize
 from showlens.sources.warehouse import Warehouse
 
 
 def catalog_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hard check and the low-vote warning over the whole catalog, as one table."""
-    inputs = Inputs(spark, data_dir)
-    series = selection.series_with_episodes(inputs.title_basics, inputs.title_episode)
-    return checks.catalog_checks(
-        series, inputs.title_episode, inputs.facts(), inputs.episode_credits(), inputs.name_basics
-    )
+    return validation.check_catalog(Inputs(spark, data_dir)).select(*checks.VERDICT_COLUMNS)
 
 
 CATALOG_CHECKS_SQL = f"""WITH {FACTS}, {CREDITS},
@@ -39,12 +38,17 @@ SELECT check_name, if(check_name = 'low_votes', 'warning', 'hard') AS severity,
 FROM counts"""
 
 
+def _one_check_sql(name: str, message: str = "violations || ' row(s)'") -> str:
+    return f"""WITH {FACTS} SELECT *, if(passed, NULL, {message}) AS message
+               FROM ({CATALOG_CHECKS_SQL}) WHERE check_name = '{name}'"""
+
+
 def check_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hard check that every episode's rating lies between 1 and 10."""
     return checks.check_facts(Inputs(spark, data_dir).facts(), "rating_range")
 
 
-CHECK_RATING_RANGE_SQL = f"{CATALOG_CHECKS_SQL} WHERE check_name = 'rating_range'"
+CHECK_RATING_RANGE_SQL = _one_check_sql("rating_range")
 
 
 def check_unique_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,11 @@ def check_unique_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_facts(Inputs(spark, data_dir).facts(), "unique_episodes")
 
 
-CHECK_UNIQUE_EPISODES_SQL = f"{CATALOG_CHECKS_SQL} WHERE check_name = 'unique_episodes'"
+CHECK_UNIQUE_EPISODES_SQL = _one_check_sql(
+    "unique_episodes",
+    """(SELECT format('{} rows for {} distinct episodes', count(*), count(DISTINCT episode_id))
+        FROM facts)""",
+)
 
 
 def check_positive_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +68,7 @@ def check_positive_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_facts(Inputs(spark, data_dir).facts(), "positive_votes")
 
 
-CHECK_POSITIVE_VOTES_SQL = f"{CATALOG_CHECKS_SQL} WHERE check_name = 'positive_votes'"
+CHECK_POSITIVE_VOTES_SQL = _one_check_sql("positive_votes")
 
 
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +78,16 @@ def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         selection.series_with_episodes(inputs.title_basics, inputs.title_episode),
         inputs.title_episode,
         selection.of_episodes(inputs.title_ratings, inputs.title_episode),
-        inputs.facts(),
     )
 
 
-CHECK_CARDINALITY_SQL = f"{CATALOG_CHECKS_SQL} WHERE check_name = 'cardinality'"
+CHECK_CARDINALITY_SQL = _one_check_sql(
+    "cardinality",
+    """'no rows in ' || concat_ws(', ',
+        if(EXISTS (FROM title_basics SEMI JOIN episodes ON tconst = series_id), NULL, 'series'),
+        if(EXISTS (FROM episodes), NULL, 'episodes'),
+        if(EXISTS (FROM facts), NULL, 'ratings, facts'))""",
+)
 
 
 def check_credits_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +96,21 @@ def check_credits_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_credits_resolve(inputs.episode_credits(), inputs.name_basics)
 
 
-CHECK_CREDITS_RESOLVE_SQL = f"{CATALOG_CHECKS_SQL} WHERE check_name = 'credits_resolve'"
+CHECK_CREDITS_RESOLVE_SQL = _one_check_sql(
+    "credits_resolve",
+    "violations || ' person(s) without a name record'",
+)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hard checks on each requested series, with a low-vote warning where they pass."""
     inputs = Inputs(spark, data_dir)
-    confirmed = selection.confirmed_series(inputs.title_basics, inputs.series_requests)
-    # Narrowing the tallies instead of the episodes saves shuffling every episode by its series.
-    tallies = gates.series_tallies(inputs.title_episode, inputs.facts()).join(
-        confirmed, F.col("series_id") == F.col("tconst"), "left_semi"
-    )
-    gate = gates.fact_gate(inputs.series_requests, inputs.title_basics, tallies)
+    requests = inputs.series_requests
+    series = selection.requested_series(inputs.title_basics, requests)
+    requested = selection.requested_episodes(inputs.title_episode, inputs.title_basics, requests)
+    episodes = materialize(requested, "episodes")
+    tallies = gates.series_tallies(episodes, episode_facts(episodes, inputs.title_ratings))
+    gate = gates.fact_gate(requests, series, tallies)
     verdict = ("empty_table", "failed_checks", "passed", "low_vote_episodes")
     return gate.select("series_id", *checks.HARD_FACT_CHECKS.values(), *verdict)
 
@@ -226,3 +242,52 @@ SELECT * EXCLUDE (rating), median(votes) OVER w AS median_votes,
                  AND e.episode_id <> f.episode_id) AS shares_slot
 FROM (SELECT DISTINCT * FROM facts) f
 WINDOW w AS (PARTITION BY series_id) QUALIFY votes * 10 < median_votes"""
+
+
+def validation_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store every failure and warning of each requested series, in order and in words."""
+    inputs = Inputs(spark, data_dir)
+    log = validation.validation_log(inputs, inputs.series_requests)
+    return export_table(log, Warehouse(spark, store).folder.path, "validation_log")
+
+
+VALIDATION_LOG_SQL = f"""WITH {FACTS}, {CREDITS}, gate AS ({QUALITY_GATE_SQL}),
+entries AS (
+    SELECT series_id, 1 AS step, 'rating_range' AS check_name, bad_ratings AS found,
+           found || ' fact(s) rated outside 1 to 10' AS message
+    FROM gate WHERE found > 0
+    UNION ALL BY NAME
+    SELECT series_id, 2 AS step, 'unique_episodes' AS check_name, count(*) AS found,
+           count(DISTINCT episode_id) AS expected,
+           found || ' facts for ' || expected || ' distinct episodes' AS message
+    FROM gate JOIN facts USING (series_id) WHERE surplus_rows > 0 GROUP BY series_id
+    UNION ALL BY NAME
+    SELECT series_id, 3 AS step, 'positive_votes' AS check_name, bad_votes AS found,
+           found || ' fact(s) without a positive vote count' AS message
+    FROM gate WHERE found > 0
+    UNION ALL BY NAME
+    SELECT series_id, 4 AS step, 'cardinality' AS check_name, empty_table AS subject,
+           'the ' || subject || ' table has no row for the series' AS message
+    FROM gate WHERE subject IS NOT NULL
+    UNION ALL BY NAME
+    SELECT series_id, 5 AS step, 'low_votes' AS check_name, episode_id AS subject, season, episode,
+           votes AS found, 1000 AS expected,
+           subject || ' has ' || found || ' votes, fewer than 1000' AS message
+    FROM gate JOIN facts USING (series_id) WHERE passed AND votes < 1000
+    UNION ALL BY NAME
+    SELECT series_id, 6 AS step, 'credits_resolve' AS check_name,
+           count(DISTINCT person_id) AS found,
+           found || ' credited person(s) without a name record' AS message
+    FROM gate JOIN episodes USING (series_id) JOIN credits USING (episode_id)
+    ANTI JOIN people USING (person_id) WHERE passed GROUP BY series_id)
+SELECT series_id,
+       row_number() OVER (PARTITION BY series_id ORDER BY step, found, subject) AS entry_no,
+       check_name, if(step = 5, 'warning', 'hard') AS severity, subject, season, episode, found,
+       expected, message
+FROM entries"""
+
+
+def namesake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colleagues in one series and role whose names are equal or only look alike."""
+    inputs = Inputs(spark, data_dir)
+    return namesakes(inputs.title_episode, inputs.title_crew, inputs.name_basics)

@@ -7,6 +7,7 @@ import pytest
 
 from showlens.queries import episodes, models, network, quality, seasons
 from showlens.queries.index import all_queries
+from tests.catalogs import steady_series
 
 ITERATIVE = (models.__name__, network.__name__)
 SINGLE_PLAN_QUERIES = {
@@ -45,3 +46,20 @@ def test_filters_reach_the_scan(spark, small_catalog, plan_of):
 @pytest.mark.parametrize("query", [episodes.lowest_vote_episodes, seasons.season_rating_outliers])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_catalog, as_if_large, plan_of, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, small_catalog)))
+
+
+def test_the_gate_counts_only_the_episodes_of_requested_series(spark, make_inputs):
+    one, other = steady_series("tt1"), steady_series("tt2")
+    tables = {name: one[name] + other[name] for name in one} | {"series_requests": [("tt1", 2004)]}
+    files = quality.quality_gate(spark, make_inputs(**tables).folder.path).inputFiles()
+    assert not any("title_episode" in file for file in files)
+    assert spark.read.parquet(*(file for file in files if "/episodes-" in file)).count() == 6
+
+
+def test_emptiness_is_tested_without_counting_joins(spark, small_catalog, plan_of):
+    plan = plan_of(quality.check_cardinality(spark, small_catalog))
+    assert plan.count("LocalLimit 1") >= 3 and "Inner" not in plan
+
+
+def test_full_coverage_uses_only_joins_that_can_be_split(spark, small_catalog, plan_of):
+    assert "FullOuter" not in plan_of(episodes.coverage_full_join(spark, small_catalog))

@@ -6,8 +6,9 @@ from showlens.operators import checks, gates, selection
 from showlens.operators.checks import ValidationError
 from showlens.operators.facts import episode_facts, with_series
 from showlens.plans.quarantine import quarantine_bad_facts
-from showlens.queries.quality import catalog_checks
-from tests.catalogs import steady_series
+from showlens.plans.validation import check_catalog
+from showlens.queries.quality import namesake_audit
+from tests.catalogs import person, steady_series
 from tests.comparison import assert_rows
 
 CLEAN = steady_series()
@@ -37,7 +38,9 @@ def crew_gate(inputs):
 
 @pytest.mark.parametrize(("rating", "votes"), [(1.0, 5000), (10.0, None), (None, 1000)])
 def test_bounds_and_nulls_pass_without_a_warning(make_inputs, caplog, rating, votes):
-    gates.enforce_fact_gate(fact_gate(make_inputs(**first_episode_rated(rating, votes))))
+    inputs = make_inputs(**first_episode_rated(rating, votes))
+    gates.enforce_fact_gate(fact_gate(inputs))
+    gates.warn_of_low_votes(gates.low_vote_warnings(inputs.facts()))
     assert not caplog.messages
 
 
@@ -46,14 +49,15 @@ def test_bounds_and_nulls_pass_without_a_warning(make_inputs, caplog, rating, vo
     [
         (first_episode_rated(11.0, 5000), "rating_range: 1 row(s)"),
         (first_episode_rated(8.0, -1), "positive_votes: 1 row(s)"),
-        (first_episode_doubled(CLEAN), "unique_episodes: 3 row(s)"),
+        (first_episode_doubled(CLEAN), "unique_episodes: 9 rows for 6 distinct episodes"),
         (CLEAN | {"title_basics": []}, "cardinality: no series"),
         (CLEAN | {"title_basics": CLEAN["title_basics"] * 2}, "cardinality: several title rows"),
         (CLEAN | {"series_requests": [("tt1", 1999)]}, "cardinality: no episodes"),
         (CLEAN | {"title_ratings": []}, "cardinality: no ratings"),
         (
             first_episode_doubled(first_episode_rated(0.9, 0)),
-            "rating_range: 4 row(s); unique_episodes: 3 row(s); positive_votes: 4 row(s)",
+            "rating_range: 4 row(s); unique_episodes: 9 rows for 6 distinct episodes; "
+            "positive_votes: 4 row(s)",
         ),
     ],
 )
@@ -65,13 +69,20 @@ def test_a_failed_series_raises_one_error_with_all_its_failures(make_inputs, tab
 
 def test_a_long_list_of_failed_series_is_counted_in_full(make_inputs):
     inputs = make_inputs(series_requests=[(f"tt{number}", 2004) for number in range(25)])
-    with pytest.raises(ValidationError, match="(?s)^25 series failed.*and 15 more$"):
+    with pytest.raises(ValidationError, match="(?s)^25 series failed.*and 15 more$") as raised:
         gates.enforce_fact_gate(fact_gate(inputs))
+    assert raised.value.failures.count() == 25
 
 
 def test_low_votes_warn_but_do_not_fail(make_inputs, caplog):
-    gates.enforce_fact_gate(fact_gate(make_inputs(**CLEAN), low_votes=6000))
-    assert caplog.messages == ["6 episode(s) have suspiciously few votes"]
+    inputs = make_inputs(**CLEAN)
+    gates.enforce_fact_gate(fact_gate(inputs, low_votes=5200))
+    gates.warn_of_low_votes(gates.low_vote_warnings(inputs.facts(), 5200))
+    assert caplog.messages == [
+        "2 episode(s) have suspiciously few votes\n"
+        "  tt101 (season 1, episode 1): 5000 votes\n"
+        "  tt102 (season 1, episode 2): 5100 votes"
+    ]
 
 
 def test_crew_gate_passes_when_everyone_has_a_record(make_inputs):
@@ -84,16 +95,27 @@ def test_crew_gate_counts_people_not_credits(make_inputs):
         gates.enforce_crew_gate(crew_gate(inputs))
 
 
-def test_catalog_checks_name_every_hard_failure(spark, make_inputs):
-    inputs = make_inputs(**first_episode_rated(11.0, 5) | {"name_basics": []})
+@pytest.mark.parametrize(
+    ("tables", "message"),
+    [
+        (
+            first_episode_rated(11.0, 5) | {"name_basics": []},
+            "credits_resolve: 3 person(s) without a name record; rating_range: 1 row(s)",
+        ),
+        (first_episode_doubled(CLEAN), "unique_episodes: 9 rows for 6 distinct episodes"),
+        (CLEAN | {"title_basics": []}, "cardinality: no rows in series"),
+        (CLEAN | {"title_ratings": []}, "cardinality: no rows in ratings, facts"),
+    ],
+)
+def test_catalog_checks_describe_every_hard_failure(make_inputs, tables, message):
     with pytest.raises(ValidationError) as raised:
-        checks.enforce_checks(catalog_checks(spark, inputs.folder.path))
-    assert str(raised.value) == "credits_resolve: 3 violation(s); rating_range: 1 violation(s)"
+        checks.enforce_checks(check_catalog(make_inputs(**tables)))
+    assert str(raised.value) == message
 
 
 def test_catalog_warnings_are_only_logged(make_inputs, caplog):
     checks.enforce_checks(checks.check_facts(make_inputs(**first_episode_rated(8.0, 999)).facts()))
-    assert caplog.messages == ["low_votes: 1 violation(s)"]
+    assert caplog.messages == ["low_votes: 1 row(s)"]
 
 
 def test_quarantine_and_clean_facts_add_up_to_all_facts(make_inputs, warehouse):
@@ -104,3 +126,16 @@ def test_quarantine_and_clean_facts_add_up_to_all_facts(make_inputs, warehouse):
     clean = warehouse.table("clean_facts").read()
     assert clean.count() + 4 == facts.count()
     checks.enforce_checks(checks.check_facts(clean))
+
+
+def test_namesakes_look_alike_but_for_case_spaces_and_unicode_form(spark, make_inputs):
+    names = ["Åsa Li", " Åsa  LI", "Åsa Li", "Asa Li", None, None, "Ｂo", "bo"]
+    inputs = make_inputs(
+        name_basics=[person(str(at), name) for at, name in enumerate(names)],
+        title_episode=[("e1", "s", 1, 1), ("e2", "s", 1, 2), ("e2", "s", 1, 2)],
+        title_crew=[("e1", "0", "0,1,2,3,4,5,6,7,8"), ("e2", "7", "1,1")],
+    )
+    found = namesake_audit(spark, inputs.folder.path).drop("series_id", "role", "person_name")
+    groups = [("0", "0", 3, True, 1), ("1", "0", 3, False, 2), ("2", "0", 3, True, 1)]
+    pairs = [(one, "4", 2, True, 1) for one in "45"] + [(one, "6", 2, False, 1) for one in "67"]
+    assert_rows(found, groups + pairs)
