@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.operators.checks import ValidationError, enforce_checks
-from showlens.operators.gates import enforce_crew_gate, enforce_fact_gate
+from showlens.operators.reports import report_entries, report_text
 from showlens.plans.build import TABLES
 from showlens.plans.series_run import ROW_COUNTS, run_series, warehouse_of
+from showlens.plans.validation import check_catalog, enforce_log
 from showlens.queries.index import all_queries
-from showlens.queries.quality import catalog_checks, crew_quality_gate, quality_gate
+from showlens.queries.quality import validation_log
 from showlens.session import build_session
+from showlens.sources.catalog import Catalog
 from showlens.sources.exports import export_table, read_export
 from showlens.sources.schemas import SCHEMAS
 
@@ -51,14 +53,12 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _report(options: argparse.Namespace) -> None:
-    """Show one series' findings from the output of a run."""
-    findings = read_export(build_session(), options.output, "findings")
-    (
-        findings.where(F.col("series_id") == options.series_id)
-        .orderBy("section", F.desc("value"), "label")
-        .select("section", "label", F.round("value", 3).alias("value"), "episode_count")
-        .show(options.rows, truncate=False)
-    )
+    """Print one series' whole report from the output of a run."""
+    spark, chosen = build_session(), F.col("series_id") == options.series_id
+    findings, facts = (read_export(spark, options.output, name) for name in ("findings", "facts"))
+    entries = report_entries(findings.where(chosen), facts.where(chosen))
+    for row in report_text(entries).toLocalIterator():
+        print(row.text)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -73,11 +73,10 @@ def _sql(options: argparse.Namespace) -> None:
 def _check(options: argparse.Namespace) -> None:
     """Run every hard check over a folder of tables, and fail if one of them does."""
     spark = build_session()
-    if options.per_series:
-        enforce_fact_gate(quality_gate(spark, options.data))
-        enforce_crew_gate(crew_quality_gate(spark, options.data))
+    if options.per_series or options.output:
+        enforce_log(validation_log(spark, options.data, options.output))
     else:
-        enforce_checks(catalog_checks(spark, options.data))
+        enforce_checks(check_catalog(Catalog(spark, options.data)))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -135,15 +134,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rebuild", action="store_true", help="replace finished tables too")
     run.add_argument("--strict", action="store_true", help="publish nothing if any series fails")
 
-    for name, command, subject in (("report", _report, "series_id"), ("sql", _sql, "statement")):
-        reader = add(name, command)
-        reader.add_argument(subject)
+    report, sql = add("report", _report), add("sql", _sql)
+    report.add_argument("series_id")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=200, help="how many rows to show")
+    for reader in (report, sql):
         reader.add_argument("--output", required=True, help="the run's output folder")
-        reader.add_argument("--rows", type=int, default=200, help="how many rows to show")
 
     check = add("check", _check)
     check.add_argument("--data", required=True, help="folder of the Parquet tables")
     check.add_argument("--per-series", action="store_true", help="name the series that fail")
+    check.add_argument("--output", help="check per series, and keep the whole log in this folder")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")

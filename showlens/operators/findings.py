@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showlens.concurrency import side_by_side
 from showlens.operators import episodes, seasons, timeline
 from showlens.operators.facts import SEASON
-from showlens.operators.groups import stacked
+from showlens.operators.groups import attach, stacked
 from showlens.operators.people import person_ratings
+from showlens.operators.skew import HotKeys
+from showlens.sources.scratch import materialize
 
 # The sections that are one statistic of the season profile each.
 SEASON_SECTIONS = {
@@ -24,14 +27,22 @@ def findings(
     Analyses with the same grouping share a pass, but ``facts`` is still scanned several times, so
     pass a stored table rather than a join. Its ``rolling`` table saves ordering the facts again.
     """
-    by_season = seasons.season_profile(facts).unpivot(
+    profile, long_seasons, ordered = side_by_side(
+        facts.sparkSession,
+        lambda: materialize(seasons.season_profile(facts), "seasons"),
+        lambda: HotKeys.estimated(facts, SEASON),
+        lambda: timeline.in_watch_order(facts) if rolling is None else rolling,
+    )
+    baselines = profile.select(*SEASON, "first_ep", "last_ep", "avg_rating", "rating_stddev")
+    profiled = materialize(attach(facts, baselines, long_seasons), "profiled")
+    by_season = profile.unpivot(
         [*SEASON, "episode_count"],
         [F.col(statistic).alias(section) for section, statistic in SEASON_SECTIONS.items()],
         "section",
         "value",
     )
     by_position = seasons.split_averages(
-        facts,
+        profiled,
         early_late_fixed=seasons.fixed_split(),
         early_late_midpoint=seasons.midpoint_split(),
         premiere_vs_finale=seasons.end_of_season(),
@@ -39,10 +50,9 @@ def findings(
     by_person = person_ratings(credits, facts, people)
     role_section = F.concat("role", F.lit("_ratings"))
     with_votes = timeline.votes_rating_correlation(facts)
-    ordered = timeline.in_watch_order(facts) if rolling is None else rolling
     with_time = timeline.correlation_with_rating(ordered, "watch_order")
     least_voted = episodes.lowest_vote_episodes(facts)
-    outliers = seasons.season_rating_outliers(facts)
+    outliers = seasons.season_rating_outliers(profiled)
     return stacked(
         [
             _section(by_season, F.col("section"), F.col("season"), "value"),

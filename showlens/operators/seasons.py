@@ -49,7 +49,9 @@ def season_profile(facts: DataFrame, *statistics: str) -> DataFrame:
 
 
 def with_season_profile(facts: DataFrame, *statistics: str) -> DataFrame:
-    """Every fact with the named statistics of its own season."""
+    """Every fact with the named statistics of its own season, unless it has them already."""
+    if set(season_statistics(*statistics)) <= set(facts.columns):
+        return facts
     return with_aggregates(facts, SEASON, **season_statistics(*statistics))
 
 
@@ -165,7 +167,7 @@ def season_zscores(facts: DataFrame) -> DataFrame:
     profiled = with_season_profile(facts, "first_ep", "last_ep", "avg_rating", "rating_stddev")
     z_score = F.try_divide(F.col("rating") - F.col("avg_rating"), "rating_stddev")
     return profiled.select(
-        *facts.columns,
+        *facts.drop(*season_statistics()).columns,
         "first_ep",
         "last_ep",
         F.col("avg_rating").alias("season_avg"),
@@ -205,7 +207,7 @@ def rank_in_season(facts: DataFrame) -> DataFrame:
 
 
 def _within_bounds(facts: DataFrame) -> DataFrame:
-    return with_season_profile(facts.select(*SEASON, "episode", "rating"), "first_ep", "last_ep")
+    return with_season_profile(facts.drop("episode_id", "votes"), "first_ep", "last_ep")
 
 
 def _pooled(facts: DataFrame, *labels: Column | str) -> DataFrame:

@@ -11,7 +11,8 @@ from showlens.operators import gates
 from showlens.operators.checks import ValidationError
 from showlens.operators.facts import EPISODE_COLUMNS, SERIES, as_ratings, with_series
 from showlens.operators.findings import findings
-from showlens.operators.groups import attach_salted, stacked
+from showlens.operators.groups import attach, stacked
+from showlens.operators.skew import HotKeys
 from showlens.operators.timeline import rolling_curve
 from showlens.plans.build import Build
 from showlens.sources.catalog import Dumps
@@ -61,21 +62,58 @@ def run_series(
     if requests is None:
         requests = build.episodes().select(F.col("parenttconst").alias("tconst")).distinct()
 
-    verdicts = materialize(_judge(build, requests), "verdicts")
-    failure_message, _ = side_by_side(
+    verdicts = Verdicts(build, requests)
+    (failures, message), _ = side_by_side(
         spark,
-        partial(_report_failures, verdicts, output_dir),
+        partial(report_failures, verdicts, output_dir),
         partial(_warn_of_low_votes, build.facts(), verdicts, output_dir),
     )
-    if strict and failure_message:
-        raise ValidationError(failure_message)
+    if strict and message:
+        raise ValidationError(message, failures)
 
-    _publish(build, verdicts, output_dir)
-    summary = _with_row_count(verdicts, read_export(spark, output_dir, "facts"), "exported_rows")
+    facts = export_table(verdicts.only(build.facts(), PUBLISHED), output_dir, "facts")
+    export_tables(spark, derived_outputs(build, verdicts, facts), output_dir)
+    summary = _with_row_count(verdicts.rows, facts, "exported_rows")
     summary = summary.select(*SERIES, "status", *ROW_COUNTS).fillna(0)
     return export_table(summary, output_dir, "summary")
 
 
+class Verdicts:
+    """What the gates made of each requested series of a finished build."""
+
+    def __init__(self, build: Build, requests: DataFrame):
+        self.rows, self._long_series = side_by_side(
+            requests.sparkSession,
+            lambda: materialize(_judge(build, requests), "verdicts"),
+            lambda: HotKeys.estimated(build.facts(), SERIES),
+        )
+
+    def only(self, rows: DataFrame, *statuses: str) -> DataFrame:
+        """The rows of the series that have one of the statuses."""
+        chosen = self.rows.where(F.col("status").isin(*statuses)).select(*SERIES)
+        return attach(rows, chosen, self._long_series, "left_semi")
+
+
+def report_failures(verdicts: Verdicts, output_dir: str) -> tuple[DataFrame, str | None]:
+    """Export every failed series, and log a short message about them. Returns both."""
+    failed = verdicts.rows.where(F.col("status") != PUBLISHED).select(*SERIES, "status", "failures")
+    failures = export_table(failed, output_dir, "failures")
+    message = gates.describe_failures(failures)
+    if message:
+        log.error(message)
+    return failures, message
+
+
+def derived_outputs(build: Build, verdicts: Verdicts, facts: DataFrame) -> dict[str, DataFrame]:
+    """What is published besides the stored ``facts`` of the series that passed."""
+    rolling = verdicts.only(build.rolling(), PUBLISHED)
+    return {
+        "rolling": rolling.select(*ROLLING_EXPORT),
+        "rolling_curve": rolling_curve(rolling),
+        "findings": findings(facts, build.credits(), build.people(), rolling),
+    }
+
+
 def warehouse_of(spark: SparkSession, output_dir: str) -> Warehouse:
     """The tables that a run builds, which hold the failed series too."""
     return Warehouse(spark, (Folder(spark, output_dir) / "warehouse").path)
@@ -121,40 +159,9 @@ def _judge(build: Build, requests: DataFrame) -> DataFrame:
     return _with_row_count(judged, ratings, "rating_rows")
 
 
-def _of_status(rows: DataFrame, verdicts: DataFrame, *statuses: str) -> DataFrame:
-    chosen = verdicts.where(F.col("status").isin(*statuses)).select(*SERIES)
-    return attach_salted(rows, chosen, SERIES, "left_semi")
-
-
-def _report_failures(verdicts: DataFrame, output_dir: str) -> str | None:
-    failed = verdicts.where(F.col("status") != PUBLISHED).select(*SERIES, "status", "failures")
-    message = gates.describe_failures(export_table(failed, output_dir, "failures"))
-    if message:
-        log.error(message)
-    return message
-
-
-def _warn_of_low_votes(facts: DataFrame, verdicts: DataFrame, output_dir: str) -> None:
-    warnings = _of_status(gates.low_vote_warnings(facts), verdicts, PUBLISHED, FAILED_CREW)
-    count = export_table(warnings, output_dir, "low_vote_warnings").count()
-    if count:
-        log.warning("%d episode(s) have suspiciously few votes; see low_vote_warnings", count)
-
-
-def _publish(build: Build, verdicts: DataFrame, output_dir: str) -> None:
-    """Write the outputs of the series that passed, filtering each table once for all of them."""
-    spark = verdicts.sparkSession
-    facts, rolling = side_by_side(
-        spark,
-        lambda: export_table(_of_status(build.facts(), verdicts, PUBLISHED), output_dir, "facts"),
-        lambda: materialize(_of_status(build.rolling(), verdicts, PUBLISHED), "rolling"),
-    )
-    outputs = {
-        "rolling": rolling.select(*ROLLING_EXPORT),
-        "rolling_curve": rolling_curve(rolling),
-        "findings": findings(facts, build.credits(), build.people(), rolling),
-    }
-    export_tables(spark, outputs, output_dir)
+def _warn_of_low_votes(facts: DataFrame, verdicts: Verdicts, output_dir: str) -> None:
+    warnings = verdicts.only(gates.low_vote_warnings(facts), PUBLISHED, FAILED_CREW)
+    gates.warn_of_low_votes(export_table(warnings, output_dir, "low_vote_warnings"))
 
 
 def _with_row_count(per_series: DataFrame, rows: DataFrame, name: str) -> DataFrame:

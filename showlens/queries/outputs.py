@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showlens.operators import findings as report
-from showlens.operators import timeline
+from showlens.operators import reports, timeline
 from showlens.operators.credits import listed_credits
+from showlens.operators.records import episode_records
 from showlens.plans import series_run
 from showlens.queries.episodes import LOWEST_VOTE_EPISODES_SQL
 from showlens.queries.inputs import Inputs
@@ -92,5 +93,75 @@ UNION ALL SELECT series_id, 'season_rating_outliers', episode_id, z_score, NULL
 FROM ({SEASON_RATING_OUTLIERS_SQL})"""
 
 
+def series_reports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish every series' findings as text in reading order, and list the reports' entries."""
+    inputs = Inputs(spark, data_dir)
+    facts = materialize(inputs.facts(), "facts")
+    found = report.findings(facts, listed_credits(inputs.title_crew), inputs.name_basics)
+    entries = materialize(reports.report_entries(materialize(found, "findings"), facts), "entries")
+    exports.export_text(reports.report_text(entries), _output_dir(spark, store), "reports")
+    return entries.drop("heading")
+
+
+SERIES_REPORTS_SQL = f"""WITH {FACTS}, found AS ({FINDINGS_SQL}),
+halves AS (
+    SELECT DISTINCT series_id, section, unnest(['early', 'late']) AS label
+    FROM found WHERE section LIKE 'early_late%'),
+entries AS (
+    SELECT *, list_position({list(reports.HEADINGS)}, section) AS part,
+           CASE WHEN part IN (7, 8) THEN 3 WHEN part = 9 THEN 0 ELSE 2 END AS places,
+           (10 ** (9 - places))::HUGEINT AS unit,
+           (abs(value)::VARCHAR::DECIMAL(28, 9) * 1000000000)::HUGEINT AS exact,
+           (exact + unit // 2 - 1 + exact // unit % 2) // unit AS units,
+           CASE WHEN value < 0 AND units > 0 THEN '-' WHEN part = 10 THEN '+' ELSE '' END
+               || printf('%.' || places || 'f', units / 10 ** places) AS written
+    FROM (FROM found UNION ALL BY NAME FROM halves ANTI JOIN found USING (series_id, section, label)))
+SELECT entries.series_id,
+       row_number() OVER (
+           PARTITION BY entries.series_id
+           ORDER BY part,
+                    CASE WHEN part IN (4, 11, 12) THEN -round(value, 9) WHEN part = 9 THEN value
+                         WHEN part = 10 THEN -round(abs(value), 9)
+                         WHEN part = 6 THEN (label = 'finale')::INT END,
+                    if(part IN (3, 4, 5), try_cast(label AS BIGINT), NULL), label) AS entry_no,
+       section, label, coalesce(written, 'n/a') AS shown,
+       concat_ws(' ', if(part IN (3, 4, 5), 'Season', NULL), coalesce(label, '?') || ':', shown,
+                 if(part IN (9, 10),
+                    printf('(season %s, episode %s, rated %s)', coalesce(season::VARCHAR, '?'),
+                           coalesce(episode::VARCHAR, '?'), coalesce(rating::VARCHAR, '?')),
+                    '(' || episode_count || ' episodes)')) AS line
+FROM entries LEFT JOIN (SELECT DISTINCT * FROM facts) ON if(part IN (9, 10), label, NULL) = episode_id
+"""
+
+
+def publish_episode_records(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Publish one record per episode, with its titles, rating and named crew."""
+    records = episode_records(Inputs(spark, data_dir))
+    return exports.export_table(records, _output_dir(spark, store), "episode_records")
+
+
+PUBLISH_EPISODE_RECORDS_SQL = f"""WITH {FACTS},
+items AS (
+    SELECT tconst AS episode_id, role, unnest(split(packed, ',')) AS nconst,
+           generate_subscripts(split(packed, ','), 1) AS place
+    FROM (UNPIVOT title_crew ON directors, writers INTO NAME role VALUE packed)),
+crews AS (
+    SELECT episode_id, role, list(nconst ORDER BY place) AS ids,
+           list(primaryname ORDER BY place) AS names
+    FROM (SELECT * REPLACE (min(place) AS place) FROM items WHERE nconst <> '' GROUP BY ALL)
+    LEFT JOIN name_basics USING (nconst) GROUP BY ALL)
+SELECT DISTINCT episode_id, series_id, season, episode, own.primarytitle AS episode_title,
+       series.primarytitle AS series_title, rating, votes,
+       coalesce(d.ids, []) AS director_ids, coalesce(d.names, []) AS director_names,
+       coalesce(w.ids, []) AS writer_ids, coalesce(w.names, []) AS writer_names
+FROM episodes LEFT JOIN ratings USING (episode_id)
+LEFT JOIN (FROM crews WHERE role = 'directors') d USING (episode_id)
+LEFT JOIN (FROM crews WHERE role = 'writers') w USING (episode_id)
+LEFT JOIN title_basics own ON own.tconst = episodes.episode_id
+LEFT JOIN title_basics series ON series.tconst = series_id"""
+
+
 def _output_dir(spark: SparkSession, store: str | None) -> str:
     return store or scratch_folder(spark, "output").path

@@ -36,6 +36,12 @@ def test_check_exits_with_1_on_bad_data(make_inputs, awkward_catalog, mode):
     assert main(["check", *mode, "--data", awkward_catalog]) == 1
 
 
+def test_check_keeps_every_failure_however_many(spark, make_inputs, tmp_path):
+    data = make_inputs(series_requests=[(f"tt{number}", 2004) for number in range(25)]).folder.path
+    assert main(["check", "--data", data, "--output", str(tmp_path)]) == 1
+    assert read_export(spark, tmp_path, "validation_log").count() == 25
+
+
 def test_a_series_must_come_with_its_year(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--dumps", "in", "--output", "out", "--series", "tt1"])

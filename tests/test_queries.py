@@ -30,6 +30,13 @@ SPREAD_WHEN_LARGE = [
     "crew_components",
     "crew_distance",
     "crew_influence",
+    "findings",
+    "early_late_midpoint",
+    "premiere_vs_finale",
+    "writing_partners",
+    "quality_gate",
+    "stream_season_averages",
+    "stream_rating_swings",
 ]
 
 

@@ -1,10 +1,13 @@
 """The warehouse build and the main job, from gzipped dumps to exports."""
 
+import gzip
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from showlens.cli import main
+from showlens.operators.reports import HEADINGS
 from showlens.plans.build import TABLES, Build
 from showlens.plans.series_run import run_series
 from showlens.sources.exports import read_export
@@ -124,10 +127,40 @@ def test_without_requests_the_whole_catalog_is_run(spark, run, tmp_path):
     assert_rows(published.select("series_id"), [("tt1",), ("tt4",)])
 
 
-def test_the_report_shows_a_series_findings(run, capsys):
+def test_the_report_shows_every_section_in_reading_order(run, capsys):
     assert main(["report", "tt1", "--output", str(run.output)]) == 0
-    shown = capsys.readouterr().out
-    assert all(text in shown for text in ("season_averages", "director_ratings", "Ada"))
+    parts = [part.strip().splitlines() for part in capsys.readouterr().out.split("## ")[1:]]
+    assert [heading for heading, *_ in parts] == list(HEADINGS.values())
+    sections = {name: lines for name, (_, *lines) in zip(HEADINGS, parts)}
+    assert sections["early_late_fixed"] == ["early: 8.50 (6 episodes)", "late: n/a"]
+    assert [line[:14] for line in sections["season_averages"]] == ["Season 1: 8.20", "Season 2: 8.80"]
+    assert sections["lowest_vote_episodes"][0] == "tt106: 239 (season 2, episode 3, rated 9.0)"
+    outliers = [line.split()[1] for line in sections["season_rating_outliers"]]
+    assert outliers == ["-1.00", "+1.00", "-1.00", "+1.00", "+0.00"]
+    assert sections["director_ratings"] == ["Ada: 8.40 (4 episodes)"]
+
+
+def test_facts_are_stored_in_watch_order(run):
+    files = sorted(run.output.glob("warehouse/facts/*/*.parquet"))
+    stored = [id_ for file in files for id_ in pq.read_table(file)["episode_id"].to_pylist()]
+    assert len(stored) == 18 and stored == sorted(stored)
+
+
+# Made-up damage to columns of the name dump that the job does not use.
+@pytest.mark.parametrize(
+    ("sound", "damaged", "complaint"),
+    [
+        ("birthyear", "born", "header does not conform"),
+        ("Cy\t\\N\t\\N\twriter\t\\N", "Cy", "not 6 fields"),
+        ("Cy\t\\N", "Cy\tabc", "birthyear is no number"),
+    ],
+)
+def test_a_damaged_dump_fails_the_run(spark, tmp_path, sound, damaged, complaint):
+    dumps, names = write_dumps(tmp_path, steady_series()), tmp_path / "name.basics.tsv.gz"
+    text = gzip.decompress(names.read_bytes()).decode().replace(sound, damaged)
+    names.write_bytes(gzip.compress(text.encode()))
+    with pytest.raises(Exception, match=complaint):
+        run_series(spark, dumps, None, str(tmp_path / "output"))
 
 
 def test_the_warehouse_can_be_queried_with_sql(run, capsys):
