@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.operators import lines
-from showlens.operators.facts import distinct_episodes
+from showlens.operators.facts import as_episodes, without_copies
 from showlens.operators.groups import stacked
 from showlens.plans import deliveries
+from showlens.plans.republish import Publication, StoredDumps
 from showlens.queries.inputs import Inputs
 from showlens.queries.shared_sql import CREDITS, EPISODES, LINES
+from showlens.sources.keyed import KeyedTable
 from showlens.sources.schemas import DUMP_SCHEMAS
 from showlens.sources.warehouse import Warehouse
 
@@ -57,7 +59,8 @@ def load_delivered_titles(
     titles, quarantine = warehouse.log("delivered_titles"), warehouse.log("rejected_lines")
     deliveries.load_delivery(Inputs(spark, data_dir).dump_lines, "title_basics", titles, quarantine)
     loaded = titles.read().withColumn("status", F.lit(lines.LOADED))
-    rejected = quarantine.read().withColumnRenamed("reason", "status")
+    rejected = quarantine.read().where(F.col("dataset") == "title_basics")
+    rejected = rejected.withColumnRenamed("reason", "status")
     columns = DUMP_SCHEMAS["title_basics"].names
     return stacked([loaded, rejected]).select("line_id", "status", *columns)
 
@@ -77,11 +80,12 @@ def merge_delivered_episodes(
 ) -> DataFrame:
     """Store the episodes, upsert the delivery into them, and list what became of each."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
-    table = warehouse.table("current_episodes")
-    table.ensure(lambda: distinct_episodes(inputs.title_episode))
+    table = KeyedTable(warehouse, "current_episodes", ["tconst"])
+    table.ensure(lambda: deliveries.undelivered(without_copies(inputs.title_episode)))
     changes = deliveries.merge_episodes(inputs.dump_lines, table, warehouse.log("rejected_lines"))
     outcomes = changes.select("episode_id", "outcome")
-    return table.read().join(outcomes, "episode_id", "left").fillna({"outcome": "unchanged"})
+    merged = as_episodes(table.read()).join(outcomes, "episode_id", "left")
+    return merged.fillna({"outcome": "unchanged"})
 
 
 MERGE_DELIVERED_EPISODES_SQL = f"""WITH {EPISODES}, {LINES},
@@ -103,8 +107,8 @@ def replace_delivered_credits(
 ) -> DataFrame:
     """Store the credits, apply the redelivered crew lists, and list what was added and removed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
-    table = warehouse.table("current_credits")
-    table.ensure(lambda: deliveries.title_credits(inputs.title_crew))
+    table = KeyedTable(warehouse, "current_credits", ["tconst"])
+    table.ensure(lambda: deliveries.undelivered(deliveries.title_credits(inputs.title_crew)))
     return deliveries.replace_credits(inputs.dump_lines, table, warehouse.log("rejected_lines"))
 
 
@@ -118,3 +122,17 @@ new(tconst, role, person_id) AS (
 old AS (SELECT * FROM all_credits SEMI JOIN sent ON episode_id = f[1])
 SELECT *, 'added' AS outcome FROM (FROM new EXCEPT FROM old)
 UNION ALL SELECT *, 'removed' FROM (FROM old EXCEPT FROM new)"""
+
+
+def republish_after_delivery(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Publish the requested series, merge the delivery, publish again, and list what changed."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    dumps, publication = StoredDumps(warehouse), Publication(warehouse)
+    dumps.load(inputs)
+    if publication.edition < 0:
+        publication.update(dumps, inputs.series_requests)
+    dumps.merge(inputs.dump_lines)
+    publication.update(dumps, inputs.series_requests)
+    return publication.changes_since(0)
