@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showlens.models import crew_effects, episode_ratings, renewal, shapes
+from showlens.models import crew_effects, episode_ratings, late_lift, renewal, shapes
 from showlens.queries.inputs import Inputs
 
 
@@ -31,3 +31,8 @@ def predict_season_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_series_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series grouped by the shape of their rating curve."""
     return shapes.cluster_series_shapes(Inputs(spark, data_dir).rated_facts())
+
+
+def late_lift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' late-season lift, and how often shuffled ratings give one as large."""
+    return late_lift.late_lift_significance(Inputs(spark, data_dir).rated_facts())

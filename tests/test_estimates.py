@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against exact solutions or held-out data."""
 
 from collections import Counter, defaultdict
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -146,3 +147,17 @@ def test_shape_clusters_do_not_depend_on_partitioning(spark, small_catalog, requ
     in_few_tasks = rows_of(cluster_series_shapes(facts))
     request.getfixturevalue("as_if_large")
     assert_rows(cluster_series_shapes(facts.repartition(5)), in_few_tasks)
+
+
+def test_late_lift_is_as_likely_as_among_all_permutations(spark, make_inputs):
+    seasons = {1: [80, 75, 81, 80, 79], None: [60, 62, 61, 61]}
+    placed = [(s, at + 1, tenths) for s, all_ in seasons.items() for at, tenths in enumerate(all_)]
+    inputs = make_inputs(
+        title_episode=[("lone", "tt2", 1, 1), *((f"e{s}{at}", "tt1", s, at) for s, at, _ in placed)],
+        title_ratings=[("lone", 5.0, 1), *((f"e{s}{at}", t / 10, 1) for s, at, t in placed)],
+    )
+    (found,) = models.late_lift_significance(spark, inputs.folder.path).collect()
+    assert found[:4] == ("tt1", 4, 5, pytest.approx(36.2 / 5 - 27.7 / 4))
+    shuffles = product(*map(permutations, seasons.values()))
+    exact = np.mean([sum(one[2:] + other[2:]) >= 362 for one, other in shuffles])
+    assert found.p_value == pytest.approx(exact, abs=0.04)
