@@ -128,9 +128,9 @@ def _may_end_white_space(data: np.ndarray) -> np.ndarray:
 
 def _encodes_words_apart(definition: dict) -> bool:
     steps = []
-    for stage in ("normalizer", "pre_tokenizer"):
+    for stage, sequence in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if step := definition.get(stage):
-            steps += step.get(f"{stage}s", [step])
+            steps += step.get(sequence, [step])
 
     def among(step: dict, known: Sequence[dict]) -> bool:
         return any(settings.items() <= step.items() for settings in known)

@@ -48,6 +48,21 @@ def test_encoding_word_by_word_equals_the_library(name, texts):
         assert ids[start:end].tolist() == library_ids(name, text, 7).tolist()
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_the_library_sees_each_word_once(name, monkeypatch):
+    asked = []
+
+    def record(_, pieces):
+        asked.extend(pieces)
+        return [[1]] * len(pieces)
+
+    monkeypatch.setattr(LibraryEncoder, "_encode_pieces", record)
+    fresh = encoder.__wrapped__(name)
+    for text in ("a b b c", "a c b"):
+        fresh.encode(pa.array([text]), 0)
+    assert asked == [b"a", b" b", b" c"]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
