@@ -7,14 +7,18 @@
 4. A *tile* is one block, or two that meet in some subtree. A task searches a tile's tries and
    verifies the candidates exactly. Each pair of nodes lies in one tile, and a tile reports one row
    per node rather than its pairs: a count of links, and one tie that keeps its class connected.
+
+Counting the links within a group of different but similar texts takes a tile per pair of its
+blocks. Removing near duplicates needs no counts, and joins such a group along a chain of tiles.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.graph.components import connected_components
@@ -30,6 +34,8 @@ from showlens.sources.scratch import materialize
 BLOCK_WORDS = 500_000
 # A node weighs this much besides its words, which limits a block to about 1000 nodes.
 NODE_WORDS = 500
+# Up to this many blocks, a chain would not save a home any tiles.
+MAX_UNCHAINED_BLOCKS = 5
 
 
 def jaccard_join(
@@ -45,38 +51,78 @@ def jaccard_join(
     - kept: whether it is the first document of its class
 
     Every link is verified, and one at the threshold is found with ``forest.target_recall``. A text
-    shorter than a shingle is linked only to its copies, and a null or blank one to nothing. Repeated
-    rows are copies, and get the same result. Null IDs come last, so class_id is null only for a class
-    that has no other. Other columns are ignored, and an empty table gives an empty result.
+    shorter than a shingle is linked only to its copies, and a null or blank one to nothing.
+    Repeated rows are copies, and get the same result. Null IDs come last, so class_id is null only
+    for a class that has no other. Other columns are ignored. An empty table gives an empty result.
     """
-    return _classes(documents, forest, block_words).drop(*KEY)
+    return _classes(documents, forest, block_words, _every_link).drop(*KEY)
 
 
 def drop_near_duplicates(
     documents: DataFrame, forest: Forest = Forest(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """The rows that ``jaccard_join`` keeps, with all their columns; one of any that are repeated."""
-    kept = _classes(documents, forest, block_words).where("kept").select(*KEY).distinct()
+    """The rows that ``jaccard_join`` keeps, with all their columns; of repeated rows, one."""
+    kept = _classes(documents, forest, block_words, _connecting_links).where("kept")
     rows = documents.select(*document_key(), boxed()).dropDuplicates(KEY)
-    return unboxed(rows.join(kept, KEY, "left_semi"))
+    return unboxed(rows.join(kept.select(*KEY).distinct(), KEY, "left_semi"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The settings of a search, and the stored tables that it starts from."""
 
+    forest: Forest
+    block_words: int
+    nodes: DataFrame
+    subtrees: DataFrame
 
-def _classes(documents: DataFrame, forest: Forest, block_words: int) -> DataFrame:
+
+def _classes(
+    documents: DataFrame,
+    forest: Forest,
+    block_words: int,
+    find_links: Callable[[DataFrame, _Search], DataFrame],
+) -> DataFrame:
     spark, prefix_levels = documents.sparkSession, forest.shortest_prefix()
 
     def job() -> DataFrame:
         signed = materialize(_signed(documents, forest), "signatures")
         nodes = materialize(_nodes(signed), "nodes")
         subtrees = materialize(_shared_subtrees(nodes, forest, prefix_levels), "subtrees")
-        blocks = materialize(_blocks(nodes, subtrees, block_words), "blocks")
-        found = stored_step(
-            spark, "links", lambda: _search(_tiles(documents, nodes, subtrees, blocks), forest)
-        )
+        search = _Search(forest, block_words, nodes, subtrees)
+        found = stored_step(spark, "links", lambda: find_links(documents, search))
         return _per_document(signed, _per_node(nodes, found))
 
     return stored_step(spark, "classes", job)
 
 
+def _every_link(documents: DataFrame, search: _Search) -> DataFrame:
+    blocks = _blocks(_homes(search), search)
+    return _search_tiles(documents, search, blocks, _meetings(blocks, search))
+
+
+def _connecting_links(documents: DataFrame, search: _Search) -> DataFrame:
+    """Enough links to give the same classes as all of them.
+
+    The blocks of a large home are first searched along a chain. What that joins into more than a
+    block is a *group*, whose members need no further comparison with each other.
+    """
+    blocks = _blocks(_homes(search), search)
+    large = blocks.where(F.col("parts") > MAX_UNCHAINED_BLOCKS)
+    if large.isEmpty():
+        return _search_tiles(documents, search, blocks, _meetings(blocks, search))
+
+    wanted = search.nodes.join(blocks, "node", "left_semi").select("original.*")
+    candidates = materialize(texts_of(documents, wanted), "candidates")
+    chain = large.where(F.col("part") > 0).select("block", _block(F.col("part") - 1)).distinct()
+    chained = materialize(_search_tiles(candidates, search, large, chain.toDF("a", "b")), "chained")
+    homes = blocks.select("node", "home", "weight").join(_components(chained), "node", "left")
+    is_group = F.sum("weight") > search.block_words
+    grouped = with_aggregates(homes, ["label"], group=F.when(is_group, F.min("label")))
+    blocks = _blocks(grouped, search)
+    return chained.unionByName(_search_tiles(candidates, search, blocks, _meetings(blocks, search)))
+
+
 def _signed(documents: DataFrame, forest: Forest) -> DataFrame:
     """Each row's signature, and ``wording``: a 128-bit hash of its words, null if it has none."""
 
@@ -123,42 +169,59 @@ def _shared_subtrees(nodes: DataFrame, forest: Forest, levels: int) -> DataFrame
     return attach_salted(entries, sizes.where(F.col("size") > 1).drop("size"), ["subtree"])
 
 
-def _blocks(nodes: DataFrame, subtrees: DataFrame, block_words: int) -> DataFrame:
-    """Each node's block. Its home is the least node within two steps, and large homes are cut."""
+def _homes(search: _Search) -> DataFrame:
+    """Each node's weight and its home: the least node within two steps. None has a group yet."""
     least = F.min("home").alias("home")
-    entries = subtrees.drop("home")
-    reached = entries.join(subtrees.groupBy("node").agg(least), "node")
+    entries = search.subtrees.drop("home")
+    reached = entries.join(search.subtrees.groupBy("node").agg(least), "node")
     homes = attach_salted(entries, reached.groupBy("subtree").agg(least), ["subtree"])
-    weighed = homes.groupBy("node").agg(least).join(nodes.select("node", "n_words"), "node")
-    parts = F.ceil(F.sum(F.col("n_words") + NODE_WORDS) / block_words)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    return with_aggregates(weighed, ["home"], parts=parts).select("node", block.alias("block"))
+    weights = search.nodes.select("node", (F.col("n_words") + NODE_WORDS).alias("weight"))
+    weighed = homes.groupBy("node").agg(least).join(weights, "node")
+    return weighed.withColumn("group", F.lit(None).cast("long"))
 
 
-def _tiles(
-    documents: DataFrame, nodes: DataFrame, subtrees: DataFrame, blocks: DataFrame
+def _blocks(homes: DataFrame, search: _Search) -> DataFrame:
+    """Cut the nodes of each home and group into ``parts``, each of which is a block."""
+    parts = F.ceil(F.sum("weight") / search.block_words)
+    cut = with_aggregates(homes, ["home", "group"], parts=parts)
+    numbered = cut.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    return materialize(numbered.withColumn("block", _block(F.col("part"))), "blocks")
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("home", "group", part)
+
+
+def _meetings(blocks: DataFrame, search: _Search) -> DataFrame:
+    """The pairs of blocks (a, b) that share a subtree and are not of one group."""
+    side = F.coalesce("group", "block").alias("side")
+    present = search.subtrees.join(blocks, "node").select("block", "subtree", side).distinct()
+    present = materialize(present, "present")
+    sides = present.select("subtree", F.col("side").alias("other")).distinct()
+    facing = attach_salted(present, sides, ["subtree"]).where(F.col("side") < F.col("other"))
+    pairs = facing.join(present.toDF("b", "subtree", "other"), ["subtree", "other"])
+    return pairs.select(F.col("block").alias("a"), "b").distinct()
+
+
+def _search_tiles(
+    documents: DataFrame, search: _Search, blocks: DataFrame, pairs: DataFrame
 ) -> DataFrame:
-    """One row per tile, whose ``sides`` are the members of its one or two blocks."""
-    wanted = nodes.join(blocks, "node").select(
+    """Rows of node, links and tie, from within every block and from between the given pairs."""
+    wanted = search.nodes.join(blocks, "node").select(
         "original.id", "original.digest", "block", "node", "copies", "paths"
     )
     members = F.collect_list(F.struct("node", "copies", "paths", "text")).alias("members")
     filled = materialize(texts_of(documents, wanted).groupBy("block").agg(members), "members")
-
-    present = materialize(subtrees.join(blocks, "node").select("block", "subtree").distinct(), "met")
-    meetings = attach_salted(present.toDF("a", "subtree"), present.toDF("b", "subtree"), ["subtree"])
-    pairs = meetings.where(F.col("a") < F.col("b")).select("a", "b").distinct()
     halves = pairs.withColumn("block", F.explode(F.array("a", "b"))).join(filled, "block")
     across = halves.groupBy("a", "b").agg(F.collect_list("members").alias("sides"))
-    return filled.select(F.array("members").alias("sides")).unionByName(across.select("sides"))
-
+    tiles = filled.select(F.array("members").alias("sides")).unionByName(across.select("sides"))
+    forest = search.forest
 
-def _search(tiles: DataFrame, forest: Forest) -> DataFrame:
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.concat_batches([_search_tile(tile.values, forest) for tile in batch["sides"]])
 
-    return tiles.mapInArrow(search, "node long, links long, tie long")
+    return tiles.mapInArrow(apply, "node long, links long, tie long")
 
 
 def _search_tile(sides: pa.Array, forest: Forest) -> pa.RecordBatch:
@@ -185,12 +248,16 @@ def _least_connected(nodes: np.ndarray, ends: np.ndarray, partners: np.ndarray)
     return ordered[roots[ranks]]
 
 
-def _per_node(nodes: DataFrame, found: DataFrame) -> DataFrame:
+def _components(found: DataFrame) -> DataFrame:
     ties = found.where(F.col("node") != F.col("tie")).select("node", "tie").distinct()
+    return connected_components(ties.toDF("a", "b"))
+
+
+def _per_node(nodes: DataFrame, found: DataFrame) -> DataFrame:
     linked = (
         found.groupBy("node")
         .agg(F.sum("links").alias("links"))
-        .join(connected_components(ties.toDF("a", "b")), "node")
+        .join(_components(found), "node")
         .join(nodes.select("node", "original", "copies"), "node")
     )
     classes = with_aggregates(linked, ["label"], leader=F.min("original"), size=F.sum("copies"))

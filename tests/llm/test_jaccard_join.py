@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from showlens.llm import jaccard_join as joining
 from showlens.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from showlens.llm.lsh_forest import Forest
 from showlens.llm.queries import near_duplicate_classes, read_table
@@ -51,6 +52,25 @@ def test_large_groups_and_chains_cut_into_blocks_match_brute_force(spark, as_if_
     assert outcome(jaccard_join(table(spark, rows), block_words=10_000)) == by_brute_force(rows)
 
 
+def test_a_flood_of_near_copies_is_removed_without_a_tile_per_pair_of_blocks(spark, monkeypatch):
+    search, pair_counts = joining._search_tiles, []
+
+    def counted(documents, settings, blocks, pairs):
+        pair_counts.append(pairs.count())
+        return search(documents, settings, blocks, pairs)
+
+    monkeypatch.setattr(joining, "_search_tiles", counted)
+    chance, base = random.Random(0), words(1, 120)
+    texts = [edited(base, chance, 1) for _ in range(600)]
+    # Each of these is linked with few of the flood, or with none.
+    texts += [edited(text.split(), chance, 2 + at % 2) for at, text in enumerate(texts[:10])]
+    rows = list(enumerate(texts))
+    kept = records(drop_near_duplicates(table(spark, rows), block_words=10_000))
+    assert {row["doc_id"] for row in kept} == {first for first, _ in by_brute_force(rows).values()}
+    # The 38 blocks would make 703 pairs.
+    assert sum(pair_counts) < 200
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (80, "two words"), (81, "two\nwords "), (82, ""), (None, "word")]
     found = records(jaccard_join(with_clashing_columns(table(spark, rows))))
