@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +44,13 @@ class HotKeys:
     def estimated(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """From a sample of the rows, which costs one pass over their keys."""
         sample = rows.select(*keys).sample(SAMPLES_PER_PIECE / MIN_PIECE_ROWS, seed=0)
-        sizes = sample.groupBy(_hash(keys).alias("key")).count()
-        fair_share = F.sum("count") / (shuffle_partitions(rows) * PIECES_PER_PARTITION)
-        piece_size = sizes.agg(F.greatest(fair_share, F.lit(SAMPLES_PER_PIECE))).scalar()
-        pieces = sizes.select("key", F.ceil(F.col("count") / piece_size).alias("pieces"))
-        return cls(keys, dict(pieces.where(F.col("pieces") > 1).collect()))
+        shares = shuffle_partitions(rows) * PIECES_PER_PARTITION
+        # The rollup's total comes first. No more than ``shares`` keys can exceed a share of it.
+        sizes = sample.rollup(_hash(keys).alias("key")).count().orderBy(F.desc("count"), "key")
+        largest = dict(sizes.take(shares + 1))
+        piece_size = max(largest.pop(None, 0) / shares, SAMPLES_PER_PIECE)
+        hot = {key: ceil(size / piece_size) for key, size in largest.items() if size > piece_size}
+        return cls(keys, hot)
 
     def named(self, *keys: str) -> HotKeys:
         """The same estimate, for a table that has the keys in other columns."""
