@@ -28,8 +28,8 @@ def crew_communities(
 ) -> DataFrame:
     """Everyone with a collaborator on an episode, with the least ID and the size of their circle.
 
-    Stops once a step adds no more than ``min_gain`` to the modularity. Every choice rests on IDs and
-    whole-number sums, so the same input gives the same circles however it is ordered or split.
+    Stops once a step adds no more than ``min_gain`` to the modularity. Every choice rests on IDs
+    and whole-number sums, so the same input gives the same circles however it is ordered or split.
     """
     episodes = distinct_episodes(title_episode).select("episode_id", "series_id")
     crews = materialize(with_crew_lists(episodes, title_crew).drop("episode_id"), "crews")

@@ -81,7 +81,7 @@ def _advance(reached: DataFrame, moves: PinnedTable, taken: int) -> DataFrame:
 
 
 def _visited(folder: Folder) -> DataFrame:
-    """All saved nodes in one scan. Those on the last two levels of a save are in the next as well."""
+    """All saved nodes in one scan. Those on the last two levels of a save are in the next too."""
     return folder.spark.read.option("recursiveFileLookup", True).parquet(folder.path)
 
 

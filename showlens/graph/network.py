@@ -72,7 +72,7 @@ class Network:
         return cls(people, spokes, relays, busy, crowded)
 
     def hub_sums(self, sent: DataFrame, *keys: str) -> DataFrame:
-        """Add up rows of hub and value, apart by any further keys, for each hub that people read."""
+        """Add up rows of hub and value, apart by any further keys, into the hubs people read."""
         total = F.sum("value").alias("value")
         relayed = sent.groupBy("hub", *keys).agg(total).join(self.relays, "hub", "left")
         return relayed.groupBy(F.coalesce("home", "hub").alias("hub"), *keys).agg(total)

@@ -155,9 +155,8 @@ def series_that_may_match(crews: DataFrame, min_jaccard: float, min_people: int)
     overlap = least / (1 + least)
     shareable = listed.where((size >= min_people) & (F.col("series_count") > 1))
     is_common = (F.col("series_count") > MAX_RARE_SERIES) & F.lit(least * min_people > 1)
-    places = shareable.select(
-        "person_id", *SERIES, size, (size - F.col("nth") + 1).alias("room"), is_common.alias("common")
-    )
+    rest = (size - F.col("nth") + 1).alias("room")
+    places = shareable.select("person_id", *SERIES, size, rest, is_common.alias("common"))
     places = materialize(places.where(room + 1 >= least * size), "prefixes")
     firsts = places.where(room >= least * size)
 
@@ -171,7 +170,8 @@ def series_that_may_match(crews: DataFrame, min_jaccard: float, min_people: int)
         .drop("first_room")
     )
     # A person alone is written as paired with themselves.
-    tokens = materialize(firsts.withColumn("second", F.col("person_id")).unionByName(pairs), "tokens")
+    singles = firsts.withColumn("second", F.col("person_id"))
+    tokens = materialize(singles.unionByName(pairs), "tokens")
     needs_pair = F.col("common") & (size <= MAX_PAIRED_CREW)
     is_pair = F.col("second") != F.col("person_id")
     smaller = tokens.where((room >= 2 * overlap * size) & (is_pair == needs_pair))

@@ -10,6 +10,7 @@ from showlens.operators.facts import SEASON, SERIES
 from showlens.operators.seasons import midpoint_split, with_season_profile
 
 SHUFFLES = 2000
+_HALVES = ("early", "late")
 
 
 def late_lift_significance(rated_facts: DataFrame, shuffles: int = SHUFFLES) -> DataFrame:
@@ -28,31 +29,32 @@ def late_lift_significance(rated_facts: DataFrame, shuffles: int = SHUFFLES) ->
     bars = F.struct("tenths", "early", "late")
     seasons = histograms.groupBy(*SEASON).agg(
         F.sort_array(F.collect_list(bars)).alias("bars"),
-        *(F.sum(half).alias(half) for half in ("early", "late")),
-        *(F.sum(F.col(half) * F.col("tenths")).alias(f"{half}_sum") for half in ("early", "late")),
+        *(F.sum(half).alias(half) for half in _HALVES),
+        *(F.sum(F.col(half) * F.col("tenths")).alias(f"{half}_sum") for half in _HALVES),
     )
-    early, late = (mean_from_tenths(F.sum(f"{half}_sum"), F.sum(half)) for half in ("early", "late"))
+    early, late = (mean_from_tenths(F.sum(f"{half}_sum"), F.sum(half)) for half in _HALVES)
+    mixed = F.when(F.least(*_HALVES) > 0, F.col("bars"))
     series = seasons.groupBy(*SERIES).agg(
         F.sum("early").alias("early_count"),
         F.sum("late").alias("late_count"),
         denoised(late - early).alias("gap"),
-        F.sort_array(F.collect_list(F.when(F.least("early", "late") > 0, F.col("bars")))).alias(
-            "mixed_seasons"
-        ),
+        F.sort_array(F.collect_list(mixed)).alias("mixed_seasons"),
     )
+    tested = series.where(F.least("early_count", "late_count") > 0)
+    estimate = _p_value(F.crc32("series_id"), F.col("mixed_seasons"), shuffles)
+    return tested.withColumn("p_value", estimate).drop("mixed_seasons")
+
 
-    def p_value(seed: int, mixed_seasons: list[list[dict]]) -> float:
-        chance, excess = np.random.default_rng(seed), np.zeros(shuffles, np.int64)
-        for season in mixed_seasons:
-            values, early, late = np.array([list(bar.values()) for bar in season]).T
+def _p_value(seed: Column, seasons: Column, shuffles: int) -> Column:
+    def simulate(own_seed: int, histograms: list[list[dict]]) -> float:
+        chance, excess = np.random.default_rng(own_seed), np.zeros(shuffles, np.int64)
+        for histogram in histograms:
+            values, early, late = np.array([list(bar.values()) for bar in histogram]).T
             drawn = chance.multivariate_hypergeometric(early + late, late.sum(), shuffles)
             excess += (drawn - late) @ values
         return float((excess >= 0).mean())
 
-    @F.arrow_udf("double")
-    def p_values(seeds: pa.Array, histograms: pa.Array) -> pa.Array:
-        return pa.array(map(p_value, seeds.to_pylist(), histograms.to_pylist()), pa.float64())
+    def apply(seeds: pa.Array, series: pa.Array) -> pa.Array:
+        return pa.array(map(simulate, seeds.to_pylist(), series.to_pylist()), pa.float64())
 
-    tested = series.where(F.least("early_count", "late_count") > 0)
-    estimate = p_values(F.crc32("series_id"), "mixed_seasons")
-    return tested.withColumn("p_value", estimate).drop("mixed_seasons")
+    return F.arrow_udf(apply, "double")(seed, seasons)

@@ -9,6 +9,6 @@ The other recurring shapes are:
 * ``requests``: tconst, startyear
 * ``readings``: the columns of ``rating_updates``
 
-Results are lazy. On large input, though, operators that order a series or compare an episode with
-its season run a job when they are called, to find hot keys or to store an intermediate table.
+Results are lazy. But operators that order a series or compare an episode with its season run a job
+when they are called, to find hot keys or to store an intermediate table.
 """

@@ -59,8 +59,8 @@ def laid_out(facts: DataFrame) -> DataFrame:
     A long series, or a flood of copies, spans several consecutive partitions.
     """
     order = [*SERIES, *watch_order()]
-    ranged = facts.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-    return ranged.sortWithinPartitions(*order).drop("_source")
+    tagged = facts.withColumn("_source", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_source").sortWithinPartitions(*order).drop("_source")
 
 
 def distinct_facts(title_episode: DataFrame, title_ratings: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def with_aggregates(rows: DataFrame, keys: Sequence[str], /, **aggregates: Colum
 def join_in_blocks(rows: DataFrame, other: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """An inner join for keys with many rows on both sides, spread by its output, not its input.
 
-    A key's rows of ``other`` are cut into blocks by the column ``by``, and each of its ``rows`` goes
-    to every block. Both tables are read several times.
+    A key's rows of ``other`` are cut into blocks by the column ``by``, and each of its ``rows``
+    goes to every block. Both tables are read several times.
     """
     counts = other.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
     counts, hot = counts.where(F.col("_blocks") > 1), HotKeys.estimated(other, keys)

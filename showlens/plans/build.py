@@ -89,7 +89,9 @@ class Build:
         )
 
     def facts(self) -> DataFrame:
-        return self._table("facts", lambda: laid_out(episode_facts(self.episodes(), self.ratings())))
+        return self._table(
+            "facts", lambda: laid_out(episode_facts(self.episodes(), self.ratings()))
+        )
 
     def rolling(self) -> DataFrame:
         return self._table("rolling", lambda: rolling_average(self.facts()))

@@ -43,11 +43,10 @@ class StoredDumps(Source):
     def load(self, dumps: Source) -> None:
         """Store the dumps unless they are there. As in a delivery, empty text counts as null."""
 
-        def content(name: str) -> DataFrame:
-            return undelivered(dumps.read(name).replace("", None))
+        def store(name: str) -> None:
+            self._tables[name].ensure(lambda: undelivered(dumps.read(name).replace("", None)))
 
-        steps = (partial(table.ensure, partial(content, name)) for name, table in self._tables.items())
-        side_by_side(self.spark, *steps)
+        side_by_side(self.spark, *(partial(store, name) for name in self._tables))
 
     @scratch_scope()
     def merge(self, lines: DataFrame) -> None:

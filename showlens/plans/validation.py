@@ -84,8 +84,8 @@ def validation_log(dumps: Source, requests: DataFrame, low_votes: int = LOW_VOTE
 
 def enforce_log(log: DataFrame) -> None:
     """Log a sample of a stored log's warnings; raise ``ValidationError`` if it has hard entries."""
-    warnings = log.where(F.col("severity") == "warning")
-    gates.warn_of_low_votes(warnings.withColumnsRenamed({"subject": "episode_id", "found": "votes"}))
+    as_facts = log.withColumnsRenamed({"subject": "episode_id", "found": "votes"})
+    gates.warn_of_low_votes(as_facts.where(F.col("severity") == "warning"))
     entry = F.struct("entry_no", F.concat_ws(": ", "check_name", "message").alias("text"))
     failures = F.array_join(F.sort_array(F.collect_list(entry))["text"], "; ").alias("failures")
     gates.raise_failures(log.where(F.col("severity") == "hard").groupBy(*SERIES).agg(failures))

@@ -115,7 +115,8 @@ entries AS (
            (exact + unit // 2 - 1 + exact // unit % 2) // unit AS units,
            CASE WHEN value < 0 AND units > 0 THEN '-' WHEN part = 10 THEN '+' ELSE '' END
                || printf('%.' || places || 'f', units / 10 ** places) AS written
-    FROM (FROM found UNION ALL BY NAME FROM halves ANTI JOIN found USING (series_id, section, label)))
+    FROM (FROM found UNION ALL BY NAME
+          FROM halves ANTI JOIN found USING (series_id, section, label)))
 SELECT entries.series_id,
        row_number() OVER (
            PARTITION BY entries.series_id
@@ -130,8 +131,8 @@ SELECT entries.series_id,
                     printf('(season %s, episode %s, rated %s)', coalesce(season::VARCHAR, '?'),
                            coalesce(episode::VARCHAR, '?'), coalesce(rating::VARCHAR, '?')),
                     '(' || episode_count || ' episodes)')) AS line
-FROM entries LEFT JOIN (SELECT DISTINCT * FROM facts) ON if(part IN (9, 10), label, NULL) = episode_id
-"""
+FROM entries
+LEFT JOIN (SELECT DISTINCT * FROM facts) ON if(part IN (9, 10), label, NULL) = episode_id"""
 
 
 def publish_episode_records(

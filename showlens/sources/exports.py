@@ -20,7 +20,7 @@ def export_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def export_text(lines: DataFrame, output_dir: str, name: str) -> None:
-    """Publish one column of text like a table, as files that hold the rows in their names' order."""
+    """Publish one column of text like a table. The rows' order is that of the files' names."""
     _publish(Folder(lines.sparkSession, output_dir), f"{name}.txt", lines.write.text)
 
 

@@ -93,8 +93,10 @@ class _Buckets:
         if buckets is not None:
             parts = [part / name for part in parts for name in part.children() if name in buckets]
         no_rows = self._layout()[0]
-        reader = no_rows.sparkSession.read.schema(no_rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(part.path for part in parts)) if parts else no_rows
+        if not parts:
+            return no_rows
+        reader = no_rows.sparkSession.read.schema(no_rows.schema)
+        return reader.parquet(*(part.path for part in parts), recursiveFileLookup=True)
 
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The names of the rows' buckets, of which there is a fixed number."""

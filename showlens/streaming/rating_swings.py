@@ -31,7 +31,7 @@ class RatingSwings(StreamJob):
     history records each reading with the rating before it, and is read from the late reading on.
     A batch writes only the readings and alerts that it changes.
 
-    The episodes are stored at the job's first start, as part 0 of its tables; batch n is part n + 1.
+    The episodes are stored at the job's first start, as part 0; batch n is part n + 1.
     """
 
     def __init__(
@@ -107,7 +107,8 @@ class RatingSwings(StreamJob):
         if since is None:
             return in_time
 
-        recent = materialize(self._history.look_up(late, number, F.col("micros") >= since), "recent")
+        recent = self._history.look_up(late, before=number, where=F.col("micros") >= since)
+        recent = materialize(recent, "recent")
         tails = attach_salted(recent, late, ["tconst"]).where(order >= F.col("reopened"))
         # The reading before a tail is known by its rating alone. Without a time, it sorts first.
         anchors = tails.groupBy("tconst").agg(F.min_by("prev_rating", order).alias("rating"))

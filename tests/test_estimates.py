@@ -153,8 +153,8 @@ def test_late_lift_is_as_likely_as_among_all_permutations(spark, make_inputs):
     seasons = {1: [80, 75, 81, 80, 79], None: [60, 62, 61, 61]}
     placed = [(s, at + 1, tenths) for s, all_ in seasons.items() for at, tenths in enumerate(all_)]
     inputs = make_inputs(
-        title_episode=[("lone", "tt2", 1, 1), *((f"e{s}{at}", "tt1", s, at) for s, at, _ in placed)],
-        title_ratings=[("lone", 5.0, 1), *((f"e{s}{at}", t / 10, 1) for s, at, t in placed)],
+        title_episode=[("e", "tt2", 1, 1), *((f"e{s}{at}", "tt1", s, at) for s, at, _ in placed)],
+        title_ratings=[("e", 5.0, 1), *((f"e{s}{at}", t / 10, 1) for s, at, t in placed)],
     )
     (found,) = models.late_lift_significance(spark, inputs.folder.path).collect()
     assert found[:4] == ("tt1", 4, 5, pytest.approx(36.2 / 5 - 27.7 / 4))

@@ -108,11 +108,12 @@ def test_crews_drawn_from_one_pool_give_few_candidates(spark):
 
 def test_communities_depend_on_neither_partitions_nor_row_order(spark, medium_catalog, configure):
     inputs = Inputs(spark, medium_catalog)
+    tables = inputs.title_crew, inputs.title_episode
     configure({"spark.sql.shuffle.partitions": "4"})
-    expected = rows_of(crew_communities(inputs.title_crew, inputs.title_episode))
+    expected = rows_of(crew_communities(*tables))
     configure({"spark.sql.shuffle.partitions": "7"})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    shuffled = (rows.orderBy(F.hash("tconst")) for rows in (inputs.title_crew, inputs.title_episode))
+    shuffled = (table.orderBy(F.hash("tconst")) for table in tables)
     assert rows_of(crew_communities(*shuffled)) == expected
 
 

@@ -133,7 +133,7 @@ def test_the_report_shows_every_section_in_reading_order(run, capsys):
     assert [heading for heading, *_ in parts] == list(HEADINGS.values())
     sections = {name: lines for name, (_, *lines) in zip(HEADINGS, parts)}
     assert sections["early_late_fixed"] == ["early: 8.50 (6 episodes)", "late: n/a"]
-    assert [line[:14] for line in sections["season_averages"]] == ["Season 1: 8.20", "Season 2: 8.80"]
+    assert [line.split()[2] for line in sections["season_averages"]] == ["8.20", "8.80"]
     assert sections["lowest_vote_episodes"][0] == "tt106: 239 (season 2, episode 3, rated 9.0)"
     outliers = [line.split()[1] for line in sections["season_rating_outliers"]]
     assert outliers == ["-1.00", "+1.00", "-1.00", "+1.00", "+0.00"]

@@ -25,6 +25,7 @@ from tests.comparison import assert_rows
 
 # Made-up titles that a CSV reader would like to quote, unescape, trim, skip or retype.
 AWKWARD_TEXT = ['"open', '"both"', " pad ", "end\\", "x \\N", "NULL", "0412", "#1", "\0", "ホ"]
+NEARLY_NUMBERS = ["8.5f", "7d", "NaN", "Inf"]
 RATINGS_HEADER = "tconst\taverageRating\tnumVotes"
 
 
@@ -61,7 +62,7 @@ def test_the_null_marker_and_empty_fields_read_as_null(spark, tmp_path):
         ([RATINGS_HEADER, "tt1\t8.0"], "MALFORMED"),
         ([RATINGS_HEADER, "tt1\t8.0\t1\t"], "not 3 fields"),
         ([RATINGS_HEADER, f"tt1\t8.0\t{2**63}"], "numvotes is no number"),
-        *(([RATINGS_HEADER, f"tt1\t{text}\t1"], "no number") for text in ("8.5f", "7d", "NaN", "Inf")),
+        *(([RATINGS_HEADER, f"tt1\t{text}\t1"], "no number") for text in NEARLY_NUMBERS),
     ],
 )
 def test_a_broken_dump_fails_the_read(spark, tmp_path, lines, complaint):

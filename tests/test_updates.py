@@ -87,7 +87,8 @@ def test_redelivered_lists_replace_a_titles_credits_and_can_be_replayed(make_inp
 
 def test_an_old_delivery_does_not_undo_a_later_one(spark, make_inputs, warehouse):
     inputs, quarantine = make_inputs(**steady_series()), warehouse.log("rejected")
-    episodes, credits = (KeyedTable(warehouse, name, ["tconst"]) for name in ("episodes", "credits"))
+    episodes = KeyedTable(warehouse, "episodes", ["tconst"])
+    credits = KeyedTable(warehouse, "credits", ["tconst"])
     episodes.write(deliveries.undelivered(inputs.title_episode))
     credits.write(deliveries.undelivered(deliveries.title_credits(inputs.title_crew)))
 
