@@ -44,7 +44,8 @@ def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def pack_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column that holds the memory of each row's values."""
     offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def pack_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -71,12 +71,14 @@ class KdTree(NamedTuple):
         queue = [(0, 0, everyone, _as_scores(signed @ corners[0]))]
         while queue:
             _, node, active, bounds = heappop(queue)
-            active = active[_beats(bounds, self.least_ids[node], scores[active, -1], ids[active, -1])]
+            last = scores[active, -1], ids[active, -1]
+            active = active[_beats(bounds, self.least_ids[node], *last)]
             if not len(active):
                 continue
             if 2 * node + 1 < len(self.spans):
                 children = [2 * node + 1, 2 * node + 2]
-                for child, bounds in zip(children, _as_scores(corners[children] @ signed[active].T)):
+                best_cases = _as_scores(corners[children] @ signed[active].T)
+                for child, bounds in zip(children, best_cases):
                     heappush(queue, (-int(bounds.max()), child, active, bounds))
             else:
                 rows = slice(*self.spans[node])

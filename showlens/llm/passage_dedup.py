@@ -41,7 +41,7 @@ _CUT_SCHEMA = f"text binary, spans {_SPANS}, words long"
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut from ``text`` every run of ``min_words`` or more words that also starts at an earlier place.
+    """Cut from ``text`` every run of ``min_words`` or more words that also starts earlier.
 
     Earlier means in a document with a lower doc_id, or further up in the same one; the first
     occurrence stays. White space between words does not count in the comparison, and a word that is

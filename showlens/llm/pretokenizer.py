@@ -16,10 +16,11 @@ from showlens.llm.characters import CAPITAL, LETTER, NUMBER, OTHER, WHITE, code_
 
 # Symbols. The last white space before anything else is set apart, since it leaves its run, and so
 # are apostrophes before the one or two letters of a contraction.
-_LETTER, _NUMBER, _SIGN, _WHITE, _LAST_SPACE, _LAST_WHITE, _QUOTE_1, _QUOTE_2 = _SYMBOLS = range(8)
+_LETTER, _NUMBER, _SIGN, _WHITE, _LAST_SPACE, _LAST_WHITE, _QUOTE_1, _QUOTE_2 = range(8)
 # States: within a run of one of the first four symbols, after a space that joins the next run,
 # after a finished piece, and with one or two letters of a contraction still to come.
-_IN_LETTERS, _IN_NUMBERS, _IN_SIGNS, _IN_WHITE, _SPACED, _DONE, _OWED_1, _OWED_2 = _STATES = range(8)
+_IN_LETTERS, _IN_NUMBERS, _IN_SIGNS, _IN_WHITE, _SPACED, _DONE, _OWED_1, _OWED_2 = range(8)
+_SYMBOLS, _STATES = range(_QUOTE_2 + 1), range(_OWED_2 + 1)
 
 _CONTRACTIONS = {_QUOTE_1: ("s", "t", "m", "d"), _QUOTE_2: ("re", "ve", "ll")}
 _STATE_AFTER = {

@@ -121,7 +121,8 @@ NEAREST_EMBEDDINGS_SQL = """
         FROM embeddings
         WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     ), scores AS (
-        SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+        SELECT q.vec_id AS query_id, v.vec_id,
+               list_inner_product(q.vector, v.vector)::BIGINT AS score
         FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
         WHERE q.vec_id % 50 = 0
     )

@@ -34,7 +34,7 @@ def block_words(min_words: int) -> int:
 
 
 def sampled_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
-    """The kept suffixes: head and tail (their first two blocks), their document, and word ``at``."""
+    """The kept suffixes: head and tail (their first two blocks), document and word ``at``."""
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,14 +52,13 @@ def neighbour_matches(documents: DataFrame, min_words: int) -> DataFrame:
     array = suffixes.repartitionByRange(*suffixes.columns).sortWithinPartitions(*suffixes.columns)
     compared = materialize(array.mapInArrow(_compare_neighbours, _NEIGHBOUR_SCHEMA), "neighbours")
 
-    # Each task also reported its first and last suffix, so a window holds two rows per task at most.
+    # Each task also reported its first and last suffix, so a window holds two rows per task.
     before = F.lag("one").over(Window.partitionBy("head").orderBy("edge"))
     across_tasks = compared.where(F.col("edge") != _NO_EDGE).withColumn("other", before)
     across_tasks = across_tasks.where(F.col("edge") % 2 == 0)
     pairs = compared.where(F.col("edge") == _NO_EDGE).unionByName(across_tasks)
-    return pairs.where(F.col("one") != F.col("other")).select(
-        F.least("one", "other").alias("earlier"), F.greatest("one", "other").alias("later"), "crowded"
-    )
+    places = F.least("one", "other").alias("earlier"), F.greatest("one", "other").alias("later")
+    return pairs.where(F.col("one") != F.col("other")).select(*places, "crowded")
 
 
 def _minimisers(documents: pa.RecordBatch, min_words: int) -> pa.RecordBatch:

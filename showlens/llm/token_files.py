@@ -85,9 +85,9 @@ def write_token_files(
         .select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     )
     # One row per file, so a single window is small.
-    through = F.sum("n_tokens").over(Window.orderBy("part"))
+    start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     written = ordered.mapInArrow(write, _FILE_SCHEMA)
-    return write_and_read(written.withColumn("start", through - F.col("n_tokens")), folder / MANIFEST)
+    return write_and_read(written.withColumn("start", start), folder / MANIFEST)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

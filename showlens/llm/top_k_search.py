@@ -111,7 +111,8 @@ def _search_block(tree: KdTree, block: pa.Array, k: int) -> pa.RecordBatch:
     ids = np.repeat(last_ids, k, axis=1)
     tree.search(query_ids, _matrix(vectors), scores, ids)
     new = np.nonzero((ids != last_ids) & (scores != NO_SCORE))
-    return pa.record_batch({"query_id": query_ids[new[0]], "vec_id": ids[new], "score": scores[new]})
+    found = {"query_id": query_ids[new[0]], "vec_id": ids[new], "score": scores[new]}
+    return pa.record_batch(found)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

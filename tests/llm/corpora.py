@@ -51,7 +51,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     """Awkward and very long texts, null IDs, a repeated row, and one ID with two texts."""
     texts = [*AWKWARD_TEXTS, prose(1, 30_000), "x" * 20_000]
     unnumbered = [(None, prose(2)), (None, prose(3)), (None, None)]
-    return [*enumerate(texts, -3), *unnumbered, *[(70, prose(4))] * 2, (71, prose(5)), (71, prose(6))]
+    repeated = [(70, prose(4)), (70, prose(4)), (71, prose(5)), (71, prose(6))]
+    return [*enumerate(texts, -3), *unnumbered, *repeated]
 
 
 def table(spark: SparkSession, rows, schema: str = "doc_id long, text string") -> DataFrame:

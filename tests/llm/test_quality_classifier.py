@@ -30,8 +30,8 @@ def test_trees_learn_an_interaction_and_equal_a_walk_row_by_row():
     assert ((probabilities > 0.5) == labels[2000:]).mean() > 0.96
 
     for row, probability in zip(rows[2000:2020], probabilities):
-        margin = model.base_margin
-        for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaf_values):
+        margin, trees = model.base_margin, zip(model.features, model.thresholds, model.leaf_values)
+        for features, thresholds, leaves in trees:
             node = 0
             while node < len(features):
                 node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)

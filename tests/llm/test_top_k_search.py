@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -15,7 +16,7 @@ SCHEMA = "vec_id long, vector array<long>"
 
 def by_brute_force(vectors, queries, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), at) for at, v in vectors if at != query_id]
+        scores = [(-sum(map(mul, query, vector)), at) for at, vector in vectors if at != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, min(-score, GREATEST)
 
