@@ -1,7 +1,6 @@
 """Checks, gates and audits. These report their verdicts; none of them raises."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showlens.operators import audits, checks, gates, selection
 from showlens.operators.credits import listed_credits, unpack_roles, with_crew_lists
