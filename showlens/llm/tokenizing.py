@@ -6,9 +6,12 @@ Spark moves without touching each ID and ``numpy.frombuffer`` opens without a co
 
 import json
 import os
+import re
+from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Sequence
+from itertools import compress
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +26,10 @@ ID_TYPE = np.dtype("<u4")
 # About 150 MB in each Python worker.
 MAX_CACHED_PIECES = 1_000_000
 MAX_CACHED_PIECE_BYTES = 48
+PIECES_PER_CALL = 1000
 
 # Tokenizer steps that never look from one word across white space to the next. Steps of the first
-# kind also end every token where white space begins.
+# kind also end every token where white space begins, and where letters give way to anything else.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
@@ -37,6 +41,8 @@ _NEUTRAL_STEPS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
 )
+# Latin-1 letters in UTF-8, perhaps after a space. Those steps never split such a word.
+_PLAIN_WORD = re.compile(rb" ?[A-Za-z]*(?:\xC3[^\x97\xB7][A-Za-z]*)*(?<! )")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -72,7 +78,7 @@ class PieceCache:
         while self._known and len(self._known) + len(missing) > MAX_CACHED_PIECES:
             self._known.popitem()
         for at, ids in zip(missing, self._encode([pieces[at] for at in missing])):
-            found[at] = pack(f"<{len(ids)}I", *ids)
+            found[at] = array("I", ids).tobytes()
             if len(pieces[at]) <= MAX_CACHED_PIECE_BYTES:
                 self._known[pieces[at]] = found[at]
         return found
@@ -91,7 +97,10 @@ class LibraryEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _encodes_words_apart(settings)
+        self._step_types = [step["type"] for step in _steps(settings)]
+        self._byte_characters = _byte_characters()
         self._cache = PieceCache(self._encode_pieces)
         self.max_id = max(self._tokenizer.get_vocab().values())
 
@@ -100,17 +109,38 @@ class LibraryEncoder:
         data, text_bounds = unpack_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            cuts[1:-1] = is_blank(data[1:]) & ~_may_end_white_space(data)[:-1]
+            cuts[1:-1] = _token_ends(data)
         cuts[text_bounds] = True
         ids, bounds = self._cache.encode(data, np.flatnonzero(cuts[:-1]), text_bounds)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_pieces(self, pieces: list[bytes]) -> Iterable[Sequence[int]]:
+        merge = self._tokenizer.model.tokenize
         # The library's results are large objects, so few are held at a time.
-        for start in range(0, len(pieces), 1000):
-            texts = [piece.decode() for piece in pieces[start : start + 1000]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield encoding.ids
+        for start in range(0, len(pieces), PIECES_PER_CALL):
+            batch = pieces[start : start + PIECES_PER_CALL]
+            is_plain = [self._by_word and _PLAIN_WORD.fullmatch(piece) for piece in batch]
+            words = map(merge, self._spelled(compress(batch, is_plain)))
+            texts = [piece.decode() for piece, plain in zip(batch, is_plain) if not plain]
+            others = iter(self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+            for plain in is_plain:
+                yield [token.id for token in next(words)] if plain else next(others).ids
+
+    def _spelled(self, plain_words: Iterable[bytes]) -> list[str]:
+        """The words as the tokenizer's steps hand them to its model.
+
+        The steps track the origin of every character, which takes thrice as long as the merging.
+        """
+        words = b"\n".join(plain_words).decode()
+        for step in self._step_types:
+            if step == "Lowercase":
+                words = words.lower()
+            elif step == "Split":
+                words = words.replace(" ", "")
+            elif step == "ByteLevel":
+                words = charmap_decode(words.encode(), "strict", self._byte_characters)[0]
+                return words.split(self._byte_characters[ord("\n")])
+        return words.split("\n")
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker:
@@ -118,25 +148,39 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker:
     return PerWorker(spark, LibraryEncoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
 
-def _may_end_white_space(data: np.ndarray) -> np.ndarray:
-    """White space beyond ASCII has two bytes starting with C2, or three starting with E1 to E3."""
-    found = is_blank(data)
-    found[1:] |= data[:-1] == 0xC2
-    found[2:] |= data[:-2] - np.uint8(0xE1) <= 2
-    return found
+def _token_ends(data: np.ndarray) -> np.ndarray:
+    """For each two bytes in a row, whether no token can hold both."""
+    blank, letter = is_blank(data), (data | 32) - np.uint8(ord("a")) < 26
+    # White space beyond ASCII has two bytes starting with C2, or three starting with E1 to E3.
+    may_end_white_space = blank.copy()
+    may_end_white_space[1:] |= data[:-1] == 0xC2
+    may_end_white_space[2:] |= data[:-2] - np.uint8(0xE1) <= 2
+    after_letters = letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    return after_letters | (blank[1:] & ~may_end_white_space[:-1])
 
 
-def _encodes_words_apart(definition: dict) -> bool:
+def _byte_characters() -> str:
+    """How byte-level vocabularies write bytes: visible ones as in Latin-1, others from U+0100."""
+    visible, spare = {*range(33, 127), *range(161, 173), *range(174, 256)}, iter(range(256, 512))
+    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
+
+
+def _steps(settings: dict) -> list[dict]:
     steps = []
     for stage, sequence in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
-        if step := definition.get(stage):
+        if step := settings.get(stage):
             steps += step.get(sequence, [step])
+    return steps
+
 
+def _encodes_words_apart(settings: dict) -> bool:
     def among(step: dict, known: Sequence[dict]) -> bool:
-        return any(settings.items() <= step.items() for settings in known)
+        return any(options.items() <= step.items() for options in known)
 
+    steps = _steps(settings)
     return (
         any(among(step, _SPLITTING_STEPS) for step in steps)
         and all(among(step, _SPLITTING_STEPS + _NEUTRAL_STEPS) for step in steps)
-        and all(token["special"] for token in definition["added_tokens"])
+        and all(step["type"] != "ByteLevel" for step in steps[:-1])
+        and all(token["special"] for token in settings["added_tokens"])
     )

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -41,6 +41,7 @@ def library_ids(name, text, end_id):
 
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 @settings(deadline=None, max_examples=300)
+@example([" ".join(f"{letter} a{letter}b" for letter in map(chr, range(0x250)))])
 @given(st.lists(st.text("".join(filter(None, AWKWARD_TEXTS))) | st.text("a' \n \xa0")))
 def test_encoding_word_by_word_equals_the_library(name, texts):
     ids, bounds = encoder(name).encode(pa.array(texts, pa.string()), 7)
