@@ -2,12 +2,14 @@
 
 Document frequencies are counted over all labelled documents. The weights are fitted to a bounded
 sample by follow-the-regularised-leader (McMahan et al., 2013), whose L1 penalty leaves most of them
-at zero. A part of the sample that the weights never see sets the softmax temperature (Guo et al.,
-2017), so that scores can be read as probabilities. Prediction is one pass that shuffles nothing.
+at zero: each task learns from its share of the sample, and since all that the method keeps are sums
+of gradients, Spark adds the tasks' states up. A part of the sample that the weights never see sets
+the softmax temperature (Guo et al., 2017). Prediction is one pass that shuffles nothing.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +22,21 @@ from showlens.llm.arrays import bounds_of, owners, pack_lists, pack_struct, rang
 from showlens.llm.characters import CAPITAL, LETTER, MARK, class_table, code_points
 from showlens.llm.tables import boxed, collect_sample, draw, unboxed, whole_text
 from showlens.llm.tasks import chunks, map_chunks
+from showlens.operators.groups import top_per_group
+from showlens.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 6000
+ROWS_PER_LEARNER = 1000
 MAX_LANGUAGES = 250
 MAX_NGRAM = 4
 FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
-# Every fifth sampled document of a language is set aside to fit the temperature.
-CALIBRATION_STRIDE = 5
+# This share of a language's sample is set aside to fit the temperature, if it has enough rows.
+CALIBRATION_SHARE = 0.2
+MIN_ROWS_TO_CALIBRATE = 20
+# Counting n-grams takes a hundred times the room of the text, so chunks are small.
+CHUNK_BYTES = 128 * 1024
 
 
 @dataclass(frozen=True)
@@ -42,6 +50,12 @@ class FtrlSettings:
     # A small sample is gone through as often as it takes to make this many updates.
     min_updates: int = 100
 
+    def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """The best weights under the elastic net, given sums of gradients and of their squares."""
+        excess = np.maximum(np.abs(pull) - self.l1_penalty, 0)
+        inertia = (self.beta + np.sqrt(squares)) / self.alpha
+        return -np.sign(pull) * excess / (inertia + self.l2_penalty)
+
 
 class SparseRows(NamedTuple):
     """Sparse vectors, one after the other."""
@@ -67,16 +81,14 @@ class LanguageModel:
 
     languages: list[str]
     idf: np.ndarray
-    # The features with any weight, and those weights as one row per language.
-    weighted: np.ndarray
+    # One row per language. Only features with some weight have a column; all others share column 0.
     weights: np.ndarray
-    temperature: float
+    column_of: np.ndarray
+    temperature: float = 1.0
 
-    def probabilities(self, vectors: SparseRows) -> np.ndarray:
-        column_of = np.zeros(FEATURES, np.intp)
-        column_of[self.weighted] = np.arange(1, len(self.weighted) + 1)
-        renumbered = vectors._replace(features=column_of.take(vectors.features))
-        return _softmax(renumbered.times(np.pad(self.weights, ((0, 0), (1, 0)))) / self.temperature)
+    def logits(self, vectors: SparseRows) -> np.ndarray:
+        renumbered = vectors._replace(features=self.column_of.take(vectors.features))
+        return renumbered.times(self.weights) / self.temperature
 
 
 def train_language_model(
@@ -87,7 +99,7 @@ def train_language_model(
     """Learn to tell ``lang`` from ``text``. Rows with a null lang or no letter are ignored.
 
     The weights are fitted to at most ``max_training_rows`` documents, an equal share for each
-    language, chosen by a hash of their ID and text. Repeated rows count as often as they occur. An
+    language, chosen by a hash of their ID and text. A repeated row is sampled at most once. An
     empty table gives a model that knows no language.
     """
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -98,20 +110,26 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
-        return LanguageModel([], np.zeros(FEATURES), np.empty(0, np.intp), np.empty((0, 0)), 1.0)
+        return LanguageModel([], np.empty(0), np.empty((0, 1)), np.empty(0, np.int32))
 
     languages, in_word = sorted(sizes), _word_characters()
     idf = _inverse_frequencies(labelled.select("text"), sum(sizes.values()), in_word)
 
-    def vectorise(texts: pa.Array) -> pa.Array:
-        features, values, bounds = tf_idf(ngram_counts(texts, in_word), idf)
-        return pack_lists(pack_struct(feature=features.astype(np.int32), value=values), bounds)
+    def vectorise(texts: pa.Array) -> SparseRows:
+        return tf_idf(ngram_counts(texts, in_word), idf)
+
+    sample = materialize(_sample(labelled, sizes, max_training_rows), "language-sample")
+    learnt = _learn_weights(sample.where("NOT aside"), vectorise, len(languages), settings)
+    model = LanguageModel(languages, idf, *learnt)
+
+    def logits_of(texts: pa.Array) -> pa.Array:
+        logits = model.logits(vectorise(texts))
+        return pack_lists(logits.ravel(), np.arange(len(texts) + 1) * len(languages))
 
-    shares = [max_training_rows / len(sizes) / sizes[language] for language in languages]
-    share = F.map_from_arrays(F.lit(languages), F.lit(shares))[F.col("lang")]
-    vector = map_chunks(F.col("text"), vectorise, "array<struct<feature int, value float>>")
-    drawn = labelled.where(F.col("draw") < share).select("draw", "lang", vector.alias("vector"))
-    return _fit(collect_sample(drawn, max_training_rows), languages, idf, settings)
+    logits = map_chunks(F.col("text"), logits_of, "array<double>", CHUNK_BYTES).alias("logits")
+    aside = collect_sample(sample.where("aside").select("draw", "label", logits), max_training_rows)
+    unseen = aside["logits"].combine_chunks().flatten().to_numpy().reshape(-1, len(languages))
+    return replace(model, temperature=fit_temperature(unseen, aside["label"].to_numpy()))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,12 +148,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             points, bounds = code_points(texts)
             has_letter = row_sums(is_letter.take(points), bounds) > 0
             vectors = tf_idf(ngram_counts(texts, in_word), model.idf)
-            scores[has_letter, 1:] = model.probabilities(vectors)[has_letter]
+            scores[has_letter, 1:] = _softmax(model.logits(vectors))[has_letter]
         best = pa.array(names).take(scores.argmax(axis=1))
         return pack_struct(language=best, score=scores.max(axis=1))
 
-    found = map_chunks(whole_text(), identify, "language string, score double").alias("found")
-    identified = documents.select(boxed(), found)
+    found = map_chunks(whole_text(), identify, "language string, score double", CHUNK_BYTES)
+    identified = documents.select(boxed(), found.alias("found"))
     return unboxed(identified, lang_pred=F.col("found.language"), score=F.col("found.score"))
 
 
@@ -170,22 +188,16 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 
 def follow_regularised_leader(
     vectors: SparseRows, labels: np.ndarray, shape: tuple[int, int], settings: FtrlSettings
-) -> np.ndarray:
-    """Softmax weights, of ``shape`` classes by features, under an elastic-net penalty."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Learn softmax weights of ``shape``, classes by features, as the two sums that define them."""
     pull, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
-
-    def weights_of(features: np.ndarray | slice) -> np.ndarray:
-        excess = np.maximum(np.abs(pull[:, features]) - settings.l1_penalty, 0)
-        inertia = (settings.beta + np.sqrt(squares[:, features])) / settings.alpha
-        return -np.sign(pull[:, features]) * excess / (inertia + settings.l2_penalty)
-
     random = np.random.default_rng(0)
     batches = max(len(labels) // settings.batch_rows, 1)
     for _ in range(max(settings.epochs, settings.min_updates // batches)):
         for rows in np.array_split(random.permutation(len(labels)), batches):
             batch = vectors.take(rows)
             seen, columns = np.unique(batch.features, return_inverse=True)
-            weights = weights_of(seen)
+            weights = settings.weights(pull[:, seen], squares[:, seen])
             errors = _softmax(batch._replace(features=columns).times(weights))
             errors[np.arange(len(rows)), labels[rows]] -= 1
             terms = errors.T[:, owners(batch.bounds)] * batch.values
@@ -194,7 +206,7 @@ def follow_regularised_leader(
             squares[:, seen] += gradient**2
             anchor = (np.sqrt(squares[:, seen]) - before) / settings.alpha
             pull[:, seen] += gradient - anchor * weights
-    return weights_of(slice(None))
+    return pull, squares
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -221,9 +233,8 @@ def _inverse_frequencies(texts: DataFrame, total: int, in_word: np.ndarray) -> n
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for rows in chunks(batch["text"]):
-                features = ngram_counts(batch["text"][rows], in_word).features
-                counts += np.bincount(features, minlength=FEATURES)
+            for rows in chunks(batch["text"], CHUNK_BYTES):
+                np.add.at(counts, ngram_counts(batch["text"][rows], in_word).features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
     partial = texts.mapInArrow(count, "feature long, texts long")
@@ -233,23 +244,59 @@ def _inverse_frequencies(texts: DataFrame, total: int, in_word: np.ndarray) -> n
     return idf
 
 
-def _fit(
-    sample: pa.Table, languages: list[str], idf: np.ndarray, settings: FtrlSettings
-) -> LanguageModel:
-    lists = sample["vector"].combine_chunks()
-    features, values = (field.to_numpy() for field in lists.flatten().flatten())
-    vectors = SparseRows(features, values, bounds_of(lists.value_lengths().to_numpy()))
-    labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    aside = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        aside[np.flatnonzero(labels == label)[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]] = True
-    fitted, unseen = np.flatnonzero(~aside), np.flatnonzero(aside)
-
-    shape = len(languages), FEATURES
-    weights = follow_regularised_leader(vectors.take(fitted), labels[fitted], shape, settings)
-    temperature = fit_temperature(vectors.take(unseen).times(weights), labels[unseen])
-    weighted = np.flatnonzero(weights.any(axis=0))
-    return LanguageModel(languages, idf, weighted, weights[:, weighted], temperature)
+def _sample(labelled: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
+    """Rows of text, label, draw, the ``learner`` they go to, and whether they are set ``aside``."""
+    languages, quota = sorted(sizes), max_rows / len(sizes)
+    label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+    size = F.lit([float(sizes[language]) for language in languages])[F.col("label")]
+    learners = math.ceil(sum(min(count, quota) for count in sizes.values()) / ROWS_PER_LEARNER)
+    drawn = (
+        labelled.withColumn("label", label)
+        .withColumn("draw", F.col("draw") * F.greatest(size / quota, F.lit(1)))
+        .where(F.col("draw") < 1)
+        .withColumn("learner", F.pmod(F.xxhash64("draw"), learners))
+        .withColumn("aside", (F.col("draw") < CALIBRATION_SHARE) & (size >= MIN_ROWS_TO_CALIBRATE))
+        .dropDuplicates(["draw", "label"])
+    )
+    return top_per_group(drawn, ["learner"], ["draw", "label"], max_rows // learners)
+
+
+def _learn_weights(
+    sample: DataFrame,
+    vectorise: Callable[[pa.Array], SparseRows],
+    classes: int,
+    settings: FtrlSettings,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``weights`` and ``column_of`` of a model. The driver gets at most one row per weight."""
+
+    def learn(share: pa.Table) -> pa.Table:
+        share = share.sort_by([("draw", "ascending"), ("label", "ascending")])
+        texts = share["text"].combine_chunks()
+        features, values, bounds = zip(*(vectorise(texts[at]) for at in chunks(texts, CHUNK_BYTES)))
+        sizes = np.concatenate([np.diff(part) for part in bounds])
+        seen, columns = np.unique(np.concatenate(features), return_inverse=True)
+        vectors = SparseRows(columns, np.concatenate(values), bounds_of(sizes))
+        labels, shape = share["label"].to_numpy(), (classes, len(seen))
+        pull, squares = follow_regularised_leader(vectors, labels, shape, settings)
+        cells = np.nonzero(pull)
+        sums = {"pull": pull[cells], "root": np.sqrt(squares[cells])}
+        return pa.table({"label": cells[0], "feature": seen[cells[1]], **sums})
+
+    states = sample.groupBy("learner").applyInArrow(
+        learn, "label long, feature long, pull float, root float"
+    )
+    # A learner's regulariser grows with the root of its squared gradients, so the roots add up.
+    summed = states.groupBy("label", "feature").agg(
+        F.sum("pull").alias("pull"), F.pow(F.sum("root"), 2).alias("squares")
+    )
+    nonzero = summed.where(F.abs("pull") > settings.l1_penalty).toArrow()
+    labels, features, pull, squares = (column.to_numpy() for column in nonzero.columns)
+    weighted, columns = np.unique(features, return_inverse=True)
+    weights = np.zeros((classes, len(weighted) + 1), np.float32)
+    weights[labels, columns + 1] = settings.weights(pull, squares)
+    column_of = np.zeros(FEATURES, np.int32)
+    column_of[weighted] = np.arange(1, len(weighted) + 1)
+    return weights, column_of
 
 
 def _word_characters() -> np.ndarray:

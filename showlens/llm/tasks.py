@@ -11,26 +11,27 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 * 1024 * 1024
-# Every row counts as this large at least, which limits a chunk to 4096 rows.
-MIN_ROW_BYTES = CHUNK_BYTES // 4096
+MAX_CHUNK_ROWS = 4096
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
-    """Cut a text or binary column into runs of whole rows, each ending about ``CHUNK_BYTES`` on."""
-    sizes = np.maximum(pc.binary_length(values).fill_null(0).to_numpy(), MIN_ROW_BYTES)
-    chunk_numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
+def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a text or binary column into runs of whole rows, each ending about ``size`` bytes on."""
+    sizes = np.maximum(pc.binary_length(values).fill_null(0).to_numpy(), size // MAX_CHUNK_ROWS)
+    chunk_numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
     starts = np.flatnonzero(np.diff(chunk_numbers, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
-def map_chunks(values: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_chunks(
+    values: Column, kernel: Callable[[pa.Array], pa.Array], returns: str, size: int = CHUNK_BYTES
+) -> Column:
     """Apply a kernel to a text or binary column. The table's other columns stay in the JVM."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[rows]) for rows in chunks(batch)])
+        return pa.concat_arrays([kernel(batch[rows]) for rows in chunks(batch, size)])
 
     # The mark keeps the optimizer from copying the call into the filters that use its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+    return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
 class PerWorker:

@@ -61,7 +61,7 @@ def test_a_higher_l1_penalty_leaves_fewer_weights(spark):
         train_language_model(corpus(spark), settings=FtrlSettings(l1_penalty=penalty))
         for penalty in (0.0, 1.0)
     )
-    assert 0 < len(high.weighted) < len(low.weighted) / 2
+    assert 0 < np.count_nonzero(high.weights) < np.count_nonzero(low.weights) / 2
 
 
 def test_the_temperature_undoes_overconfidence():
