@@ -5,12 +5,13 @@ the pretokenizer, and pairs are merged only for the pieces that a worker has not
 """
 
 import base64
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.llm.arrays import bounds_of, pack_bytes, pack_lists, pack_struct, unpack_bytes
@@ -39,10 +40,9 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     empty text has no tokens, and a long one takes time in proportion even if it has no spaces. Only
     the text is read, so every row is encoded, and an empty table gives an empty result.
     """
-    source = read_ranks(ranks_path), class_table()
-    encoder = PerWorker(documents.sparkSession, lambda parts: Encoder(*parts), source)
+    codec = _shared_codec(documents.sparkSession, ranks_path)
     tokens = map_chunks(
-        whole_text(), lambda texts: encoder.get().encode(texts), "ids binary, offsets array<int>"
+        whole_text(), lambda texts: codec.get().encode(texts), "ids binary, offsets array<int>"
     )
     encoded = documents.select(boxed(), tokens.alias("tokens"))
     return unboxed(encoded, ids=F.col("tokens.ids"), offsets=F.col("tokens.offsets"))
@@ -54,26 +54,38 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They are bytes rather than text because a range of tokens can end inside a character. An ID
     that the vocabulary lacks fails the job.
     """
-    vocabulary = PerWorker(encoded.sparkSession, _tokens_by_id, read_ranks(ranks_path))
+    codec = _shared_codec(encoded.sparkSession, ranks_path)
+    decoded = map_chunks(F.col("ids"), lambda ids: codec.get().decode(ids), "binary")
+    return encoded.withColumn("decoded", decoded)
 
-    def decode(packed: pa.Array) -> pa.Array:
-        ids, bounds = unpack_bytes(packed)
-        tokens = vocabulary.get().take(ids.view(ID_TYPE))
-        if tokens.null_count:
-            raise ValueError("a token ID is not in the vocabulary")
-        data, offsets = unpack_bytes(tokens)
-        return pack_bytes(data, offsets[bounds // ID_TYPE.itemsize])
 
-    return encoded.withColumn("decoded", map_chunks(F.col("ids"), decode, "binary"))
+def encode_and_decode(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Rows of doc_id, ids and decoded, as the two functions above give them one after the other.
+
+    This takes one Python worker per task instead of two, and holds one chunk at a time.
+    """
+    codec = _shared_codec(documents.sparkSession, ranks_path)
+
+    def both_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                ids = codec.get().encode(batch["text"][rows]).field("ids")
+                columns = [batch["doc_id"][rows], ids, codec.get().decode(ids)]
+                yield pa.record_batch(columns, ["doc_id", "ids", "decoded"])
 
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(both_ways, "doc_id long, ids binary, decoded binary")
 
-class Encoder:
-    """Encodes chunks of texts within one worker."""
+
+class Codec:
+    """Encodes and decodes chunks of texts within one worker."""
 
     def __init__(self, ranks: Ranks, classes: np.ndarray):
         self._pretokenizer = Pretokenizer(classes)
         self._cache = PieceCache(lambda pieces: (merge_pairs(piece, ranks) for piece in pieces))
-        self._token_sizes = np.diff(unpack_bytes(_tokens_by_id(ranks))[1])
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        self._token_sizes = np.diff(unpack_bytes(self._tokens)[1])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = unpack_bytes(texts)
@@ -85,6 +97,14 @@ class Encoder:
             ids=pack_bytes(ids, bounds), offsets=pack_lists(offsets.astype(np.int32), bounds)
         )
 
+    def decode(self, packed_ids: pa.Array) -> pa.Array:
+        ids, bounds = unpack_bytes(packed_ids)
+        tokens = self._tokens.take(ids.view(ID_TYPE))
+        if tokens.null_count:
+            raise ValueError("a token ID is not in the vocabulary")
+        data, offsets = unpack_bytes(tokens)
+        return pack_bytes(data, offsets[bounds // ID_TYPE.itemsize])
+
 
 def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     """Keep joining the two neighbours that give the lowest rank, the leftmost of equals first."""
@@ -109,6 +129,5 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(after[:size]) if end > 0]
 
 
-def _tokens_by_id(ranks: Ranks) -> pa.Array:
-    tokens = {rank: token for token, rank in ranks.items()}
-    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
+def _shared_codec(spark: SparkSession, ranks_path: str) -> PerWorker:
+    return PerWorker(spark, lambda tables: Codec(*tables), (read_ranks(ranks_path), class_table()))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.llm.boosting import BoostedTrees
-from showlens.llm.byte_bpe import decode_ids, encode_texts
+from showlens.llm.byte_bpe import encode_and_decode
 from showlens.llm.jaccard_join import jaccard_join
 from showlens.llm.language_id import identify_languages, train_language_model
 from showlens.llm.packing import cut_into_pieces, pack_pieces
@@ -136,8 +136,7 @@ NEAREST_EMBEDDINGS_SQL = """
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and return digests of its IDs and of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return decode_ids(encoded.select("doc_id", "ids"), ranks).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from showlens.llm.byte_bpe import Encoder, decode_ids, encode_texts, read_ranks
+from showlens.llm.byte_bpe import Codec, decode_ids, encode_texts, read_ranks
 from showlens.llm.characters import class_table
 from showlens.llm.pretokenizer import Pretokenizer
 from showlens.llm.queries import bpe_round_trip, read_table
@@ -25,7 +25,7 @@ PRETOKENIZER = Pretokenizer(class_table())
 def encoders():
     ranks = read_ranks(tokenizer_file(RANKS))
     theirs = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return Encoder(ranks, class_table()), theirs
+    return Codec(ranks, class_table()), theirs
 
 
 def tiktoken_ids(text):
