@@ -18,7 +18,7 @@ from showlens.llm.arrays import bounds_of, pack_bytes, pack_lists, pack_struct,
 from showlens.llm.characters import character_starts, class_table
 from showlens.llm.pretokenizer import Pretokenizer
 from showlens.llm.tables import boxed, unboxed, whole_text
-from showlens.llm.tasks import PerWorker, map_chunks
+from showlens.llm.tasks import PerWorker, chunks, map_chunks
 from showlens.llm.tokenizing import ID_TYPE, PieceCache
 
 Ranks = dict[bytes, int]
