@@ -5,7 +5,7 @@ merges into the neighbor that comes first in a pseudo-random order. The graph sh
 factor each time, so even a long chain takes a logarithmic number of steps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import crew_members
@@ -13,6 +13,10 @@ from showlens.operators.groups import attach, with_aggregates
 from showlens.operators.skew import HotKeys
 from showlens.sources.scratch import LoopState, materialize, materialize_outcome
 
+# Edges tend to come as stars around their least node. The nodes' own order collapses those at once,
+# where a random one only halves them, so the first steps use it.
+STEPS_IN_NODE_ORDER = 2
+
 
 def crew_components(title_crew: DataFrame) -> DataFrame:
     """Everyone with the least ID and the size of the world that shared titles connect them to."""
@@ -47,7 +51,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         # Only a node with many edges can attract many others, so one estimate serves every join.
         hubs = HotKeys.estimated(edges.select(F.explode(F.array("a", "b")).alias("via")), ["via"])
-        merge = materialize(_merge_targets(edges, hubs, seed=len(merges)), "merges")
+        merge = materialize(_merge_targets(edges, hubs, step=len(merges)), "merges")
         merges.append((merge, hubs))
         edges = state.save(_between_targets(edges, merge.drop("via"), hubs))
 
@@ -60,13 +64,17 @@ def _contract(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, hubs: HotKeys, step: int) -> DataFrame:
     """Where each node gets to by stepping twice to the first among a node and its neighbors."""
-    first = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
+
+    def rank(node: str) -> Column:
+        return F.col(node) if step < STEPS_IN_NODE_ORDER else F.xxhash64(F.lit(step), node)
+
+    first = F.when(rank("a") < rank("b"), F.col("a"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("via")
     )
-    steps = offers.groupBy("node").agg(F.min_by("via", F.xxhash64(F.lit(seed), "via")).alias("via"))
+    steps = offers.groupBy("node").agg(F.min_by("via", rank("via")).alias("via"))
     return attach(steps, steps.toDF("via", "target"), hubs).select("node", "via", "target")
 
 
