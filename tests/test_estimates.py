@@ -50,7 +50,7 @@ def test_distinct_crew_is_within_five_percent(spark, data_dir):
         assert estimates[group] == (titles, pytest.approx(people, rel=0.05, abs=2))
 
 
-def test_crew_effects_match_the_exact_ridge_solution(spark, awkward_catalog):
+def test_crew_effects_match_the_exact_ridge_solution(spark, awkward_catalog, as_if_large):
     sql = f"""WITH {RATED}, {CREDITS}
         SELECT episode_id, lift, (role, person_id)
         FROM (SELECT *, rating - avg(rating) OVER (PARTITION BY series_id, season) AS lift
