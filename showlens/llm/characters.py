@@ -33,7 +33,7 @@ def character_starts(data: np.ndarray) -> np.ndarray:
 
 @cache
 def class_table() -> np.ndarray:
-    """The class of each code point. Build it on the driver and hand it to the tasks."""
+    """The class of each code point. Build it once and hand it to the tasks."""
     points = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4")
     data = np.frombuffer(str(points, "utf-32-le").encode(), np.uint8)
     characters = pack_bytes(data, np.append(character_starts(data), len(data))).cast(pa.string())

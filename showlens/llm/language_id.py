@@ -267,7 +267,7 @@ def _learn_weights(
     classes: int,
     settings: FtrlSettings,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``weights`` and ``column_of`` of a model. The driver gets at most one row per weight."""
+    """The ``weights`` and ``column_of`` of a model. At most one row per weight is collected."""
 
     def learn(share: pa.Table) -> pa.Table:
         share = share.sort_by([("draw", "ascending"), ("label", "ascending")])

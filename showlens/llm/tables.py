@@ -62,7 +62,7 @@ def draw(*columns: Column | str) -> Column:
 
 
 def collect_sample(rows: DataFrame, max_rows: int) -> pa.Table:
-    """The rows with the lowest ``draw``, in its order, on the driver."""
+    """The rows with the lowest ``draw``, in its order, as a local table."""
     return rows.orderBy("draw").limit(max_rows).toArrow().combine_chunks()
 
 

@@ -144,7 +144,7 @@ class LibraryEncoder:
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker:
-    """A ``LibraryEncoder`` in every Python worker. Only the driver reads the file."""
+    """A ``LibraryEncoder`` in every Python worker. Executors need not see the file."""
     return PerWorker(spark, LibraryEncoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
 
