@@ -23,6 +23,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
+# In a short text, one or two stray lines or signs make a high ratio by chance.
+MIN_OFFENCES = 3
 # The model is fitted to the counts of the vote patterns, of which there are at most 3 ** rules.
 MAX_RULES = 12
 
@@ -41,7 +43,8 @@ Votes = tuple[int, ...]
 class Rule:
     """Votes on the ratio of two statistics: good up to one limit, bad from another.
 
-    It abstains between the limits and where the ratio is undefined.
+    It abstains between the limits, where the ratio is undefined, and where a bad ratio rests on
+    fewer than ``MIN_OFFENCES`` occurrences.
     """
 
     counted: str
@@ -51,8 +54,8 @@ class Rule:
 
     def vote(self, statistics: Column) -> Column:
         ratio = F.try_divide(statistics[self.counted], statistics[self.per])
-        vote = F.when(ratio <= self.good_up_to, GOOD).when(ratio >= self.bad_from, BAD)
-        return vote.otherwise(ABSTAIN)
+        is_bad = (ratio >= self.bad_from) & (statistics[self.counted] >= MIN_OFFENCES)
+        return F.when(ratio <= self.good_up_to, GOOD).when(is_bad, BAD).otherwise(ABSTAIN)
 
 
 RULES = (

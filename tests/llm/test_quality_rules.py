@@ -56,8 +56,9 @@ def test_accuracies_are_recovered_without_labels():
 
 def test_one_bad_vote_is_outweighed_and_several_are_not(spark):
     texts = [prose(0).upper(), *map(junk, range(40)), *map(prose, range(1, 160))]
+    texts.append(f"Said twice.\n{prose(0, 12)}\nSaid twice.")
     found = {row["doc_id"]: row for row in records(assess_quality(table(spark, enumerate(texts))))}
-    assert found[0]["votes"].count(BAD) == 1
+    assert found[0]["votes"].count(BAD) == 1 and BAD not in found[len(texts) - 1]["votes"]
     assert {doc_id for doc_id, row in found.items() if not row["kept"]} == set(range(1, 41))
 
 
