@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlens.operators.groups import attach, attach_salted
-from showlens.operators.skew import shuffle_partitions
+from showlens.operators.groups import attach
+from showlens.operators.skew import HotKeys, shuffle_partitions
 from showlens.sources.folders import Folder
 from showlens.sources.warehouse import PART, StoredLog, StoredTable, Warehouse
 
@@ -55,10 +55,14 @@ class KeyedTable:
         key columns, which reaches the scan.
         """
         keys = [key for key in self._keys if key in wanted.columns]
-        near = self._buckets.scan(self._log.parts(before), self._buckets.touched_by(wanted))
+        parts = self._log.parts(before)
+        near = self._buckets.scan(parts, self._buckets.touched_by(wanted))
         near = near if where is None else near.where(where)
-        found = attach_salted(near, wanted.select(*keys).distinct(), keys, "left_semi")
-        return self._current(found).drop(PART)
+        # Part of a key, such as a reading's episode, is skewed as a rule. A whole key is not.
+        join_on = keys if keys == self._keys else HotKeys.estimated(near, keys)
+        found = attach(near, wanted.select(*keys).distinct(), join_on, "left_semi")
+        # Within one part, compacted or not, no row supersedes another.
+        return (self._current(found) if len(parts) > 1 else found).drop(PART)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         changed = rows.where(F.col(PART) > 0).groupBy(*self._keys).agg(F.max(PART).alias("_last"))
@@ -77,12 +81,10 @@ class _Buckets:
         self._known: tuple[DataFrame, int] | None = None
 
     def write(self, rows: DataFrame, part: Folder) -> DataFrame:
-        self._record.ensure(
-            lambda: rows.sparkSession.range(0, 1, 1, 1).select(
-                F.lit(None).cast(rows.schema.toNullable()).alias("row"),
-                F.lit(shuffle_partitions(rows)).alias("buckets"),
-            )
-        )
+        if not self._record.exists():
+            buckets, no_row = shuffle_partitions(rows), F.lit(None).cast(rows.schema.toNullable())
+            record = part.spark.range(0, 1, 1, 1).select(no_row, F.lit(buckets))
+            self._remember(self._record.replace(record.toDF("row", "buckets")), buckets)
         # Rebalancing gathers each bucket, and splits one that a hot key has made large.
         bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
         writer = bucketed.sortWithinPartitions(_BUCKET, *self._keys).write.partitionBy(_BUCKET)
@@ -108,5 +110,8 @@ class _Buckets:
     def _layout(self) -> tuple[DataFrame, int]:
         if self._known is None:
             record = self._record.read()
-            self._known = record.select("row.*").limit(0), record.first().buckets
+            self._remember(record, record.first().buckets)
         return self._known
+
+    def _remember(self, record: DataFrame, buckets: int) -> None:
+        self._known = record.select("row.*").limit(0), buckets
