@@ -22,6 +22,8 @@ SQL_DEFAULTS = {
     # Join by hashing instead of sorting where every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution renders the plan for its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
