@@ -35,6 +35,7 @@ PRIOR_ACCURACY = {GOOD: 0.99, BAD: 0.5}
 PRIOR_WEIGHT = 20
 
 _BLANK = r"\x20\x09-\x0D"
+_LOWER_CASE_RUN = r"\p{Ll}[\p{Ll} ]*\p{Ll}"
 
 Votes = tuple[int, ...]
 
@@ -175,7 +176,7 @@ def text_statistics(text: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
 
         def matches(pattern: str) -> Column:
-            return F.regexp_count(parts["text"], F.lit(pattern))
+            return F.regexp_count(parts["outline"], F.lit(pattern))
 
         found = {
             "n_words": F.size(words),
@@ -195,17 +196,23 @@ def text_statistics(text: Column) -> Column:
     def split(whole: Column) -> Column:
         words = F.array_remove(F.split(whole, f"[{_BLANK}]"), "")
         lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{_BLANK}]"))
-        return F.struct(whole.alias("text"), words.alias("words"), lines.alias("lines"))
+        # Most of a text is lower-case words. One letter in place of each run of them leaves all
+        # capitals, signs and letterless words as they are, in a fraction of the length.
+        outline = F.regexp_replace(whole, _LOWER_CASE_RUN, "a")
+        return F.struct(outline.alias("outline"), words.alias("words"), lines.alias("lines"))
 
     return _let(_let(text, split), counts)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting a text's windows within its row brings equal ones together without a shuffle."""
+    """Sorting a text's windows within its row brings equal ones together without a shuffle.
+
+    A text whose windows all hash differently has no repeat, and its windows are never spelt out.
+    """
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+    def words_from(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
@@ -220,13 +227,14 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(found, words_until_next), F.lit(0), lambda a, b: a + b)
 
-    def count(windows: Column) -> Column:
-        placed = F.arrays_zip(windows.alias("window"), starts.alias("start"))
-        repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
-
-    has_window = F.size(words) >= REPEAT_WINDOW
-    return F.when(has_window, _let(F.transform(starts, window_at), count)).otherwise(0)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*words_from(start)))
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", *words_from(start)))
+    placed = F.arrays_zip(windows.alias("window"), starts.alias("start"))
+    return (
+        F.when(F.size(words) < REPEAT_WINDOW, 0)
+        .when(F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW, 0)
+        .otherwise(_let(_let(F.sort_array(placed), repeated_starts), covered))
+    )
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

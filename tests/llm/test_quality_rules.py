@@ -3,6 +3,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+import regex
 
 from showlens.llm.quality_rules import ABSTAIN, BAD, GOOD, LabelModel, assess_quality
 from showlens.llm.queries import TEXT_STATISTICS_SQL, read_table, rule_verdicts
@@ -41,6 +42,25 @@ def test_statistics_of_awkward_and_repetitive_texts_match_sql(spark):
     assert_statistics_match_sql(assess_quality(documents), documents)
 
 
+def test_signs_are_counted_wherever_they_stand_among_lower_case_words(spark):
+    chance = random.Random(0)
+    parts = ["a", "bc", "é", "\U0001d44e", "\u0301", "Z", "ホ", "7", "!", "#", " ", " ", "\n"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 200))) for _ in range(100)]
+    texts += ["ab " * 50_000, f"a{' ' * 100_000}!"]
+    patterns = {
+        "n_capitals": r"\p{Lu}",
+        "n_non_letters": r"[^\p{L}\p{M}\s]",
+        "n_doubled_signs": "[!#]{2,}",
+        "n_letterless_words": r"(?<!\S)[^\p{L}\s]+(?!\S)",
+    }
+    expected = [
+        (at, *(len(regex.findall(pattern, text)) for pattern in patterns.values()))
+        for at, text in enumerate(texts)
+    ]
+    assessed = assess_quality(table(spark, enumerate(texts)))
+    assert_rows(assessed.select("doc_id", *patterns), expected)
+
+
 def test_accuracies_are_recovered_without_labels():
     chance, accuracies = random.Random(0), [0.95, 0.9, 0.8, 0.7, 0.55]
 
