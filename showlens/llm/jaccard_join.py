@@ -8,8 +8,10 @@
    verifies the candidates exactly. Each pair of nodes lies in one tile, and a tile reports one row
    per node rather than its pairs: a count of links, and one tie that keeps its class connected.
 
-Counting the links within a group of different but similar texts takes a tile per pair of its
-blocks. Removing near duplicates needs no counts, and joins such a group along a chain of tiles.
+A flood of different but similar texts would take a tile per pair of its blocks. So *groups* are
+found first, in one pass, and their members are not compared with each other. Where links are
+counted, a group is a core, in which every pair is certain to be linked. Removing near duplicates
+needs no counts, and takes whatever a chain of tiles connects.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -23,19 +25,20 @@ from pyspark.sql import functions as F
 
 from showlens.graph.components import connected_components
 from showlens.llm.arrays import pack_bytes, pack_struct, unpack_bytes
+from showlens.llm.cores import core_members
 from showlens.llm.lsh_forest import LEVEL_TYPE, Forest
 from showlens.llm.tables import KEY, boxed, document_key, stored_step, texts_of, unboxed
 from showlens.llm.tasks import map_chunks
 from showlens.llm.words import split_words
-from showlens.operators.groups import attach, attach_salted, with_aggregates
+from showlens.operators.groups import attach, attach_salted, join_in_blocks, with_aggregates
 from showlens.operators.skew import HotKeys
 from showlens.sources.scratch import materialize
 
 BLOCK_WORDS = 500_000
 # A node weighs this much besides its words, which limits a block to about 1000 nodes.
 NODE_WORDS = 500
-# Up to this many blocks, a chain would not save a home any tiles.
-MAX_UNCHAINED_BLOCKS = 5
+# Up to this many blocks, looking for groups costs a home more than it saves.
+MAX_UNGROUPED_BLOCKS = 5
 
 
 def jaccard_join(
@@ -50,19 +53,19 @@ def jaccard_join(
     - copy_of: the least doc_id with exactly the same words
     - kept: whether it is the first document of its class
 
-    Every link is verified, and one at the threshold is found with ``forest.target_recall``. A text
+    Every link is certain, and one at the threshold is found with ``forest.target_recall``. A text
     shorter than a shingle is linked only to its copies, and a null or blank one to nothing.
     Repeated rows are copies, and get the same result. Null IDs come last, so class_id is null only
     for a class that has no other. Other columns are ignored. An empty table gives an empty result.
     """
-    return _classes(documents, forest, block_words, _every_link).drop(*KEY)
+    return _classes(documents, forest, block_words, _group_by_cores).drop(*KEY)
 
 
 def drop_near_duplicates(
     documents: DataFrame, forest: Forest = Forest(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """The rows that ``jaccard_join`` keeps, with all their columns; of repeated rows, one."""
-    kept = _classes(documents, forest, block_words, _connecting_links).where("kept")
+    kept = _classes(documents, forest, block_words, _group_by_chain).where("kept")
     rows = documents.select(*document_key(), boxed()).dropDuplicates(KEY)
     return unboxed(rows.join(kept.select(*KEY).distinct(), KEY, "left_semi"))
 
@@ -77,11 +80,13 @@ class _Search:
     subtrees: DataFrame
 
 
+# Takes the nodes of the large homes and their filled blocks. Returns rows of node, links and tie,
+# and rows of node and group.
+_Grouping = Callable[[DataFrame, DataFrame, _Search], tuple[DataFrame, DataFrame]]
+
+
 def _classes(
-    documents: DataFrame,
-    forest: Forest,
-    block_words: int,
-    find_links: Callable[[DataFrame, _Search], DataFrame],
+    documents: DataFrame, forest: Forest, block_words: int, grouping: _Grouping
 ) -> DataFrame:
     spark, prefix_levels = documents.sparkSession, forest.shortest_prefix()
 
@@ -90,37 +95,55 @@ def _classes(
         nodes = materialize(_nodes(signed), "nodes")
         subtrees = materialize(_shared_subtrees(nodes, forest, prefix_levels), "subtrees")
         search = _Search(forest, block_words, nodes, subtrees)
-        found = stored_step(spark, "links", lambda: find_links(documents, search))
+        found = stored_step(spark, "links", lambda: _links(documents, search, grouping))
         return _per_document(signed, _per_node(nodes, found))
 
     return stored_step(spark, "classes", job)
 
 
-def _every_link(documents: DataFrame, search: _Search) -> DataFrame:
-    blocks = _blocks(_homes(search), search)
-    return _search_tiles(documents, search, blocks, _meetings(blocks, search))
-
+def _links(documents: DataFrame, search: _Search, grouping: _Grouping) -> DataFrame:
+    """Rows of node, links and tie; several for a node that is linked in several tiles."""
 
-def _connecting_links(documents: DataFrame, search: _Search) -> DataFrame:
-    """Enough links to give the same classes as all of them.
+    def outside_groups(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+        return _search_tiles(_filled(texts, blocks, search), _meetings(blocks, search), search)
 
-    The blocks of a large home are first searched along a chain. What that joins into more than a
-    block is a *group*, whose members need no further comparison with each other.
-    """
     blocks = _blocks(_homes(search), search)
-    large = blocks.where(F.col("parts") > MAX_UNCHAINED_BLOCKS)
+    large = blocks.where(F.col("parts") > MAX_UNGROUPED_BLOCKS)
     if large.isEmpty():
-        return _search_tiles(documents, search, blocks, _meetings(blocks, search))
+        return outside_groups(documents, blocks)
 
     wanted = search.nodes.join(blocks, "node", "left_semi").select("original.*")
     candidates = materialize(texts_of(documents, wanted), "candidates")
+    found, groups = grouping(large, _filled(candidates, large, search), search)
+    grouped = blocks.select("node", "home", "weight").join(groups, "node", "left")
+    return found.unionByName(outside_groups(candidates, _blocks(grouped, search)))
+
+
+def _group_by_cores(
+    large: DataFrame, filled: DataFrame, search: _Search
+) -> tuple[DataFrame, DataFrame]:
+    """A member of a core is linked with every other row in it."""
+    members = large.join(core_members(filled, search.forest), "node").join(search.nodes, "node")
+    labelled = members.select("node", "weight", "copies", "home", "core")
+    cores = with_aggregates(labelled, ["home", "core"], group=_group(search), rows=F.sum("copies"))
+    cores = cores.where(F.col("group").isNotNull())
+    found = cores.select("node", F.col("rows") - F.col("copies"), "group")
+    return found.toDF("node", "links", "tie"), cores.select("node", "group")
+
+
+def _group_by_chain(
+    large: DataFrame, filled: DataFrame, search: _Search
+) -> tuple[DataFrame, DataFrame]:
+    """Search each block and the one before it. That gives the classes, but not every link."""
     chain = large.where(F.col("part") > 0).select("block", _block(F.col("part") - 1)).distinct()
-    chained = materialize(_search_tiles(candidates, search, large, chain.toDF("a", "b")), "chained")
-    homes = blocks.select("node", "home", "weight").join(_components(chained), "node", "left")
-    is_group = F.sum("weight") > search.block_words
-    grouped = with_aggregates(homes, ["label"], group=F.when(is_group, F.min("label")))
-    blocks = _blocks(grouped, search)
-    return chained.unionByName(_search_tiles(candidates, search, blocks, _meetings(blocks, search)))
+    found = materialize(_search_tiles(filled, chain.toDF("a", "b"), search), "chained")
+    labelled = large.select("node", "weight").join(_components(found), "node")
+    return found, with_aggregates(labelled, ["label"], group=_group(search)).select("node", "group")
+
+
+def _group(search: _Search) -> Column:
+    """Nodes that fill more than a block are a group, named after the least of them."""
+    return F.when(F.sum("weight") > search.block_words, F.min("node"))
 
 
 def _signed(documents: DataFrame, forest: Forest) -> DataFrame:
@@ -203,18 +226,27 @@ def _meetings(blocks: DataFrame, search: _Search) -> DataFrame:
     return pairs.select(F.col("block").alias("a"), "b").distinct()
 
 
-def _search_tiles(
-    documents: DataFrame, search: _Search, blocks: DataFrame, pairs: DataFrame
-) -> DataFrame:
-    """Rows of node, links and tie, from within every block and from between the given pairs."""
+def _filled(documents: DataFrame, blocks: DataFrame, search: _Search) -> DataFrame:
+    """One stored row per block, with its home, its group and its ``members``."""
     wanted = search.nodes.join(blocks, "node").select(
-        "original.id", "original.digest", "block", "node", "copies", "paths"
+        "original.id", "original.digest", "block", "home", "group", "node", "copies", "paths"
     )
     members = F.collect_list(F.struct("node", "copies", "paths", "text")).alias("members")
-    filled = materialize(texts_of(documents, wanted).groupBy("block").agg(members), "members")
-    halves = pairs.withColumn("block", F.explode(F.array("a", "b"))).join(filled, "block")
-    across = halves.groupBy("a", "b").agg(F.collect_list("members").alias("sides"))
-    tiles = filled.select(F.array("members").alias("sides")).unionByName(across.select("sides"))
+    filled = texts_of(documents, wanted).groupBy("block", "home", "group").agg(members)
+    return materialize(filled, "members")
+
+
+def _search_tiles(filled: DataFrame, pairs: DataFrame, search: _Search) -> DataFrame:
+    """Rows of node, links and tie, from within each ungrouped block and from between the pairs."""
+    seats = materialize(pairs, "tiles").select(
+        F.struct("a", "b").alias("tile"), F.explode(F.array("a", "b")).alias("block")
+    )
+    paired = filled.select("block", "members").join(seats.select("block").distinct(), "block")
+    # One block may meet every block of a group, so no single task is to make all its copies.
+    halves = join_in_blocks(paired, seats, ["block"], "tile")
+    across = halves.groupBy("tile").agg(F.collect_list("members").alias("sides"))
+    within = filled.where(F.isnull("group")).select(F.array("members").alias("sides"))
+    tiles = within.unionByName(across.select("sides"))
     forest = search.forest
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ Jaccard similarity s share a prefix of d levels in a given tree with probability
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +18,30 @@ LEVEL_TYPE = np.dtype(">u2")
 SLAB_SHINGLES = 2048
 
 
+class ShingleSets(NamedTuple):
+    """The distinct shingles of several texts."""
+
+    hashes: np.ndarray
+    # One entry per shingle of a text, sorted by shingle: its place in ``hashes``, and the text.
+    shingle: np.ndarray
+    text: np.ndarray
+    # How many shingles each text has.
+    sizes: np.ndarray
+
+    def of_text(self, index: int) -> np.ndarray:
+        return self.hashes[self.shingle[self.text == index]]
+
+    def holders(self, chosen: np.ndarray) -> np.ndarray:
+        """How many of the chosen texts hold each shingle."""
+        return np.bincount(self.shingle, chosen[self.text])
+
+    def similarity_to(self, hashes: np.ndarray) -> np.ndarray:
+        """Each text's Jaccard similarity with a set of shingles."""
+        is_shared = np.isin(self.hashes, hashes, assume_unique=True)
+        shared = np.bincount(self.text, is_shared[self.shingle], len(self.sizes))
+        return shared / (self.sizes + len(hashes) - shared)
+
+
 @dataclass(frozen=True)
 class Forest:
     threshold: float = 0.8
@@ -48,6 +73,14 @@ class Forest:
         shingles = np.insert(shingles, bounds[short], np.array(whole, np.uint64))
         return shingles, bounds + bounds_of(is_short)
 
+    def shingle_sets(self, words: Words) -> ShingleSets:
+        shingles, bounds = self.shingles(words)
+        count = len(bounds) - 1
+        hashes, numbers = np.unique(shingles, return_inverse=True)
+        entries = np.unique(numbers * count + owners(bounds), return_counts=True)[0]
+        shingle, text = np.divmod(entries, count)
+        return ShingleSets(hashes, shingle, text, np.bincount(text, minlength=count))
+
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per text, holding its paths one after the other."""
         filled = np.diff(bounds) > 0
@@ -62,13 +95,8 @@ class Forest:
         self, signatures: np.ndarray, words: Words, left: slice, right: slice
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs i < j, with i from ``left`` and j from ``right``, that are similar enough."""
-        shingles, bounds = self.shingles(words)
-        count = len(bounds) - 1
-        numbers = np.unique(shingles, return_inverse=True)[1]
-        entries = np.unique(numbers * count + owners(bounds), return_counts=True)[0]
-        shingle, text = np.divmod(entries, count)
-        sizes = np.bincount(text, minlength=count)
-
+        _, shingle, text, sizes = self.shingle_sets(words)
+        count = len(sizes)
         rows, columns = np.arange(count)[left, None], np.arange(count)[None, right]
         ratio = np.minimum(sizes[rows], sizes[columns]) / np.maximum(sizes[rows], sizes[columns])
         possible = (rows < columns) & (ratio >= self.threshold)

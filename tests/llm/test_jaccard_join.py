@@ -1,12 +1,17 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from showlens.llm import jaccard_join as joining
+from showlens.llm.cores import NO_CORE, assign_cores, find_centres
 from showlens.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from showlens.llm.lsh_forest import Forest
 from showlens.llm.queries import near_duplicate_classes, read_table
+from showlens.llm.words import split_words
 from tests.llm.corpora import assert_carried, odd_rows, records, table, with_clashing_columns, words
 
 
@@ -52,14 +57,20 @@ def test_large_groups_and_chains_cut_into_blocks_match_brute_force(spark, as_if_
     assert outcome(jaccard_join(table(spark, rows), block_words=10_000)) == by_brute_force(rows)
 
 
-def test_a_flood_of_near_copies_is_removed_without_a_tile_per_pair_of_blocks(spark, monkeypatch):
-    search, pair_counts = joining._search_tiles, []
+@pytest.fixture
+def pair_counts(monkeypatch):
+    """How many pairs of blocks each search was given."""
+    search, counts = joining._search_tiles, []
 
-    def counted(documents, settings, blocks, pairs):
-        pair_counts.append(pairs.count())
-        return search(documents, settings, blocks, pairs)
+    def counted(filled, pairs, settings):
+        counts.append(pairs.count())
+        return search(filled, pairs, settings)
 
     monkeypatch.setattr(joining, "_search_tiles", counted)
+    return counts
+
+
+def test_a_flood_of_near_copies_is_removed_without_a_tile_per_pair_of_blocks(spark, pair_counts):
     chance, base = random.Random(0), words(1, 120)
     texts = [edited(base, chance, 1) for _ in range(600)]
     # Each of these is linked with few of the flood, or with none.
@@ -71,6 +82,30 @@ def test_a_flood_of_near_copies_is_removed_without_a_tile_per_pair_of_blocks(spa
     assert sum(pair_counts) < 200
 
 
+def test_links_in_floods_are_counted_without_a_tile_per_pair_of_blocks(spark, pair_counts):
+    chance, base = random.Random(0), words(1, 120)
+    # Two templates that are too different to be linked, but alike enough to share subtrees.
+    texts = [edited(base, chance, 1) for _ in range(600)]
+    texts += [edited(base[:100] + words(2, 20), chance, 1) for _ in range(30)]
+    texts += [edited(text.split(), chance, 2 + at % 2) for at, text in enumerate(texts[:10])]
+    rows = list(enumerate([*texts, *texts[:20]]))
+    assert outcome(jaccard_join(table(spark, rows), block_words=10_000)) == by_brute_force(rows)
+    # The 40 blocks would make 780 pairs.
+    assert sum(pair_counts) < 200
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 29), max_size=8), min_size=1), st.sampled_from([0.5, 0.8]))
+def test_any_two_texts_of_a_core_are_linked(left_out, threshold):
+    vocabularies = [set(range(30)) - missing for missing in left_out]
+    texts = pa.array(" ".join(map(str, vocabulary)) for vocabulary in vocabularies)
+    sets = Forest(shingle_words=1).shingle_sets(split_words(texts))
+    cores = assign_cores(sets, find_centres(sets, threshold), threshold)
+    for (one, ours), (other, theirs) in combinations(zip(cores, vocabularies), 2):
+        if one == other != NO_CORE:
+            assert len(ours & theirs) / len(ours | theirs) >= threshold
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (80, "two words"), (81, "two\nwords "), (82, ""), (None, "word")]
     found = records(jaccard_join(with_clashing_columns(table(spark, rows))))
