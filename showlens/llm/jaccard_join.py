@@ -11,11 +11,13 @@
 A flood of different but similar texts would take a tile per pair of its blocks. So *groups* are
 found first, in one pass, and their members are not compared with each other. Where links are
 counted, a group is a core, in which every pair is certain to be linked. Removing near duplicates
-needs no counts, and takes whatever a chain of tiles connects.
+needs no counts, and takes whatever a chain of tiles connects. Many texts that share subtrees and
+form no group are a *crowd*, as those that quote one passage are. They meet each other only where
+they share one of their rarest shingles.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from showlens.graph.components import connected_components
 from showlens.llm.arrays import pack_bytes, pack_struct, unpack_bytes
 from showlens.llm.cores import core_members
 from showlens.llm.lsh_forest import LEVEL_TYPE, Forest
+from showlens.llm.rare_shingles import rarest_shingles
 from showlens.llm.tables import KEY, boxed, document_key, stored_step, texts_of, unboxed
 from showlens.llm.tasks import map_chunks
 from showlens.llm.words import split_words
@@ -39,6 +42,8 @@ BLOCK_WORDS = 500_000
 NODE_WORDS = 500
 # Up to this many blocks, looking for groups costs a home more than it saves.
 MAX_UNGROUPED_BLOCKS = 5
+# Stands for the group of the crowd's nodes. Other groups have the number of a node.
+CROWD = -1
 
 
 def jaccard_join(
@@ -93,7 +98,7 @@ def _classes(
     def job() -> DataFrame:
         signed = materialize(_signed(documents, forest), "signatures")
         nodes = materialize(_nodes(signed), "nodes")
-        subtrees = materialize(_shared_subtrees(nodes, forest, prefix_levels), "subtrees")
+        subtrees = _shared(_subtrees(nodes, forest, prefix_levels))
         search = _Search(forest, block_words, nodes, subtrees)
         found = stored_step(spark, "links", lambda: _links(documents, search, grouping))
         return _per_document(signed, _per_node(nodes, found))
@@ -103,20 +108,28 @@ def _classes(
 
 def _links(documents: DataFrame, search: _Search, grouping: _Grouping) -> DataFrame:
     """Rows of node, links and tie; several for a node that is linked in several tiles."""
-
-    def outside_groups(texts: DataFrame, blocks: DataFrame) -> DataFrame:
-        return _search_tiles(_filled(texts, blocks, search), _meetings(blocks, search), search)
-
+    is_large = F.isnull("group") & (F.col("parts") > MAX_UNGROUPED_BLOCKS)
     blocks = _blocks(_homes(search), search)
-    large = blocks.where(F.col("parts") > MAX_UNGROUPED_BLOCKS)
+    large = blocks.where(is_large)
     if large.isEmpty():
-        return outside_groups(documents, blocks)
+        return _outside_groups(documents, blocks, search)
 
-    wanted = search.nodes.join(blocks, "node", "left_semi").select("original.*")
+    wanted = search.nodes.join(blocks, "node", "left_semi").select("node", "original.*")
     candidates = materialize(texts_of(documents, wanted), "candidates")
     found, groups = grouping(large, _filled(candidates, large, search), search)
-    grouped = blocks.select("node", "home", "weight").join(groups, "node", "left")
-    return found.unionByName(outside_groups(candidates, _blocks(grouped, search)))
+    blocks = _blocks(blocks.select("node", "home", "weight").join(groups, "node", "left"), search)
+    crowd = blocks.where(is_large)
+    if not crowd.isEmpty():
+        rarest = rarest_shingles(candidates.join(crowd, "node", "left_semi"), search.forest)
+        among = replace(search, subtrees=_shared(materialize(rarest, "rarest-shingles")))
+        found = found.unionByName(_outside_groups(candidates, _blocks(_homes(among), among), among))
+        blocks = blocks.withColumn("group", F.when(is_large, CROWD).otherwise(F.col("group")))
+    return found.unionByName(_outside_groups(candidates, blocks, search))
+
+
+def _outside_groups(documents: DataFrame, blocks: DataFrame, search: _Search) -> DataFrame:
+    """The links between nodes that share a subtree and are not of one group."""
+    return _search_tiles(_filled(documents, blocks, search), _meetings(blocks, search), search)
 
 
 def _group_by_cores(
@@ -180,16 +193,22 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_subtrees(nodes: DataFrame, forest: Forest, levels: int) -> DataFrame:
-    """Rows of node, subtree and that subtree's least node, for subtrees of several nodes."""
+def _subtrees(nodes: DataFrame, forest: Forest, levels: int) -> DataFrame:
+    """Each node with the subtree that its first levels lead to, once per tree."""
     path_bytes, prefix_bytes = (n * LEVEL_TYPE.itemsize for n in (forest.depth, levels))
     prefixes = [
         F.xxhash64(F.lit(tree), F.substring("paths", 1 + tree * path_bytes, prefix_bytes))
         for tree in range(forest.trees)
     ]
-    entries = nodes.select("node", F.explode(F.array(*prefixes)).alias("subtree"))
+    return nodes.select("node", F.explode(F.array(*prefixes)))
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """Stored rows of node, subtree and that subtree's least node, for subtrees of several nodes."""
+    entries = entries.toDF("node", "subtree")
     sizes = entries.groupBy("subtree").agg(F.min("node").alias("home"), F.count("*").alias("size"))
-    return attach_salted(entries, sizes.where(F.col("size") > 1).drop("size"), ["subtree"])
+    shared = attach_salted(entries, sizes.where(F.col("size") > 1).drop("size"), ["subtree"])
+    return materialize(shared, "subtrees")
 
 
 def _homes(search: _Search) -> DataFrame:

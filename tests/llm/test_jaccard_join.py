@@ -94,6 +94,18 @@ def test_links_in_floods_are_counted_without_a_tile_per_pair_of_blocks(spark, pa
     assert sum(pair_counts) < 200
 
 
+def test_texts_that_only_quote_one_passage_are_not_compared(spark, pair_counts):
+    chance, passage = random.Random(0), words(0, 80)
+    texts = [" ".join(passage + words(seed, 30)) for seed in range(1, 600)]
+    texts += [edited(text.split(), chance, 1 + at % 3) for at, text in enumerate(texts[:60])]
+    # These have so few words of their own that the passage alone links some of them.
+    texts += [" ".join(passage + words(1000 + size, size)) for size in range(22)]
+    rows = list(enumerate(texts))
+    assert outcome(jaccard_join(table(spark, rows), block_words=10_000)) == by_brute_force(rows)
+    # The 42 blocks would make 861 pairs.
+    assert sum(pair_counts) < 50
+
+
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 29), max_size=8), min_size=1), st.sampled_from([0.5, 0.8]))
 def test_any_two_texts_of_a_core_are_linked(left_out, threshold):
