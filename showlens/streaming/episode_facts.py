@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from showlens.operators.facts import distinct_facts
+from showlens.operators.facts import episode_facts
 from showlens.sources.warehouse import Warehouse
 from showlens.streaming.job import StreamJob
+from showlens.streaming.redeliveries import first_deliveries
 
 TABLE = "streamed_facts"
 
@@ -18,7 +19,9 @@ class EpisodeFacts(StreamJob):
 
     def __init__(self, title_episode: DataFrame, title_ratings: DataFrame, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._facts = distinct_facts(title_episode, title_ratings)
+        self._facts = episode_facts(
+            first_deliveries(title_episode, "tconst"), first_deliveries(title_ratings, "tconst")
+        )
 
     def result(self) -> DataFrame:
         return self._read_files(self._facts, TABLE)

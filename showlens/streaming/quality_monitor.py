@@ -9,6 +9,7 @@ from showlens.functions.rules import bad_rating, bad_votes, few_votes
 from showlens.operators.groups import stacked
 from showlens.sources.warehouse import Warehouse
 from showlens.streaming.job import StreamJob
+from showlens.streaming.redeliveries import first_deliveries
 
 TABLE = "feed_quality"
 
@@ -43,7 +44,7 @@ def hourly_quality(readings: DataFrame, late_after: int = HOUR) -> DataFrame:
     hour = period_start(period_number("observed_at", HOUR), HOUR).alias("hour_start")
     flagged = readings.withColumns(tests).select(hour, "update_id", *tests)
     # Each delivery adds a row without an ID, and each reading one more with its ID.
-    events = stacked([flagged.dropDuplicates(["update_id"]), readings.select(hour)])
+    events = stacked([first_deliveries(flagged, "update_id"), readings.select(hour)])
     return events.groupBy("hour_start").agg(
         F.count("update_id").alias("readings"),
         (F.count_if(F.isnull("update_id")) - F.count("update_id")).alias("redeliveries"),

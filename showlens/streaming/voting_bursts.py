@@ -9,6 +9,7 @@ from showlens.operators.groups import latest_per_key
 from showlens.operators.readings import valid_readings
 from showlens.sources.warehouse import Warehouse
 from showlens.streaming.job import StreamJob
+from showlens.streaming.redeliveries import first_deliveries
 
 TABLE = "voting_slots"
 
@@ -27,8 +28,7 @@ class VotingBursts(StreamJob):
         self._log = warehouse.log(TABLE, fold=_current)
         self._gap = gap
         self._slots = (
-            valid_readings(readings)
-            .dropDuplicates(["update_id"])
+            first_deliveries(valid_readings(readings), "update_id")
             .groupBy("tconst", period_number("observed_at", gap).alias("slot"))
             .agg(
                 F.min("observed_at").alias("first_at"),

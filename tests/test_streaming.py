@@ -12,6 +12,7 @@ from showlens.sources.keyed import KeyedTable
 from showlens.sources.warehouse import StoredTable
 from showlens.streaming.dump_ingest import DumpIngest
 from showlens.streaming.job import STATE_DEFAULTS
+from showlens.streaming.redeliveries import first_deliveries, thinned
 from showlens.streaming.voting_bursts import VotingBursts
 from tests.catalogs import awkward_tables, land, reading, steady_series, write_tables
 from tests.comparison import assert_matches_sql, assert_rows
@@ -165,3 +166,10 @@ def test_a_late_reading_joins_two_bursts_in_a_running_job(spark, tmp_path, wareh
     finally:
         query.stop()
     assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+
+
+def test_a_flood_of_redeliveries_is_thinned_before_it_reaches_one_task(spark):
+    key = "if(id % 3 = 0, -1, nullif(id % 500, 7))"
+    rows = spark.range(90_000, numPartitions=4).selectExpr(f"{key} AS key", f"-({key}) AS value")
+    assert thinned(rows, "key").where("key = -1").count() < 20
+    assert_rows(first_deliveries(rows, "key"), rows.distinct().collect())
