@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from showlens.llm.jaccard_join import drop_near_duplicates
 from showlens.llm.passage_dedup import remove_repeated_passages
 from showlens.llm.quality_classifier import score_quality
-from showlens.llm.quality_rules import assess_quality
+from showlens.llm.quality_rules import drop_poor_documents
 from showlens.llm.queries import packing_plan, quality_model, read_table
 from showlens.llm.tables import ROW, boxed, stored_step, unboxed
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the weighed quality rules accept."""
-    assessed = assess_quality(docs.select(boxed(), "text"), carry=[ROW])
-    return unboxed(assessed.where("kept"))
+    return drop_poor_documents(docs)
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -137,30 +137,29 @@ def assess_quality(
     A null or empty text has statistics of 0 and fails. Every row is judged and counted on its own,
     so null IDs and repeated rows need no care. An empty table gives an empty result.
     """
-    if not 0 < len(rules) <= MAX_RULES:
-        raise ValueError(f"expected 1 to {MAX_RULES} rules, got {len(rules)}")
+    votes, statistics = _votes(rules), F.col("statistics")
     row = boxed() if carry is None else F.struct(*carry).alias(ROW)
-    measured = documents.select(row, text_statistics(whole_text()).alias("statistics"))
-    statistics = F.col("statistics")
-    voted = materialize(measured, "text-statistics").withColumn(
-        "votes", F.array(*(rule.vote(statistics) for rule in rules))
-    )
-    patterns = sorted(voted.groupBy("votes").count().collect())
-    model = LabelModel.fit({tuple(votes): count for votes, count in patterns}, len(rules))
-
-    probability = model.posterior(F.col("votes"))
-    words, repeated = statistics["n_words"], statistics["n_repeat_words"]
-    base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+    voted = materialize(_measured(documents, row), "text-statistics").withColumn("votes", votes)
     return unboxed(
         voted,
         **{name: statistics[name] for name in voted.schema["statistics"].dataType.names},
         votes=F.col("votes"),
-        good_probability=probability,
-        base_failed=base_failed,
-        kept=~base_failed & (probability >= min_probability),
+        **_verdicts(voted, len(rules), min_probability),
     )
 
 
+def drop_poor_documents(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, with just the columns they came with.
+
+    The texts are measured twice, to weigh the rules and to apply them. In return the corpus is
+    neither shuffled nor copied to the shared folder.
+    """
+    voted = _measured(documents, boxed()).withColumn("votes", _votes(rules))
+    return unboxed(voted.where(_verdicts(voted, len(rules), min_probability)["kept"]))
+
+
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a non-null text, whose words lie between ASCII white space.
 
@@ -204,6 +203,29 @@ def text_statistics(text: Column) -> Column:
     return _let(_let(text, split), counts)
 
 
+def _measured(documents: DataFrame, row: Column) -> DataFrame:
+    """A generator keeps the optimizer from copying the statistics into each filter on them."""
+    statistics = F.explode(F.array(text_statistics(whole_text())))
+    return documents.select(row, statistics.alias("statistics"))
+
+
+def _votes(rules: Sequence[Rule]) -> Column:
+    if not 0 < len(rules) <= MAX_RULES:
+        raise ValueError(f"expected 1 to {MAX_RULES} rules, got {len(rules)}")
+    return F.array(*(rule.vote(F.col("statistics")) for rule in rules))
+
+
+def _verdicts(voted: DataFrame, rule_count: int, min_probability: float) -> dict[str, Column]:
+    """Fit the model to the votes of all rows, and give what follows from it for each row."""
+    patterns = sorted(voted.groupBy("votes").count().collect())
+    model = LabelModel.fit({tuple(votes): count for votes, count in patterns}, rule_count)
+    probability = model.posterior(F.col("votes"))
+    words, repeated = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
+    base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+    kept = ~base_failed & (probability >= min_probability)
+    return {"good_probability": probability, "base_failed": base_failed, "kept": kept}
+
+
 def _repeat_words(words: Column) -> Column:
     """Sorting a text's windows within its row brings equal ones together without a shuffle.
 
