@@ -5,7 +5,14 @@ import duckdb
 import pytest
 import regex
 
-from showlens.llm.quality_rules import ABSTAIN, BAD, GOOD, LabelModel, assess_quality
+from showlens.llm.quality_rules import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    LabelModel,
+    assess_quality,
+    drop_poor_documents,
+)
 from showlens.llm.queries import TEXT_STATISTICS_SQL, read_table, rule_verdicts
 from tests.comparison import assert_rows
 from tests.llm.corpora import (
@@ -93,3 +100,14 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert assess_quality(table(spark, [])).count() == 0
+
+
+def test_the_filter_keeps_what_the_assessment_does_without_a_shuffle(spark):
+    documents = with_clashing_columns(table(spark, [*odd_rows(), (90, junk(0)), (91, junk(1))]))
+    kept = drop_poor_documents(documents)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan
+    assert kept.columns == documents.columns
+    assert_carried(records(kept))
+    expected = assess_quality(documents).where("kept").select("doc_id", "text").collect()
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter(expected)
