@@ -1,13 +1,13 @@
 """How directors and writers fare, within a series and across the catalog."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showlens.functions.lists import crew_members
 from showlens.functions.measures import denoised, mean_from_tenths, mean_rating, sort_key, tenths
 from showlens.operators.credits import with_crew_lists, with_distinct_credits, with_names
 from showlens.operators.facts import SEASON, SERIES, distinct_episodes
-from showlens.operators.groups import top_per_group
+from showlens.operators.groups import listed_in, top_per_group
 from showlens.operators.ordered import in_order, position
 from showlens.operators.seasons import season_profile, with_lift
 
@@ -15,6 +15,11 @@ from showlens.operators.seasons import season_profile, with_lift
 MIN_EPISODES = 3
 
 
+def rating_sums(fact: str = "*") -> dict[str, Column]:
+    """What the rows in which ``fact`` is not null add to the record of a credited person."""
+    return {"credits": F.count(fact), "rated": F.count("rating"), "tenths": F.sum(tenths())}
+
+
 def person_ratings(
     credits: DataFrame,
     facts: DataFrame,
@@ -25,19 +30,18 @@ def person_ratings(
     """Credit count and mean rating per series, role and name. Co-writers each get full credit.
 
     Namesakes merge unless ``by_id`` is set. Credits are summed per person before the names are
-    looked up, so a prolific person is one row per series in that join.
+    looked up, so a prolific person is one row per series in that join. Credits that already carry
+    their series and ``rating_sums`` are not joined again; ``facts`` then only chooses the series.
     """
-    per_person = (
-        credits.join(facts, "episode_id")
-        .groupBy(*SERIES, "role", "person_id")
-        .agg(
-            F.count("*").alias("credits"),
-            F.count("rating").alias("rated"),
-            F.sum(tenths()).alias("tenths"),
-        )
-    )
+    sums = rating_sums()
+    if summed := set(sums) <= set(credits.columns):
+        sums = {name: F.sum(name) for name in sums}
+    else:
+        credits = credits.join(facts, "episode_id")
+    totals = (total.alias(name) for name, total in sums.items())
+    per_person = credits.groupBy(*SERIES, "role", "person_id").agg(*totals)
     identity = ["person_id", "person_name"] if by_id else ["person_name"]
-    return (
+    ratings = (
         with_names(per_person, people)
         .groupBy(*SERIES, "role", *identity)
         .agg(
@@ -46,6 +50,7 @@ def person_ratings(
         )
         .where(F.col("episode_count") >= min_episodes)
     )
+    return listed_in(ratings, "series_id", facts, "series_id") if summed else ratings
 
 
 def ranked(ratings: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from showlens.operators.groups import attach_salted, listed_in
+from showlens.operators.screening import screened
 
 
 def requested_series(title_basics: DataFrame, requests: DataFrame) -> DataFrame:
     """The title rows of the requested IDs, whatever their year or type."""
-    return title_basics.join(requests, "tconst", "left_semi")
+    titles, _ = screened(title_basics, requests, ["tconst"])
+    return titles.join(requests, "tconst", "left_semi")
 
 
 def series_with_episodes(title_basics: DataFrame, title_episode: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from showlens.concurrency import side_by_side
 from showlens.operators import selection
 from showlens.operators.credits import listed_credits
-from showlens.operators.facts import episode_facts, laid_out
+from showlens.operators.details import EpisodeDetails
+from showlens.operators.facts import SERIES, as_ratings, episode_facts, laid_out, with_series
 from showlens.operators.groups import stacked
 from showlens.operators.timeline import rolling_average
 from showlens.sources.catalog import Source
@@ -23,6 +24,8 @@ from showlens.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 TABLES = ("series", "episodes", "ratings", "directors", "writers", "people", "facts", "rolling")
+# The tables that one join yields together, if none of them is finished yet.
+JOINED_TABLES = ("ratings", "directors", "writers", "facts")
 
 
 class Build:
@@ -47,6 +50,7 @@ class Build:
         self._version = newest + 1 if rebuild else max(newest, 0)
         self._tables: dict[str, DataFrame] = {}
         self._episode_crew: DataFrame | None = None
+        self._details: EpisodeDetails | None = None
         # What this run did with each table so far: "kept" or "built".
         self.outcomes: dict[str, str] = {}
 
@@ -69,9 +73,12 @@ class Build:
         return self._table("episodes", select)
 
     def ratings(self) -> DataFrame:
-        return self._table(
-            "ratings", lambda: selection.of_episodes(self._dumps.title_ratings, self.episodes())
-        )
+        def select() -> DataFrame:
+            if self._details:
+                return self._details.ratings().drop(*SERIES)
+            return selection.of_episodes(self._dumps.title_ratings, self.episodes())
+
+        return self._table("ratings", select)
 
     def directors(self) -> DataFrame:
         return self._table("directors", lambda: listed_credits(self._crew(), ["director"]))
@@ -89,16 +96,37 @@ class Build:
         )
 
     def facts(self) -> DataFrame:
-        return self._table(
-            "facts", lambda: laid_out(episode_facts(self.episodes(), self.ratings()))
-        )
+        def join() -> DataFrame:
+            if self._details:
+                return self._details.facts()
+            return episode_facts(self.episodes(), self.ratings())
+
+        return self._table("facts", lambda: laid_out(join()))
 
     def rolling(self) -> DataFrame:
         return self._table("rolling", lambda: rolling_average(self.facts()))
 
+    def series_of_ratings(self) -> DataFrame:
+        """The ``series_id`` of each row of the ratings table."""
+        if self._details:
+            return self._details.ratings().select(*SERIES)
+        return with_series(as_ratings(self.ratings()), self.episodes()).select(*SERIES)
+
+    def series_credits(self) -> DataFrame:
+        """The credits, each with its ``series_id``."""
+        if self._details:
+            return listed_credits(self._details.crew())
+        return with_series(self.credits(), self.episodes())
+
+    def credits_to_rate(self) -> DataFrame:
+        """The credits for ``person_ratings``, with their facts' sums if this run has them."""
+        return self._details.rated_credits() if self._details else self.credits()
+
     def all_tables(self) -> dict[str, DataFrame]:
         """Every table by name. The branches that start from the episodes run side by side."""
-        self.episodes()
+        episodes, dumps = self.episodes(), self._dumps
+        if not any(map(self._is_finished, JOINED_TABLES)):
+            self._details = EpisodeDetails.of(episodes, dumps.title_ratings, dumps.title_crew)
         side_by_side(
             self._warehouse.spark,
             self.series,
@@ -122,16 +150,20 @@ class Build:
 
     def _crew(self) -> DataFrame:
         """The episodes' crew rows, so that both roles share one pass over that dump."""
+        if self._details:
+            return self._details.crew().drop(*SERIES)
         if self._episode_crew is None:
             rows = selection.of_episodes(self._dumps.title_crew, self.episodes())
             self._episode_crew = materialize(rows, "crew")
         return self._episode_crew
 
+    def _is_finished(self, name: str) -> bool:
+        return self._warehouse.table(name).version >= self._version
+
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._tables:
-            table = self._warehouse.table(name)
-            outcome = "kept" if table.version >= self._version else "built"
-            self._tables[name] = table.ensure(build, self._version)
+            outcome = "kept" if self._is_finished(name) else "built"
+            self._tables[name] = self._warehouse.table(name).ensure(build, self._version)
             self.outcomes[name] = outcome
             log.info("%s table %s", outcome, name)
         return self._tables[name]

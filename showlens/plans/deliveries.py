@@ -16,6 +16,7 @@ from showlens.operators.credits import unpack_roles
 from showlens.operators.facts import EPISODE_COLUMNS, as_episodes, without_copies
 from showlens.operators.groups import latest_per_key, stacked
 from showlens.operators.lines import loaded_rows, parse_lines, rejected_lines
+from showlens.operators.screening import screened
 from showlens.sources.keyed import KeyedTable
 from showlens.sources.schemas import DUMP_SCHEMAS
 from showlens.sources.scratch import materialize
@@ -43,7 +44,11 @@ def undelivered(rows: DataFrame) -> DataFrame:
 
 def merge_dump(lines: DataFrame, dataset: str, table: KeyedTable, quarantine: StoredLog) -> None:
     """Upsert a dataset's lines into a table of that dump's rows."""
-    newer, _ = _newer_lines(lines, dataset, table, quarantine)
+    key = DUMP_SCHEMAS[dataset].names[0]
+    latest = _latest_lines(lines, dataset, quarantine)
+    # A key's line_id only ever rises, so its superseded rows do no harm here.
+    delivered, _ = screened(table.history().where(F.isnotnull("line_id")), latest, [key])
+    newer = _newer_than(delivered, latest, key)
     if not newer.isEmpty():
         table.write(newer)
 
@@ -103,14 +108,25 @@ def _newer_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Quarantine malformed lines. Return the winning lines, and the stored rows they replace."""
     key = DUMP_SCHEMAS[dataset].names[0]
+    latest = _latest_lines(lines, dataset, quarantine)
+    stored = materialize(table.look_up(latest), "replaced")
+    newer = _newer_than(stored, latest, key)
+    return newer, stored.join(newer.select(key), key, "left_semi")
+
+
+def _latest_lines(lines: DataFrame, dataset: str, quarantine: StoredLog) -> DataFrame:
+    """Quarantine malformed lines, and store each key's last good one."""
+    keys = DUMP_SCHEMAS[dataset].names[:1]
     parsed = parse_lines(lines, dataset, REQUIRED.get(dataset, ()))
     latest, _ = side_by_side(
         lines.sparkSession,
-        lambda: materialize(latest_per_key(loaded_rows(parsed), [key], ["line_id"]), "delivered"),
+        lambda: materialize(latest_per_key(loaded_rows(parsed), keys, ["line_id"]), "delivered"),
         lambda: quarantine.append_unseen(rejected_lines(parsed), "line_id"),
     )
-    stored = materialize(table.look_up(latest), "replaced")
+    return latest
+
+
+def _newer_than(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     applied = stored.groupBy(key).agg(F.max("line_id").alias("applied"))
     is_newer = F.isnull("applied") | (F.col("line_id") > F.col("applied"))
-    newer = latest.join(applied, key, "left").where(is_newer).drop("applied")
-    return newer, stored.join(newer.select(key), key, "left_semi")
+    return latest.join(applied, key, "left").where(is_newer).drop("applied")

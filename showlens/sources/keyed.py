@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlens.operators.groups import attach
+from showlens.operators.screening import screened
 from showlens.operators.skew import HotKeys, shuffle_partitions
 from showlens.sources.folders import Folder
+from showlens.sources.scratch import COMPACT
 from showlens.sources.warehouse import PART, StoredLog, StoredTable, Warehouse
 
 _BUCKET = "bucket"
@@ -19,11 +21,14 @@ class KeyedTable:
     Each part is split into buckets by a hash of the first key, and a lookup opens only the buckets
     that its keys fall in. The number of buckets is that of the shuffle partitions at the first
     write. Compaction drops superseded rows. Rows are never deleted, only replaced.
+
+    A table that is read whole after each change gains nothing from being ``bucketed``. Without
+    that it has one bucket, which is written without a shuffle.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], bucketed: bool = True):
         self._keys = list(keys)
-        self._buckets = _Buckets(warehouse.folder / name / "layout", self._keys)
+        self._buckets = _Buckets(warehouse.folder / name / "layout", self._keys, bucketed)
         self._log = StoredLog(warehouse.folder / name, self._current, self._buckets)
 
     @property
@@ -44,7 +49,15 @@ class KeyedTable:
         return self._log.append(rows, number).drop(PART)
 
     def read(self) -> DataFrame:
-        return self._current(self._log.read()).drop(PART)
+        rows = self._log.read()
+        if self.version > 0:
+            touched, untouched = screened(rows, rows.where(F.col(PART) > 0), self._keys)
+            rows = untouched.unionByName(self._current(touched))
+        return rows.drop(PART)
+
+    def history(self) -> DataFrame:
+        """A plain scan of the current rows, and of the superseded ones not yet compacted away."""
+        return self._log.read().drop(PART)
 
     def look_up(
         self, wanted: DataFrame, before: int | None = None, where: Column | None = None
@@ -76,18 +89,24 @@ class _Buckets:
     One stored row records the table's columns and its number of buckets.
     """
 
-    def __init__(self, folder: Folder, keys: list[str]):
-        self._record, self._keys = StoredTable(folder), keys
+    def __init__(self, folder: Folder, keys: list[str], several: bool):
+        self._record, self._keys, self._several = StoredTable(folder), keys, several
         self._known: tuple[DataFrame, int] | None = None
 
     def write(self, rows: DataFrame, part: Folder) -> DataFrame:
         if not self._record.exists():
-            buckets, no_row = shuffle_partitions(rows), F.lit(None).cast(rows.schema.toNullable())
+            buckets = shuffle_partitions(rows) if self._several else 1
+            no_row = F.lit(None).cast(rows.schema.toNullable())
             record = part.spark.range(0, 1, 1, 1).select(no_row, F.lit(buckets))
             self._remember(self._record.replace(record.toDF("row", "buckets")), buckets)
-        # Rebalancing gathers each bucket, and splits one that a hot key has made large.
-        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        writer = bucketed.sortWithinPartitions(_BUCKET, *self._keys).write.partitionBy(_BUCKET)
+        if self._layout()[1] > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket())
+            # Rebalancing gathers each bucket, and splits one that a hot key has made large.
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self._keys)
+        else:
+            # A constant also spares the writer its sort by bucket.
+            rows = rows.withColumn(_BUCKET, F.lit(0))
+        writer = rows.write.options(**COMPACT).partitionBy(_BUCKET)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(part.path)
         return self.scan([part])
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from showlens.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Writer options for tables of IDs and numbers, which delta encoding shrinks a great deal.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = Lock()
@@ -44,9 +46,9 @@ def write_and_read(rows: DataFrame, folder: Folder, **options: str | int) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute the rows once, for several later uses, and cut their lineage."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label), **options)
 
 
 def materialize_outcome(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:

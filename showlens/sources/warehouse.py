@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlens.sources.folders import Folder, OwnFolder
-from showlens.sources.scratch import scratch_folder, write_and_read
+from showlens.sources.scratch import COMPACT, scratch_folder, write_and_read
 
 PART = "part_no"
 PARTS_PER_COMPACTION = 32
@@ -37,7 +37,7 @@ class Layout(Protocol):
 
 class _PlainFiles:
     def write(self, rows: DataFrame, part: Folder) -> DataFrame:
-        return write_and_read(rows, part, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        return write_and_read(rows, part, maxRecordsPerFile=MAX_ROWS_PER_FILE, **COMPACT)
 
     def scan(self, parts: list[Folder]) -> DataFrame:
         return parts[0].spark.read.parquet(*(part.path for part in parts))
