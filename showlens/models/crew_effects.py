@@ -1,20 +1,37 @@
 """Each director's and writer's own effect on ratings, by ridge regression.
 
 There is one coefficient per person and role, which is too many to broadcast as MLlib's solvers
-do. So the coefficients stay in a table, and conjugate gradients solve for them with joins.
+do. So both the coefficients and the episodes are cut into blocks, and conjugate gradients solve for
+them. Neither kind of block moves: an iteration shuffles one number each way per coefficient and
+block of episodes that credits it. Episodes are blocked by series, so those are few.
 """
 
-from pyspark.sql import DataFrame, Window
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlens.operators.credits import with_distinct_credits
-from showlens.operators.groups import attach_salted, stacked
+from showlens.functions.lists import distinct_items
+from showlens.operators.blocks import combined, exchanged, in_blocks, saved
+from showlens.operators.credits import unpack_roles, with_crew_lists
+from showlens.operators.facts import SEASON
 from showlens.operators.people import MIN_EPISODES
-from showlens.operators.pinned import PinnedTable
 from showlens.operators.seasons import with_lift
-from showlens.sources.scratch import LoopState, materialize
+from showlens.sources.scratch import COMPACT, LoopState, materialize
 
 MAX_ITERATIONS = 1000
+# More iterations between saves mean fewer writes, but more to redo after a failure.
+ITERATIONS_PER_SAVE = 12
+MIN_EPISODES_PER_BLOCK, MAX_EPISODES_PER_BLOCK = 20_000, 500_000
+
+_CREDIT = ["role", "person_id"]
+# By the number of a block: the places of the coefficients that it shares, or their values.
+_Shared = dict[int, np.ndarray]
 
 
 def crew_rating_effects(
@@ -29,77 +46,149 @@ def crew_rating_effects(
     An episode's lift over its season's mean is modelled as the sum of its credits' effects. The
     effects minimize the squared error plus ``penalty`` times their squares, within ``tolerance``.
     """
-    credit = ["role", "person_id"]
-    lifts = with_lift(rated_facts).select("episode_id", "lift")
-    credits = materialize(with_distinct_credits(lifts, title_crew), "credits")
+    facts = rated_facts.select(*SEASON, "episode_id", "rating")
+    facts = materialize(facts, "facts", **COMPACT)
+    episodes, cores = facts.count(), facts.sparkSession.sparkContext.defaultParallelism
+    blocks = min(cores, 1 + episodes // MIN_EPISODES_PER_BLOCK)
+    blocks = max(blocks, 1 + episodes // MAX_EPISODES_PER_BLOCK)
+    credits = materialize(_by_block(with_lift(facts), title_crew, blocks), "credits", **COMPACT)
     terms = materialize(
-        credits.groupBy(*credit)
-        .agg(F.count("*").alias("episode_count"), F.sum("lift").alias("total_lift"))
+        credits.groupBy(*_CREDIT)
+        .agg(F.sum(F.size("episodes")).alias("episode_count"), F.sum("lift").alias("total_lift"))
         .where(F.col("episode_count") >= min_episodes)
-        .withColumn("term", F.monotonically_increasing_id()),
+        .withColumn("term", F.monotonically_increasing_id())
+        .withColumn("owner", F.col("term") % blocks),
         "terms",
+        **COMPACT,
     )
-    # Episodes with the same line-up are one weighted equation. A line-up fits in one crew row.
-    lineups = materialize(
-        attach_salted(credits, terms, credit)
-        .groupBy("episode_id")
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
-        .groupBy("terms")
-        .agg(F.count("*").alias("episodes"))
-        .withColumn("lineup", F.monotonically_increasing_id())
-        .select("lineup", "episodes", F.explode("terms").alias("term")),
-        "lineups",
+    design = credits.join(terms, _CREDIT).select("block", "owner", "term", "episodes")
+    effects = _solve(terms.drop(*_CREDIT), design, blocks, penalty, tolerance)
+    return terms.join(effects, "term").select(*_CREDIT, "episode_count", "effect")
+
+
+def _by_block(lifts: DataFrame, title_crew: DataFrame, blocks: int) -> DataFrame:
+    """Per block, role and person: the numbers of their ``episodes``, and the sum of the lifts."""
+    crews = with_crew_lists(lifts, title_crew).withColumn("tie", F.hash("episode_id") % blocks)
+    placed = crews.repartitionByRange(blocks, *SEASON, "tie").select(
+        F.spark_partition_id().alias("block"),
+        F.monotonically_increasing_id().alias("episode"),
+        *("lift", "directors", "writers"),
     )
-    with PinnedTable(lineups, "term") as pinned:
-        effects = _solve(terms, pinned, penalty, tolerance)
-    return terms.join(effects, "term").select(*credit, "episode_count", "effect")
+    return (
+        unpack_roles(placed, distinct_items)
+        .groupBy("block", *_CREDIT)
+        .agg(F.collect_list("episode").alias("episodes"), F.sum("lift").alias("lift"))
+    )
+
+
+@dataclass(frozen=True)
+class _Episodes:
+    """A block of the design matrix: a row and a column per credit, and the columns' terms."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    terms: _Shared
+
+    @classmethod
+    def of(cls, design: pa.Table) -> "_Episodes":
+        design = design.sort_by([("owner", "ascending"), ("term", "ascending")])
+        episodes = design["episodes"].combine_chunks()
+        rows, columns = episodes.flatten().to_numpy(), episodes.value_parent_indices().to_numpy()
+        owners, starts = np.unique(design["owner"].to_numpy(), return_index=True)
+        terms = dict(zip(owners.tolist(), np.split(design["term"].to_numpy(), starts[1:])))
+        return cls((rows - rows.min()).astype(np.int32), columns.astype(np.int32), terms)
+
+    def times(self, values: _Shared) -> _Shared:
+        """For each term, the sum of the predictions for its episodes."""
+        parts = [values[owner] for owner in self.terms]
+        predictions = np.bincount(self.rows, np.concatenate(parts)[self.columns])
+        sums = np.bincount(self.columns, predictions[self.rows])
+        return dict(zip(self.terms, np.split(sums, np.cumsum([len(part) for part in parts]))))
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """A block of coefficients. ``image`` is the matrix of the normal equations times ``scaled``."""
+
+    terms: np.ndarray
+    diagonal: np.ndarray
+    residual: np.ndarray
+    effect: np.ndarray
+    direction: np.ndarray | float = 0.0
+    direction_image: np.ndarray | float = 0.0
+    image: np.ndarray | None = None
 
+    @classmethod
+    def of(cls, terms: pa.Table, penalty: float) -> "_Vectors":
+        ordered = terms.sort_by("term").select(["term", "episode_count", "total_lift"])
+        numbers, counts, lifts = (column.to_numpy() for column in ordered.columns)
+        return cls(numbers, counts + penalty, lifts, np.zeros(len(numbers)))
 
-def _solve(terms: DataFrame, lineups: PinnedTable, penalty: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, scaled by their diagonal.
+    @property
+    def scaled(self) -> np.ndarray:
+        return self.residual / self.diagonal
+
+    def places_of(self, terms: _Shared) -> _Shared:
+        return {block: np.searchsorted(self.terms, wanted) for block, wanted in terms.items()}
+
+    def scaled_at(self, places: _Shared) -> _Shared:
+        scaled = self.scaled
+        return {block: scaled[wanted] for block, wanted in places.items()}
+
+    def with_image(self, places: _Shared, sums: _Shared, penalty: float) -> "_Vectors":
+        image = penalty * self.scaled
+        for block in sorted(places):
+            image[places[block]] += sums[block]
+        return replace(self, image=image)
+
+    def inner_products(self) -> np.ndarray:
+        residual, scaled = self.residual, self.scaled
+        return np.sum([residual * scaled, self.image * scaled, residual * residual], axis=1)
+
+    def stepped(self, momentum: float, step: float) -> "_Vectors":
+        direction = self.scaled + momentum * self.direction
+        direction_image = self.image + momentum * self.direction_image
+        residual, effect = self.residual - step * direction_image, self.effect + step * direction
+        return _Vectors(self.terms, self.diagonal, residual, effect, direction, direction_image)
+
+
+def _solve(
+    terms: DataFrame, design: DataFrame, blocks: int, penalty: float, tolerance: float
+) -> DataFrame:
+    """Stored rows of term and effect, by conjugate gradients scaled by the diagonal.
 
     This is the form of Chronopoulos and Gear (1989), whose inner products can all be taken at
-    once, so that an iteration stores the vectors only once.
+    once, so that an iteration is a single job.
     """
-    residual, scaled = F.col("residual"), F.col("scaled")
-    vectors = terms.select(
-        "term",
-        (F.col("episode_count") + penalty).alias("diagonal"),
-        F.col("total_lift").alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
-    )
-    state, last_energy, step = LoopState("effects"), float("inf"), 1.0
-    for _ in range(MAX_ITERATIONS):
-        vectors = vectors.withColumn("scaled", residual / F.col("diagonal"))
-        vectors = state.save(_with_image(vectors, lineups, penalty))
-        energy, curvature, squared_residual = vectors.agg(
-            F.sum(residual * scaled), F.sum(F.col("image") * scaled), F.sum(residual * residual)
-        ).first()
-        # No eigenvalue is below the penalty, so no effect is off by more than |residual| / penalty.
-        if (squared_residual or 0) <= (tolerance * penalty) ** 2:
-            return vectors.select("term", "effect")
-        momentum, last_energy = energy / last_energy, energy
-        step = energy / (curvature - momentum * energy / step)
-        direction = scaled + momentum * F.col("direction")
-        direction_image = F.col("image") + momentum * F.col("direction_image")
-        vectors = vectors.select(
-            "term",
-            "diagonal",
-            (residual - step * direction_image).alias("residual"),
-            (F.col("effect") + step * direction).alias("effect"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
-    raise RuntimeError(f"crew effects did not converge in {MAX_ITERATIONS} iterations")
+    with ExitStack() as cleanup:
+
+        def cached(values: RDD) -> RDD:
+            cleanup.callback(values.unpersist)
+            return values.persist(StorageLevel.MEMORY_AND_DISK)
 
+        episodes = cached(in_blocks(design, "block", blocks, _Episodes.of))
+        vectors = cached(in_blocks(terms, "owner", blocks, partial(_Vectors.of, penalty=penalty)))
+        wanted = exchanged(episodes.mapValues(lambda block: block.terms))
+        places = cached(combined(_Vectors.places_of, vectors, wanted))
+        with_image = partial(_Vectors.with_image, penalty=penalty)
 
-def _with_image(vectors: DataFrame, lineups: PinnedTable, penalty: float) -> DataFrame:
-    """Add ``image``: the matrix of the normal equations times the ``scaled`` column."""
-    prediction = F.sum("scaled").over(Window.partitionBy("lineup"))
-    equations = lineups.join(vectors.select("term", "scaled"))
-    parts = [
-        vectors.withColumn("image", penalty * F.col("scaled")),
-        equations.select("term", (F.col("episodes") * prediction).alias("image")),
-    ]
-    summed = [F.sum(name).alias(name) for name in parts[0].columns if name != "term"]
-    return stacked(parts).groupBy("term").agg(*summed)
+        state, last, last_energy, step = LoopState("effects"), vectors, float("inf"), 1.0
+        for iteration in range(1, MAX_ITERATIONS + 1):
+            values = exchanged(combined(_Vectors.scaled_at, vectors, places))
+            sums = exchanged(combined(_Episodes.times, episodes, values))
+            vectors = cached(combined(with_image, vectors, places, sums))
+            products = vectors.values().map(_Vectors.inner_products)
+            energy, curvature, squared_residual = products.fold(np.zeros(3), np.add)
+            last.unpersist()
+            # No eigenvalue is below the penalty, so no effect is off by over |residual| / penalty.
+            if squared_residual <= (tolerance * penalty) ** 2:
+                lists = vectors.values().map(lambda own: (own.terms.tolist(), own.effect.tolist()))
+                solved = lists.toDF("term array<long>, effect array<double>")
+                effects = solved.select(F.inline(F.arrays_zip("term", "effect")))
+                return materialize(effects, "effects")
+            momentum, last, last_energy = energy / last_energy, vectors, energy
+            step = energy / (curvature - momentum * energy / step)
+            vectors = vectors.mapValues(partial(_Vectors.stepped, momentum=momentum, step=step))
+            if iteration % ITERATIONS_PER_SAVE == 0:
+                vectors = saved(vectors, state)
+    raise RuntimeError(f"crew effects did not converge in {MAX_ITERATIONS} iterations")

@@ -13,6 +13,7 @@ from showlens.operators.selection import of_episodes
 from showlens.plans.build import Build
 from showlens.plans.republish import StoredDumps
 from showlens.plans.series_run import Verdicts
+from showlens.queries.models import crew_rating_effects
 from tests.catalogs import steady_series
 from tests.comparison import assert_rows, rows_of
 
@@ -75,3 +76,14 @@ def test_a_crowded_filter_loses_no_row_and_misses_no_listed_key(spark, monkeypat
     possible, unlisted = map(rows_of, screened(rows, listing, ["key"]))
     assert set(rows_of(listing)) <= set(possible) and len(possible) < 250
     assert len(possible + unlisted) == len(set(possible + unlisted)) == 1000
+
+
+def test_effects_are_seldom_stored_and_do_not_depend_on_the_blocks(
+    spark, awkward_catalog, writes, monkeypatch
+):
+    whole = rows_of(crew_rating_effects(spark, awkward_catalog))
+    assert sum("/effects-" in path for path in writes) <= 3
+    monkeypatch.setattr("showlens.models.crew_effects.MIN_EPISODES_PER_BLOCK", 30)
+    split = rows_of(crew_rating_effects(spark, awkward_catalog))
+    assert [row[:3] for row in split] == [row[:3] for row in whole]
+    assert [row[3] for row in split] == pytest.approx([row[3] for row in whole], abs=1e-6)
