@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from showlens.concurrency import side_by_side
 from showlens.functions.lists import crew_members
 from showlens.graph.components import component_labels, name_groups
-from showlens.graph.network import Network
+from showlens.graph.network import Network, paged, sent_along
 from showlens.operators.credits import with_crew_lists
 from showlens.operators.facts import distinct_episodes
 from showlens.operators.groups import attach, stacked, top_per_group, with_aggregates
+from showlens.operators.pinned import PinnedTable
 from showlens.operators.skew import HotKeys
-from showlens.sources.scratch import LoopState, materialize
+from showlens.sources.scratch import COMPACT, LoopState, materialize
 
-_PERSON = ("person_id", "node", "home", "collaborators")
+_PERSON = ("person_id", "node", "collaborators")
 
 
 def crew_communities(
@@ -32,7 +33,10 @@ def crew_communities(
     and whole-number sums, so the same input gives the same circles however it is ordered or split.
     """
     episodes = distinct_episodes(title_episode).select("episode_id", "series_id")
-    crews = materialize(with_crew_lists(episodes, title_crew).drop("episode_id"), "crews")
+    # With a series' crews side by side, a link or credit that recurs is shuffled only once.
+    crews = with_crew_lists(episodes, title_crew).withColumn("source", F.spark_partition_id())
+    crews = crews.repartitionByRange("series_id", "source").drop("episode_id", "source")
+    crews = materialize(crews.sortWithinPartitions("series_id"), "crews", **COMPACT)
     network, components = side_by_side(
         crews.sparkSession, lambda: Network.of(crews), lambda: component_labels(crews)
     )
@@ -42,24 +46,24 @@ def crew_communities(
 
     # Whole components are the grouping to beat at first, and their modularity is at least 0.
     best, chosen = 0, "circle"
-    for step in count() if link_ends else ():
-        circles = state.save(_try_proposals(network, circles, link_ends, step))
-        modularity = int(circles.agg(F.sum("modularity")).first()[0])
-        gain, best = (modularity - best) / link_ends**2, modularity
-        if gain <= max(min_gain, 0):
-            chosen = "circle" if gain > 0 else "former"
-            break
+    with PinnedTable(network.spokes, "page") as spokes:
+        for step in count() if link_ends else ():
+            circles = state.save(_try_proposals(network, spokes, circles, link_ends, step))
+            modularity = int(circles.agg(F.sum("modularity")).first()[0])
+            gain, best = (modularity - best) / link_ends**2, modularity
+            if gain <= max(min_gain, 0):
+                chosen = "circle" if gain > 0 else "former"
+                break
     labelled = circles.select("person_id", "collaborators", F.col(chosen).alias("label"))
     return name_groups(labelled, "community_id", "community_size")
 
 
 def _seed(network: Network, crews: DataFrame, components: DataFrame) -> DataFrame:
     """Each person's component as their ``circle``, and their main series' part as ``proposal``."""
-    episode_counts = crews.groupBy("series_id", "directors", "writers").count()
     per_series = (
-        episode_counts.select("series_id", "count", F.explode(crew_members()).alias("person_id"))
+        crews.select("series_id", F.explode(crew_members()).alias("person_id"))
         .groupBy("person_id", "series_id")
-        .agg(F.sum("count").alias("episodes"))
+        .agg(F.count("*").alias("episodes"))
     )
     main_series = top_per_group(per_series, ["person_id"], [F.desc("episodes"), "series_id"], 1)
     placed = main_series.join(components.withColumnRenamed("label", "circle"), "person_id")
@@ -68,48 +72,56 @@ def _seed(network: Network, crews: DataFrame, components: DataFrame) -> DataFram
     return linked.select(*_PERSON, "circle", "proposal")
 
 
-def _try_proposals(network: Network, circles: DataFrame, link_ends: int, step: int) -> DataFrame:
+def _try_proposals(
+    network: Network, spokes: PinnedTable, circles: DataFrame, link_ends: int, step: int
+) -> DataFrame:
     """Move everyone as proposed, and give each a new proposal.
 
+    They can stay, or go to a circle that they reach outside their home, or to the largest in that
+    home. For those in no class, their largest team stands in for a home.
     ``modularity`` is the person's share of it, times the square of ``link_ends``.
     """
     placed = circles.select(*_PERSON, "circle", "proposal").toDF(*_PERSON, "former", "own")
     volumes = placed.groupBy("own").agg(F.sum("collaborators")).toDF("circle", "volume")
     large_circles = HotKeys.estimated(placed, ["own"]).named("circle")
-    options = attach(_links_to_circles(network, placed), volumes, large_circles)
+    options = attach(_links_to_circles(network, spokes, placed), volumes, large_circles)
 
     stays, share = F.col("circle") == F.col("own"), F.col("collaborators") / link_ends
     others = F.col("volume") - F.when(stays, F.col("collaborators")).otherwise(0)
     fit = F.struct(F.col("links") - share * others, stays, "circle")
+    best_outside = F.max(F.when(stays | F.col("outside"), fit))
+    largest_at_home = F.min(F.struct(-F.col("close"), "circle", fit.alias("fit")))["fit"]
+    proposal = F.greatest(best_outside, largest_at_home)["circle"]
     links, volume = (F.col(name).cast("decimal(19, 0)") for name in ("links", "volume"))
     modularity = F.when(stays, links * link_ends - F.col("collaborators") * volume)
     # Half the people move per step; if all did, neighbors would keep swapping places.
     may_move = F.xxhash64(F.lit(step), "person_id") > 0
     return (
-        options.groupBy(*placed.columns)
-        .agg(F.max(fit)["circle"].alias("proposal"), F.sum(modularity).alias("modularity"))
+        options.join(placed, "node")
+        .groupBy("node", *placed.drop("node").columns)
+        .agg(proposal.alias("proposal"), F.sum(modularity).alias("modularity"))
         .withColumn("proposal", F.when(may_move, F.col("proposal")).otherwise(F.col("own")))
         .withColumnRenamed("own", "circle")
     )
 
 
-def _links_to_circles(network: Network, placed: DataFrame) -> DataFrame:
-    """Each person with their exact number of ``links`` into each ``circle`` they could be in.
+def _links_to_circles(network: Network, spokes: PinnedTable, placed: DataFrame) -> DataFrame:
+    """Each node with its exact number of ``links`` into each ``circle`` that it may be in.
 
-    These are their own, those they reach outside their home, and the largest in that home.
+    ``close`` counts the circle's close spokes, and ``outside`` tells whether there is another way.
     """
-    sent = attach(network.spokes, placed.select("node", "own"), network.busy_nodes)
+    sent = sent_along(spokes, paged(placed, "own"), "own")
     sent = sent.withColumnsRenamed({"own": "circle", "weight": "value"})
-    hubs = network.hub_sums(sent, "circle").withColumnRenamed("value", "links")
-    homes = hubs.where(F.col("hub") < 0).toDF("home", "circle", "at_home")
-    largest = top_per_group(homes, ["home"], [F.desc("at_home"), "circle"], 1)
-    outside = hubs.where(F.col("hub") >= 0).withColumnRenamed("hub", "node")
-    crowded = network.crowded_homes
-    reachable = (
-        stacked([outside, attach(placed, largest, crowded).select("node", "circle")])
-        .groupBy("node", "circle")
-        .agg(F.sum("links").alias("links"))
+    received = sent.where(F.col("hub") >= 0).drop("node").withColumnRenamed("hub", "node")
+    if network.has_homes:
+        homes, crowded = network.home_sums(sent, "circle"), network.crowded_homes
+        largest = top_per_group(homes, ["home"], [F.desc("value"), "circle"], 1)
+        options = stacked([received.where(F.isnotnull("home")), network.to_residents(largest)])
+        options = crowded.scatter(options.select("node", "home", "circle").distinct())
+        at_home = attach(options, crowded.replicate(homes), [*crowded.join_keys, "circle"])
+        received = stacked([received, at_home.withColumn("close", F.lit(False))])
+    return received.groupBy("node", "circle").agg(
+        F.sum("value").alias("links"),
+        F.count_if("close").alias("close"),
+        F.bool_or(~F.col("close")).alias("outside"),
     )
-    options = crowded.scatter(attach(reachable, placed, ["node"]))
-    options = attach(options, crowded.replicate(homes), [*crowded.join_keys, "circle"], "left")
-    return options.withColumn("links", F.zeroifnull("links") + F.zeroifnull("at_home"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showlens.graph.network import Network
-from showlens.operators.groups import attach
+from showlens.operators.groups import attach_salted
 from showlens.operators.pinned import PinnedTable
 from showlens.sources.scratch import LoopState, materialize
 
@@ -17,7 +17,7 @@ def crew_influence(title_crew: DataFrame, iterations: int = 20, damping: float =
     network = Network.of(title_crew)
     people = materialize(network.with_collaborators(), "collaborators")
     shares = materialize(
-        attach(network.spokes, people, network.busy_nodes).select(
+        attach_salted(network.spokes, people, ["node"]).select(
             "node", "hub", (F.col("weight") / F.col("collaborators")).alias("share")
         ),
         "shares",

@@ -1,86 +1,114 @@
-"""Sums over each person's distinct collaborators, without a table of all links.
+"""Sums over each person's distinct collaborators, without listing the links of a large team.
 
-Everyone has a *home*, which covers most of their collaborators and is summed once for all who share
-it. People who are on the same large teams form a class, and their home covers every class that
-shares one of those teams. The home of anyone else is their largest team. What a home does not cover
-can only come from small teams, and only those links are ever listed. So two long lists that overlap
-in part cost three classes, not the product of their lengths.
+People who are on the same large teams form a class, which is their *home*. A home covers every
+class that shares one of those teams, and is summed once for all who share it. What no home covers
+can only come from small teams, and only those links are ever listed, each once. So two long lists
+that overlap in part cost three classes, not the product of their lengths.
+
+Collaborators get node numbers close to each other, and a *page* of consecutive nodes stays in one
+task. Most of what is sent to a person is thus added up before it is shuffled.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showlens.concurrency import side_by_side
 from showlens.functions.lists import crew_members
-from showlens.operators.groups import attach, join_in_blocks, stacked, with_aggregates
+from showlens.operators.groups import (
+    attach,
+    attach_salted,
+    join_in_blocks,
+    stacked,
+    with_aggregates,
+)
+from showlens.operators.pinned import PinnedTable
 from showlens.operators.skew import HotKeys
-from showlens.sources.scratch import materialize
+from showlens.sources.scratch import COMPACT, materialize
 
 # This decides only how links are held, never which links there are.
 MAX_SMALL_TEAM = 64
+NODES_PER_PAGE = 256
 
 
-def team_members(title_crew: DataFrame) -> DataFrame:
-    """Stored rows of team, size, titles and person_id. Titles with the same people are one team.
+def large_team_members(title_crew: DataFrame) -> DataFrame:
+    """Stored rows of team and person_id. Titles with the same people are one team.
 
-    Team numbers are unique but depend on the input's layout. To choose among teams, use their
-    ``fingerprint``, a hash of the members.
+    Team numbers are unique but depend on the input's layout.
     """
-    teams = title_crew.groupBy(F.sort_array(crew_members()).alias("members")).count()
-    members = teams.withColumn("team", F.monotonically_increasing_id()).select(
-        "team",
-        F.xxhash64("members").alias("fingerprint"),
-        F.size("members").alias("size"),
-        F.col("count").alias("titles"),
-        "members",
-    )
-    # Stored first, since Spark would otherwise hash the whole list again for each of its members.
-    members = materialize(members, "teams").withColumn("person_id", F.explode("members"))
-    return members.drop("members")
+    teams = _teams(title_crew, MAX_SMALL_TEAM + 1).distinct()
+    teams = materialize(teams.withColumn("team", F.monotonically_increasing_id()), "teams")
+    return teams.select("team", F.explode("members").alias("person_id"))
+
+
+def small_team_pairs(title_crew: DataFrame) -> DataFrame:
+    """The pairs a < b of each title with a small team, and that ``team``.
+
+    Teams are numbers that order them by size, and then by a hash of their members.
+    """
+    size, size_bits = F.size("members"), MAX_SMALL_TEAM.bit_length() + 1
+    fingerprint = F.shiftright(F.xxhash64("members"), size_bits)
+    team = F.shiftleft(size.cast("long"), 64 - size_bits) + fingerprint
+    teams = _teams(title_crew, 2).where(size <= MAX_SMALL_TEAM).withColumn("team", team)
+    seats = teams.select("*", F.posexplode("members").alias("seat", "a"))
+    later = F.slice("members", F.col("seat") + 2, size)
+    return seats.select("a", F.explode(later).alias("b"), "team")
 
 
 @dataclass(frozen=True)
 class Network:
     """Everyone who has a collaborator, and the hubs through which their sums pass.
 
-    ``people`` has person_id, node and home. ``spokes`` has node, hub and weight: the node's value
-    enters the hub with that weight. ``relays`` has hub and home: the sum of a class's hub goes on
-    to the homes that cover it. A person's sum is that of their home and of a private hub with their
-    own node number, which adds the outsiders and takes themselves away. Node numbers are not
-    negative; those of homes are.
+    ``people`` has person_id, node and home, which is null for those in no class. ``spokes`` has
+    node, its page, hub and weight: the node's value enters the hub with that weight. ``relays`` has
+    hub and home: the sum of a class's hub goes on to the homes that cover it. A person's sum is
+    that of their home and of a private hub with their own node number, which adds the outsiders and
+    takes themselves away. Node numbers are not negative; those of homes are.
+
+    A spoke into a private hub also has its owner's ``home``. It is ``close`` if the owner has none,
+    and the node is on the owner's largest team.
     """
 
     people: DataFrame
     spokes: DataFrame
     relays: DataFrame
-    busy_nodes: HotKeys
     crowded_homes: HotKeys
+    has_homes: bool
 
     @classmethod
     def of(cls, title_crew: DataFrame) -> "Network":
-        members = team_members(title_crew).where(F.col("size") > 1)
-        members = members.withColumn("team", -1 - 2 * F.col("team"))
-        people = materialize(_with_homes(members), "people")
-        prolific = HotKeys.estimated(members, ["person_id"])
-        seats = attach(members, people, prolific).select("team", "size", "node", "home")
-        seats = materialize(seats, "seats")
-        is_large = F.col("size") > MAX_SMALL_TEAM
-        relays = materialize(_neighboring_classes(seats.where(is_large)), "relays")
-        spokes = materialize(_spokes(people, seats.where(~is_large), relays), "spokes")
-        busy, crowded = HotKeys.estimated(spokes, ["node"]), HotKeys.estimated(people, ["home"])
-        return cls(people, spokes, relays, busy, crowded)
-
-    def hub_sums(self, sent: DataFrame, *keys: str) -> DataFrame:
-        """Add up rows of hub and value, apart by any further keys, into the hubs people read."""
+        pairs = small_team_pairs(title_crew).groupBy("a", "b").agg(F.max("team").alias("team"))
+        links, members = side_by_side(
+            title_crew.sparkSession,
+            lambda: materialize(pairs.sortWithinPartitions("a", "b"), "links", **COMPACT),
+            lambda: large_team_members(title_crew),
+        )
+        people = materialize(_with_homes(links, members), "people", **COMPACT)
+        housed = people.select("person_id", "home").where(F.isnotnull("home"))
+        seats = attach_salted(members, housed, ["person_id"]).select("team", "home").distinct()
+        relays = materialize(_neighboring_classes(materialize(seats, "seats")), "relays")
+        spokes = materialize(_spokes(people, links, relays), "spokes", **COMPACT)
+        crowded = HotKeys.estimated(housed, ["home"])
+        spokes = spokes.withColumn("page", _page())
+        return cls(people.drop("team"), spokes, relays, crowded, not relays.isEmpty())
+
+    def home_sums(self, sent: DataFrame, *keys: str) -> DataFrame:
+        """Add up rows of hub and value, apart by any further keys, into rows of home and value."""
         total = F.sum("value").alias("value")
-        relayed = sent.groupBy("hub", *keys).agg(total).join(self.relays, "hub", "left")
-        return relayed.groupBy(F.coalesce("home", "hub").alias("hub"), *keys).agg(total)
+        classes = sent.where(F.col("hub") < 0).groupBy("hub", *keys).agg(total)
+        return classes.join(self.relays, "hub").groupBy("home", *keys).agg(total)
+
+    def to_residents(self, homes: DataFrame) -> DataFrame:
+        """Repeat each home's rows for every ``node`` that has this home."""
+        housed = self.people.select("node", "home").where(F.isnotnull("home"))
+        return attach(housed, homes, self.crowded_homes)
 
     def deliver(self, sent: DataFrame) -> DataFrame:
         """Turn rows of hub and value into each person's sum: rows of node and value."""
-        readers = self.people.select("node", F.explode(F.array("node", "home")).alias("hub"))
-        received = attach(readers, self.hub_sums(sent), self.crowded_homes.named("hub"))
+        received = sent.where(F.col("hub") >= 0).select(F.col("hub").alias("node"), "value")
+        if self.has_homes:
+            received = stacked([received, self.to_residents(self.home_sums(sent))])
         return received.groupBy("node").agg(F.sum("value").alias("value"))
 
     def with_collaborators(self) -> DataFrame:
@@ -89,47 +117,110 @@ class Network:
         return self.people.join(counts.withColumnRenamed("value", "collaborators"), "node")
 
 
-def _with_homes(members: DataFrame) -> DataFrame:
-    """Rows of person_id, node and home. Teams have odd negative numbers, and classes even ones."""
-    is_large = F.col("size") > MAX_SMALL_TEAM
+def paged(rows: DataFrame, column: str) -> DataFrame:
+    """A column as a list per page. There must be exactly one row for every node."""
+    values = F.sort_array(F.collect_list(F.struct("node", column)))[column]
+    # Stating the shuffle sends plain rows through it, which are smaller than partial lists.
+    by_page = rows.select(_page().alias("page"), "node", column).repartition("page")
+    return by_page.groupBy("page").agg(values.alias(column))
+
+
+def sent_along(spokes: PinnedTable, pages: DataFrame, column: str) -> DataFrame:
+    """Every spoke with its node's value in a ``paged`` column."""
+    value = F.get(column, (F.col("node") % NODES_PER_PAGE).cast("int"))
+    return spokes.join(pages).withColumn(column, value)
+
+
+def _page() -> Column:
+    return F.expr(f"node div {NODES_PER_PAGE}")
+
+
+def _teams(title_crew: DataFrame, min_size: int) -> DataFrame:
+    """The sorted ``members`` of each title that has enough of them."""
+    long_enough = F.octet_length(F.concat_ws(",", "directors", "writers")) >= 2 * min_size - 1
+    # A generator keeps Spark from parsing the lists again for each condition on them.
+    members = F.explode(F.array(F.sort_array(crew_members()))).alias("members")
+    return title_crew.where(long_enough).select(members).where(F.size("members") >= min_size)
+
+
+def _with_homes(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of person_id, node, home and the person's largest small ``team``."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("person_id"), "a", "team")
     # A 128-bit hash of the set stands in for a list, which could be very long.
-    halves = [F.bit_xor(F.when(is_large, F.xxhash64("team", F.lit(half)))) for half in (0, 1)]
-    people = members.groupBy("person_id").agg(
-        F.max(F.struct("size", "fingerprint", "team")).alias("largest"),
-        F.struct(*halves).alias("large_teams"),
+    is_large = F.isnotnull("large")
+    halves = [F.bit_xor(F.when(is_large, F.xxhash64("large", F.lit(half)))) for half in (0, 1)]
+    people = (
+        stacked([ends, members.withColumnRenamed("team", "large")])
+        .groupBy("person_id")
+        .agg(
+            F.max("team").alias("team"),
+            F.when(F.bool_or(is_large), F.struct(*halves)).alias("large_teams"),
+            F.coalesce(F.min("a"), "person_id").alias("via"),
+        )
     )
-    numbered = people.select("*", "largest.size", F.monotonically_increasing_id().alias("node"))
-    people = materialize(numbered, "people")
-    classed = with_aggregates(people.where(is_large), ["large_teams"], home=-2 - 2 * F.min("node"))
-    others = people.where(~is_large).withColumn("home", F.col("largest.team"))
-    return classed.unionByName(others).select("person_id", "node", "home")
+    people = materialize(_numbered(materialize(people, "people", **COMPACT)), "people", **COMPACT)
+    in_class = F.isnotnull("large_teams")
+    classed = with_aggregates(people.where(in_class), ["large_teams"], home=-1 - F.min("node"))
+    return stacked([classed, people.where(~in_class)]).select("person_id", "node", "home", "team")
 
 
-def _neighboring_classes(large_seats: DataFrame) -> DataFrame:
+def _numbered(people: DataFrame) -> DataFrame:
+    """Give consecutive nodes to those whom two steps to the least collaborator bring together."""
+    anchors = people.select("person_id", "via").toDF("via", "anchor")
+    order = ["anchor", "via", "person_id"]
+    ranged = attach_salted(people, anchors, ["via"]).repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order).drop("anchor", "via")
+    return ordered.withColumn("node", F.monotonically_increasing_id())
+
+
+def _neighboring_classes(classes: DataFrame) -> DataFrame:
     """The pairs (hub, home) of classes that share a large team, each class with itself too."""
-    classes = large_seats.select("team", "home").distinct()
     pairs = join_in_blocks(classes.toDF("team", "hub"), classes, ["team"], "home")
     return pairs.select("hub", "home").distinct()
 
 
-def _spokes(people: DataFrame, small_seats: DataFrame, relays: DataFrame) -> DataFrame:
-    visits = small_seats.where(F.col("team") != F.col("home")).withColumnRenamed("node", "hub")
-    roster = small_seats.select("team", "node", F.col("home").alias("class"))
-    outsiders = (
-        visits.select("home", "team")
-        .distinct()
-        .join(roster, "team")
-        .join(roster.select("team", "node").toDF("home", "node"), ["home", "node"], "left_anti")
-    )
-    outsiders = attach(outsiders, relays.toDF("class", "home"), ["class", "home"], "left_anti")
-    links = visits.join(outsiders, ["home", "team"]).select("node", "hub").distinct()
-    in_team = roster.join(people.select("home").toDF("team").distinct(), "team", "left_semi")
-    in_class = people.where(F.col("home") % 2 == 0)
+def _spokes(people: DataFrame, links: DataFrame, relays: DataFrame) -> DataFrame:
+    numbered = links
+    for end in ("a", "b"):
+        known = people.toDF(end, f"node_{end}", f"home_{end}", "largest")
+        close = F.isnull(f"home_{end}") & (F.col("team") == F.col("largest"))
+        numbered = attach(numbered, known, HotKeys.estimated(links, [end]))
+        numbered = numbered.withColumn(f"close_{end}", close).drop(end, "largest")
+    numbered = materialize(numbered.drop("team"), "links", **COMPACT)
+
+    both_housed = F.isnotnull("home_a") & F.isnotnull("home_b")
+    covered = relays.toDF("home_a", "home_b")
+    uncovered = attach(numbered.where(both_housed), covered, covered.columns, "left_anti")
+    ways = [
+        f"struct(node_{to} AS hub, node_{by} AS node, home_{to} AS home, close_{to} AS close)"
+        for to, by in ("ab", "ba")
+    ]
+    listed = stacked([numbered.where(~both_housed), uncovered])
+    housed = F.isnotnull("home")
+    own = {"hub": F.col("node"), "weight": -housed.cast("int"), "close": ~housed}
     return stacked(
         [
-            links.withColumn("weight", F.lit(1)),
-            in_team.select("node", F.col("team").alias("hub"), F.lit(1).alias("weight")),
-            in_class.select("node", F.col("home").alias("hub"), F.lit(1).alias("weight")),
-            people.select("node", F.col("node").alias("hub"), F.lit(-1).alias("weight")),
+            listed.select(F.inline(F.array(*map(F.expr, ways))), F.lit(1).alias("weight")),
+            people.where(housed).selectExpr("home AS hub", "node", "1 AS weight"),
+            people.select("node", "home").withColumns(own),
         ]
     )
+
+
+def team_members(title_crew: DataFrame) -> DataFrame:
+    """Stored rows of team, size, titles and person_id. Titles with the same people are one team.
+
+    Team numbers are unique but depend on the input's layout. To choose among teams, use their
+    ``fingerprint``, a hash of the members.
+    """
+    teams = title_crew.groupBy(F.sort_array(crew_members()).alias("members")).count()
+    members = teams.withColumn("team", F.monotonically_increasing_id()).select(
+        "team",
+        F.xxhash64("members").alias("fingerprint"),
+        F.size("members").alias("size"),
+        F.col("count").alias("titles"),
+        "members",
+    )
+    # Stored first, since Spark would otherwise hash the whole list again for each of its members.
+    members = materialize(members, "teams").withColumn("person_id", F.explode("members"))
+    return members.drop("members")

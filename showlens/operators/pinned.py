@@ -18,6 +18,7 @@ class PinnedTable:
 
     def __init__(self, rows: DataFrame, key: str):
         partitions = min(shuffle_partitions(rows), 1 + rows.count() // MIN_ROWS_PER_PARTITION)
+        self._partitions = partitions
         self._hot = HotKeys.estimated(rows, [key])
         self._rows = (
             self._hot.scatter(rows)
@@ -34,4 +35,8 @@ class PinnedTable:
 
     def join(self, other: DataFrame) -> DataFrame:
         """The inner join with a table that has the same key."""
-        return self._rows.join(self._hot.replicate(other), self._hot.join_keys).drop(SALT)
+        other, keys = self._hot.replicate(other), self._hot.join_keys
+        if self._partitions < shuffle_partitions(other):
+            # Spark would shuffle the side with fewer partitions, which is the pinned one.
+            other = other.repartition(self._partitions, *keys)
+        return self._rows.join(other, keys).drop(SALT)

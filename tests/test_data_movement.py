@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from showlens.graph.communities import crew_communities
 from showlens.operators.credits import listed_credits
 from showlens.operators.details import EpisodeDetails
 from showlens.operators.people import person_ratings
@@ -87,3 +88,14 @@ def test_effects_are_seldom_stored_and_do_not_depend_on_the_blocks(
     split = rows_of(crew_rating_effects(spark, awkward_catalog))
     assert [row[:3] for row in split] == [row[:3] for row in whole]
     assert [row[3] for row in split] == pytest.approx([row[3] for row in whole], abs=1e-6)
+
+
+def test_a_step_between_circles_reads_the_links_in_place(make_inputs, writes):
+    inputs = make_inputs(
+        title_episode=[("e1", "s", 1, 1), ("e2", "t", 1, 1), ("e3", "t", 1, 2)],
+        title_crew=[("e1", "a", "b,c"), ("e2", "d", "e,f"), ("e3", "c", "d")],
+    )
+    circles = crew_communities(inputs.title_crew, inputs.title_episode)
+    assert_rows(circles.select("person_id", "community_id"), zip("abcdef", "aaaddd"))
+    step = [plan for path, plan in writes.items() if "/circles-" in path][-1]
+    assert "InMemoryTableScan" in step and "hashpartitioning(hub" not in step
