@@ -3,35 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlens.graph.network import Network
-from showlens.operators.groups import attach_salted
+from showlens.graph.network import Network, paged, sent_along
 from showlens.operators.pinned import PinnedTable
-from showlens.sources.scratch import LoopState, materialize
-
-# More iterations per plan mean fewer writes, but more to redo after a failure.
-ITERATIONS_PER_SAVE = 5
+from showlens.sources.scratch import COMPACT, LoopState, materialize
 
 
 def crew_influence(title_crew: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Everyone with a collaborator, their number of them, and an ``influence`` that sums to 1."""
     network = Network.of(title_crew)
-    people = materialize(network.with_collaborators(), "collaborators")
-    shares = materialize(
-        attach_salted(network.spokes, people, ["node"]).select(
-            "node", "hub", (F.col("weight") / F.col("collaborators")).alias("share")
-        ),
-        "shares",
-    )
+    people = materialize(network.with_collaborators(), "collaborators", **COMPACT)
+    counts = materialize(paged(people, "collaborators"), "collaborators", **COMPACT)
 
     # Scores average 1 here, and are divided by the population at the end.
     scores = people.select("node", F.lit(1.0).alias("score"))
     state = LoopState("influence")
-    with PinnedTable(shares, "node") as spokes:
-        for remaining in reversed(range(iterations)):
-            sent = spokes.join(scores).withColumn("value", F.col("share") * F.col("score"))
-            score = 1 - damping + damping * F.col("value")
-            scores = network.deliver(sent).select("node", score.alias("score"))
-            if remaining % ITERATIONS_PER_SAVE == 0:
-                scores = state.save(scores)
+    share = F.zip_with("score", "collaborators", lambda score, count: score / count).alias("share")
+    with PinnedTable(network.spokes.select("hub", "node", "page", "weight"), "page") as spokes:
+        for _ in range(iterations):
+            shares = state.save(paged(scores, "score").join(counts, "page").select("page", share))
+            sent = sent_along(spokes, shares, "share")
+            sums = network.deliver(sent.withColumn("value", F.col("weight") * F.col("share")))
+            scores = sums.select("node", (1 - damping + damping * F.col("value")).alias("score"))
+        scores = state.save(scores)
     influence = F.try_divide("score", F.lit(people.count())).alias("influence")
     return people.join(scores, "node").select("person_id", "collaborators", influence)

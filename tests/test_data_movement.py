@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from showlens.graph.communities import crew_communities
+from showlens.graph.influence import crew_influence
 from showlens.operators.credits import listed_credits
 from showlens.operators.details import EpisodeDetails
 from showlens.operators.people import person_ratings
@@ -99,3 +100,12 @@ def test_a_step_between_circles_reads_the_links_in_place(make_inputs, writes):
     assert_rows(circles.select("person_id", "community_id"), zip("abcdef", "aaaddd"))
     step = [plan for path, plan in writes.items() if "/circles-" in path][-1]
     assert "InMemoryTableScan" in step and "hashpartitioning(hub" not in step
+
+
+def test_an_iteration_of_influence_shuffles_what_is_sent_only_once(make_inputs, writes):
+    inputs = make_inputs(title_crew=[("e1", "a", "b"), ("e2", "b", "c"), ("e3", "c", "b")])
+    end, middle = (0.15 + 0.85 / 2) / 3, (0.15 + 0.85 * 2) / 3
+    influence = crew_influence(inputs.title_crew, iterations=1)
+    assert_rows(influence, [("a", 1, end), ("b", 2, middle), ("c", 1, end)])
+    iteration = [plan for path, plan in writes.items() if "/influence-" in path][-1]
+    assert len(re.findall(r"hashpartitioning\((node|hub)", iteration)) == 1
