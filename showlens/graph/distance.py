@@ -1,6 +1,7 @@
-"""Degrees of separation, by a breadth-first search that steps from people to teams and back.
+"""Degrees of separation, by a breadth-first search.
 
-The table of steps is shuffled once for a whole stretch of the search, and after that only the
+A hop follows a link of a small team, or enters a large team and goes on to all its members.
+The table of moves is shuffled once for a whole stretch of the search, and after that only the
 frontier moves. Each stretch is twice as long as the one before and leaves out what has been
 visited, so a long thin end of the search neither scans the catalog nor shuffles it often.
 """
@@ -10,17 +11,24 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlens.graph.network import team_members
+from showlens.functions.lists import crew_members
+from showlens.graph.network import large_team_members, small_team_pairs
 from showlens.operators.facts import without_copies
-from showlens.operators.groups import attach_salted
+from showlens.operators.groups import attach_salted, stacked
 from showlens.operators.pinned import PinnedTable
 from showlens.sources.folders import Folder
-from showlens.sources.scratch import LoopState, materialize_outcome, scratch_folder, write_and_read
+from showlens.sources.scratch import (
+    LoopState,
+    materialize,
+    materialize_outcome,
+    scratch_folder,
+    write_and_read,
+)
 
-# A hop is two steps. More steps per plan mean fewer writes, but more to redo after a failure.
-STEPS_PER_SAVE = 8
-# People and teams are both nodes, told apart by the first letter.
-_PERSON, _TEAM = "p", "t"
+# More hops per plan mean fewer writes, but more to redo after a failure.
+HOPS_PER_SAVE = 4
+# People and large teams are both nodes. A team's name starts with what no list item can hold.
+_TEAM = ","
 
 
 def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFrame:
@@ -28,63 +36,73 @@ def crew_distance(title_crew: DataFrame, source_id: str | None = None) -> DataFr
 
     The source defaults to the person with the most titles.
     """
-    members = team_members(without_copies(title_crew))
-    people = members.groupBy("person_id").agg(F.sum("titles").alias("titles"))
+    crews = materialize(without_copies(title_crew).drop("tconst"), "crews")
+    credits = crews.select(F.explode(crew_members()).alias("person_id"))
+    people = materialize(credits.groupBy("person_id").agg(F.count("*").alias("titles")), "people")
     if source_id is None:
         busiest = people.orderBy(F.desc("titles"), "person_id").first()
         source_id = busiest.person_id if busiest else None
     source = F.lit(source_id).cast("string")
-    start = members.sparkSession.range(1).select(
-        F.concat(F.lit(_PERSON), source).alias("node"), F.col("id").alias("steps")
-    )
-    reached = materialize_outcome(start.sparkSession, "hops", lambda: _search(start, members))
+    start = crews.sparkSession.range(1).select(source.alias("node"), F.col("id").alias("hops"))
+    reached = materialize_outcome(start.sparkSession, "hops", lambda: _search(start, crews, people))
     everyone = people.join(reached, "person_id", "left")
     return everyone.select("person_id", source.alias("source_id"), "hops")
 
 
-def _search(frontier: DataFrame, members: DataFrame) -> DataFrame:
+def _search(frontier: DataFrame, crews: DataFrame, people: DataFrame) -> DataFrame:
     """Rows of person_id and hops for everyone who can be reached."""
-    folder, unvisited = scratch_folder(frontier.sparkSession, "visited"), LoopState("steps")
-    moves, taken = unvisited.save(_moves(members)), 0
+    folder, unvisited = scratch_folder(frontier.sparkSession, "visited"), LoopState("moves")
+    members = large_team_members(crews).withColumn("team", F.concat(F.lit(_TEAM), "team"))
+    moves, taken = unvisited.save(_moves(crews, people, members)), 0
+    rosters = None if members.isEmpty() else members.toDF("node", "member")
     for stretch in count(1):
         with PinnedTable(moves, "node") as pinned:
             for _ in range(2**stretch):
-                saved = write_and_read(_advance(frontier, pinned, taken), folder / str(taken))
-                taken += STEPS_PER_SAVE
-                if saved.where(F.col("steps") == taken).isEmpty():
-                    return _people_in(_visited(folder))
-                # Moves go both ways, so a step can only lead back to the level before the last.
-                frontier = saved.where(F.col("steps") >= taken - 1)
-        behind = _visited(folder).where(F.col("steps") < taken - 1)
+                reached = _advance(frontier, pinned, rosters, taken)
+                saved = write_and_read(reached, folder / str(taken))
+                taken += HOPS_PER_SAVE
+                if saved.where(F.col("hops") == taken).isEmpty():
+                    return _visited(folder).distinct().toDF("person_id", "hops")
+                # Links go both ways, so a hop can only lead back to the level before the last.
+                frontier = saved.where(F.col("hops") >= taken - 1)
+        behind = _visited(folder).where(F.col("hops") < taken - 1)
         moves = unvisited.save(attach_salted(moves, behind, ["node"], "left_anti"))
 
 
-def _moves(members: DataFrame) -> DataFrame:
-    """Rows of node and next: both ways between a person and a team, and from each to itself."""
-    person, team = F.concat(F.lit(_PERSON), "person_id"), F.concat(F.lit(_TEAM), "team")
-    ends = F.array(person, team)
-    moves = members.withColumn("node", F.explode(ends)).withColumn("next", F.explode(ends))
-    return moves.select("node", "next").distinct()
+def _moves(crews: DataFrame, people: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of node and next: each listed link both ways, into large teams, and to oneself."""
+    links = small_team_pairs(crews).select("a", "b").distinct()
+    ways = "inline(array(struct(a AS node, b AS next), struct(b AS node, a AS next)))"
+    return stacked(
+        [
+            links.selectExpr(ways),
+            members.selectExpr("person_id AS node", "team AS next"),
+            people.selectExpr("person_id AS node", "person_id AS next"),
+        ]
+    )
 
 
-def _advance(reached: DataFrame, moves: PinnedTable, taken: int) -> DataFrame:
-    """The nodes ``reached``, and those up to ``STEPS_PER_SAVE`` steps beyond them."""
+def _advance(
+    reached: DataFrame, moves: PinnedTable, rosters: DataFrame | None, taken: int
+) -> DataFrame:
+    """The people ``reached``, and those up to ``HOPS_PER_SAVE`` hops beyond them."""
     moved = F.col("node") != F.col("next")
-    for step in range(taken, taken + STEPS_PER_SAVE):
+    for hop in range(taken, taken + HOPS_PER_SAVE):
         reached = (
             moves.join(reached)
-            .where(~moved | (F.col("steps") == step))
+            .where(~moved | (F.col("hops") == hop))
             .groupBy(F.col("next").alias("node"))
-            .agg(F.min(F.col("steps") + moved.cast("long")).alias("steps"))
+            .agg(F.min(F.col("hops") + moved.cast("long")).alias("hops"))
         )
+        if rosters is not None:
+            reached = (
+                reached.join(rosters, "node", "left")
+                .groupBy(F.coalesce("member", "node").alias("node"))
+                .agg(F.min("hops").alias("hops"))
+            )
     return reached
 
 
 def _visited(folder: Folder) -> DataFrame:
     """All saved nodes in one scan. Those on the last two levels of a save are in the next too."""
     return folder.spark.read.option("recursiveFileLookup", True).parquet(folder.path)
-
-
-def _people_in(visited: DataFrame) -> DataFrame:
-    people = visited.where(F.col("node").startswith(_PERSON)).distinct()
-    return people.selectExpr("substring(node, 2) AS person_id", "steps div 2 AS hops")

@@ -205,22 +205,3 @@ def _spokes(people: DataFrame, links: DataFrame, relays: DataFrame) -> DataFrame
             people.select("node", "home").withColumns(own),
         ]
     )
-
-
-def team_members(title_crew: DataFrame) -> DataFrame:
-    """Stored rows of team, size, titles and person_id. Titles with the same people are one team.
-
-    Team numbers are unique but depend on the input's layout. To choose among teams, use their
-    ``fingerprint``, a hash of the members.
-    """
-    teams = title_crew.groupBy(F.sort_array(crew_members()).alias("members")).count()
-    members = teams.withColumn("team", F.monotonically_increasing_id()).select(
-        "team",
-        F.xxhash64("members").alias("fingerprint"),
-        F.size("members").alias("size"),
-        F.col("count").alias("titles"),
-        "members",
-    )
-    # Stored first, since Spark would otherwise hash the whole list again for each of its members.
-    members = materialize(members, "teams").withColumn("person_id", F.explode("members"))
-    return members.drop("members")

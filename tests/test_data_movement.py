@@ -1,11 +1,13 @@
 """The long jobs shuffle and store their large tables as seldom as they can, and stay exact."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from showlens.graph.communities import crew_communities
+from showlens.graph.distance import crew_distance
 from showlens.graph.influence import crew_influence
 from showlens.operators.credits import listed_credits
 from showlens.operators.details import EpisodeDetails
@@ -109,3 +111,11 @@ def test_an_iteration_of_influence_shuffles_what_is_sent_only_once(make_inputs,
     assert_rows(influence, [("a", 1, end), ("b", 2, middle), ("c", 1, end)])
     iteration = [plan for path, plan in writes.items() if "/influence-" in path][-1]
     assert len(re.findall(r"hashpartitioning\((node|hub)", iteration)) == 1
+
+
+def test_a_small_team_is_crossed_in_a_single_move(make_inputs, writes):
+    crews = [(one, one, other) for one, other in pairwise("abcd")]
+    hops = crew_distance(make_inputs(title_crew=crews).title_crew, source_id="a")
+    assert_rows(hops.select("person_id", "hops"), zip("abcd", range(4)))
+    (four_hops,) = (plan for path, plan in writes.items() if "/visited-" in path)
+    assert four_hops.count("hashpartitioning(next") == 4
