@@ -94,9 +94,9 @@ def in_order(
     """Add one column per measure, computed along each group of ``keys`` in the given order.
 
     Rows that tie in ``order`` must be interchangeable, as exact copies are. This runs a job right
-    away, to store the slices.
+    away, to store the slices, unless the rows come from ``files_as_slices``.
     """
-    sliced = _slice(rows, keys, order)
+    sliced = rows if _SLICE in rows.columns else _slice(rows, keys, order)
     result = _windowed(sliced, Window.partitionBy(_SLICE, *keys).orderBy(_ROW), measures)
     frames = {name: m for name, m in measures.items() if isinstance(m, Nearby)}
     sums = {name: m for name, m in measures.items() if name not in frames}
@@ -104,7 +104,19 @@ def in_order(
         result = _mend_sums(result, sliced, keys, sums)
     if frames:
         result = _mend_frames(result, sliced, keys, frames)
-    return result.select(*rows.columns, *measures)
+    return result.select(*rows.columns, *measures).drop(_SLICE, _ROW)
+
+
+def files_as_slices(stored: DataFrame) -> DataFrame:
+    """Spare ``in_order`` its sort, for the scan of a table that one write stored in that order."""
+    names = sorted(path.rsplit("/", 1)[-1] for path in stored.inputFiles())
+    listed = F.posexplode(F.split(F.lit("/".join(names)), "/")).alias(_SLICE, "_file")
+    files = stored.sparkSession.range(0, 1, 1, 1).select(listed)
+    placed = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+    # The broadcast has one row per file.
+    sliced = placed.toDF(*stored.columns, "_file", _ROW).join(F.broadcast(files), "_file")
+    row = F.shiftleft(F.col(_SLICE).cast("long"), 33) + F.col(_ROW)
+    return sliced.select(*stored.columns, _SLICE, row.alias(_ROW))
 
 
 def _windowed(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from showlens.operators.groups import attach_salted, listed_in
 from showlens.operators.screening import screened
+from showlens.sources.scratch import materialize
 
 
 def requested_series(title_basics: DataFrame, requests: DataFrame) -> DataFrame:
@@ -30,7 +31,11 @@ def requested_episodes(
 ) -> DataFrame:
     """The episodes of the confirmed series."""
     parents = confirmed_series(title_basics, requests).select("tconst").toDF("parenttconst")
-    return attach_salted(title_episode, parents, ["parenttconst"], "left_semi")
+    parents, keys = materialize(parents, "confirmed"), parents.columns
+    others = materialize(title_episode.select(keys).subtract(parents), "unconfirmed")
+    # Only the episodes that may belong to another series need the join.
+    doubtful, sure = screened(title_episode, others, keys)
+    return sure.unionByName(attach_salted(doubtful, parents, keys, "left_semi"))
 
 
 def of_episodes(rows: DataFrame, title_episode: DataFrame) -> DataFrame:

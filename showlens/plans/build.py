@@ -16,6 +16,7 @@ from showlens.operators.credits import listed_credits
 from showlens.operators.details import EpisodeDetails
 from showlens.operators.facts import SERIES, as_ratings, episode_facts, laid_out, with_series
 from showlens.operators.groups import stacked
+from showlens.operators.ordered import files_as_slices
 from showlens.operators.timeline import rolling_average
 from showlens.sources.catalog import Source
 from showlens.sources.scratch import materialize
@@ -104,7 +105,13 @@ class Build:
         return self._table("facts", lambda: laid_out(join()))
 
     def rolling(self) -> DataFrame:
-        return self._table("rolling", lambda: rolling_average(self.facts()))
+        def roll() -> DataFrame:
+            facts = self.facts()
+            # Only of the files that this run wrote is the order known.
+            is_ordered = self.outcomes["facts"] == "built"
+            return rolling_average(files_as_slices(facts) if is_ordered else facts)
+
+        return self._table("rolling", roll)
 
     def series_of_ratings(self) -> DataFrame:
         """The ``series_id`` of each row of the ratings table."""

@@ -14,9 +14,11 @@ from showlens.operators.details import EpisodeDetails
 from showlens.operators.people import person_ratings
 from showlens.operators.screening import screened
 from showlens.operators.selection import of_episodes
+from showlens.operators.timeline import rolling_average
 from showlens.plans.build import Build
 from showlens.plans.republish import StoredDumps
 from showlens.plans.series_run import Verdicts
+from showlens.queries.inputs import Inputs
 from showlens.queries.models import crew_rating_effects
 from tests.catalogs import steady_series
 from tests.comparison import assert_rows, rows_of
@@ -119,3 +121,21 @@ def test_a_small_team_is_crossed_in_a_single_move(make_inputs, writes):
     assert_rows(hops.select("person_id", "hops"), zip("abcd", range(4)))
     (four_hops,) = (plan for path, plan in writes.items() if "/visited-" in path)
     assert four_hops.count("hashpartitioning(next") == 4
+
+
+def test_rolling_means_use_the_order_of_the_stored_facts(
+    spark, awkward_catalog, warehouse, writes, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("showlens.sources.warehouse.MAX_ROWS_PER_FILE", 7)
+    inputs = Inputs(spark, awkward_catalog)
+    rolling = Build(inputs, warehouse).rolling()
+    assert "".join(writes.values()).count("rangepartitioning") == 1
+    assert_rows(rolling, rows_of(rolling_average(inputs.facts())))
+
+
+def test_a_kept_series_that_is_no_longer_requested_is_not_published(make_inputs, warehouse):
+    inputs = make_inputs(**steady_series())
+    build = Build(inputs, warehouse)
+    build.all_tables()
+    verdicts = Verdicts(build, inputs.series_requests.limit(0))
+    assert verdicts.only(build.facts(), "published").isEmpty()
