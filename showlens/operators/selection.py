@@ -15,7 +15,9 @@ def requested_series(title_basics: DataFrame, requests: DataFrame) -> DataFrame:
 
 def series_with_episodes(title_basics: DataFrame, title_episode: DataFrame) -> DataFrame:
     """The title rows of every series in the catalog."""
-    return listed_in(title_basics, "tconst", title_episode, "parenttconst")
+    parents = title_episode.select("parenttconst").toDF("tconst")
+    titles, _ = screened(title_basics, parents, ["tconst"])
+    return listed_in(titles, "tconst", parents, "tconst")
 
 
 def confirmed_series(title_basics: DataFrame, requests: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from showlens.operators.groups import stacked
 from showlens.operators.ordered import files_as_slices
 from showlens.operators.timeline import rolling_average
 from showlens.sources.catalog import Source
-from showlens.sources.scratch import materialize
 from showlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,7 +49,6 @@ class Build:
         newest = max(warehouse.table(name).version for name in TABLES)
         self._version = newest + 1 if rebuild else max(newest, 0)
         self._tables: dict[str, DataFrame] = {}
-        self._episode_crew: DataFrame | None = None
         self._details: EpisodeDetails | None = None
         # What this run did with each table so far: "kept" or "built".
         self.outcomes: dict[str, str] = {}
@@ -81,11 +79,19 @@ class Build:
 
         return self._table("ratings", select)
 
+    def crew(self) -> DataFrame:
+        """The episodes' crew rows. Both roles share one pass over that dump, even across a stop."""
+        if self._details:
+            return self._details.crew().drop(*SERIES)
+        return self._warehouse.table("episode_crew").ensure(
+            lambda: selection.of_episodes(self._dumps.title_crew, self.episodes()), self._version
+        )
+
     def directors(self) -> DataFrame:
-        return self._table("directors", lambda: listed_credits(self._crew(), ["director"]))
+        return self._table("directors", lambda: listed_credits(self.crew(), ["director"]))
 
     def writers(self) -> DataFrame:
-        return self._table("writers", lambda: listed_credits(self._crew(), ["writer"]))
+        return self._table("writers", lambda: listed_credits(self.crew(), ["writer"]))
 
     def credits(self) -> DataFrame:
         """The directors and writers tables as one."""
@@ -155,15 +161,6 @@ class Build:
             ]
         )
 
-    def _crew(self) -> DataFrame:
-        """The episodes' crew rows, so that both roles share one pass over that dump."""
-        if self._details:
-            return self._details.crew().drop(*SERIES)
-        if self._episode_crew is None:
-            rows = selection.of_episodes(self._dumps.title_crew, self.episodes())
-            self._episode_crew = materialize(rows, "crew")
-        return self._episode_crew
-
     def _is_finished(self, name: str) -> bool:
         return self._warehouse.table(name).version >= self._version
 

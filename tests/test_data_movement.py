@@ -139,3 +139,11 @@ def test_a_kept_series_that_is_no_longer_requested_is_not_published(make_inputs,
     build.all_tables()
     verdicts = Verdicts(build, inputs.series_requests.limit(0))
     assert verdicts.only(build.facts(), "published").isEmpty()
+
+
+def test_a_restart_between_the_roles_does_not_join_the_crew_again(make_inputs, warehouse, writes):
+    inputs = make_inputs(**steady_series())
+    Build(inputs, warehouse).directors()
+    writes.clear()
+    assert_rows(Build(inputs, warehouse).writers(), rows_of(inputs.episode_credits("writer")))
+    assert len(writes) == 1 and "Exchange" not in "".join(writes.values())
